@@ -1,0 +1,46 @@
+"""Turning a stream of versions into a stream of changes, so that totals can withdraw what was replaced."""
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from purser.streaming.repeats import thin_out
+
+# State is kept per block of consecutive ids. That bounds each state value, and running numbers then cost one
+# vectorised Python call per block in place of one call per id.
+IDS_PER_BLOCK = 1024
+
+
+def version_changes(stream: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """The rows that become their key's latest version with `sign` 1, and those they replace with `sign` -1.
+
+    `key` and the `version` columns are integers that are never null. A row that is no later than the one
+    already held changes nothing, whenever it comes.
+    """
+    columns, identity = stream.columns, [key, *version]
+
+    def replace_versions(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = pa.deserialize_pandas(state.get[0]) if state.exists else None
+        latest = held
+        for rows in arrivals:
+            latest = pd.concat([latest, rows[columns]]).sort_values(identity).drop_duplicates(key, keep="last")
+        state.update((pa.serialize_pandas(latest, preserve_index=False).to_pybytes(),))
+        withdrawn = None if held is None else held.assign(sign=-1)
+        yield pd.concat([withdrawn, latest.assign(sign=1)]).drop_duplicates(identity, keep=False)
+
+    return (
+        thin_out(stream, [key], version)
+        .withColumn("_block", F.expr(f"{key} div {IDS_PER_BLOCK}"))
+        .groupBy("_block")
+        .applyInPandasWithState(
+            replace_versions,
+            outputStructType=stream.withColumn("sign", F.lit(1)).schema,
+            stateStructType="latest binary",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
