@@ -46,22 +46,19 @@ def cut(value: Column, breaks: Sequence[float], labels: Sequence[str]) -> Column
     return band
 
 
-def nearest_whole(numerator: Column, denominator: Column) -> Column:
-    """The ratio of two integers to the nearest whole number, ties to even; null if the denominator is 0.
-
-    Integer arithmetic sees ties that floating point misses: 23 / 40 * 100 is 57.49999999999999 as a double.
-    """
-    divisor = F.nullif(denominator, F.lit(0))
-    remainder = F.pmod(numerator, divisor)
-    below = F.call_function("div", numerator - remainder, divisor)
-    return below + flag(2 * remainder + F.pmod(below, 2) > divisor)
+def round_value(value: Column, digits: int = 0) -> Column:
+    """The value to `digits` decimals with ties going to the even digit, where `round` would bias sums upwards."""
+    return F.bround(value, digits)
 
 
 def percentage(part: Column, whole: Column, digits: int = 2) -> Column:
-    """One count as a percentage of another, exact to `digits` decimals with ties to even."""
-    return nearest_whole(part.cast("long") * 10 ** (digits + 2), whole) / 10**digits
+    """One count as a percentage of another, to `digits` decimals with ties to even; null of nothing.
+
+    Scaling before dividing keeps a tie exact: as doubles, 2300 / 40 is 57.5 but 23 / 40 * 100 is less.
+    """
+    return round_value(F.try_divide(part * 10.0 ** (digits + 2), whole)) / 10**digits
 
 
 def percent_label(part: Column, whole: Column) -> Column:
     """One count as a whole percentage of another, as text: 3 of 8 is '38%'."""
-    return F.concat(nearest_whole(part.cast("long") * 100, whole).cast("string"), F.lit("%"))
+    return F.concat(percentage(part, whole, digits=0).cast("long"), F.lit("%"))

@@ -14,10 +14,14 @@ def double_sql(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def is_finite_sql(name: str) -> str:
+    """Whether the column is neither NaN nor infinite; null where it is null."""
+    return f"(abs(double({quoted(name)})) < double('inf'))"
+
+
 def finite_sql(name: str) -> str:
     """The column as a double, null where it is NaN or infinite."""
-    value = f"double({quoted(name)})"
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+    return f"if({is_finite_sql(name)}, double({quoted(name)}), NULL)"
 
 
 def sample_sd_sql(value: str) -> str:

@@ -4,6 +4,7 @@ Thirty-odd columns make over five hundred pairs, too many for one SQL aggregate
 sums the moments of all pairs with a few matrix products, and Spark merges those sums pair by pair.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -12,11 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.distributions import t_p_value
+from purser.functions.numeric import round_value
 from purser.functions.sql import quoted
 from purser.operators.columns import numeric_columns
+from purser.operators.reshape import complete_report
 
-_COUNTS = ("x", "y", "n", "seen_x", "seen_y")
-_MOMENTS = ("mean_x", "mean_y", "sum_xx", "sum_yy", "sum_xy", "low_x", "high_x", "low_y", "high_y")
+_PAIR_SCHEMA = """
+    x long, y long, n double, products double,
+    seen_x double, origin_x double, drift_x double, squares_x double, low_x double, high_x double,
+    seen_y double, origin_y double, drift_y double, squares_y double, low_y double, high_y double
+"""
 
 # A correlation this close to 1 or -1 differs from it only through floating-point error.
 _PERFECT = 1 - 1e-14
@@ -29,7 +35,7 @@ def correlation(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     """
     columns = columns or numeric_columns(df)
     both_ways = "inline(array_distinct(array((x AS a, y AS b), (y AS a, x AS b))))"
-    mirrored = _upper_triangle(df, columns).selectExpr(both_ways, "n", "r")
+    mirrored = _upper_triangle(df, columns).where("has_values").selectExpr(both_ways, "n", "r")
     return mirrored.select(_name(columns, "a", "column_x"), _name(columns, "b", "column_y"), "n", "r")
 
 
@@ -38,7 +44,7 @@ def correlated_pairs(df: DataFrame, columns: Sequence[str] | None = None, thresh
     columns = columns or numeric_columns(df)
     strong = _upper_triangle(df, columns).where("x < y").where(F.abs("r") >= threshold)
     names = _name(columns, "y", "later_column"), _name(columns, "x", "earlier_column")
-    return strong.select(*names, "n", F.bround("r", 3).alias("r"))
+    return strong.select(*names, "n", round_value(F.col("r"), 3).alias("r"))
 
 
 def correlation_tests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -47,7 +53,8 @@ def correlation_tests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     tested = pairs.selectExpr("*", "if(n > 2, r * sqrt(try_divide(n - 2, 1 - r * r)), NULL) AS t")
     p_value = F.when(F.expr("n > 2 AND abs(r) = 1"), 0.0).otherwise(t_p_value(F.col("t"), F.expr("n - 2")))
     names = _name(columns, "x", "column_x"), _name(columns, "y", "column_y")
-    return tested.select(*names, "n", "r", "t", p_value.alias("p_value"))
+    report = tested.select(*names, "n", "r", "t", p_value.alias("p_value"))
+    return complete_report(report, ["column_x", "column_y"], itertools.combinations(columns, 2), counts=["n"])
 
 
 def _name(columns: Sequence[str], place: str, alias: str) -> Column:
@@ -55,29 +62,27 @@ def _name(columns: Sequence[str], place: str, alias: str) -> Column:
 
 
 def _upper_triangle(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`(x, y, n, r)` for the places x <= y of the columns that hold a value."""
-    schema = ", ".join([*(f"{name} long" for name in _COUNTS), *(f"{name} double" for name in _MOMENTS)])
+    """`(x, y, n, has_values, r)` for the places x <= y. `has_values` is false if either column is empty."""
     numbers = df.selectExpr(*(f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)))
     # Each task's sums are about its own means; Chan's formula moves them to the means of the whole table.
     pair = "OVER (PARTITION BY x, y)"
+    means = (f"origin_{c} - max_by(origin_{c}, n) {pair} + drift_{c} AS mean_{c}" for c in "xy")
     offsets = (f"mean_{c} - try_divide(sum(n * mean_{c}) {pair}, sum(n) {pair}) AS off_{c}" for c in "xy")
-    sums = (f"sum(sum_{a}{b} + n * off_{a} * off_{b}) AS sum_{a}{b}" for a, b in ("xx", "yy", "xy"))
     merged = (
-        numbers.mapInArrow(_pair_moments, schema)
+        numbers.mapInArrow(_pair_moments, _PAIR_SCHEMA)
+        .selectExpr("*", *means)
         .selectExpr("*", *offsets)
         .groupBy("x", "y")
         .agg(
-            F.expr("sum(n) AS n"),
+            F.expr("bigint(sum(n)) AS n"),
             F.expr("sum(seen_x) > 0 AND sum(seen_y) > 0 AS has_values"),
             F.expr("min(low_x) < max(high_x) AND min(low_y) < max(high_y) AS varies"),
-            *map(F.expr, sums),
+            F.expr("sum(products + n * off_x * off_y) AS products"),
+            *(F.expr(f"sum(squares_{c} + n * off_{c} * off_{c}) AS squares_{c}") for c in "xy"),
         )
     )
-    return (
-        merged.where("has_values")
-        .selectExpr("x", "y", "n", "if(varies, try_divide(sum_xy, sqrt(sum_xx) * sqrt(sum_yy)), NULL) AS r")
-        .withColumn("r", F.expr(f"if(abs(r) > {_PERFECT}D, sign(r), r)"))
-    )
+    r = "if(varies, try_divide(products, sqrt(squares_x) * sqrt(squares_y)), NULL)"
+    return merged.selectExpr("x", "y", "n", "has_values", f"if(abs({r}) > {_PERFECT}D, sign({r}), {r}) AS r")
 
 
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,20 +116,22 @@ class _PairSums:
         self.squares += np.square(centred) @ counted.T
         self.products += centred @ centred.T
         # The extremes only decide whether a column is constant, so they are not updated once they differ.
-        for j, constant in enumerate((self.low >= self.high).T):
-            if constant.any():
-                suspects, usable = values[constant], known[constant] & known[j]
-                self.low[constant, j] = np.minimum(self.low[constant, j], np.where(usable, suspects, np.inf).min(axis=1))
-                self.high[constant, j] = np.maximum(self.high[constant, j], np.where(usable, suspects, -np.inf).max(axis=1))
+        for i, j in np.argwhere(self.low >= self.high):
+            shared = values[i, known[i] & known[j]]
+            self.low[i, j], self.high[i, j] = shared.min(initial=self.low[i, j]), shared.max(initial=self.high[i, j])
 
     def to_batch(self) -> pa.RecordBatch:
-        """The sums of the pairs x <= y, taken about each pair's own means."""
+        """The sums of the pairs x <= y, taken about each pair's own means: `origin` plus `drift`."""
         x, y = np.triu_indices(len(self.origin))
         drift = self.total / np.maximum(self.n, 1)
-        mean = np.nan_to_num(self.origin)[:, None] + drift
-        squares, products = self.squares - self.total * drift, self.products - self.total * drift.T
-        counts = [x, y, self.n[x, y], self.n[x, x], self.n[y, y]]
-        moments = [mean[x, y], mean[y, x], squares[x, y], squares[y, x], products[x, y]]
-        extremes = [self.low[x, y], self.high[x, y], self.low[y, x], self.high[y, x]]
-        arrays = [*(count.astype(np.int64) for count in counts), *moments, *extremes]
-        return pa.record_batch(arrays, names=[*_COUNTS, *_MOMENTS])
+        columns = {"x": x, "y": y, "n": self.n[x, y], "products": (self.products - self.total * drift.T)[x, y]}
+        for side, own, other in (("x", x, y), ("y", y, x)):
+            columns |= {
+                f"seen_{side}": self.n[own, own],
+                f"origin_{side}": np.nan_to_num(self.origin)[own],
+                f"drift_{side}": drift[own, other],
+                f"squares_{side}": (self.squares - self.total * drift)[own, other],
+                f"low_{side}": self.low[own, other],
+                f"high_{side}": self.high[own, other],
+            }
+        return pa.record_batch(columns)

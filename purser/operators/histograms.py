@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.sql import double_sql, finite_sql
+from purser.functions.sql import double_sql, finite_sql, is_finite_sql, quoted
 from purser.operators.frequencies import grouped_counts
 from purser.operators.joins import lookup
 from purser.operators.scaling import column_moments
@@ -22,7 +22,7 @@ ROUND_STEPS = {1: Decimal("1.4"), 2: Decimal("2.8"), 5: Decimal(7), 10: Decimal(
 
 
 def _values(df: DataFrame, column: str) -> DataFrame:
-    return df.selectExpr(f"{finite_sql(column)} AS value").where("value IS NOT NULL")
+    return df.where(is_finite_sql(column)).selectExpr(f"double({quoted(column)}) AS value")
 
 
 def _with_empty_bins(counts: DataFrame, bins: int, lower_edge: str) -> DataFrame:

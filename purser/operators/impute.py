@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.sql import finite_sql, quoted
+from purser.functions.sql import finite_sql, is_finite_sql, quoted
 from purser.operators.columns import unknown_sql
 from purser.operators.joins import lookup
 from purser.operators.profile import mode
@@ -57,14 +57,13 @@ class GroupFill:
     @classmethod
     def for_sentinel(cls, column: str, keys: Sequence[str], sentinel: float = 0) -> "GroupFill":
         """Values above the sentinel fill the sentinel and the gaps. Values below it stay."""
-        value = finite_sql(column)
-        return cls(column, tuple(keys), f"{value} > {sentinel}", f"nvl({value} = {sentinel}, true)")
+        finite_value = f"{is_finite_sql(column)} AND {quoted(column)}"
+        return cls(column, tuple(keys), f"{finite_value} > {sentinel}", f"({finite_value} != {sentinel}) IS NOT TRUE")
 
     @classmethod
     def for_range(cls, column: str, keys: Sequence[str], low: float, high: float) -> "GroupFill":
         """Values in (low, high] fill all others and the gaps. A row with a null key keeps what it has."""
-        value = finite_sql(column)
-        in_range = f"({value} > {low} AND {value} <= {high})"
+        in_range = f"({quoted(column)} > {low} AND {quoted(column)} <= {high})"
         has_keys = [f"{quoted(key)} IS NOT NULL" for key in keys]
         return cls(column, tuple(keys), in_range, " AND ".join([f"{in_range} IS NOT TRUE", *has_keys]))
 

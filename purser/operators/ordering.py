@@ -22,9 +22,9 @@ def head(
 ) -> DataFrame:
     """The first `n` rows in the order of `sort_rows`, numbered from 1 in `row_no`.
 
-    Each task keeps only its own first `n` rows, and these meet in one partition, where ids are consecutive.
+    Each task passes on only its own first `n` rows. The final `n` share a partition, so their ids run on.
     """
-    first = sort_rows(df, by, descending, tiebreak).limit(n)
+    first = sort_rows(df, by, descending, tiebreak).limit(n).coalesce(1)
     return first.selectExpr("int(monotonically_increasing_id() + 1) AS row_no", "*")
 
 

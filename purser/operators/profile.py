@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from purser.functions.sql import finite_sql, quoted, sample_sd_sql
+from purser.functions.sql import finite_sql, is_finite_sql, quoted, sample_sd_sql
 from purser.functions.text import translate
 from purser.operators.columns import kind_of, numeric_columns, unknown_sql
 from purser.operators.joins import lookup
@@ -99,7 +99,7 @@ def missing_report(df: DataFrame, only_missing: bool = False, copies: str | None
 
 def violation_sql(column: str, rule: Rule) -> str:
     """The SQL condition that the column breaks the rule. Only a finite value can."""
-    return f"({finite_sql(column)} IS NOT NULL AND ({rule.condition}))"
+    return f"({is_finite_sql(column)} AND ({rule.condition}))"
 
 
 def rule_violations(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:

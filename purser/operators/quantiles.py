@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.functions.numeric import finite
-from purser.functions.sql import double_sql, finite_sql, quoted
+from purser.functions.sql import double_sql, is_finite_sql, quoted
 from purser.operators.joins import lookup
 from purser.operators.reshape import stack_numbers
 from purser.workspace import settle
@@ -19,9 +19,9 @@ from purser.workspace import settle
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The first pass does not know the range, so its cells are even on a log scale. Doubles span about 2,100
-# doublings on either side of zero, which bounds the cells of a group whatever its size.
-CELLS_PER_DOUBLING = 128
+# The first pass does not know the range, so its cells are even on a log scale. The logarithm of a
+# double lies between -745 and 710, which bounds the cells of a group whatever its size.
+LOG_CELL = "sign(_value) * floor((ln(abs(_value)) + 746) * 200)"
 
 # Later passes split a cell into this many equal parts, or into single values once it has no more rows.
 FAN_OUT = 100_000
@@ -39,7 +39,7 @@ def quantiles(df: DataFrame, column: str, probabilities: Mapping[str, float], by
     if not by or not all(0 <= p <= 1 for p in probabilities.values()):
         raise ValueError("quantiles need at least one key and probabilities between 0 and 1")
     keys = [quoted(key) for key in by]
-    values = df.selectExpr(*keys, f"{finite_sql(column)} AS _value").where("_value IS NOT NULL")
+    values = df.where(is_finite_sql(column)).selectExpr(*keys, f"double({quoted(column)}) AS _value")
     undecided = "exists(_cells, cell -> cell._low < cell._high)"
 
     groups = settle(_keep_wanted(_count_on_log_scale(values, keys), keys, probabilities.values()))
@@ -93,12 +93,11 @@ def _count_cells(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame
 
 def _count_on_log_scale(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's cells, with the group's size in `_n` and the number of lower values in `_before`."""
-    cell = f"sign(_value) * floor((log2(abs(_value)) + 1075) * {CELLS_PER_DOUBLING})"
-    group = f"PARTITION BY {', '.join(keys)}"
-    return _count_cells(values, keys, cell).selectExpr(
+    from_lowest = f"PARTITION BY {', '.join(keys)} ORDER BY _low ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return _count_cells(values, keys, f"int({LOG_CELL})").selectExpr(
         *keys,
-        f"sum(_rows) OVER ({group}) AS _n",
-        f"sum(_rows) OVER ({group} ORDER BY _low) - _rows AS _before",
+        f"sum(_rows) OVER ({from_lowest} UNBOUNDED FOLLOWING) AS _n",
+        f"sum(_rows) OVER ({from_lowest} CURRENT ROW) - _rows AS _before",
         "_rows",
         "_low",
         "_high",

@@ -5,13 +5,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.sql import finite_sql, quoted
+from purser.functions.sql import is_finite_sql, quoted
 from purser.workspace import local_table
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row `(*keep, column_name, value)` for every finite value in the columns."""
-    return _stack(df, columns, keep, "double", "value").where(f"{finite_sql('value')} IS NOT NULL")
+    return _stack(df, columns, keep, "double", "value").where(is_finite_sql("value"))
 
 
 def stack_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

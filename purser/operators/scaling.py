@@ -1,8 +1,8 @@
 """Centre, spread and range of numeric columns, and z-scores from them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from purser.functions.sql import double_sql, finite_sql, sample_sd_sql
@@ -29,17 +29,18 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
 
 
 def standardize(
-    df: DataFrame, columns: Sequence[str], basis: DataFrame | None = None, suffix: str = "_z"
+    df: DataFrame, columns: Sequence[str], moments: Mapping[str, Row] | None = None, suffix: str = "_z"
 ) -> DataFrame:
     """Add (value - mean) / sample standard deviation for each of the columns that `df` has.
 
-    Mean and deviation are those of `basis`, by default `df` itself. Where the deviation is zero or
+    `moments` is as from `column_moments` and defaults to those of `df` itself. Where the deviation is zero or
     undefined the score is null.
     """
-    moments = column_moments(df if basis is None else basis, [name for name in columns if name in df.columns])
-    return df.withColumns(
-        {
-            name + suffix: F.expr(f"({finite_sql(name)} - {double_sql(of.mean)}) / {double_sql(of.sd or None)}")
-            for name, of in moments.items()
-        }
-    )
+    present = [name for name in columns if name in df.columns]
+    moments = column_moments(df, present) if moments is None else moments
+
+    def score(name: str) -> Column:
+        mean, deviation = double_sql(moments[name].mean), double_sql(moments[name].sd or None)
+        return F.expr(f"({finite_sql(name)} - {mean}) / {deviation}")
+
+    return df.withColumns({name + suffix: score(name) for name in present})

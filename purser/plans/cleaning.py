@@ -7,6 +7,7 @@ age, fare and port that the list has, so a report that needs only ages pays only
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from purser.operators.profile import missing_report, mode, rule_violations
 from purser.operators.quantiles import MEDIAN, quantiles
 from purser.operators.reshape import complete_report
 from purser.operators.scaling import moments_sql
+from purser.parallel import concurrently
 from purser.plans import rules
 
 log = logging.getLogger(__name__)
@@ -54,6 +56,10 @@ def _commonest_port(df: DataFrame) -> dict[str, object]:
     return {"embarked": mode(df, "embarked")} if "embarked" in df.columns else {}
 
 
+def _median_fare(df: DataFrame) -> dict[str, object]:
+    return column_medians(df, ["fare"]) if "fare" in df.columns else {}
+
+
 @dataclass(frozen=True)
 class GroupedCleaner:
     """Fills ports with the commonest, fares with the median of the class, ages with that of class and sex."""
@@ -65,7 +71,9 @@ class GroupedCleaner:
     def learn(cls, passengers: DataFrame) -> "GroupedCleaner":
         basis = _drop_invalid_ports(normalize(passengers))
         fills = [fill for fill in (rules.FARE_BY_CLASS, rules.AGE_BY_CLASS_AND_SEX) if fill.column in basis.columns]
-        return cls(_commonest_port(basis), {fill: fill.learn(basis) for fill in fills})
+        learners = (partial(fill.learn, basis) for fill in fills)
+        port, *medians = concurrently(basis.sparkSession, partial(_commonest_port, basis), *learners)
+        return cls(port, dict(zip(fills, medians)))
 
     def apply(self, df: DataFrame) -> DataFrame:
         cleaned = fill_constant(_drop_invalid_ports(normalize(df)), self.constants)
@@ -84,8 +92,8 @@ class SimpleCleaner:
     def learn(cls, passengers: DataFrame) -> "SimpleCleaner":
         basis = cls._prepare(passengers)
         age = {"age": rules.DEFAULT_AGE} if "age" in basis.columns else {}
-        fare = column_medians(basis, ["fare"]) if "fare" in basis.columns else {}
-        return cls({**_commonest_port(basis), **age, **fare})
+        port, fare = concurrently(basis.sparkSession, partial(_commonest_port, basis), partial(_median_fare, basis))
+        return cls({**port, **age, **fare})
 
     def apply(self, df: DataFrame) -> DataFrame:
         return fill_constant(self._prepare(df), self.constants)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from purser.functions.sql import finite_sql
 from purser.operators.encoding import Levels, discover_levels, indicator_dictionary, one_hot, one_hot_sparse
 from purser.operators.outliers import iqr_fences, winsorize
 from purser.operators.reshape import measure_columns
-from purser.operators.scaling import moments_sql, standardize
+from purser.operators.scaling import column_moments, moments_sql, standardize
+from purser.parallel import concurrently
 from purser.plans import rules
 from purser.plans.cleaning import CLEANED_COLUMNS, GroupedCleaner, clean_grouped, clean_simple
 from purser.plans.traits import TRAITS, age_band, distinct_passengers
@@ -45,9 +47,15 @@ GROUPED = Recipe(clean_grouped, (*CLEANED_COLUMNS, "family_size", "is_alone", "f
 SIMPLE = Recipe(clean_simple, (*CLEANED_COLUMNS, *TRAITS))
 
 
+def _fences_and_moments(cleaned: DataFrame, clamped: list[str], scaled: list[str]) -> list:
+    spark = cleaned.sparkSession
+    return concurrently(spark, partial(iqr_fences, cleaned, clamped), partial(column_moments, cleaned, scaled))
+
+
 def derive_features(cleaned: DataFrame) -> DataFrame:
     """Add clamped fare and age, the log fare, the scaled age and the age band; traits follow the measures."""
-    scaled = standardize(winsorize(cleaned, ["fare", "age"]), ["age"], suffix="_scaled")
+    fences, moments = _fences_and_moments(cleaned, clamped=["fare", "age"], scaled=["age"])
+    scaled = standardize(winsorize(cleaned, ["fare", "age"], fences), ["age"], moments, suffix="_scaled")
     derived = scaled.withColumns({"fare_log": F.log1p("fare"), "age_group": age_band()})
     traits = [name for name in TRAITS if name in cleaned.columns]
     return derived.selectExpr(*CLEANED_COLUMNS, "fare_w", "age_w", "fare_log", "age_scaled", *traits, "age_group")
@@ -57,7 +65,7 @@ def encode(features: DataFrame, levels: Levels = rules.CATEGORY_LEVELS) -> DataF
     """Replace the categories by indicators, whose names are logged, and add z-scores of the measures."""
     indicated = one_hot(features, levels)
     log.info("added indicator columns: %s", [name for name in indicated.columns if name not in features.columns])
-    return standardize(indicated, rules.SCALED_FEATURES, basis=features)
+    return standardize(indicated, rules.SCALED_FEATURES)
 
 
 def encode_discovered(features: DataFrame) -> DataFrame:
@@ -85,8 +93,8 @@ def prepare_from_training(holdout: DataFrame, training: DataFrame) -> DataFrame:
     """Fill, clamp and scale age and fare of `holdout` with statistics of `training` alone, so nothing leaks."""
     measures = ["age", "fare"]
     cleaner = GroupedCleaner.learn(training)
-    basis = cleaner.apply(training)
-    return standardize(winsorize(cleaner.apply(holdout), measures, iqr_fences(basis, measures)), measures, basis)
+    fences, moments = _fences_and_moments(cleaner.apply(training), clamped=measures, scaled=measures)
+    return standardize(winsorize(cleaner.apply(holdout), measures, fences), measures, moments)
 
 
 def check_scaling(encoded: DataFrame) -> DataFrame:

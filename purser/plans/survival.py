@@ -7,7 +7,7 @@ from purser.functions.text import is_present
 from purser.operators.frequencies import crosstab, crosstab_percent, frequency, group_rate, grouped_counts, share_within
 from purser.operators.joins import lookup
 from purser.plans import rules
-from purser.plans.cleaning import normalize
+from purser.plans.cleaning import clean_grouped, clean_simple, normalize
 from purser.plans.traits import age_band
 from purser.workspace import local_table
 
@@ -37,6 +37,13 @@ def by_sex_age_and_class(cleaned: DataFrame) -> DataFrame:
     return _rates_of_all(cleaned.withColumn("age_group", age_band()), ["sex", "age_group", "pclass"])
 
 
+def by_filling_strategy(passengers: DataFrame) -> DataFrame:
+    """Survival rate among the labelled rows per sex, age band and class, after each way of cleaning."""
+    simple = clean_simple(passengers).withColumn("strategy", F.lit("simple"))
+    both = simple.unionByName(clean_grouped(passengers).withColumn("strategy", F.lit("grouped")))
+    return _rates_of_labelled(both.withColumn("age_group", age_band()), ["strategy", "sex", "age_group", "pclass"])
+
+
 def raw_by_port_and_sex(records: DataFrame) -> DataFrame:
     """Survival rate among the labelled rows per valid port and sex, before any filling."""
     return _rates_of_labelled(normalize(records).where(F.col("embarked").isin(*rules.PORTS)), ["embarked", "sex"])

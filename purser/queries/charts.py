@@ -38,6 +38,11 @@ def winsorized_box_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.clamping_boxes(clean_grouped(staged_passengers(spark, data_dir, "pclass", "sex", "age", "fare")))
 
 
+def simple_winsorized_box_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the same boxes after simple cleaning, whose one default age narrows the box and so clamps more."""
+    return charts.clamping_boxes(clean_simple(staged_passengers(spark, data_dir, "age", "fare")))
+
+
 def outcome_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box-plot numbers of age and fare for those who died and those who survived."""
     return charts.outcome_boxes(clean_simple(staged_passengers(spark, data_dir, "survived", "age", "fare")))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.functions.sql import double_sql
+from purser.operators.encoding import distinct_values
 from purser.operators.outliers import winsorize, with_fences
 from purser.operators.rows import deduplicate
 from purser.operators.sketches import approx_quartiles
 from purser.plans import cleaning
 from purser.plans.profiling import without_free_text
+from purser.plans.survival import BACKGROUND
 from purser.queries.inputs import records, staged_passengers
 from purser.workspace import settle, stage
 
@@ -27,6 +29,11 @@ def clean_simple(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_simple(passengers.select(*cleaning.CLEANED_COLUMNS))
 
 
+def cleaned_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that class, sex and port have after cleaning, to show which stray ones remain."""
+    return distinct_values(cleaning.clean_grouped(staged_passengers(spark, data_dir, *BACKGROUND)), BACKGROUND)
+
+
 def grouped_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the group medians that fill fares and ages, with the rows that give and receive each."""
     return cleaning.grouped_fill_values(staged_passengers(spark, data_dir, "pclass", "sex", "age", "fare"))

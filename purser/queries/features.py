@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.numeric import finite
+from purser.operators.columns import select_columns
 from purser.operators.outliers import winsorize
+from purser.operators.profile import null_counts
 from purser.operators.scaling import standardize
 from purser.plans import features, profiling
 from purser.plans.features import GROUPED, SIMPLE
@@ -59,6 +61,17 @@ def scaled_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.check_scaling(inputs.encoded(spark, data_dir, GROUPED))
 
 
+def preview_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the filled age beside all the z-scores for the first six passengers, to check the scaling by eye."""
+    shown = select_columns(inputs.encoded(spark, data_dir, GROUPED), ["passenger_id", "age"], suffixes=["_z"])
+    return profiling.preview(shown)
+
+
+def profile_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the structure of the model-ready table, with the nulls that a model would have to cope with."""
+    return null_counts(inputs.encoded(spark, data_dir, GROUPED))
+
+
 def transform_event_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clamp, log and scale the skewed value of the events, with the operators that treat fares."""
     events = read_table(spark, data_dir, "events").select("event_id", finite(F.col("value")).alias("value"))

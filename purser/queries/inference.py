@@ -23,6 +23,11 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.feature_correlations(encoded(spark, data_dir, GROUPED))
 
 
+def simple_feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate all the encoded features after simple cleaning, which adds the cabin flag to the heat map."""
+    return inference.feature_correlations(encoded(spark, data_dir, SIMPLE))
+
+
 def correlated_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the encoded features that are so strongly correlated that one of the two is redundant."""
     return inference.redundant_features(encoded(spark, data_dir, SIMPLE))

@@ -24,6 +24,11 @@ def survival_by_sex_age_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.by_sex_age_and_class(clean_simple(listed))
 
 
+def survival_by_filling_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rates by sex, age band and class under both ways of filling ages, to see what depends on it."""
+    return survival.by_filling_strategy(staged_passengers(spark, data_dir, "survived", "pclass", "sex", "age"))
+
+
 def raw_survival_by_port_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the survival rate by valid port and sex, before cleaning can have any effect on it."""
     return survival.raw_by_port_and_sex(records(spark, data_dir))

@@ -12,11 +12,12 @@ MISSING = "NA"
 # Fields may hold line breaks, so a file cannot be split between tasks. Short files keep reading parallel.
 ROWS_PER_FILE = 1_000_000
 
-# By default Spark escapes quotes with a backslash and trims values when it writes.
+# By default Spark escapes quotes with a backslash, trims what it writes, and drops NUL characters near quotes.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
