@@ -32,7 +32,10 @@ def translate(value: Column, mapping: Mapping) -> Column:
 
 
 def recode(value: Column, groups: Mapping[str, Collection[str]]) -> Column:
-    """The name of the group that lists the value; a value in no group stays as it is."""
+    """The name of the group that lists the value; a value in no group stays as it is.
+
+    The value is used twice, so a costly one should be a column of its own.
+    """
     group_of = {member: name for name, members in groups.items() for member in members}
     return F.coalesce(translate(value, group_of), value)
 

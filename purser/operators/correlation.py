@@ -63,13 +63,14 @@ def _name(columns: Sequence[str], place: str, alias: str) -> Column:
 
 def _upper_triangle(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`(x, y, n, has_values, r)` for the places x <= y. `has_values` is false if either column is empty."""
-    numbers = df.selectExpr(*(f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)))
+    row = ", ".join(f"nvl(double({quoted(name)}), double('NaN'))" for name in columns)
     # Each task's sums are about its own means; Chan's formula moves them to the means of the whole table.
     pair = "OVER (PARTITION BY x, y)"
     means = (f"origin_{c} - max_by(origin_{c}, n) {pair} + drift_{c} AS mean_{c}" for c in "xy")
     offsets = (f"mean_{c} - try_divide(sum(n * mean_{c}) {pair}, sum(n) {pair}) AS off_{c}" for c in "xy")
     merged = (
-        numbers.mapInArrow(_pair_moments, _PAIR_SCHEMA)
+        df.selectExpr(f"array({row}) AS row")
+        .mapInArrow(_pair_moments, _PAIR_SCHEMA)
         .selectExpr("*", *means)
         .selectExpr("*", *offsets)
         .groupBy("x", "y")
@@ -89,8 +90,9 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """One row per pair of columns, summing up a whole partition."""
     sums = None
     for batch in batches:
-        sums = sums or _PairSums(batch.num_columns)
-        sums.add(np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+        values = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1).T
+        sums = sums or _PairSums(len(values))
+        sums.add(values)
     if sums is not None:
         yield sums.to_batch()
 

@@ -2,18 +2,21 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from purser.functions.sql import finite_sql, quoted
+from purser.functions.sql import is_finite_sql, quoted
 from purser.operators.encoding import Levels, discover_levels
-from purser.operators.rows import drop_missing
+from purser.operators.rows import filter_rows
 from purser.operators.scaling import column_moments
-from purser.workspace import stage
+from purser.parallel import concurrently
+from purser.workspace import freeze
+
+_OUTCOME = "_outcome"
 
 
 class Term(NamedTuple):
@@ -26,6 +29,7 @@ class Term(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The term as reports show it."""
         if self.column is None:
             return "intercept"
         return self.column if self.level is None else f"{self.column}={self.level}"
@@ -41,13 +45,14 @@ class Likelihood(NamedTuple):
 
 @dataclass(frozen=True)
 class Design:
-    """The complete rows of a table, merged where their predictors are equal and stored for many passes.
+    """The `n` complete rows of a table, stored for many passes.
 
-    Numeric terms are centred and scaled inside the tasks, which keeps the information matrix well
-    conditioned. Coefficients for that form are called working coefficients.
+    Converting rows for Python costs more than the arithmetic on them, so that is done once: each row of
+    `blocks` is a serialised Arrow batch. Numeric terms are centred and scaled inside the tasks, which keeps
+    the information matrix well conditioned. Coefficients for that form are called working coefficients.
     """
 
-    rows: DataFrame
+    blocks: DataFrame
     n: int
     terms: tuple[Term, ...]
     levels: Levels
@@ -58,15 +63,19 @@ class Design:
     ) -> "Design":
         """Keep rows with a 0/1 target and no gap. `baselines` names the categories and their base levels."""
         categories = [name for name in predictors if name in baselines]
-        typed = (f"string({quoted(name)})" if name in baselines else finite_sql(name) for name in predictors)
-        labelled = df.where(f"{quoted(target)} IN (0, 1)").selectExpr(quoted(target), *typed)
-        rows = stage(
-            drop_missing(labelled.toDF("_target", *predictors))
-            .groupBy(*map(quoted, predictors))
-            .agg(F.expr("count_if(_target = 1) AS _ones"), F.expr("count_if(_target = 0) AS _zeros"))
+        slopes = [name for name in predictors if name not in baselines]
+        known = [*(f"{quoted(name)} IS NOT NULL" for name in categories), *map(is_finite_sql, slopes)]
+        rows = filter_rows(df, f"{quoted(target)} IN (0, 1)", *known).selectExpr(
+            f"tinyint({quoted(target)}) AS {_OUTCOME}",
+            *(f"string({name}) AS {name}" for name in map(quoted, categories)),
+            *(f"double({name}) AS {name}" for name in map(quoted, slopes)),
+        )
+        blocks, levels, moments = concurrently(
+            df.sparkSession,
+            partial(freeze, rows.mapInArrow(_pack, "block binary")),
+            partial(discover_levels, rows, categories),
+            partial(column_moments, rows, [_OUTCOME, *slopes]),
         )
-        levels = discover_levels(rows, categories)
-        moments = column_moments(rows, [name for name in predictors if name not in baselines])
         terms = [Term()]
         for name in predictors:
             if name in baselines:
@@ -76,7 +85,7 @@ class Design:
                 terms.append(Term(name, centre=moments[name].mean, scale=moments[name].sd))
             else:
                 terms.append(Term(name, centre=moments[name].min_value or 0.0))
-        return cls(rows, rows.selectExpr("nvl(sum(_ones + _zeros), 0)").first()[0], tuple(terms), levels)
+        return cls(blocks, moments[_OUTCOME].n, tuple(terms), levels)
 
     @property
     def to_original_scale(self) -> np.ndarray:
@@ -91,48 +100,54 @@ class Design:
         Every task returns one sum per number, and Spark adds those up, so what is collected depends only on
         the number of terms and candidates.
         """
-        terms, width = self.terms, len(self.terms)
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((len(candidates), 1 + width + width**2))
-            for batch in batches:
-                matrix = _design_matrix(batch, terms)
-                ones, zeros = (batch.column(name).to_numpy().astype(float) for name in ("_ones", "_zeros"))
-                for total, coefficients in zip(sums, candidates):
-                    total += _likelihood_sums(matrix, ones, zeros, coefficients)
-            yield pa.record_batch([np.arange(sums.size), sums.ravel()], names=["place", "part"])
-
-        totals = self.rows.mapInArrow(partial_sums, "place long, part double").groupBy("place").sum("part")
-        flat = np.array([total for _, total in sorted(totals.collect())]).reshape(len(candidates), -1)
-        return [Likelihood(row[0], row[1 : 1 + width], row[1 + width :].reshape(width, width)) for row in flat]
-
-
-def _design_matrix(batch: pa.RecordBatch, terms: Sequence[Term]) -> np.ndarray:
+        width = len(self.terms)
+        parts = self.blocks.mapInArrow(partial(_partition_sums, self.terms, candidates), "place long, part double")
+        sums = np.zeros((len(candidates), 1 + width + width**2))
+        for place, total in parts.groupBy("place").sum("part").collect():
+            sums.flat[place] = total
+        return [Likelihood(row[0], row[1 : 1 + width], row[1 + width :].reshape(width, width)) for row in sums]
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = [column if pa.types.is_primitive(column.type) else column.dictionary_encode() for column in batch]
+        compact, sink = pa.record_batch(columns, batch.schema.names), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, compact.schema) as writer:
+            writer.write_batch(compact)
+        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+
+def _partition_sums(
+    terms: Sequence[Term], candidates: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros((len(candidates), 1 + len(terms) + len(terms) ** 2))
+    for batch in batches:
+        for block in batch.column("block"):
+            rows = pa.ipc.open_stream(block.as_py()).read_next_batch()
+            matrix, outcomes = _design_matrix(rows, terms), rows.column(_OUTCOME).to_numpy()
+            sums += [_likelihood_sums(matrix, outcomes, coefficients) for coefficients in candidates]
+    yield pa.record_batch({"place": np.arange(sums.size), "part": sums.ravel()})
+
+
+def _design_matrix(rows: pa.RecordBatch, terms: Sequence[Term]) -> np.ndarray:
     """One array row per term."""
-    categories = {}
-    for name in {term.column for term in terms if term.level is not None}:
-        encoded = batch.column(name).dictionary_encode()
-        codes = {level: code for code, level in enumerate(encoded.dictionary.to_pylist())}
-        categories[name] = encoded.indices.to_numpy(), codes
-
-    matrix = np.ones((len(terms), batch.num_rows))
-    for row, term in zip(matrix, terms):
+    matrix = np.ones((len(terms), rows.num_rows))
+    for values, term in zip(matrix, terms):
         if term.level is not None:
-            values, codes = categories[term.column]
-            row[:] = values == codes.get(term.level, -1)
+            category = rows.column(term.column)
+            values[:] = category.indices.to_numpy() == category.dictionary.index(term.level).as_py()
         elif term.column is not None:
-            row[:] = (batch.column(term.column).to_numpy() - term.centre) / term.scale
+            values[:] = (rows.column(term.column).to_numpy() - term.centre) / term.scale
     return matrix
 
 
-def _likelihood_sums(matrix: np.ndarray, ones: np.ndarray, zeros: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+def _likelihood_sums(matrix: np.ndarray, outcomes: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """Log likelihood, gradient and information in one flat array, accurate even for chances near 0 or 1."""
-    log_odds = coefficients @ matrix
-    distance = np.abs(log_odds)
-    rare_odds = np.exp(-distance)
-    rare_chance = rare_odds / (1 + rare_odds)
-    trials, rare_outcomes = ones + zeros, np.where(log_odds < 0, ones, zeros)
-    value = -(trials @ np.log1p(rare_odds) + rare_outcomes @ distance)
-    residuals = np.where(log_odds < 0, 1.0, -1.0) * (rare_outcomes - trials * rare_chance)
-    information = (matrix * (trials * rare_chance * (1 - rare_chance))) @ matrix.T
+    signs = 2.0 * outcomes - 1
+    margins = signs * (coefficients @ matrix)
+    long_odds = np.exp(-np.abs(margins))
+    smaller_chance = long_odds / (1 + long_odds)
+    value = (np.minimum(margins, 0) - np.log1p(long_odds)).sum()
+    residuals = signs * np.where(margins > 0, smaller_chance, 1 - smaller_chance)
+    information = (matrix * (smaller_chance * (1 - smaller_chance))) @ matrix.T
     return np.concatenate([[value], matrix @ residuals, information.ravel()])

@@ -46,11 +46,11 @@ def histogram_by_width(df: DataFrame, column: str, width: float) -> DataFrame:
     if not width > 0:
         raise ValueError("the bin width must be positive")
     step = double_sql(width)
-    # Division can land a value on the wrong side of an edge, so the guess is checked against the edges.
-    centre = f"guess + int(value > (guess + 0.5D) * {step}) - int(value <= (guess - 0.5D) * {step})"
+    # Division can land a value on the wrong side of an edge, so it only picks the edge to compare with.
+    centre = f"below + double(value > (below + 0.5D) * {step})"
     occupied = settle(
         _values(df, column)
-        .selectExpr("value", f"rint(value / {step}) AS guess")
+        .selectExpr("value", f"floor(value / {step}) AS below")
         .groupBy(F.expr(f"{centre} AS centre"))
         .agg(F.count("*").alias("n"), F.min("value").alias("smallest"))
     )
@@ -105,14 +105,21 @@ def pretty_histograms(df: DataFrame, requests: Sequence[tuple[str, int]]) -> Dat
         span = spans[column]
         edges = round_edges(span.min_value, span.max_value, breaks) if span.n else []
         bins += [(number, column, breaks, k, *ends) for k, ends in enumerate(itertools.pairwise(edges))]
-        passed = [f"int({finite_sql(column)} > {double_sql(edge)})" for edge in [*edges[1:-1], math.inf]]
-        placements.append(f"{number}, {' + '.join(passed)}")
+        placements.append(f"{number}, if({is_finite_sql(column)}, {_edge_bin_sql(quoted(column), edges)}, NULL)")
     placed = df.selectExpr(f"stack({len(requests)}, {', '.join(placements)}) AS (request, bin_no)")
     frame = local_table(df.sparkSession, bins, f"request int, column_name string, breaks int, {BIN_SCHEMA}")
     counted = lookup(frame, grouped_counts(placed, ["request", "bin_no"]), ["request", "bin_no"])
     return counted.fillna(0, ["n"]).drop("request")
 
 
+def _edge_bin_sql(value: str, edges: Sequence[float]) -> str:
+    """The bin of a value among evenly spaced edges: the one below its nearest edge, unless it is above that."""
+    if len(edges) < 3:
+        return "0"
+    nearest = f"int(rint(({value} - {double_sql(edges[0])}) / {double_sql(edges[1] - edges[0])}))"
+    return f"greatest({nearest} - int({value} <= array({', '.join(map(double_sql, edges))})[{nearest}]), 0)"
+
+
 def pair_bins(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
     """`(column_x, column_y, x_bin, y_bin, n)` for the occupied cells of each pair of columns.
 

@@ -22,7 +22,8 @@ def lookup(
     small = localize(table)
     renamed = {key: f"_lookup_key_{place}" for place, key in enumerate(keys)}
     side = (table if small is None else F.broadcast(small)).withColumnsRenamed(renamed)
-    matches = [f"{quoted(key)} <=> {other}" for key, other in renamed.items()]
+    # Plain equality is the faster join, and gives the same rows where the table has no null key.
+    matches = [f"{quoted(key)} {'<=>' if side.schema[new].nullable else '='} {new}" for key, new in renamed.items()]
     return df.join(side, F.expr(" AND ".join([*matches, f"({condition})"])), how).drop(*renamed.values())
 
 

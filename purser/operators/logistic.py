@@ -64,7 +64,7 @@ class LogisticModel:
             estimate, error = estimates.get(term, (None, None))
             rows.append((term.name, estimate, error, estimate / error if error else None, *fit))
         schema = "term string, estimate double, std_error double, z double, n long, deviance double, converged boolean"
-        return local_table(self.design.rows.sparkSession, rows, schema)
+        return local_table(self.design.blocks.sparkSession, rows, schema)
 
     def probability(self) -> Column:
         """The fitted chance of a 1, as a plain expression. Null for a gap, or a level the fit never saw."""

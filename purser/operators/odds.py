@@ -50,7 +50,7 @@ def odds_ratios(model: LogisticModel, level: float = 0.95, profile: bool = True)
         intervals = [*(bounds.get((term, side)) for side in SIDES), *wald]
         rows.append((term.name, _odds(estimate), error, *test, *map(_odds, intervals)))
     schema = ", ".join(["term string", *(f"{name} double" for name in COLUMNS)])
-    return local_table(model.design.rows.sparkSession, rows, schema)
+    return local_table(model.design.blocks.sparkSession, rows, schema)
 
 
 def _odds(log_odds: float | None) -> float | None:

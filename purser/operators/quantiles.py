@@ -26,6 +26,9 @@ LOG_CELL = "sign(_value) * floor((ln(abs(_value)) + 746) * 200)"
 # Later passes split a cell into this many equal parts, or into single values once it has no more rows.
 FAN_OUT = 100_000
 
+# Up to this many cells are cheaper to test a value against one by one than to look up.
+LISTED_CELLS = 32
+
 # `with_group_median` sorts a group inside one task only up to this many rows.
 LARGE_GROUP_ROWS = 10_000
 
@@ -40,14 +43,12 @@ def quantiles(df: DataFrame, column: str, probabilities: Mapping[str, float], by
         raise ValueError("quantiles need at least one key and probabilities between 0 and 1")
     keys = [quoted(key) for key in by]
     values = df.where(is_finite_sql(column)).selectExpr(*keys, f"double({quoted(column)}) AS _value")
-    undecided = "exists(_cells, cell -> cell._low < cell._high)"
 
     groups = settle(_keep_wanted(_count_on_log_scale(values, keys), keys, probabilities.values()))
-    while not groups.where(undecided).isEmpty():
-        cells = groups.where(undecided).selectExpr(*keys, "_n", "inline(_cells)")
-        inside = lookup(values, cells, by, "inner", "_value BETWEEN _low AND _high")
-        narrowed = _keep_wanted(_count_inside_cells(inside, keys), keys, probabilities.values())
-        groups = settle(narrowed.unionByName(groups.where(f"NOT {undecided}")))
+    while ranges := _undecided_ranges(groups):
+        cells = groups.selectExpr(*keys, "_n", "inline(_cells)")
+        inside = lookup(values.where(ranges), cells.where("_low < _high"), by, "inner", "_value BETWEEN _low AND _high")
+        groups = settle(_keep_wanted(_split_cells(cells, inside, keys), keys, probabilities.values()))
 
     results = (f"{_interpolated(p)} AS {quoted(name)}" for name, p in probabilities.items())
     return groups.selectExpr(*keys, "_n AS n", *results)
@@ -88,7 +89,7 @@ def _all_known(keys: Sequence[str]) -> str:
 
 def _count_cells(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
     aggregates = ("count(*) AS _rows", "min(_value) AS _low", "max(_value) AS _high")
-    return values.groupBy(*keys, F.expr(f"{cell} AS _cell")).agg(*map(F.expr, aggregates))
+    return values.groupBy(*keys, F.expr(f"{cell} AS _cell")).agg(*map(F.expr, aggregates)).drop("_cell")
 
 
 def _count_on_log_scale(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,12 +105,25 @@ def _count_on_log_scale(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_inside_cells(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same as `_count_on_log_scale`, from values that were joined to the cell they lie in."""
+def _undecided_ranges(groups: DataFrame) -> str:
+    """A SQL condition that all values in cells of more than one value meet; empty if there is no such cell.
+
+    While the cells are few it lists them, which spares nearly all rows the join.
+    """
+    undecided = groups.selectExpr("filter(_cells, cell -> cell._low < cell._high) AS cells").where("size(cells) > 0")
+    cells = [cell for group in undecided.take(LISTED_CELLS + 1) for cell in group.cells]
+    if len(cells) > LISTED_CELLS:
+        return "true"
+    return " OR ".join(f"_value BETWEEN {double_sql(cell['_low'])} AND {double_sql(cell['_high'])}" for cell in cells)
+
+
+def _split_cells(cells: DataFrame, inside: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cells of one value as they are, and the parts of the others, counted from the values `inside` them."""
     part = f"if(_rows <= {FAN_OUT}, _value, floor(try_divide(_value - _low, _high - _low) * {FAN_OUT}))"
     whole_cell = f"PARTITION BY {', '.join(keys)}, _before"
     return (
         _count_cells(inside, [*keys, "_n", "_before"], part)
+        .unionByName(cells.where("_low = _high"))
         .repartition(*keys)
         .withColumn("_before", F.expr(f"_before + sum(_rows) OVER ({whole_cell} ORDER BY _low) - _rows"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from purser.operators.joins import agreed_values, attach_columns
 from purser.operators.reshape import measure_columns
-from purser.operators.rows import append_rows, latest_versions
+from purser.operators.rows import append_rows, latest_versions, upsert
 from purser.sources.deliveries import judge_lines
 from purser.sources.schemas import CSV_HEADERS, DELIVERIES, LABELS, PASSENGERS, UPDATES, conform
 from purser.sources.store import PassengerCsv, StoredTable
@@ -112,7 +112,9 @@ def merge_updates(updates: DataFrame, location: str, initial: DataFrame | None =
     table = StoredTable(updates.sparkSession, location, UPDATES)
     versions = conform(updates, UPDATES, "the updates")
     if table.folder():
-        versions = versions.unionByName(table.read())
-    elif initial is not None:
-        versions = versions.unionByName(conform(initial, PASSENGERS, "the initial list"), allowMissingColumns=True)
-    return table.write(latest_versions(versions, "passenger_id", VERSION_ORDER)).select(*PASSENGERS.names, "update_id")
+        merged = upsert(table.read(), versions, "passenger_id", VERSION_ORDER)
+    else:
+        if initial is not None:
+            versions = versions.unionByName(conform(initial, PASSENGERS, "the initial list"), allowMissingColumns=True)
+        merged = latest_versions(versions, "passenger_id", VERSION_ORDER)
+    return table.write(merged).select(*PASSENGERS.names, "update_id")

@@ -10,7 +10,7 @@ from purser.operators.joins import lookup
 from purser.operators.ordering import head
 from purser.operators.rows import deduplicate
 from purser.plans import rules
-from purser.plans.traits import distinct_passengers, raw_title
+from purser.plans.traits import raw_title
 
 FREE_TEXT = ("full_name", "ticket", "cabin")
 
@@ -55,11 +55,10 @@ def feature_summary(features: DataFrame) -> DataFrame:
     return report.select("column_name", "ordinal", "kind", "row_count", "null_count", "distinct_count")
 
 
-def title_counts(records: DataFrame) -> DataFrame:
+def title_counts(passengers: DataFrame) -> DataFrame:
     """`(raw_title, title, n)`: every title found in names, its group and its number of passengers."""
-    titles = distinct_passengers(records.withColumn("raw_title", raw_title()), ["raw_title"])
     group = recode(F.col("raw_title"), rules.TITLE_GROUPS)
-    return grouped_counts(titles, ["raw_title"]).select("raw_title", group.alias("title"), "n")
+    return grouped_counts(passengers, ["raw_title"]).select("raw_title", group.alias("title"), "n")
 
 
 def compare_title_methods(passengers: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """What can be told about a passenger from their own row, and the distinct passengers of a list."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from purser.functions.text import extract_token, is_present, recode
 from purser.operators.rows import deduplicate
 from purser.plans import rules
 
+TRAITS = ("family_size", "is_alone", "fare_per_person", "cabin_available", "title")
+
 
 def age_band() -> Column:
     """The band of the row's age; null if that is unknown."""
@@ -21,23 +23,21 @@ def raw_title() -> Column:
     return extract_token(F.col("full_name"), rules.TITLE_PATTERN)
 
 
-def _family_size() -> Column:
-    return party_size(F.col("sibsp"), F.col("parch"))
-
-
-# Traits come from the row as it was recorded, so fare per person is unknown wherever the fare was.
-TRAITS: dict[str, Callable[[], Column]] = {
-    "family_size": lambda: _family_size().try_cast("int"),
-    "is_alone": lambda: flag(_family_size() == 1),
-    "fare_per_person": lambda: per_unit(finite(F.col("fare")), _family_size()),
-    "cabin_available": lambda: flag(is_present(F.col("cabin"))),
-    "title": lambda: recode(raw_title(), rules.TITLE_GROUPS),
-}
+def with_traits(records: DataFrame) -> DataFrame:
+    """Add the `TRAITS`, and the `raw_title` that `title` comes from. Spark computes only those that are used.
 
-
-def with_traits(records: DataFrame, names: Iterable[str] = TRAITS) -> DataFrame:
-    """Add those of `names` that are traits."""
-    return records.withColumns({name: TRAITS[name]() for name in names if name in TRAITS})
+    They describe the row as it was recorded, so fare per person is unknown wherever the fare was.
+    """
+    family_size = party_size(F.col("sibsp"), F.col("parch"))
+    return records.withColumn("raw_title", raw_title()).withColumns(
+        {
+            "family_size": family_size.try_cast("int"),
+            "is_alone": flag(family_size == 1),
+            "fare_per_person": per_unit(finite(F.col("fare")), family_size),
+            "cabin_available": flag(is_present(F.col("cabin"))),
+            "title": recode(F.col("raw_title"), rules.TITLE_GROUPS),
+        }
+    )
 
 
 def distinct_passengers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,5 +46,6 @@ def distinct_passengers(records: DataFrame, columns: Sequence[str]) -> DataFrame
     For lists in which rows with one id are copies. The id then stands in for all the columns that were not
     asked for, so names and tickets are neither read nor shuffled unless they are needed.
     """
-    narrow = with_traits(records, columns).selectExpr(*dict.fromkeys(["passenger_id", *columns]))
+    available = records if set(columns) <= set(records.columns) else with_traits(records)
+    narrow = available.selectExpr(*dict.fromkeys(["passenger_id", *columns]))
     return deduplicate(narrow).selectExpr(*columns)

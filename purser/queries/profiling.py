@@ -57,7 +57,7 @@ def iqr_fence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_mapping_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the titles found in names, the group of each, and how many passengers bear it."""
-    return profiling.title_counts(records(spark, data_dir))
+    return profiling.title_counts(passengers(spark, data_dir, "raw_title"))
 
 
 def title_by_substitution(spark: SparkSession, data_dir: str) -> DataFrame:

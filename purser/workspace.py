@@ -12,7 +12,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from purser.sources.filesystem import make_temporary_folder
 
@@ -66,11 +66,15 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def localize(df: DataFrame) -> DataFrame | None:
-    """`df` as a local table if it is within the small-table bounds, else None."""
+    """`df` as a local table, nullable only where it holds nulls; None if it is beyond the small-table bounds."""
     rows = df.take(SMALL_TABLE_ROWS + 1)
     if len(rows) > SMALL_TABLE_ROWS or len(pickle.dumps(rows)) > SMALL_TABLE_BYTES:
         return None
-    return local_table(df.sparkSession, rows, df.schema)
+    fields = [
+        StructField(field.name, field.dataType, nullable=any(row[place] is None for row in rows))
+        for place, field in enumerate(df.schema)
+    ]
+    return local_table(df.sparkSession, rows, StructType(fields))
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from purser.functions import numeric, text
 from purser.functions.sql import double_sql, finite_sql
 from purser.plans import rules, traits
-from tests.support import evaluate
+from purser.sources.schemas import PASSENGERS
+from tests.made_up import passenger
+from tests.support import evaluate, table
 
 
 def test_only_finite_numbers_are_kept(spark):
@@ -36,16 +38,22 @@ def test_cut_refuses_bands_that_make_no_sense(spark, breaks, labels):
         numeric.cut(F.col("x"), breaks, labels)
 
 
+def traits_of(spark, columns: str, rows) -> list:
+    """The traits of plain passengers who differ in the named columns, in the order of the rows."""
+    listed = [passenger(k, **dict(zip(columns.split(), row))) for k, row in enumerate(rows)]
+    return sorted(traits.with_traits(table(spark, PASSENGERS, listed)).collect())
+
+
 def test_family_traits(spark):
-    schema = "sibsp int, parch int, fare double"
     rows = [(0, 0, 9.0), (1, 1, 9.0), (-3, 0, 9.0), (-1, 1, math.nan), (None, 0, 9.0), (2**31 - 1, 0, 2.0**31)]
-    assert evaluate(spark, traits.TRAITS["family_size"](), schema, rows) == [1, 3, -2, 1, None, None]
-    assert evaluate(spark, traits.TRAITS["is_alone"](), schema, rows) == [1, 0, 0, 1, None, 0]
-    assert evaluate(spark, traits.TRAITS["fare_per_person"](), schema, rows) == [9, 3, 9, None, None, 1]
+    found = traits_of(spark, "sibsp parch fare", rows)
+    assert [row.family_size for row in found] == [1, 3, -2, 1, None, None]
+    assert [row.is_alone for row in found] == [1, 0, 0, 1, None, 0]
+    assert [row.fare_per_person for row in found] == [9, 3, 9, None, None, 1]
 
 
 def test_white_space_counts_as_a_cabin(spark):
-    assert evaluate(spark, traits.TRAITS["cabin_available"](), "cabin string", [None, "", " ", "B5"]) == [0, 0, 1, 1]
+    assert [row.cabin_available for row in traits_of(spark, "cabin", zip([None, "", " ", "B5"]))] == [0, 0, 1, 1]
 
 
 def test_percent_labels_send_exact_ties_to_the_even_number(spark):
@@ -72,7 +80,7 @@ def test_titles_are_extracted_and_grouped(spark):
         "none": None,
         None: None,
     }
-    assert evaluate(spark, traits.TRAITS["title"](), "full_name string", titles) == list(titles.values())
+    assert [row.title for row in traits_of(spark, "full_name", zip(titles))] == list(titles.values())
 
 
 def test_replacement_keeps_a_name_that_does_not_match(spark):
