@@ -3,6 +3,8 @@
 Spark parses a list of SQL expressions in one call, where the Column API makes several calls per operator.
 """
 
+from pyspark.sql.types import DataType
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, so that dots, spaces and keywords in it mean nothing."""
@@ -14,6 +16,12 @@ def double_sql(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def literal_sql(value: object, data_type: DataType) -> str:
+    """A number, text or null as a literal of the type. It is spelled in hex, so no text needs escaping."""
+    text = "NULL" if value is None else f"string(X'{str(value).encode().hex()}')"
+    return f"cast({text} AS {data_type.simpleString()})"
+
+
 def is_finite_sql(name: str) -> str:
     """Whether the column is neither NaN nor infinite; null where it is null."""
     return f"(abs(double({quoted(name)})) < double('inf'))"

@@ -5,6 +5,7 @@ grid points that a bin can reach. The work after pooling is therefore bounded wh
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from purser.operators.joins import lookup
 from purser.operators.quantiles import quantiles
 from purser.operators.reshape import stack_numbers
 from purser.operators.scaling import moments_sql
+from purser.parallel import concurrently
 from purser.workspace import settle
 
 # Beyond this many bandwidths the kernel is zero in double precision, so leaving it out changes nothing.
@@ -40,7 +42,7 @@ def density(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), point
     x = f"(low + (high - low) * point / {points - 1})"
 
     bins = (
-        lookup(values, curves.select(*keys, "bandwidth"), keys, "inner")
+        lookup(values, curves, keys)
         .groupBy(*keys, F.expr(f"rint(value / bandwidth * {BINS_PER_BANDWIDTH}) AS bin"))
         .agg(F.count("*").alias("weight"), F.avg("value").alias("centre"))
     )
@@ -55,16 +57,19 @@ def density(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), point
     )
     grid = curves.selectExpr(*keys, f"explode(sequence(0, {points - 1})) AS point", "0D AS mass")
     sums = kernels.unionByName(grid).groupBy(*keys, "point").agg(F.sum("mass").alias("mass"))
-    return lookup(sums, curves, keys).selectExpr(
-        *keys, "point", "n", f"{x} AS x", "bandwidth", "mass / (n * bandwidth * sqrt(2 * pi())) AS density"
-    )
+    height = "mass / (n * bandwidth * sqrt(2 * pi()))"
+    traced = lookup(sums, curves, keys).where("n >= 2")
+    return traced.selectExpr(*keys, "point", "n", f"{x} AS x", "bandwidth", f"{height} AS density")
 
 
 def _curves(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`(*keys, n, bandwidth, low, high)`: one row per curve, with the range of its whole column."""
+    """`(*keys, n, bandwidth, low, high)`: one row per group, with the range of its whole column."""
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in moments_sql("value").items()]
-    quartiles = quantiles(values, "value", {"q1": 0.25, "q3": 0.75}, keys).drop("n")
-    groups = settle(lookup(values.groupBy(*keys).agg(*aggregates), quartiles, keys))
-    spans = groups.groupBy("column_name").agg(F.min("min_value").alias("low"), F.max("max_value").alias("high"))
-    curves = lookup(groups.where("n >= 2"), spans, ["column_name"])
+    quartiles, moments = concurrently(
+        values.sparkSession,
+        partial(quantiles, values, "value", {"q1": 0.25, "q3": 0.75}, keys),
+        partial(settle, values.groupBy(*keys).agg(*aggregates)),
+    )
+    spans = moments.groupBy("column_name").agg(F.min("min_value").alias("low"), F.max("max_value").alias("high"))
+    curves = lookup(lookup(moments, quartiles.drop("n"), keys), spans, ["column_name"])
     return settle(curves.selectExpr(*keys, "n", f"{BANDWIDTH} AS bandwidth", "low", "high"))

@@ -42,6 +42,13 @@ class Likelihood(NamedTuple):
     gradient: np.ndarray
     information: np.ndarray
 
+    def solve(self, right_side: np.ndarray) -> np.ndarray:
+        """The inverse of the information times `right_side`; all NaN if there is no inverse."""
+        try:
+            return np.linalg.solve(self.information, right_side)
+        except np.linalg.LinAlgError:
+            return np.full_like(right_side, np.nan)
+
 
 @dataclass(frozen=True)
 class Design:

@@ -15,7 +15,7 @@ from purser.functions.sql import quoted
 from purser.functions.text import translate
 from purser.operators.columns import numeric_columns
 from purser.operators.frequencies import level_counts
-from purser.operators.joins import lookup
+from purser.operators.joins import matches
 from purser.operators.ordering import number_rows, sort_rows
 from purser.operators.reshape import stack_levels
 
@@ -110,5 +110,5 @@ def indicator_dictionary(df: DataFrame, columns: Sequence[str], orders: Levels |
 
 def one_hot_sparse(df: DataFrame, columns: Sequence[str], dictionary: DataFrame, keep: Sequence[str]) -> DataFrame:
     """`(*keep, source_column, indicator, indicator_no)`: only the indicators of the dictionary that are 1."""
-    ones = lookup(stack_levels(df, columns, keep), dictionary, ["column_name", "level"], "inner")
+    ones = matches(stack_levels(df, columns, keep), dictionary, ["column_name", "level"])
     return ones.select(*keep, F.expr("column_name AS source_column"), "indicator", "indicator_no")

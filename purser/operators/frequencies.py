@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import percent_label, percentage
 from purser.functions.sql import quoted
-from purser.operators.joins import lookup
+from purser.operators.joins import lookup, matches
 from purser.operators.reshape import stack_levels
 from purser.workspace import settle
 
@@ -54,7 +54,7 @@ def crosstab(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame:
     counts = settle(level_counts(df, columns, [against]))
     levels = counts.where("level IS NOT NULL").select("column_name", "level").distinct()
     headings = counts.where(f"{other} IS NOT NULL").select("column_name", other).distinct()
-    empty_cells = lookup(levels, headings, ["column_name"], "inner").withColumn("n", F.lit(0))
+    empty_cells = matches(levels, headings, ["column_name"]).withColumn("n", F.lit(0))
     occupied = counts.where(f"level IS NOT NULL AND {other} IS NOT NULL")
     cells = occupied.unionByName(empty_cells).groupBy("column_name", "level", other).agg(F.sum("n").alias("n"))
     totals = occupied.groupBy("column_name").agg(F.sum("n").alias("total"))

@@ -94,7 +94,7 @@ def round_edges(low: float, high: float, breaks: int) -> list[float]:
     raw_step = (end - start) / breaks
     unit = Decimal(10) ** raw_step.adjusted()
     step = unit * next(multiple for multiple, limit in ROUND_STEPS.items() if raw_step / unit <= limit)
-    return [float(k * step) for k in range(math.floor(start / step), math.ceil(end / step) + 1)]
+    return sorted({float(k * step) for k in range(math.floor(start / step), math.ceil(end / step) + 1)})
 
 
 def pretty_histograms(df: DataFrame, requests: Sequence[tuple[str, int]]) -> DataFrame:
@@ -116,7 +116,8 @@ def _edge_bin_sql(value: str, edges: Sequence[float]) -> str:
     """The bin of a value among evenly spaced edges: the one below its nearest edge, unless it is above that."""
     if len(edges) < 3:
         return "0"
-    nearest = f"int(rint(({value} - {double_sql(edges[0])}) / {double_sql(edges[1] - edges[0])}))"
+    step = (edges[-1] - edges[0]) / (len(edges) - 1)
+    nearest = f"int(rint(({value} - {double_sql(edges[0])}) / {double_sql(step)}))"
     return f"greatest({nearest} - int({value} <= array({', '.join(map(double_sql, edges))})[{nearest}]), 0)"
 
 

@@ -2,29 +2,58 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructType
 
-from purser.functions.sql import quoted
-from purser.workspace import localize
+from purser.functions.sql import literal_sql, quoted
+from purser.workspace import local_table, rows_if_small
 
+# Up to this many rows, comparing with each key in turn is faster than probing a hash table.
+INLINE_ROWS = 16
 
-def lookup(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", condition: str = "true"
-) -> DataFrame:
-    """Add to each row the columns that `table` holds for its keys; null where the table has no such row.
+
+def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each row the columns of the one row that `table` holds for its keys; null where it holds none.
 
     A null key matches a null key, as it does in `groupBy`, so group statistics find their way back to
-    their rows. The table's size is checked first. A small one is broadcast, so `df` is not shuffled and a
-    hot key costs nothing. A larger one is joined by shuffle, where adaptive execution splits hot keys.
-    The check reads the table, so pass a costly one through `purser.workspace.settle` first.
+    their rows. The table's size is checked first. A handful of rows becomes an expression and a small table
+    is broadcast, so `df` is not shuffled and a hot key costs nothing. A larger table is joined by shuffle,
+    where adaptive execution splits hot keys. The check reads the table, so pass a costly one through
+    `purser.workspace.settle` first.
     """
-    small = localize(table)
+    rows = rows_if_small(table)
+    is_plain = all(isinstance(field.dataType, (NumericType, StringType)) for field in table.schema)
+    if rows is not None and len(rows) <= INLINE_ROWS and is_plain:
+        return _inline(df, rows, table.schema, keys)
+    return _join(df, table, rows, keys, "left", "true")
+
+
+def matches(df: DataFrame, table: DataFrame, keys: Sequence[str], condition: str = "true") -> DataFrame:
+    """The inner join on the keys and a SQL condition, with the null matching and the size check of `lookup`."""
+    return _join(df, table, rows_if_small(table), keys, "inner", condition)
+
+
+def _join(
+    df: DataFrame, table: DataFrame, rows: list[Row] | None, keys: Sequence[str], how: str, condition: str
+) -> DataFrame:
+    side = table if rows is None else F.broadcast(local_table(df.sparkSession, rows, table.schema))
     renamed = {key: f"_lookup_key_{place}" for place, key in enumerate(keys)}
-    side = (table if small is None else F.broadcast(small)).withColumnsRenamed(renamed)
-    # Plain equality is the faster join, and gives the same rows where the table has no null key.
-    matches = [f"{quoted(key)} {'<=>' if side.schema[new].nullable else '='} {new}" for key, new in renamed.items()]
-    return df.join(side, F.expr(" AND ".join([*matches, f"({condition})"])), how).drop(*renamed.values())
+    equal = [f"{quoted(key)} <=> {other}" for key, other in renamed.items()]
+    joined = df.join(side.withColumnsRenamed(renamed), F.expr(" AND ".join([*equal, f"({condition})"])), how)
+    return joined.drop(*renamed.values())
+
+
+def _inline(df: DataFrame, rows: list[Row], schema: StructType, keys: Sequence[str]) -> DataFrame:
+    literals = [{field.name: literal_sql(value, field.dataType) for field, value in zip(schema, row)} for row in rows]
+    tests = [" AND ".join(f"{quoted(key)} <=> {row[key]}" for key in keys) for row in literals]
+    place = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate([*tests, "true"]))
+    columns = []
+    for field in schema:
+        if field.name not in keys:
+            values = [*(row[field.name] for row in literals), literal_sql(None, field.dataType)]
+            columns.append(f"array({', '.join(values)})[_lookup_row] AS {quoted(field.name)}")
+    return df.selectExpr("*", f"CASE {place} END AS _lookup_row").selectExpr("* EXCEPT (_lookup_row)", *columns)
 
 
 def agreed_values(df: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:

@@ -52,7 +52,7 @@ class LogisticModel:
         rescale = self.design.to_original_scale
         errors = [None] * len(rescale)
         if self.converged:
-            errors = np.sqrt(np.diag(rescale @ np.linalg.solve(self.likelihood.information, rescale.T))).tolist()
+            errors = np.sqrt(np.diag(rescale @ self.likelihood.solve(rescale.T))).tolist()
         return dict(zip(self.design.terms, zip((rescale @ self.working_coefficients).tolist(), errors)))
 
     def summary(self) -> DataFrame:
@@ -122,9 +122,8 @@ def _maximize(design: Design, start: Likelihood) -> tuple[np.ndarray, Likelihood
     coefficients, here = np.zeros(len(design.terms)), start
     stride, creeping = 1.0, 0
     for _ in range(MAX_PASSES):
-        try:
-            step = np.linalg.solve(here.information, here.gradient)
-        except np.linalg.LinAlgError:
+        step = here.solve(here.gradient)
+        if not np.isfinite(step).all():
             break
         length = np.sqrt(abs(step @ here.gradient))
         has_maximum = bool(step @ gram @ step < 0.01)

@@ -97,9 +97,6 @@ def _search(model: LogisticModel, wanted: list[tuple[Term, str]], floor: float)
 
 def _step_to_floor(here: Likelihood, direction: np.ndarray, floor: float) -> np.ndarray:
     """The step that would reach the bound if the log likelihood were exactly quadratic from here."""
-    try:
-        uphill, outward = np.linalg.solve(here.information, np.stack([here.gradient, direction], axis=1)).T
-    except np.linalg.LinAlgError:
-        return np.full(len(direction), np.nan)
+    uphill, outward = here.solve(here.gradient), here.solve(direction)
     room = max(2 * (here.value - floor) + here.gradient @ uphill, 0)
     return uphill + outward * math.sqrt(room / abs(direction @ outward))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import finite
 from purser.functions.sql import double_sql, is_finite_sql, quoted
-from purser.operators.joins import lookup
+from purser.operators.joins import lookup, matches
 from purser.operators.reshape import stack_numbers
 from purser.workspace import settle
 
@@ -47,7 +47,7 @@ def quantiles(df: DataFrame, column: str, probabilities: Mapping[str, float], by
     groups = settle(_keep_wanted(_count_on_log_scale(values, keys), keys, probabilities.values()))
     while ranges := _undecided_ranges(groups):
         cells = groups.selectExpr(*keys, "_n", "inline(_cells)")
-        inside = lookup(values.where(ranges), cells.where("_low < _high"), by, "inner", "_value BETWEEN _low AND _high")
+        inside = matches(values.where(ranges), cells.where("_low < _high"), by, "_value BETWEEN _low AND _high")
         groups = settle(_keep_wanted(_split_cells(cells, inside, keys), keys, probabilities.values()))
 
     results = (f"{_interpolated(p)} AS {quoted(name)}" for name, p in probabilities.items())

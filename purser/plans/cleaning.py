@@ -7,7 +7,7 @@ age, fare and port that the list has, so a report that needs only ages pays only
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,13 +69,15 @@ class GroupedCleaner:
 
     @classmethod
     def learn(cls, passengers: DataFrame) -> "GroupedCleaner":
+        """Take the statistics from distinct passengers. This runs jobs; `apply` reads nothing."""
         basis = _drop_invalid_ports(normalize(passengers))
-        fills = [fill for fill in (rules.FARE_BY_CLASS, rules.AGE_BY_CLASS_AND_SEX) if fill.column in basis.columns]
+        fills = [fill for fill in rules.GROUP_FILLS if fill.column in basis.columns]
         learners = (partial(fill.learn, basis) for fill in fills)
         port, *medians = concurrently(basis.sparkSession, partial(_commonest_port, basis), *learners)
         return cls(port, dict(zip(fills, medians)))
 
     def apply(self, df: DataFrame) -> DataFrame:
+        """Standardise and fill a table or a stream. Other columns pass through."""
         cleaned = fill_constant(_drop_invalid_ports(normalize(df)), self.constants)
         for fill, values in self.fill_values.items():
             cleaned = fill.apply(cleaned, values)
@@ -90,12 +92,14 @@ class SimpleCleaner:
 
     @classmethod
     def learn(cls, passengers: DataFrame) -> "SimpleCleaner":
+        """Take the statistics from distinct passengers. This runs jobs; `apply` reads nothing."""
         basis = cls._prepare(passengers)
         age = {"age": rules.DEFAULT_AGE} if "age" in basis.columns else {}
         port, fare = concurrently(basis.sparkSession, partial(_commonest_port, basis), partial(_median_fare, basis))
         return cls({**port, **age, **fare})
 
     def apply(self, df: DataFrame) -> DataFrame:
+        """Standardise and fill a table or a stream. Other columns pass through."""
         return fill_constant(self._prepare(df), self.constants)
 
     @staticmethod
@@ -128,10 +132,8 @@ def log_impossible_values(passengers: DataFrame) -> None:
 def grouped_fill_values(passengers: DataFrame) -> DataFrame:
     """The medians that grouped cleaning uses, with the number of rows that give and receive each."""
     basis = normalize(passengers)
-    fares, ages = (
-        fill.report(basis).withColumn("column_name", F.lit(fill.column))
-        for fill in (rules.FARE_BY_CLASS, rules.AGE_BY_CLASS_AND_SEX)
-    )
+    reports = concurrently(basis.sparkSession, *(partial(fill.report, basis) for fill in rules.GROUP_FILLS))
+    fares, ages = (rows.withColumn("column_name", F.lit(fill.column)) for fill, rows in zip(rules.GROUP_FILLS, reports))
     both = ages.unionByName(fares, allowMissingColumns=True)
     return both.select("column_name", "pclass", "sex", "donors", "recipients", "fill_value")
 
@@ -148,10 +150,9 @@ def compare_strategies(passengers: DataFrame) -> DataFrame:
     strategies = {"none": normalize, "simple": clean_simple, "grouped": clean_grouped}
     recorded = passengers.withColumns({f"recorded_{name}": finite(F.col(name)) for name in ("age", "fare")})
     pairs = "stack(2, 'age', age, recorded_age, 'fare', fare, recorded_fare) AS (column_name, value, recorded)"
-    unfilled, simple, grouped = (
-        clean(recorded).selectExpr(f"'{name}' AS strategy", pairs) for name, clean in strategies.items()
-    )
-    values = unfilled.union(simple).union(grouped)
+    filled = concurrently(passengers.sparkSession, *(partial(clean, recorded) for clean in strategies.values()))
+    stacked = (df.selectExpr(f"'{name}' AS strategy", pairs) for name, df in zip(strategies, filled))
+    values = reduce(DataFrame.union, stacked)
 
     keys = ["strategy", "column_name"]
     aggregates = {**moments_sql("value"), "changed": "count_if(NOT value <=> recorded)"}

@@ -42,7 +42,8 @@ def independence_tests(cleaned: DataFrame) -> DataFrame:
 
 def _name_sides(tests: DataFrame, first: str, second: str) -> DataFrame:
     sides = {"first": first, "second": second}
-    return tests.withColumnsRenamed({f"{of}_{old}": f"{of}_{new}" for of in ("n", "mean") for old, new in sides.items()})
+    names = {f"{measure}_{old}": f"{measure}_{new}" for measure in ("n", "mean") for old, new in sides.items()}
+    return tests.withColumnsRenamed(names)
 
 
 def outcome_mean_tests(cleaned: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def publish_predictions(scored: DataFrame, output: str) -> DataFrame:
     """Store the scores in `output`/scores, and in `output`/predictions as CSV in the form of a label file."""
     spark = scored.sparkSession
     scores = StoredTable(spark, f"{output}/scores").write(scored.select("passenger_id", "probability", "predicted"))
-    PassengerCsv(spark, f"{output}/predictions", LABELS).write(scores.selectExpr("passenger_id", "predicted AS survived"))
+    labels = scores.selectExpr("passenger_id", "predicted AS survived")
+    PassengerCsv(spark, f"{output}/predictions", LABELS).write(labels)
     return scores
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from purser.operators.joins import agreed_values, attach_columns
 from purser.operators.reshape import measure_columns
 from purser.operators.rows import append_rows, latest_versions, upsert
-from purser.sources.deliveries import judge_lines
+from purser.sources.deliveries import parse_lines
 from purser.sources.schemas import CSV_HEADERS, DELIVERIES, LABELS, PASSENGERS, UPDATES, conform
 from purser.sources.store import PassengerCsv, StoredTable
 
@@ -30,36 +30,36 @@ LABEL_FINDINGS = {
 }
 
 
-def judge_deliveries(files: DataFrame) -> DataFrame:
+def parse_deliveries(files: DataFrame) -> DataFrame:
     """Every line of the delivered files with its passenger columns or the reason for rejecting it."""
-    return judge_lines(conform(files, DELIVERIES, "the deliveries"), PASSENGERS, CSV_HEADERS, key="passenger_id")
+    return parse_lines(conform(files, DELIVERIES, "the deliveries"), PASSENGERS, CSV_HEADERS, key="passenger_id")
 
 
 @contextmanager
-def judged_once(files: DataFrame) -> Iterator[DataFrame]:
-    """`judge_deliveries`, cached while several outputs are written from it. Only rejected lines keep their text."""
-    judged = judge_deliveries(files).withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)")).persist()
+def parsed_once(files: DataFrame) -> Iterator[DataFrame]:
+    """`parse_deliveries`, cached while several outputs are written from it. Only rejected lines keep their text."""
+    parsed = parse_deliveries(files).withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)")).persist()
     try:
-        yield judged
+        yield parsed
     finally:
-        judged.unpersist()
+        parsed.unpersist()
 
 
-def accepted_rows(judged: DataFrame) -> DataFrame:
+def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The good lines as typed rows, each with its file and line number."""
-    return judged.where("reason IS NULL").select("file_id", "line_no", *PASSENGERS.names)
+    return parsed.where("reason IS NULL").select("file_id", "line_no", *PASSENGERS.names)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The bad lines as they were delivered, each with its file, line number and reason."""
-    return judged.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
+    return parsed.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
 
 
 def load_deliveries(files: DataFrame, output: str) -> DataFrame:
     """Store the good lines in `output`/passengers and the bad in `output`/quarantine; return the former."""
-    with judged_once(files) as judged:
-        StoredTable(files.sparkSession, f"{output}/quarantine").write(rejected_lines(judged))
-        return StoredTable(files.sparkSession, f"{output}/passengers").write(accepted_rows(judged))
+    with parsed_once(files) as parsed:
+        StoredTable(files.sparkSession, f"{output}/quarantine").write(rejected_lines(parsed))
+        return StoredTable(files.sparkSession, f"{output}/passengers").write(accepted_rows(parsed))
 
 
 def _ids(df: DataFrame, marker: str) -> DataFrame:

@@ -20,8 +20,10 @@ IMPOSSIBLE_VALUES = {
 }
 
 # Grouped cleaning: a zero fare stands for an unknown one, and an impossible age is replaced like a gap.
-FARE_BY_CLASS = GroupFill.for_sentinel("fare", ["pclass"])
-AGE_BY_CLASS_AND_SEX = GroupFill.for_range("age", ["pclass", "sex"], low=0, high=100)
+GROUP_FILLS = (
+    GroupFill.for_sentinel("fare", ["pclass"]),
+    GroupFill.for_range("age", ["pclass", "sex"], low=0, high=100),
+)
 
 # The age bands, and the greatest age in each but the last.
 AGE_BANDS = ("Child", "Teen", "YoungAdult", "Adult", "Senior")

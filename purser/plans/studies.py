@@ -67,8 +67,7 @@ def infer(
         combined = run.report("assemble_passengers", intake.combine, training, holdout, labels, kind=PassengerCsv)
         # Several reports read the list, so the CSV is parsed once into Parquet.
         records = run.keep("records", lambda rows: rows, combined)
-        # A passenger who is on both lists may have rows that differ, so whole rows are compared here.
-        passengers = run.keep("passengers", lambda rows: with_traits(deduplicate(rows)).select(*SIMPLE.columns), records)
+        passengers = run.keep("passengers", _distinct_versions, records)
         features = run.keep("features", SIMPLE.features, passengers)
         fitted = run.report("fit_survival_model", lambda rows: model_of(rows).summary(), features)
 
@@ -88,3 +87,8 @@ def infer(
         run.report("pair_plot_correlations", inference.key_feature_correlations, encoded)
         run.report("correlated_feature_pairs", inference.redundant_features, encoded)
         return run.finish()
+
+
+def _distinct_versions(combined: DataFrame) -> DataFrame:
+    """A passenger who is on both lists may have rows that differ, so here whole rows are compared."""
+    return with_traits(deduplicate(combined)).select(*SIMPLE.columns)

@@ -70,8 +70,8 @@ def category_shares(cleaned: DataFrame, ports: DataFrame) -> DataFrame:
     """Count, share and display label of each outcome, class, sex and port."""
     fixed = [(column, *entry) for column, labels in rules.DISPLAY_LABELS.items() for entry in labels.items()]
     port_names = ports.where(F.col("port_code").isin(*rules.PORTS)).selectExpr("'embarked'", "port_code", "port_name")
-    labels = local_table(cleaned.sparkSession, fixed, "column_name string, level string, label string").union(port_names)
-    shares = lookup(frequency(cleaned, ["survived", *BACKGROUND]), labels, ["column_name", "level"])
+    labels = local_table(cleaned.sparkSession, fixed, "column_name string, level string, label string")
+    shares = lookup(frequency(cleaned, ["survived", *BACKGROUND]), labels.union(port_names), ["column_name", "level"])
     return shares.select("column_name", "level", "label", "n", "share")
 
 

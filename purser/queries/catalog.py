@@ -6,7 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-TOPICS = ("intake", "rows", "profiling", "cleaning", "features", "survival", "charts", "inference", "studies", "streams")
+TOPICS = (
+    "intake",
+    "rows",
+    "profiling",
+    "cleaning",
+    "features",
+    "survival",
+    "charts",
+    "inference",
+    "studies",
+    "streams",
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -6,7 +6,8 @@ from purser.queries.inputs_sql import FINITE_RECORDS, stacked
 
 AGE_HISTOGRAM = """
     WITH ages AS (SELECT age FROM passenger_records WHERE isfinite(age)),
-    span AS (SELECT floor((min(age) - 2.5) / 5) AS low, ceil((max(age) - 2.5) / 5) AS high FROM ages HAVING count(*) > 0),
+    span AS (SELECT floor((min(age) - 2.5) / 5) AS low, ceil((max(age) - 2.5) / 5) AS high
+             FROM ages HAVING count(*) > 0),
     bins AS (SELECT bin_no::INT AS bin_no, (low + bin_no) * 5 + 2.5 AS bin_low, bin_low + 5 AS bin_high
              FROM (SELECT low, unnest(range(greatest(high - low, 1)::BIGINT)) AS bin_no FROM span))
     SELECT bins.*, count(age) AS n
@@ -19,9 +20,11 @@ EQUAL_BIN = "CASE WHEN low = high THEN 0 ELSE ceil(19 * (value - low) / (high -
 FARE_HISTOGRAM = f"""
     WITH fares AS (SELECT fare AS value, min(fare) OVER () AS low, max(fare) OVER () AS high
                    FROM passenger_records WHERE isfinite(fare)),
-    bins AS (SELECT unnest(range(CASE WHEN low = high THEN 1 ELSE 20 END))::INT AS bin_no, low, (high - low) / 19 AS width
+    bins AS (SELECT unnest(range(CASE WHEN low = high THEN 1 ELSE 20 END))::INT AS bin_no,
+                    low, (high - low) / 19 AS width
              FROM (SELECT DISTINCT low, high FROM fares))
-    SELECT bin_no, low + (bin_no - 0.5) * width AS bin_low, low + (bin_no + 0.5) * width AS bin_high, coalesce(n, 0) AS n
+    SELECT bin_no, low + (bin_no - 0.5) * width AS bin_low, low + (bin_no + 0.5) * width AS bin_high,
+           coalesce(n, 0) AS n
     FROM bins LEFT JOIN (SELECT {EQUAL_BIN} AS bin_no, count(*) AS n FROM fares GROUP BY 1) USING (bin_no)
 """
 

@@ -95,11 +95,13 @@ PREPARE_HOLDOUT_FROM_TRAINING = f"""
     FROM ({filled_by_group(normalized("holdout_passengers"), TRAINING)})
 """
 
+NULL_COUNTS = f"{KIND} AS kind, count(*) AS row_count, count(*) - count(value) AS null_count"
+
 PROFILE_FEATURES = per_column(
     FEATURES_GROUPED,
     """survived, pclass, sex, age, sibsp, parch, fare, embarked, fare_w, age_w, fare_log, age_scaled,
        family_size, is_alone, fare_per_person, title, age_group""",
-    f"{KIND} AS kind, count(*) AS row_count, count(*) - count(value) AS null_count, {DISTINCT_VALUES} AS distinct_count",
+    f"{NULL_COUNTS}, {DISTINCT_VALUES} AS distinct_count",
 )
 
 SCALED_FEATURE_CHECK = f"WITH encoded AS MATERIALIZED ({PREPARE_GROUPED}) " + " UNION ALL ".join(
@@ -120,7 +122,7 @@ PREVIEW_SCALED_FEATURES = f"""
 PROFILE_ENCODED_FEATURES = per_column(
     PREPARE_GROUPED,
     f"passenger_id, {MEASURE_FEATURES}, {ENCODED_FEATURES}",
-    f"{KIND} AS kind, count(*) AS row_count, count(*) - count(value) AS null_count",
+    NULL_COUNTS,
 )
 
 TRANSFORM_EVENT_VALUES = f"""

@@ -17,7 +17,7 @@ def load_passenger_files(spark: SparkSession, data_dir: str, output: str | None
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each malformed line of the deliveries with its reason, so that its sender can repair it."""
-    return intake.rejected_lines(intake.judge_deliveries(read_table(spark, data_dir, "passenger_files")))
+    return intake.rejected_lines(intake.parse_deliveries(read_table(spark, data_dir, "passenger_files")))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def _unreadable(name: str, kind: str) -> str:
     return f"({name} <> '' AND NOT (regexp_full_match({name}, '{pattern}') AND try_cast({name} AS {kind}) NOTNULL))"
 
 
-JUDGED_LINES = f"""
+PARSED_LINES = f"""
     SELECT *, CASE WHEN fields IS NULL THEN 'quoting'
                    WHEN len(fields) <> len(header) THEN 'field_count'
                    WHEN {_unreadable("passenger_id", "BIGINT")} OR {_unreadable("survived", "INT")}
@@ -49,10 +49,10 @@ LOAD_PASSENGER_FILES = f"""
            try_cast(pclass AS INT) AS pclass, full_name, sex, try_cast(age AS DOUBLE) AS age,
            try_cast(sibsp AS INT) AS sibsp, try_cast(parch AS INT) AS parch, ticket,
            try_cast(fare AS DOUBLE) AS fare, cabin, embarked
-    FROM ({JUDGED_LINES}) WHERE reason IS NULL
+    FROM ({PARSED_LINES}) WHERE reason IS NULL
 """
 
-REJECTED_CSV_LINES = f"SELECT file_id, line_no, reason, line_text FROM ({JUDGED_LINES}) WHERE reason IS NOT NULL"
+REJECTED_CSV_LINES = f"SELECT file_id, line_no, reason, line_text FROM ({PARSED_LINES}) WHERE reason IS NOT NULL"
 
 INFER_FILE_SCHEMAS = f"""
     WITH cells AS (

@@ -34,18 +34,18 @@ SUMMARIZE_LINEITEM = f"""
     FROM ({stacked("FROM lineitem", LINEITEM_NUMBERS)}) WHERE isfinite(value) GROUP BY column_name
 """
 
+IS_UNKNOWN = "value IS NULL OR (typeof(value) = 'DOUBLE' AND value::TEXT LIKE '%nan')"
+
 GAPS_PER_COLUMN = per_column(
     "SELECT *, count(*) AS copies FROM passenger_records GROUP BY ALL",
     PASSENGER_COLUMNS,
-    """coalesce(sum(copies) FILTER (value IS NULL OR (typeof(value) = 'DOUBLE' AND value::TEXT LIKE '%nan')), 0) AS nulls,
-       coalesce(sum(copies) FILTER (value::TEXT = ''), 0) AS blanks,
-       count(*) FILTER (value IS NULL OR value::TEXT = '' OR (typeof(value) = 'DOUBLE' AND value::TEXT LIKE '%nan'))
-           AS missing_distinct""",
+    f"""coalesce(sum(copies) FILTER ({IS_UNKNOWN}), 0)::BIGINT AS null_count,
+        coalesce(sum(copies) FILTER (value::TEXT = ''), 0)::BIGINT AS blank_count,
+        count(*) FILTER ({IS_UNKNOWN} OR value::TEXT = '') AS missing_distinct""",
 )
 
 MISSING_VALUE_REPORT = f"""
-    SELECT column_name, "nulls"::BIGINT AS null_count, blanks::BIGINT AS blank_count,
-           null_count + blank_count AS missing, missing_distinct,
+    SELECT column_name, null_count, blank_count, null_count + blank_count AS missing, missing_distinct,
            (row_number() OVER (ORDER BY missing DESC, ordinal))::INT AS row_no
     FROM ({GAPS_PER_COLUMN})
 """

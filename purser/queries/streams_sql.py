@@ -2,13 +2,13 @@
 
 from purser.queries.cleaning_sql import CLEANED_COLUMNS, filled_by_group
 from purser.queries.inputs_sql import AGE_GROUP, FINITE_MEASURES, PASSENGER_COLUMNS, PASSENGERS, normalized
-from purser.queries.intake_sql import JUDGED_LINES, LATEST_UPDATES
+from purser.queries.intake_sql import PARSED_LINES, LATEST_UPDATES
 from purser.queries.survival_sql import RATE_OF_LABELLED
 
 STREAM_LOAD_FILES = f"""
     SELECT file_id, file_name, count(line_no) FILTER (reason IS NULL) AS accepted, count(reason) AS rejected,
            count(*) FILTER (reason IS NULL AND survived <> '') AS labelled
-    FROM passenger_files LEFT JOIN ({JUDGED_LINES}) USING (file_id) GROUP BY ALL
+    FROM passenger_files LEFT JOIN ({PARSED_LINES}) USING (file_id) GROUP BY ALL
 """
 
 STREAM_DEDUPLICATE_UPDATES = f"SELECT DISTINCT {PASSENGER_COLUMNS} FROM passenger_updates"

@@ -59,8 +59,8 @@ BACKGROUND_LEVELS = stacked(GROUP_FILLED, "pclass, sex, embarked", "TEXT")
 OUTCOME_CROSSTABS = f"""
     WITH seen AS (SELECT column_name, value AS level, survived, count(*) AS n FROM ({BACKGROUND_LEVELS})
                   WHERE value IS NOT NULL GROUP BY ALL),
-    grid AS (SELECT *, unnest((SELECT list(DISTINCT survived) FROM passenger_records WHERE survived NOTNULL)) AS survived
-             FROM (SELECT DISTINCT column_name, level FROM seen))
+    outcomes AS (SELECT list(DISTINCT survived) FROM passenger_records WHERE survived IS NOT NULL),
+    grid AS (SELECT *, unnest((FROM outcomes)) AS survived FROM (SELECT DISTINCT column_name, level FROM seen))
     SELECT *, round_even(10000 * n / nullif(sum(n) OVER (PARTITION BY column_name), 0), 0) / 100 AS percentage
     FROM (SELECT grid.*, coalesce(n, 0) AS n FROM grid LEFT JOIN seen USING (column_name, level, survived))
 """
@@ -77,6 +77,7 @@ OUTCOME_PERCENT_MATRIX = f"""
 CIRCUMSTANCES = f"SELECT *, (sibsp::BIGINT + parch = 0)::INT AS is_alone, {TITLE} AS title FROM ({PASSENGERS})"
 
 OUTCOME_SHARES_WITHIN = f"""
-    SELECT column_name, value AS level, survived, count(*) AS n, n / sum(n) OVER (PARTITION BY column_name, value) AS share
+    SELECT column_name, value AS level, survived, count(*) AS n,
+           n / sum(n) OVER (PARTITION BY column_name, value) AS share
     FROM ({stacked(CIRCUMSTANCES, "parch, sibsp, is_alone, title", "TEXT")}) GROUP BY column_name, value, survived
 """

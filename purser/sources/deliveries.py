@@ -69,7 +69,7 @@ def _split_lines(files: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
     return _once(lines, lines.columns, {"fields": _fields_sql("line_text")})
 
 
-def judge_lines(files: DataFrame, schema: StructType, headers: Mapping[str, str], key: str) -> DataFrame:
+def parse_lines(files: DataFrame, schema: StructType, headers: Mapping[str, str], key: str) -> DataFrame:
     """`(file_id, line_no, line_text, reason, *schema)` for every non-empty line after a header.
 
     `headers` gives each column's header name. Files may order their columns freely, and a column that a file

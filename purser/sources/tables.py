@@ -32,4 +32,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def fingerprint(spark: SparkSession, locations: list[str]) -> str:
     """A text that changes when a file under the locations is added, removed or rewritten. Reads no content."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(locations)
-    return files.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+    count, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{count}-{digest}"

@@ -35,9 +35,9 @@ def load_deliveries(files: DataFrame, output: str, every: str | None = None) ->
     receipts = StoredTable(spark, f"{output}/receipts", _blank_receipts(files).schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with intake.judged_once(batch) as judged:
-            accepted = passengers.write(intake.accepted_rows(judged), batch_id)
-            rejected = quarantine.write(intake.rejected_lines(judged), batch_id)
+        with intake.parsed_once(batch) as parsed:
+            accepted = passengers.write(intake.accepted_rows(parsed), batch_id)
+            rejected = quarantine.write(intake.rejected_lines(parsed), batch_id)
         receipts.write(_receipts(batch, accepted, rejected), batch_id)
 
     return RunningJob(start(files, files.writeStream.foreachBatch(load), output, every), receipts.read_all)

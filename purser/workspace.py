@@ -10,9 +10,9 @@ from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from purser.sources.filesystem import make_temporary_folder
 
@@ -65,19 +65,13 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def localize(df: DataFrame) -> DataFrame | None:
-    """`df` as a local table, nullable only where it holds nulls; None if it is beyond the small-table bounds."""
+def rows_if_small(df: DataFrame) -> list[Row] | None:
+    """All the rows if the table is within the small-table bounds, else None."""
     rows = df.take(SMALL_TABLE_ROWS + 1)
-    if len(rows) > SMALL_TABLE_ROWS or len(pickle.dumps(rows)) > SMALL_TABLE_BYTES:
-        return None
-    fields = [
-        StructField(field.name, field.dataType, nullable=any(row[place] is None for row in rows))
-        for place, field in enumerate(df.schema)
-    ]
-    return local_table(df.sparkSession, rows, StructType(fields))
+    return rows if len(rows) <= SMALL_TABLE_ROWS and len(pickle.dumps(rows)) <= SMALL_TABLE_BYTES else None
 
 
 def settle(df: DataFrame) -> DataFrame:
     """Keep an aggregate for repeated use: locally if it is small, staged if it is not."""
-    local = localize(df)
-    return stage(df) if local is None else local
+    rows = rows_if_small(df)
+    return stage(df) if rows is None else local_table(df.sparkSession, rows, df.schema)

@@ -52,7 +52,7 @@ AWKWARD_FILES = [
     HEADER,
     f"{HEADER}\r\n",
     f'{HEADER}\r\n1,1,3,"Vale, Mr. ""Q""",male,1e1,0,0,007,.5,,S\r\n\r\n2,NA,"2","NA",,"",+1,-0,NA,5.,"",\r\n',
-    f'{HEADER}\n3,1,3,"Vale, Mr. Cut\n4,1,3,Va"le,male,1,0,0,T,1,,S\n5,1,3,"Vale"x,male,1,0,0,T,1,,S\n6,1\n{HEADER}\n \n',
+    f'{HEADER}\n3,1,3,"Vale, Mr\n4,1,3,Va"le,male,1,0,0,T,1,,S\n5,1,3,"Vale"x,male,1,0,0,T,1,,S\n6,1\n{HEADER}\n \n',
     f"{HEADER}\n7,1,3,V,male,1,0,0,T,1,5,,S\n8,1.0,3,V,male,1,0,0,T,1,,S\n9,1,3,V,male,NaN,0,0,T,1,,S\n,1,3,V,,,,,,,,",
     f"{HEADER}\n10,1,2147483648,V,,,,,,,,\n4294967296,1,2147483647,V,,,,,,,,\n11, 1,3,V,,,,,,,,\nNA,x,3,V,,,,,,,,",
     '"Survived","PassengerId","Notes"\n1,12,a\\\n0,13,"b,c"\n1,14,lone return\r',
@@ -99,7 +99,7 @@ def _random_columns(rng: random.Random) -> dict:
         "cabin": rng.choice(["", "", f"C{rng.randint(1, 30)}"]),
         "embarked": rng.choice("CCQS"),
     }
-    return {name: rng.choice(AWKWARD_VALUES[name]) if rng.random() < 0.2 else value for name, value in plausible.items()}
+    return plausible | {name: rng.choice(values) for name, values in AWKWARD_VALUES.items() if rng.random() < 0.2}
 
 
 def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
@@ -121,7 +121,8 @@ def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
     standing = range(2**33, 2**33 + size)
     updated = [*standing[: size // 4], *range(-size // 8, size // 8)]
     updates = [update(k, 6 * rng.randint(0, 20), rng.choice(updated), **_random_columns(rng)) for k in range(size)]
-    labels = [{"passenger_id": rng.randint(0, size), "survived": rng.choice([0, 0, 1, 1, 2, None])} for _ in range(size)]
+    outcomes = [0, 0, 1, 1, 2, None]
+    labels = [{"passenger_id": rng.randint(0, size), "survived": rng.choice(outcomes)} for _ in range(size)]
     lines = [{"l_orderkey": k, "l_linenumber": 1, "l_quantity": measure(), "l_tax": math.nan} for k in range(size)]
     return {
         "passenger_records": listed(standing),

@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import importlib
+import importlib.util
 import math
 from pathlib import Path
 
@@ -34,6 +36,12 @@ def duck(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def statement_of(query) -> str | None:
+    """The DuckDB statement of a query, if it has one."""
+    module = f"{query.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]

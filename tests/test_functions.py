@@ -93,9 +93,11 @@ def test_domains_and_sentinels(spark):
     code = text.normalize_case(F.col("x"), "upper")
     codes = ["c", " C", "na", "", None]
     assert evaluate(spark, text.null_outside_domain(code, ["C", "S"]), "x string", codes) == ["C", *[None] * 4]
-    assert evaluate(spark, text.replace_sentinels(code, ["", "NA"], "S"), "x string", codes) == ["C", " C", "S", "S", None]
+    replaced = text.replace_sentinels(code, ["", "NA"], "S")
+    assert evaluate(spark, replaced, "x string", codes) == ["C", " C", "S", "S", None]
 
 
 def test_translate_gives_null_for_unlisted_values(spark):
-    assert evaluate(spark, text.translate(F.col("x"), {1: "1st", 2: "2nd"}), "x int", [2, 3, None]) == ["2nd", None, None]
+    label = text.translate(F.col("x"), {1: "1st", 2: "2nd"})
+    assert evaluate(spark, label, "x int", [2, 3, None]) == ["2nd", None, None]
     assert evaluate(spark, text.translate(F.col("x"), {}), "x int", [1]) == [None]

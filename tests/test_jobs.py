@@ -18,8 +18,7 @@ from purser.queries.studies import run_exploration_study, run_inference_study
 from purser.sources.schemas import HOLDOUT, LABELS, PASSENGERS, UPDATES, SchemaError
 from purser.sources.store import PassengerCsv, StoredTable
 from tests.made_up import awkward_tables, passenger, update, write_rows, write_tables
-from tests.support import assert_rows, duck, table
-from tests.test_queries_against_sql import statement_of
+from tests.support import assert_rows, duck, statement_of, table
 
 
 def test_cleaning_reports_gaps_and_impossible_values_of_distinct_rows(spark, tmp_path, caplog):
@@ -55,7 +54,8 @@ def test_the_wide_table_has_an_indicator_for_every_level_but_the_first(spark, aw
         levels = source[name].astype("string").fillna("no value")
         assert len(indicators.columns) == levels.nunique() - 1
         assert indicators.sum(axis=1).max() == 1
-        assert len(indicators.drop_duplicates()) == len(indicators.assign(level=levels).drop_duplicates()) == levels.nunique()
+        assert len(indicators.drop_duplicates()) == levels.nunique()
+        assert len(indicators.assign(level=levels).drop_duplicates()) == levels.nunique()
 
 
 def test_sparse_encoding_stores_the_names_of_all_indicators(spark, small_data, tmp_path):
@@ -96,18 +96,15 @@ def test_merging_in_batches_again_and_after_a_failure_gives_one_result(spark, tm
         assert_rows(intake.merge_updates(table(spark, UPDATES, batch), location), at_once)
 
 
-def read_report(spark, entry):
-    return spark.read.parquet(entry.location)
-
-
 def assert_reports_match(spark, manifest, data_dir):
     """Each report must hold what the query of its name gives for the data folder."""
 
     def check(entry):
         query = all_queries()[entry.report]
-        expected = duck(data_dir, statement_of(query)).fetchall() if statement_of(query) else query(spark, data_dir).collect()
+        statement = statement_of(query)
+        expected = duck(data_dir, statement).fetchall() if statement else query(spark, data_dir).collect()
         assert entry.row_count == len(expected)
-        assert_rows(read_report(spark, entry), expected, tolerance=1e-7)
+        assert_rows(spark.read.parquet(entry.location), expected, tolerance=1e-7)
 
     concurrently(spark, *(partial(check, entry) for entry in manifest))
 
@@ -133,7 +130,8 @@ def test_the_inference_study_works_from_the_combined_list(spark, typical_data, t
     assert len(manifest) == 15 and manifest.pop("assemble_passengers").row_count == len(combined)
     assert_rows(PassengerCsv(spark, f"{tmp_path}/out/assemble_passengers").read(), combined)
 
-    as_combined = write_tables(tmp_path / "a", {"passenger_records": [dict(zip(PASSENGERS.names, r)) for r in combined]})
+    rows = [dict(zip(PASSENGERS.names, row)) for row in combined]
+    as_combined = write_tables(tmp_path / "a", {"passenger_records": rows})
     assert_reports_match(spark, [manifest.pop(name) for name in ("profile_passengers", "prepare_simple")], as_combined)
     # The other reports show no ids. Single queries take rows with one id for copies, so each version gets its own.
     ids = {row: number for number, row in enumerate(combined)}

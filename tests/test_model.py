@@ -35,7 +35,7 @@ def test_one_binary_predictor_has_a_closed_form(two_by_two):
 
 
 def test_known_intervals(two_by_two):
-    slope = odds_ratios(two_by_two).where("term = 'x'").select("odds_ratio", "ci_low", "ci_high", "wald_low", "wald_high")
+    slope = odds_ratios(two_by_two).where("term = 'x'").drop("term", "std_error", "z", "p_value")
     assert_rows(slope, [(5.0, 1.964829, 13.553762, 1.914115, 13.060864)], tolerance=1e-6)
 
 
@@ -158,7 +158,8 @@ def fitted_rows(data_dir: str, name: str) -> tuple:
 def test_survival_model(spark, typical_data):
     rows, matrix, outcomes = fitted_rows(typical_data, "passenger_records")
     estimates, errors, deviance = refit(matrix, outcomes)
-    expected = [(*term, len(rows), deviance, True) for term in zip(design(rows, rows), estimates, errors, estimates / errors)]
+    terms = zip(design(rows, rows), estimates, errors, estimates / errors)
+    expected = [(*term, len(rows), deviance, True) for term in terms]
     found = inference.fit_survival_model(spark, typical_data).collect()
     assert [row.term for row in found] == [term[0] for term in expected]
     assert_rows(found, expected, tolerance=1e-6)
@@ -188,9 +189,9 @@ def test_holdout_scores_their_file_and_their_evaluation(spark, typical_data, tmp
     assert_rows(on_file, [(k, "NA" if label is None else str(label)) for k, _, label in expected])
 
     clear = "SELECT passenger_id, min(survived) AS y FROM holdout_labels GROUP BY 1 HAVING count(DISTINCT survived) = 1"
-    judged = holdout.assign(chance=chances).join(duck(typical_data, clear).df().set_index("passenger_id"), how="inner")
-    truth, measures = judged.y == 1, []
-    for name, guess in {"model": judged.chance >= 0.5, "sex_rule": judged.sex == "female"}.items():
+    known = holdout.assign(chance=chances).join(duck(typical_data, clear).df().set_index("passenger_id"), how="inner")
+    truth, measures = known.y == 1, []
+    for name, guess in {"model": known.chance >= 0.5, "sex_rule": known.sex == "female"}.items():
         shares = (guess == truth).mean(), truth[guess].mean(), guess[truth].mean()
         measures.append((name, len(truth), int(truth.sum()), *shares))
     assert_rows(inference.evaluate_holdout_model(spark, typical_data), measures)

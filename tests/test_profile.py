@@ -72,7 +72,8 @@ def test_shares_within_keep_nulls(outcomes):
 
 
 def test_cross_tables_show_empty_cells(outcomes):
-    cells = [("a", 0, 2, 50.0), ("a", 1, 1, 25.0), ("b", 0, 1, 25.0), ("b", 1, 0, 0.0), ("c", 0, 0, 0.0), ("c", 1, 0, 0.0)]
+    cells = [("a", 0, 2, 50.0), ("a", 1, 1, 25.0), ("b", 0, 1, 25.0)]
+    cells += [("b", 1, 0, 0.0), ("c", 0, 0, 0.0), ("c", 1, 0, 0.0)]
     assert_rows(frequencies.crosstab(outcomes, ["g"], "y").drop("column_name"), cells)
     matrix = frequencies.crosstab_percent(outcomes, ["g"], "y", {0: "no", 1: "yes"})
     assert_rows(matrix, [("g", "a", 50.0, 25.0), ("g", "b", 25.0, 0.0), ("g", "c", 0.0, 0.0)])
@@ -101,8 +102,8 @@ def test_quartile_sketches_hold_their_accuracy_when_merged(spark):
 
 
 def test_frequent_values_stand_out_from_a_long_tail(spark):
-    value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 6000 THEN 'early' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END"
-    df = spark.range(400_000, numPartitions=7).selectExpr(f"{value} AS text")
+    value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 6000 THEN 'early' WHEN id % 250 = 1 THEN 'rare' END"
+    df = spark.range(400_000, numPartitions=7).selectExpr(f"nvl({value}, string(id)) AS text")
     found = {row.value: row.n_estimate for row in sketches.approx_frequent_values(df, ["text"]).collect()}
     assert found == pytest.approx({"hot": 133_334, "early": 4000}, abs=2000)
 

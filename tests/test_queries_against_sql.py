@@ -1,20 +1,12 @@
 """Every query that has a DuckDB statement must agree with it, on typical, awkward and empty tables."""
 
-import importlib
-import importlib.util
 from functools import partial
 
 import pytest
 
 from purser.parallel import concurrently
 from purser.queries.catalog import all_queries
-from tests.support import assert_rows, duck
-
-
-def statement_of(query) -> str | None:
-    module = f"{query.__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
-
+from tests.support import assert_rows, duck, statement_of
 
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from purser import workspace
-from purser.operators import columns, rows
+from purser.operators import columns, joins, rows
 from purser.operators.joins import attach_columns, lookup
 from purser.operators.ordering import head, number_rows, sort_rows
+from purser.workspace import local_table
 from tests.support import assert_rows, final_plan, table
 
 
@@ -61,12 +62,17 @@ def test_attach_never_adds_or_loses_rows(spark):
     assert_rows(attach_columns(people, labels, "id", ["y"]), [(1, 1), (1, 1), (2, None), (3, None), (4, None)])
 
 
-def test_lookup_broadcasts_a_small_table_and_matches_null_keys(spark, settings):
+@pytest.mark.parametrize("padding, join", [(0, None), (joins.INLINE_ROWS, "BroadcastHashJoin")])
+def test_lookup_in_a_tiny_or_small_table_matches_any_key_without_a_shuffle(spark, settings, padding, join):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    names = table(spark, "k int, name string", [(0, "zero"), (None, "none")])
-    found = lookup(table(spark, "k int", [(0,), (None,), (5,)]), names, ["k"])
-    assert_rows(found, [(0, "zero"), (None, "none"), (5, None)])
-    assert "BroadcastHashJoin" in final_plan(found)
+    entries = [("", 0.0, "it's", math.inf), (None, None, "${spark.app.name}\\", None), ("Ж", math.nan, None, 0.1 + 0.2)]
+    others = [(str(k), None, None, None) for k in range(padding)]
+    known = table(spark, "a string, b double, `a text` string, x double", entries + others)
+    keys = local_table(spark, [*(entry[:2] for entry in entries), ("", None)], "a string, b double")
+    found = lookup(keys, known, ["a", "b"])
+    assert_rows(found, [*entries, ("", None, None, None)], tolerance=0)
+    plan = final_plan(found)
+    assert "hashpartitioning" not in plan and (join in plan if join else "Join" not in plan)
 
 
 def test_lookup_shuffles_a_large_table_and_its_hot_key_is_split(spark, settings):

@@ -82,12 +82,12 @@ def test_each_line_gets_the_first_reason_that_applies(awkward_files):
         10: {2: "missing_id"},
     }
     expected = [(file, line, reason) for file, lines in reasons.items() for line, reason in lines.items()]
-    assert_rows(intake.judge_deliveries(awkward_files).select("file_id", "line_no", "reason"), expected)
+    assert_rows(intake.parse_deliveries(awkward_files).select("file_id", "line_no", "reason"), expected)
 
 
 def test_accepted_lines_are_typed(awkward_files):
     assert_rows(
-        intake.accepted_rows(intake.judge_deliveries(awkward_files)).where("passenger_id IN (1, 2, 12)"),
+        intake.accepted_rows(intake.parse_deliveries(awkward_files)).where("passenger_id IN (1, 2, 12)"),
         [
             (4, 2, 1, 1, 3, 'Vale, Mr. "Q"', "male", 10.0, 0, 0, "007", 0.5, "", "S"),
             (4, 4, 2, None, 2, None, "", None, 1, 0, None, 5.0, "", ""),
@@ -99,14 +99,15 @@ def test_accepted_lines_are_typed(awkward_files):
 def test_a_huge_file_with_a_huge_field_keeps_its_line_numbers(spark):
     lines = [f'{k},"Vale, {k}"' for k in range(2, 3 * deliveries.LINES_PER_BLOCK)] + ['0,"' + 'a""' * 100_000 + '"']
     files = table(spark, DELIVERIES, [(1, "huge.csv", "\n".join(["PassengerId,Name", *lines]))])
-    loaded = intake.accepted_rows(intake.judge_deliveries(files))
+    loaded = intake.accepted_rows(intake.parse_deliveries(files))
     assert loaded.where("passenger_id = line_no OR length(full_name) = 200000").count() == len(lines)
 
 
 def test_types_are_inferred_from_all_good_lines(spark):
     text = 'a,"b ""x""",c,d\n1,"2",x,NA\n-3,1e3,4,\nbad,line\n'
     inferred = deliveries.infer_schemas(table(spark, DELIVERIES, [(1, "f.csv", text)])).drop("file_id")
-    assert_rows(inferred, [(1, "a", "integer", 2), (2, 'b "x"', "double", 2), (3, "c", "text", 2), (4, "d", "empty", 0)])
+    expected = [(1, "a", "integer", 2), (2, 'b "x"', "double", 2), (3, "c", "text", 2), (4, "d", "empty", 0)]
+    assert_rows(inferred, expected)
 
 
 def test_a_folder_of_files_is_loaded_and_a_rerun_replaces_both_outputs(spark, tmp_path):

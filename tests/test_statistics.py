@@ -38,7 +38,8 @@ def test_a_column_that_is_constant_on_the_shared_rows_has_no_correlation(spark):
 def test_partitions_and_batches_do_not_matter_even_for_large_ids(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     rng = np.random.default_rng(3)
-    frame = pd.DataFrame({"id": np.arange(400.0), "x": np.arange(400) + rng.normal(0, 99, 400), "late": rng.random(400)})
+    ids = np.arange(400.0)
+    frame = pd.DataFrame({"id": ids, "x": ids + rng.normal(0, 99, 400), "late": rng.random(400)})
     frame.loc[rng.random(400) < 0.3, "x"] = frame.loc[:250, "late"] = np.nan
     expected = frame.corr()
     for partitions in (1, 7):

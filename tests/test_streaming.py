@@ -60,7 +60,8 @@ def test_late_arrivals_restarts_and_replayed_batches_change_nothing(spark, tmp_p
 def test_a_running_job_moves_a_corrected_passenger_and_ignores_an_older_version(spark, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
-    job = jobs.track_survival_rates(read_feed(spark, str(feed), UPDATES), str(tmp_path / "out"), every="50 milliseconds")
+    updates = read_feed(spark, str(feed), UPDATES)
+    job = jobs.track_survival_rates(updates, str(tmp_path / "out"), every="50 milliseconds")
     arrivals = [
         (update(1, 5, 7, pclass=3, age=10.0, survived=0), [(3, "Child", 1, 1, 0.0)]),
         (update(2, 5, 7, pclass=1, age=None, survived=None), [(1, None, 1, 0, None)]),

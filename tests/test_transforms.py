@@ -86,11 +86,13 @@ def test_z_scores_can_come_from_another_table(spark):
 
 @pytest.fixture
 def categories(spark):
-    return table(spark, "id int, n int, size string", [(1, 10, "small"), (2, 2, "large"), (3, 2, None), (4, -1, "small")])
+    rows = [(1, 10, "small"), (2, 2, "large"), (3, 2, None), (4, -1, "small")]
+    return table(spark, "id int, n int, size string", rows)
 
 
 def test_levels_are_ordered_by_number_or_as_declared(categories):
-    assert encoding.discover_levels(categories, ["size", "n"]) == {"size": ["large", "small", None], "n": ["-1", "2", "10"]}
+    levels = encoding.discover_levels(categories, ["size", "n"])
+    assert levels == {"size": ["large", "small", None], "n": ["-1", "2", "10"]}
     coded = encoding.distinct_values(categories, ["size"], {"size": ["tiny", "small", "large"]})
     assert_rows(coded, [("size", "small", 1, 2), ("size", "large", 2, 1), ("size", None, None, 1)])
 
