@@ -82,7 +82,7 @@ def _upper_triangle(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             *(F.expr(f"sum(squares_{c} + n * off_{c} * off_{c}) AS squares_{c}") for c in "xy"),
         )
     )
-    r = "if(varies, try_divide(products, sqrt(squares_x) * sqrt(squares_y)), NULL)"
+    r = "if(varies, nanvl(try_divide(products, sqrt(squares_x) * sqrt(squares_y)), NULL), NULL)"
     return merged.selectExpr("x", "y", "n", "has_values", f"if(abs({r}) > {_PERFECT}D, sign({r}), {r}) AS r")
 
 

@@ -133,7 +133,9 @@ def _partition_sums(
             rows = pa.ipc.open_stream(block.as_py()).read_next_batch()
             matrix, outcomes = _design_matrix(rows, terms), rows.column(_OUTCOME).to_numpy()
             sums += [_likelihood_sums(matrix, outcomes, coefficients) for coefficients in candidates]
-    yield pa.record_batch({"place": np.arange(sums.size), "part": sums.ravel()})
+    # Levels of one category never share a row, so in a wide model most of the sums are zero.
+    places = np.flatnonzero(sums)
+    yield pa.record_batch({"place": places, "part": sums.flat[places]})
 
 
 def _design_matrix(rows: pa.RecordBatch, terms: Sequence[Term]) -> np.ndarray:

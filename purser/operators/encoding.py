@@ -15,7 +15,7 @@ from purser.functions.sql import quoted
 from purser.functions.text import translate
 from purser.operators.columns import numeric_columns
 from purser.operators.frequencies import level_counts
-from purser.operators.joins import matches
+from purser.operators.joins import lookup, matches
 from purser.operators.ordering import number_rows, sort_rows
 from purser.operators.reshape import stack_levels
 
@@ -24,10 +24,14 @@ Levels = Mapping[str, Sequence[str | None]]
 # What the indicator of a null value is called.
 NULL_LEVEL = "NA"
 
-# More levels than this make no workable schema; `one_hot_sparse` takes any number.
+# More levels than this make no workable schema; `with_codes` and `one_hot_sparse` take any number.
 MAX_WIDE_LEVELS = 4096
 
 
+class TooManyLevels(ValueError):
+    """Categories have more levels than can each be given a column."""
+
+
 def _level_order(df: DataFrame, columns: Sequence[str], orders: Levels | None) -> list[Column]:
     """Sort keys that put the rows of `level_counts` in order of column, then level."""
     name, level = F.col("column_name"), F.col("level")
@@ -54,13 +58,19 @@ def distinct_values(df: DataFrame, columns: Sequence[str], orders: Levels | None
     return ranked.select("column_name", "level", code.alias("code"), "n")
 
 
+def with_codes(df: DataFrame, column: str) -> DataFrame:
+    """Add `<column>_code`, the code of each row's level as in `distinct_values`."""
+    codes = distinct_values(df, [column]).select(F.col("level").alias("_level"), F.col("code").alias(f"{column}_code"))
+    return lookup(df.withColumn("_level", F.expr(f"string({quoted(column)})")), codes, ["_level"]).drop("_level")
+
+
 def discover_levels(df: DataFrame, columns: Sequence[str], orders: Levels | None = None) -> Levels:
     """The levels found in each column, as text, for work whose schema depends on them."""
     levels = {column: [] for column in columns}
     if columns:
         found = sort_rows(level_counts(df, columns), _level_order(df, columns, orders)).take(MAX_WIDE_LEVELS + 1)
         if len(found) > MAX_WIDE_LEVELS:
-            raise ValueError(f"{list(columns)} have over {MAX_WIDE_LEVELS} levels, too many for a column each")
+            raise TooManyLevels(f"{list(columns)} have over {MAX_WIDE_LEVELS} levels, too many for a column each")
         for row in found:
             levels[row.column_name].append(row.level)
     return levels

@@ -1,17 +1,21 @@
 """Joins that bring columns to the rows of a large table."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from purser.functions.sql import literal_sql, quoted
-from purser.workspace import local_table, rows_if_small
+from purser.workspace import local_table, rows_if_small, settle
 
 # Up to this many rows, comparing with each key in turn is faster than probing a hash table.
 INLINE_ROWS = 16
 
+# A key with more rows than this is hot: its rows are never brought together in one task.
+HOT_KEY_ROWS = 10_000
+
 
 def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each row the columns of the one row that `table` holds for its keys; null where it holds none.
@@ -56,6 +60,23 @@ def _inline(df: DataFrame, rows: list[Row], schema: StructType, keys: Sequence[s
     return df.selectExpr("*", f"CASE {place} END AS _lookup_row").selectExpr("* EXCEPT (_lookup_row)", *columns)
 
 
+class KeySplit(NamedTuple):
+    """The keys that have more than `HOT_KEY_ROWS` rows, those rows, and all the other rows."""
+
+    hot_keys: DataFrame
+    hot_rows: DataFrame
+    ordinary_rows: DataFrame
+
+
+def split_hot_keys(df: DataFrame, keys: Sequence[str]) -> KeySplit:
+    """Count the rows of each key, null included, and set apart those that are too many to send to one task."""
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_size"))
+    hot_keys = settle(sizes.where(F.col("_size") > HOT_KEY_ROWS))
+    sized = lookup(df, hot_keys, keys)
+    parts = hot_keys, sized.where("_size IS NOT NULL"), sized.where("_size IS NULL")
+    return KeySplit(*(part.drop("_size") for part in parts))
+
+
 def agreed_values(df: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
     """One row per key with each column's only non-null value, or null if there are none or several.
 
@@ -74,6 +95,16 @@ def agreed_values(df: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
 def attach_columns(df: DataFrame, other: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
     """Add columns from another large table by key, without ever adding or losing a row.
 
-    A row gets null where `other` has no value for its key, or disagrees with itself about it.
+    A row gets null where `other` has no value for its key, or disagrees with itself about it. Hot keys are
+    kept out of the shuffle by hand, because adaptive execution cannot split a join with an aggregate.
     """
-    return df.join(agreed_values(other, on, columns).select(on, *columns), on, "left")
+
+    def agreed(rows: DataFrame) -> DataFrame:
+        return agreed_values(rows.where(F.col(on).isNotNull()), on, columns).select(on, *columns)
+
+    split = split_hot_keys(df, [on])
+    attached = split.ordinary_rows.join(agreed(other), on, "left")
+    if not split.hot_keys.isEmpty():
+        hot_values = settle(agreed(matches(other, split.hot_keys, [on])))
+        attached = attached.unionByName(lookup(split.hot_rows, hot_values, [on]))
+    return attached

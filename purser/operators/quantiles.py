@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import finite
 from purser.functions.sql import double_sql, is_finite_sql, quoted
-from purser.operators.joins import lookup, matches
+from purser.operators.joins import lookup, matches, split_hot_keys
 from purser.operators.reshape import stack_numbers
 from purser.workspace import settle
 
@@ -29,9 +29,6 @@ FAN_OUT = 100_000
 # Up to this many cells are cheaper to test a value against one by one than to look up.
 LISTED_CELLS = 32
 
-# `with_group_median` sorts a group inside one task only up to this many rows.
-LARGE_GROUP_ROWS = 10_000
-
 
 def quantiles(df: DataFrame, column: str, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:
     """One row `(*by, n, *probabilities)` per group that has a finite value; a null key is a group too.
@@ -69,18 +66,16 @@ def group_median(df: DataFrame, column: str, keys: Sequence[str], valid: Column)
 def with_group_median(df: DataFrame, column: str, keys: Sequence[str], valid: Column, name: str) -> DataFrame:
     """Put the result of `group_median` on every row, for keys with very many groups of very uneven size.
 
-    Small groups take one shuffle and a window. Large groups, and rows without a key, are not shuffled at
-    all: their medians come from `quantiles` and are looked up.
+    Small groups take one shuffle and a window. The rows of hot keys are not shuffled at all: their medians
+    come from `quantiles` and are looked up.
     """
-    sizes = df.where(_all_known(keys)).groupBy(*keys).agg(F.count("*").alias("_size"))
-    large = settle(sizes.where(F.col("_size") > LARGE_GROUP_ROWS))
-    sized = lookup(df, large, keys)
-    is_small = F.expr(f"_size IS NULL AND {_all_known(keys)}")
-
-    in_window = F.median(F.when(valid, finite(F.col(column)))).over(Window.partitionBy(*keys))
-    medians = group_median(sized.where("_size IS NOT NULL"), column, keys, valid)
-    looked_up = lookup(sized.where(~is_small), medians.select(*keys, F.col("median").alias(name)), keys)
-    return sized.where(is_small).withColumn(name, in_window).unionByName(looked_up).drop("_size")
+    split = split_hot_keys(df, keys)
+    donated = F.when(valid & F.expr(_all_known(keys)), finite(F.col(column)))
+    result = split.ordinary_rows.withColumn(name, F.median(donated).over(Window.partitionBy(*keys)))
+    if not split.hot_keys.isEmpty():
+        medians = group_median(split.hot_rows, column, keys, valid).select(*keys, F.col("median").alias(name))
+        result = result.unionByName(lookup(split.hot_rows, medians, keys))
+    return result
 
 
 def _all_known(keys: Sequence[str]) -> str:

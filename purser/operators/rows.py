@@ -23,11 +23,15 @@ def drop_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return filter_rows(df, *(f"NOT {unknown_sql(field)}" for field in fields))
 
 
-def append_rows(df: DataFrame, other: DataFrame) -> DataFrame:
-    """All rows of both tables, matched by column name. Refuses tables that differ in names or types."""
-    differences = sorted(set(df.dtypes) ^ set(other.dtypes))
-    if differences:
+def check_same_columns(df: DataFrame, other: DataFrame) -> None:
+    """Raise unless both tables have the same names and types, in whatever order."""
+    if differences := sorted(set(df.dtypes) ^ set(other.dtypes)):
         raise ValueError(f"the tables do not have the same columns: {differences}")
+
+
+def append_rows(df: DataFrame, other: DataFrame) -> DataFrame:
+    """All rows of both tables, matched by column name. No type is widened to make them fit."""
+    check_same_columns(df, other)
     return df.unionByName(other)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import flag
 from purser.operators.correlation import correlated_pairs, correlation, correlation_tests
-from purser.operators.joins import attach_columns
+from purser.operators.joins import agreed_values
 from purser.operators.logistic import LogisticModel, logistic_regression
 from purser.operators.reshape import measure_columns
 from purser.operators.significance import chi_square, welch_t_test
@@ -82,7 +82,7 @@ def publish_predictions(scored: DataFrame, output: str) -> DataFrame:
 
 def evaluate(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """Accuracy, precision and recall of the `RIVAL_PREDICTORS`, on the scored passengers with a clear label."""
-    labelled = attach_columns(scored, labels, "passenger_id", ["survived"])
+    labelled = scored.join(agreed_values(labels, "passenger_id", ["survived"]), "passenger_id")
     measures = {
         name: {
             "n": "count(*)",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from purser.operators.joins import agreed_values, attach_columns
 from purser.operators.reshape import measure_columns
-from purser.operators.rows import append_rows, latest_versions, upsert
+from purser.operators.rows import append_rows, check_same_columns, latest_versions, upsert
 from purser.sources.deliveries import parse_lines
 from purser.sources.schemas import CSV_HEADERS, DELIVERIES, LABELS, PASSENGERS, UPDATES, conform
 from purser.sources.store import PassengerCsv, StoredTable
@@ -86,6 +86,7 @@ def label_problems(holdout: DataFrame, labels: DataFrame) -> DataFrame:
 
 def combine(training: DataFrame, holdout: DataFrame, labels: DataFrame) -> DataFrame:
     """The training rows and the labelled hold-out rows. Labels go by id, since they need not come in order."""
+    check_same_columns(training.drop("survived"), holdout)
     labelled = attach_columns(holdout, conform(labels, LABELS, "the labels"), "passenger_id", ["survived"])
     return conform(append_rows(training, labelled), PASSENGERS, "the combined list")
 

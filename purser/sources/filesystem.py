@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def create_empty_file(spark: SparkSession, location: str) -> None:
+    """Create a file without content, unless there is one of that name."""
+    system, path = _resolve(spark, location)
+    system.createNewFile(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new name inside `parent`. That folder alone is removed when Spark exits."""
     folder = f"{parent}/{prefix}-{uuid4().hex}"

@@ -1,28 +1,57 @@
-"""Output tables that a rerun replaces without ever being half written.
+"""Output tables that a rerun replaces without their ever being half written.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a job that stops leaves nothing, and
-a job cannot read the table it replaces. Here each write goes to a new folder, `version-<n>-attempt-<m>`, and
-counts from the moment Spark marks it with `_SUCCESS`. Readers take the newest such folder. Nothing is
-renamed or deleted, so this holds on object stores too. A table has one writer at a time.
+a job cannot read the table it replaces. Here each write goes to a new, numbered folder, which counts from the
+moment it gets a marker file. Nothing is renamed or deleted, so this holds on object stores too. A table has
+one writer at a time.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from purser.operators.columns import project_as
 from purser.sources.csv_files import read_csv, write_csv
-from purser.sources.filesystem import matching_paths
+from purser.sources.filesystem import create_empty_file, matching_paths
 from purser.sources.schemas import CSV_HEADERS, PASSENGERS
+from purser.workspace import local_table
 
-_FINISHED = re.compile(r"(?P<folder>.*/version-(?P<version>\d+)-attempt-\d+)/_SUCCESS")
+MARKER = "_FINISHED"
+
+_MARKER_PATH = re.compile(rf"(?P<folder>.*-(?P<number>\d+)-attempt-\d+)/{MARKER}")
+
+
+@dataclass(frozen=True)
+class _NumberedFolders:
+    """The folders `<stem>-<number>-attempt-<attempt>`. Of each number, the last finished attempt counts."""
+
+    spark: SparkSession
+    stem: str
+
+    def finished(self, number: int | None = None) -> dict[int, str]:
+        """The folder of every finished number, or of just the given one, lowest first."""
+        markers = matching_paths(self.spark, f"{self._attempts(number)}*/{MARKER}")
+        return {int(match["number"]): match["folder"] for match in map(_MARKER_PATH.fullmatch, markers) if match}
+
+    def add(self, number: int, save: Callable[[str], None]) -> str:
+        """Have `save` fill a new folder for the number, mark that as finished and return it."""
+        earlier = (int(path.rpartition("-")[2]) for path in matching_paths(self.spark, f"{self._attempts(number)}*"))
+        folder = f"{self._attempts(number)}{max(earlier, default=0) + 1:04d}"
+        save(folder)
+        create_empty_file(self.spark, f"{folder}/{MARKER}")
+        return folder
+
+    def _attempts(self, number: int | None) -> str:
+        return f"{self.stem}-{'*' if number is None else format(number, '010d')}-attempt-"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A versioned Parquet table at `location`. Giving its `schema` saves a job on every read."""
+    """A Parquet table at `location` that each write replaces. Giving its `schema` saves a job on every read."""
 
     spark: SparkSession
     location: str
@@ -30,62 +59,77 @@ class StoredTable:
 
     def versions(self) -> dict[int, str]:
         """The folder of every finished version, oldest first."""
-        return self._finished("*")
+        return self._folders.finished()
 
     def folder(self, version: int | None = None) -> str | None:
         """The folder of a version, by default the newest; None if it has not been written to the end."""
-        finished = self._finished("*" if version is None else f"{version:010d}")
+        finished = self._folders.finished(version)
         return finished[max(finished)] if finished else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         folder = self.folder(version)
         if folder is None:
-            raise FileNotFoundError(f"{self.location} has no finished version {'' if version is None else version}")
-        return self._load([folder], self.schema)
-
-    def read_or_empty(self, version: int | None = None) -> DataFrame:
-        """Like `read`, but no rows if there is no such version. Needs the schema."""
-        folder = self.folder(version)
-        return self._load([folder] if folder else [], self.schema)
+            raise FileNotFoundError(f"{self.location} has no finished version {'yet' if version is None else version}")
+        return self._load(folder, self.schema)
 
-    def read_all(self) -> DataFrame:
-        """The rows of all versions, for a table that a stream appends to with one version per batch."""
-        return self._load(list(self.versions().values()), self.schema)
+    def read_or_empty(self) -> DataFrame:
+        """The current rows, or none if nothing has been written yet. Needs the schema."""
+        return self.read() if self.folder() else local_table(self.spark, [], self.schema)
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Replace the table, or one version of it, and return the rows as read back."""
         version = max(self.versions(), default=0) + 1 if version is None else version
-        stem = f"{self.location}/version-{version:010d}-attempt-"
-        attempts = (int(path.rpartition("-")[2]) for path in matching_paths(self.spark, f"{stem}*"))
-        folder = f"{stem}{max(attempts, default=0) + 1:04d}"
-        self._save(df, folder)
-        return self._load([folder], df.schema)
+        return self._load(self._folders.add(version, partial(self._save, df)), df.schema)
 
     def superseded(self) -> list[str]:
-        """The folders older than the one `read` uses, for a retention job to clear away."""
-        current = self.folder() or ""
-        return [path for path in matching_paths(self.spark, f"{self.location}/version-*") if path < current]
+        """The folders that a retention job may clear away: those older than the last two versions.
 
-    def _finished(self, version: str) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{self.location}/version-{version}-attempt-*/_SUCCESS")
-        return {int(match["version"]): match["folder"] for match in map(_FINISHED.fullmatch, markers) if match}
+        The version before the current one may still be in use by a reader, or by a batch that is run again.
+        """
+        oldest_kept = min(list(self.versions().values())[-2:], default="")
+        return [path for path in matching_paths(self.spark, f"{self._folders.stem}-*") if path < oldest_kept]
+
+    @property
+    def _folders(self) -> _NumberedFolders:
+        return _NumberedFolders(self.spark, f"{self.location}/version")
 
     def _save(self, df: DataFrame, folder: str) -> None:
         df.write.parquet(folder)
 
-    def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
-        return self.spark.read.load(folders, "parquet", schema)
+    def _load(self, folder: str, schema: StructType | None) -> DataFrame:
+        return self.spark.read.load(folder, "parquet", schema)
 
 
 @dataclass(frozen=True)
 class PassengerCsv(StoredTable):
-    """A versioned CSV table of passenger columns under their CSV header names; by default all twelve."""
+    """A stored table in CSV, of passenger columns under their CSV header names; by default of all twelve."""
 
     def _save(self, df: DataFrame, folder: str) -> None:
         write_csv(project_as(df, {name: CSV_HEADERS[name] for name in df.columns}), folder)
 
-    def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
+    def _load(self, folder: str, schema: StructType | None) -> DataFrame:
         schema = schema or PASSENGERS
         on_file = StructType([StructField(CSV_HEADERS[field.name], field.dataType) for field in schema])
-        return read_csv(self.spark, folders, on_file, line_end="\n").toDF(*schema.names)
+        return read_csv(self.spark, folder, on_file, line_end="\n").toDF(*schema.names)
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A Parquet table at `location` that grows by numbered batches."""
+
+    spark: SparkSession
+    location: str
+    schema: StructType | None = None
+
+    def append(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch and return its rows as read back. A batch that is added again replaces itself."""
+        return self.spark.read.schema(df.schema).parquet(self._folders.add(batch_id, df.write.parquet))
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.spark.read.load(list(self._folders.finished().values()), "parquet", self.schema)
+
+    @property
+    def _folders(self) -> _NumberedFolders:
+        return _NumberedFolders(self.spark, f"{self.location}/batch")

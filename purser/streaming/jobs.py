@@ -6,18 +6,23 @@ folder takes up where it stopped. `every` is as in `purser.streaming.feeds.start
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from purser.operators.columns import unknown_sql
 from purser.operators.profile import blank_sql, violation_sql
 from purser.plans import intake, rules
 from purser.plans.cleaning import CLEANED_COLUMNS, GroupedCleaner
 from purser.plans.traits import age_band
-from purser.sources.schemas import PASSENGERS
-from purser.sources.store import StoredTable
+from purser.sources.schemas import DELIVERIES, PASSENGERS
+from purser.sources.store import AppendedTable, StoredTable
 from purser.streaming.feeds import RunningJob, append_to_table, keep_table_current, start
 from purser.streaming.repeats import first_arrivals
 from purser.streaming.versions import version_changes
 
+RECEIPTS = StructType(
+    [*DELIVERIES[:2], *(StructField(name, LongType()) for name in ("accepted", "rejected", "labelled"))]
+)
+
 # The columns whose gaps the daily quality table counts.
 WATCHED_COLUMNS = ("age", "fare", "cabin", "embarked")
 
@@ -27,32 +32,26 @@ MICROSECONDS_PER_DAY = 86_400_000_000
 def load_deliveries(files: DataFrame, output: str, every: str | None = None) -> RunningJob:
     """Append good lines to `output`/passengers, bad ones to /quarantine and a receipt per file to /receipts.
 
-    The batch number is the version of all three, so a batch that is run again replaces itself. Receipts are
-    counted from the written rows and come last: a file that has one is completely loaded.
+    A batch that is run again replaces itself in all three. Receipts are counted from the written rows and
+    come last: a file that has one is completely loaded.
     """
     spark = files.sparkSession
-    passengers, quarantine = (StoredTable(spark, f"{output}/{name}") for name in ("passengers", "quarantine"))
-    receipts = StoredTable(spark, f"{output}/receipts", _blank_receipts(files).schema)
+    passengers, quarantine = (AppendedTable(spark, f"{output}/{name}") for name in ("passengers", "quarantine"))
+    receipts = AppendedTable(spark, f"{output}/receipts", RECEIPTS)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with intake.parsed_once(batch) as parsed:
-            accepted = passengers.write(intake.accepted_rows(parsed), batch_id)
-            rejected = quarantine.write(intake.rejected_lines(parsed), batch_id)
-        receipts.write(_receipts(batch, accepted, rejected), batch_id)
-
-    return RunningJob(start(files, files.writeStream.foreachBatch(load), output, every), receipts.read_all)
-
+            accepted = passengers.append(intake.accepted_rows(parsed), batch_id)
+            rejected = quarantine.append(intake.rejected_lines(parsed), batch_id)
+        receipts.append(_receipts(batch, accepted, rejected), batch_id)
 
-def _blank_receipts(files: DataFrame) -> DataFrame:
-    return files.selectExpr("file_id", "file_name", "0L AS accepted", "0L AS rejected", "0L AS labelled")
+    return RunningJob(start(files, files.writeStream.foreachBatch(load), output, every), receipts.read)
 
 
 def _receipts(files: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    good = accepted.selectExpr("file_id", "1L AS accepted", "nvl2(survived, 1L, 0L) AS labelled")
-    bad = rejected.selectExpr("file_id", "1L AS rejected")
-    entries = _blank_receipts(files).unionByName(good, True).unionByName(bad, True)
-    totals = (F.sum(name).alias(name) for name in ("accepted", "rejected", "labelled"))
-    return entries.groupBy("file_id").agg(F.max("file_name").alias("file_name"), *totals)
+    good = accepted.groupBy("file_id").agg(F.count("*").alias("accepted"), F.count("survived").alias("labelled"))
+    bad = rejected.groupBy("file_id").agg(F.count("*").alias("rejected"))
+    return files.join(good, "file_id", "left").join(bad, "file_id", "left").select(*RECEIPTS.names).fillna(0)
 
 
 def deduplicate_updates(updates: DataFrame, output: str, every: str | None = None) -> RunningJob:
@@ -112,8 +111,9 @@ def track_survival_rates(updates: DataFrame, output: str, every: str | None = No
     table = StoredTable(updates.sparkSession, f"{output}/table", _summed_rates(changes).schema)
 
     def add_changes(batch: DataFrame, batch_id: int) -> None:
-        earlier = table.read_or_empty(batch_id - 1).select(*batch.columns)
-        table.write(_summed_rates(batch.unionByName(earlier)), batch_id)
+        if batch_id > 0:
+            batch = batch.unionByName(table.read(batch_id - 1).select(*batch.columns))
+        table.write(_summed_rates(batch), batch_id)
 
     query = start(changes, changes.writeStream.outputMode("update").foreachBatch(add_changes), output, every)
     return RunningJob(query, lambda: table.read_or_empty().drop("survivors"))

@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "2g",
+        # Tests are over before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -58,6 +59,13 @@ def test_the_wide_table_has_an_indicator_for_every_level_but_the_first(spark, aw
         assert len(indicators.assign(level=levels).drop_duplicates()) == levels.nunique()
 
 
+def test_a_category_with_thousands_of_levels_becomes_a_column_of_codes(spark, tmp_path):
+    rows = [passenger(k, full_name=f"Vale, T{k:05d}. Orlo", pclass=k % 2) for k in range(1, 12_000)]
+    wide = feature_queries.prepare_with_discovered_levels(spark, write_tables(tmp_path, {"passenger_records": rows}))
+    assert [name for name in wide.columns if name.startswith("title")] == ["title_code"]
+    assert wide.where("title_code = passenger_id AND pclass_1 = passenger_id % 2").count() == len(rows)
+
+
 def test_sparse_encoding_stores_the_names_of_all_indicators(spark, small_data, tmp_path):
     ones = feature_queries.one_hot_discovered(spark, small_data, str(tmp_path))
     names = StoredTable(spark, str(tmp_path)).read()
@@ -177,4 +185,9 @@ def test_the_command_line_prints_and_saves_a_result(spark, small_data, tmp_path,
     cli.main(["export_passengers_csv", small_data, "--output", f"{tmp_path}/csv", "--save", f"{tmp_path}/saved"])
     assert "passenger_id" in capsys.readouterr().out
     assert_rows(StoredTable(spark, f"{tmp_path}/saved").read(), PassengerCsv(spark, f"{tmp_path}/csv").read())
-    assert all(name in cli.build_parser().format_help() for name in all_queries())
+
+
+def test_the_help_and_the_documentation_list_every_query():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    help_text = cli.build_parser().format_help()
+    assert [name for name in all_queries() if name not in help_text or f"`{name}`" not in documentation] == []

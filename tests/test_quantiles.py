@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from purser import workspace
+from purser.operators import joins
 from purser.operators import quantiles as module
 from purser.operators.quantiles import QUARTILES, column_quantiles, group_median, quantiles, with_group_median
 from tests.support import assert_rows, numbers, table
@@ -67,8 +68,9 @@ def test_group_median_skips_invalid_values_and_null_keys(spark):
     assert_rows(group_median(df, "x", ["k"], F.col("x") > 0), [(1, 2, 3.5)])
 
 
-def test_large_and_small_groups_get_their_medians_alike(spark, monkeypatch):
-    monkeypatch.setattr(module, "LARGE_GROUP_ROWS", 4)
+@pytest.mark.parametrize("hot_above", [4, 100])
+def test_large_and_small_groups_get_their_medians_alike(spark, monkeypatch, hot_above):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_above)
     groups = {
         "large": ([1.0, 2.0, 4.0, 9.0, 0.0, math.nan, None], 3.0),
         "large without donors": ([0.0] * 6, None),

@@ -62,6 +62,17 @@ def test_attach_never_adds_or_loses_rows(spark):
     assert_rows(attach_columns(people, labels, "id", ["y"]), [(1, 1), (1, 1), (2, None), (3, None), (4, None)])
 
 
+def test_attach_leaves_the_rows_of_hot_keys_where_they_are(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    size = 6 * joins.HOT_KEY_ROWS
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k"
+    people = spark.range(size, numPartitions=8).selectExpr(key)
+    attached = attach_columns(people, people.selectExpr("k", "nvl(k, 0) + 1 AS y"), "k", ["y"])
+    assert tuple(attached.selectExpr("count(*)", "count_if(y <=> k + 1)").first()) == (size, size)
+    per_task = attached.select("y", F.spark_partition_id().alias("task")).groupBy("task").agg(F.count("*"), F.max("y"))
+    assert max(row[1] for row in per_task.collect()) < size / 8
+
+
 @pytest.mark.parametrize("padding, join", [(0, None), (joins.INLINE_ROWS, "BroadcastHashJoin")])
 def test_lookup_in_a_tiny_or_small_table_matches_any_key_without_a_shuffle(spark, settings, padding, join):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -15,7 +15,7 @@ from purser.plans import intake
 from purser.sources import deliveries
 from purser.sources.csv_files import read_csv, write_csv
 from purser.sources.schemas import DELIVERIES, LABELS, PASSENGERS, SchemaError, conform
-from purser.sources.store import PassengerCsv, StoredTable
+from purser.sources.store import AppendedTable, PassengerCsv, StoredTable
 from tests.made_up import AWKWARD_FILES, HEADER, passenger
 from tests.support import assert_rows, table
 
@@ -132,15 +132,23 @@ def test_a_failed_write_leaves_the_earlier_table_and_can_be_repeated(spark, tmp_
     stored.write(stored.read().selectExpr("id + 5 AS id"))
     assert_rows(stored.read(), [(5,), (6,)])
     assert list(stored.versions()) == [1, 2]
-    assert stored.versions()[1] in stored.superseded() and stored.folder() not in stored.superseded()
 
 
-def test_a_version_that_is_written_again_counts_once(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), spark.range(0).schema)
-    assert stored.read_all().isEmpty()
-    for version in (0, 1, 1):
-        stored.write(spark.range(version, version + 1), version)
-    assert_rows(stored.read_all(), [(0,), (1,)])
+def test_all_but_the_last_two_versions_are_superseded(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    for _ in range(3):
+        assert stored.superseded() == []
+        stored.write(spark.range(1))
+    assert stored.superseded() == [stored.folder(1)]
+
+
+def test_a_batch_that_is_appended_again_counts_once(spark, tmp_path):
+    appended = AppendedTable(spark, str(tmp_path), spark.range(0).schema)
+    assert appended.read().isEmpty()
+    for batch_id in (0, 1, 2, 2):
+        appended.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert_rows(appended.read(), [(0,), (1,), (2,)])
+    assert StoredTable(spark, str(tmp_path)).superseded() == []
 
 
 def test_the_schema_check_names_every_fault(spark):

@@ -8,7 +8,7 @@ import pytest
 from purser.queries import streams, streams_sql
 from purser.queries.intake_sql import LOAD_PASSENGER_FILES, REJECTED_CSV_LINES
 from purser.sources.schemas import UPDATES
-from purser.sources.store import StoredTable
+from purser.sources.store import AppendedTable
 from purser.streaming import jobs
 from purser.streaming.feeds import STATE_SETTINGS, read_feed
 from purser.streaming.repeats import thin_out
@@ -53,7 +53,7 @@ def test_late_arrivals_restarts_and_replayed_batches_change_nothing(spark, tmp_p
             run_and_compare(name, replay=arrival == 2)
 
     for name, statement in {"passengers": LOAD_PASSENGER_FILES, "quarantine": REJECTED_CSV_LINES}.items():
-        written = StoredTable(spark, f"{tmp_path}/stream_load_files/{name}").read_all()
+        written = AppendedTable(spark, f"{tmp_path}/stream_load_files/{name}").read()
         assert_rows(written, duck(data_dir, statement).fetchall())
 
 
