@@ -6,6 +6,7 @@ one pass over the table per step.
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -46,13 +47,15 @@ class LogisticModel:
     converged: bool
 
     def estimates(self) -> dict[Term, tuple[float, float | None]]:
-        """Each fitted term's coefficient in log odds, and its standard error if the fit converged."""
+        """Each fitted term's coefficient in log odds and its standard error.
+
+        Without a finite maximum they are those of the last step, and huge errors show the terms at fault.
+        """
         if not self.design.terms:
             return {}
         rescale = self.design.to_original_scale
-        errors = [None] * len(rescale)
-        if self.converged:
-            errors = np.sqrt(np.diag(rescale @ self.likelihood.solve(rescale.T))).tolist()
+        variances = np.diag(rescale @ self.likelihood.solve(rescale.T))
+        errors = [math.sqrt(variance) if 0 < variance < math.inf else None for variance in variances]
         return dict(zip(self.design.terms, zip((rescale @ self.working_coefficients).tolist(), errors)))
 
     def summary(self) -> DataFrame:
@@ -112,7 +115,7 @@ def _independent_terms(gram: np.ndarray) -> list[int]:
 
 
 def _maximize(design: Design, start: Likelihood) -> tuple[np.ndarray, Likelihood, bool]:
-    """Newton's method from zero, halving any step that overshoots.
+    """Newton's method from zero, shortening any step that overshoots.
 
     A flat likelihood does not show convergence: where predictors separate the outcomes it flattens too,
     while every step still moves some log odds by 1 or more. A step that moves all of them by less proves
@@ -134,5 +137,14 @@ def _maximize(design: Design, start: Likelihood) -> tuple[np.ndarray, Likelihood
         if there.value >= here.value * (1 + LIKELIHOOD_NOISE):
             coefficients, here, stride = coefficients + stride * step, there, 1.0
         else:
-            stride /= 2
+            stride *= shortening(there.value - here.value, *(stride * end.gradient @ step for end in (here, there)))
     return coefficients, here, False
+
+
+def shortening(gain: float, first_slope: float, last_slope: float) -> float:
+    """The part of an overshooting step to try instead: up to where the tangents at its two ends cross.
+
+    On a parabola that is half. Where one extreme value makes the likelihood fall off a cliff, it is the edge.
+    """
+    crossing = (gain - last_slope) / (first_slope - last_slope) if first_slope > last_slope else 0
+    return crossing if 0 < crossing < 1 else 0.5

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from purser.functions.distributions import normal_tails
 from purser.operators.design import Likelihood, Term
-from purser.operators.logistic import LIKELIHOOD_NOISE, LogisticModel
+from purser.operators.logistic import LIKELIHOOD_NOISE, LogisticModel, shortening
 from purser.workspace import local_table
 
 log = logging.getLogger(__name__)
@@ -21,8 +21,7 @@ log = logging.getLogger(__name__)
 SIDES = {"lower": -1, "upper": 1}
 MAX_PASSES = 60
 
-# Step lengths in standard errors: no step is longer than the first, and one under the second ends a search.
-LONGEST_STEP = 2.0
+# A search ends with a step shorter than this many standard errors.
 FINAL_STEP = 1e-4
 
 # A pass sums about this many numbers at most; the bounds of a very wide model are sought in several turns.
@@ -74,29 +73,50 @@ def profile_bounds(model: LogisticModel, critical: float) -> dict[tuple[Term, st
 
 
 def _search(model: LogisticModel, wanted: list[tuple[Term, str]], floor: float) -> dict[tuple[Term, str], float]:
-    """Push each coefficient as far as it goes while the log likelihood stays at or above `floor`."""
+    """Take the walks to all the wanted bounds together, one pass over the table for a step of each."""
     axes = dict(zip(model.design.terms, model.design.to_original_scale))
-    tolerance = FINAL_STEP + LIKELIHOOD_NOISE * abs(floor)
-    points = dict.fromkeys(wanted, model.working_coefficients)
-    likelihoods = [model.likelihood] * len(points)
-    found = {}
+    start = model.working_coefficients, model.likelihood
+    walks = {(term, side): _Walk(SIDES[side] * axes[term], floor, *start) for term, side in wanted}
     for _ in range(MAX_PASSES):
-        moved = {}
-        for ((term, side), point), here in zip(points.items(), likelihoods):
-            step = _step_to_floor(here, SIDES[side] * axes[term], floor)
-            length = math.sqrt(abs(step @ model.likelihood.information @ step))
-            if length < tolerance:
-                found[term, side] = float(axes[term] @ (point + step))
-            elif math.isfinite(length):
-                moved[term, side] = point + step * min(1, LONGEST_STEP / length)
-        if not moved:
+        under_way = [walk for walk in walks.values() if walk.is_under_way]
+        if not under_way:
             break
-        points, likelihoods = moved, model.design.likelihoods(list(moved.values()))
-    return found
-
-
-def _step_to_floor(here: Likelihood, direction: np.ndarray, floor: float) -> np.ndarray:
-    """The step that would reach the bound if the log likelihood were exactly quadratic from here."""
-    uphill, outward = here.solve(here.gradient), here.solve(direction)
-    room = max(2 * (here.value - floor) + here.gradient @ uphill, 0)
-    return uphill + outward * math.sqrt(room / abs(direction @ outward))
+        for walk, there in zip(under_way, model.design.likelihoods([walk.trial for walk in under_way])):
+            walk.go_on(there)
+    return {(term, side): float(axes[term] @ walk.trial) for (term, side), walk in walks.items() if walk.has_arrived}
+
+
+class _Walk:
+    """Pushes the coefficients as far in one direction as they go while the log likelihood stays at `floor`."""
+
+    def __init__(self, direction: np.ndarray, floor: float, point: np.ndarray, here: Likelihood) -> None:
+        self.direction, self.floor = direction, floor
+        self._stand_at(point, here)
+
+    @property
+    def trial(self) -> np.ndarray:
+        """The coefficients to try next; once the walk has arrived, those of the bound."""
+        return self.point + self.step
+
+    def go_on(self, there: Likelihood) -> None:
+        """Move to the trial point, whose likelihood is given, or shorten a step that overshot."""
+        pulled = self.pull * (self.direction @ self.step)
+        gain = there.value - self.here.value + pulled
+        if gain >= self.floor * LIKELIHOOD_NOISE:
+            self._stand_at(self.trial, there)
+        else:
+            slopes = (end.gradient @ self.step + pulled for end in (self.here, there))
+            self.step *= shortening(gain, *slopes)
+
+    def _stand_at(self, point: np.ndarray, here: Likelihood) -> None:
+        """Aim at where the bound would lie if the log likelihood were exactly quadratic from here.
+
+        That is the maximum of the log likelihood plus `pull` times the distance gone in the direction.
+        """
+        uphill, outward = here.solve(here.gradient), here.solve(self.direction)
+        room = max(2 * (here.value - self.floor) + here.gradient @ uphill, 0)
+        self.pull = math.sqrt(room / abs(self.direction @ outward))
+        self.point, self.here, self.step = point, here, uphill + self.pull * outward
+        length = math.sqrt(abs(self.step @ here.information @ self.step))
+        self.has_arrived = length < FINAL_STEP + LIKELIHOOD_NOISE * abs(self.floor)
+        self.is_under_way = math.isfinite(length) and not self.has_arrived

@@ -1,6 +1,8 @@
 """Streaming sources and sinks. Every sink here resumes after a stop without losing or repeating a row."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 # Spark's file source would otherwise ignore a file that is a week older than the newest it has seen.
 MAX_FILE_AGE = "36500d"
@@ -50,16 +53,23 @@ def start(stream: DataFrame, writer: DataStreamWriter, output: str, every: str |
 
     With `every`, such as '1 minute', the stream keeps running. Without, it works off what has arrived and ends.
     """
-    conf = stream.sparkSession.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    try:
-        for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
+    with _state_settings(stream.sparkSession):
         return timed.option("checkpointLocation", f"{output}/checkpoint").start()
-    finally:
-        for key in unset:
-            conf.unset(key)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the session needs these only for that moment."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def append_to_table(stream: DataFrame, output: str, every: str | None = None) -> RunningJob:

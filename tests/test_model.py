@@ -122,6 +122,8 @@ def assert_profile_bounds(ratios, matrix: np.ndarray, outcomes: np.ndarray):
         {(1, 0): 9, (2, 0): 9, (3, 1): 1, (4, 0): 1, (5, 1): 9, (6, 1): 9},
         {(0, 0): 999, (0, 1): 1, (1, 0): 1, (1, 1): 999},
         {(0, 0): 30, (0, 1): 10, (1, 0): 15, (1, 1): 25, (1_000_000, 1): 1},
+        {(0, 0): 30, (0, 1): 20, (1, 0): 25, (1, 1): 25, (1_000_000, 1): 1},
+        {(0, 0): 30, (0, 1): 20, (1, 0): 25, (1, 1): 25, (1_000_000, 0): 1},
     ],
 )
 def test_nearly_separated_outcomes_and_outliers_still_converge(spark, counts):

@@ -1,10 +1,9 @@
 """Every query that has a DuckDB statement must agree with it, on typical, awkward and empty tables."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from purser.parallel import concurrently
 from purser.queries.catalog import all_queries
 from tests.support import assert_rows, duck, statement_of
 
@@ -17,7 +16,19 @@ def compare(spark, query, data_dir):
     assert_rows(result, expected.fetchall())
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running several at a time because one alone leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, data): pool.submit(compare, spark, STATED[name], request.getfixturevalue(data))
+        for name, data in ((case["name"], case["data"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["typical_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, name, typical_data, awkward_data, empty_data):
-    folders = (typical_data, awkward_data, empty_data)
-    concurrently(spark, *(partial(compare, spark, STATED[name], folder) for folder in folders))
+def test_query_agrees_with_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

@@ -1,10 +1,12 @@
 """The streaming jobs must end up with the same tables however their feeds are cut up, ordered and restarted."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from purser.parallel import concurrently
 from purser.queries import streams, streams_sql
 from purser.queries.intake_sql import LOAD_PASSENGER_FILES, REJECTED_CSV_LINES
 from purser.sources.schemas import UPDATES
@@ -49,8 +51,7 @@ def test_late_arrivals_restarts_and_replayed_batches_change_nothing(spark, tmp_p
             write_rows(path, feed, tables[feed][arrival::3])
             if arrival == 2:
                 os.utime(path, (1e9, 1e9))
-        for name in QUERIES:
-            run_and_compare(name, replay=arrival == 2)
+        concurrently(spark, *(partial(run_and_compare, name, replay=arrival == 2) for name in QUERIES))
 
     for name, statement in {"passengers": LOAD_PASSENGER_FILES, "quarantine": REJECTED_CSV_LINES}.items():
         written = AppendedTable(spark, f"{tmp_path}/stream_load_files/{name}").read()
