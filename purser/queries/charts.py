@@ -29,7 +29,7 @@ def fare_box_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the passengers whose fare lies beyond the fences of their class."""
+    """List the passengers whose fare lies beyond the fences of the raw fares in their class."""
     return charts.fare_outliers(records(spark, data_dir))
 
 

@@ -44,7 +44,7 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values of class, sex, port and cabin in order, with integer codes and row counts."""
+    """List the raw values of class, sex, port and cabin in order, with integer codes and row counts."""
     return distinct_values(records(spark, data_dir), ["pclass", "sex", "embarked", "cabin"])
 
 
@@ -66,16 +66,16 @@ def title_by_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of every measure in each class in a single pass."""
+    """Estimate the quartiles of every raw measure in each class in a single pass."""
     return sketches.approx_quartiles(records(spark, data_dir), rules.MEASURES, by=["pclass"])
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of different values per column, to tell categories from identifiers."""
+    """Estimate the number of different values per raw column, to tell categories from identifiers."""
     return sketches.approx_distinct_counts(records(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that hold a hundredth of a text column, such as block bookings and placeholders."""
+    """Find the values that hold a hundredth of a raw text column, such as block bookings and placeholders."""
     raw = records(spark, data_dir)
     return sketches.approx_frequent_values(raw, [name for name, kind in raw.dtypes if kind == "string"])

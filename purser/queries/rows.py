@@ -29,7 +29,7 @@ def sort_passengers_by_fare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the rows whose numbers are all known, for analyses that must not see filled values."""
+    """Keep the raw rows whose numbers are all known, for analyses that must not see filled values."""
     return drop_missing(select_numeric(records(spark, data_dir)))
 
 

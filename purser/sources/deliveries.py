@@ -17,7 +17,12 @@ LINES_PER_BLOCK = 2_000
 
 # A field is either quoted, with its quotes doubled, or free of quotes and commas. The quantifiers are
 # possessive so that a long field can neither backtrack nor overflow the stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_BARE = r'[^",]*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|{_BARE})'
+_WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = f'"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
+
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -34,10 +39,12 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fields_sql(line: str) -> str:
-    """The unquoted fields of a line; null if it has an unclosed or stray quote."""
-    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    fields = f"transform(regexp_extract_all({line} || ',', r'({_FIELD}),'), field -> {unquoted})"
-    return rf"if({line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z', {fields}, NULL)"
+    """The fields of a line without their outer quotes; null if it has an unclosed or stray quote."""
+    return f"if({line} RLIKE r'{_WELL_FORMED_LINE}', regexp_extract_all({line} || ',', r'{_FIELD_CONTENT}'), NULL)"
+
+
+def _text_sql(field: str) -> str:
+    return f"""replace({field}, '""', '"')"""
 
 
 def _once(df: DataFrame, keep: list[str], columns: Mapping[str, str]) -> DataFrame:
@@ -53,14 +60,15 @@ def _split_lines(files: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
     """
     size = LINES_PER_BLOCK
     blocks = f"transform(sequence(0, int((size(lines) - 1) / {size})), k -> slice(lines, k * {size} + 1, {size}))"
+    header = f"transform(nvl({_fields_sql('first_line')}, array()), name -> {_text_sql('name')})"
     per_file = ["file_id", *from_header]
     lines = (
         files.where("csv_text != ''")
-        .selectExpr("file_id", r"split(csv_text, r'\r?\n') AS lines")
+        .selectExpr("file_id", r"split(replace(csv_text, '\r\n', '\n'), '\n') AS lines")
         .selectExpr("file_id", "lines[0] AS first_line", f"{blocks} AS blocks")
         .selectExpr("file_id", "first_line", "posexplode_outer(blocks) AS (block, lines)")
         .repartition("file_id", "block")
-        .selectExpr("file_id", "block", "lines", f"nvl({_fields_sql('first_line')}, array()) AS header")
+        .selectExpr("file_id", "block", "lines", f"{header} AS header")
         .selectExpr("file_id", "block", "lines", *(f"{sql} AS {name}" for name, sql in from_header.items()))
         .selectExpr(*per_file, "block", "posexplode_outer(lines) AS (place, line_text)")
         .selectExpr(*per_file, f"block * {size} + place + 1 AS line_no", "line_text")
@@ -98,7 +106,7 @@ def _typed_sql(field: StructField) -> str:
     """The column's value from its text. A plain cast would also take padding, 'NaN' and '1d' for numbers."""
     text = f"text_{field.name}"
     if isinstance(field.dataType, StringType):
-        return text
+        return _text_sql(text)
     pattern = _INTEGER if isinstance(field.dataType, IntegralType) else _DECIMAL
     return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {field.dataType.simpleString()}), NULL)"
 

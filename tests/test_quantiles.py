@@ -68,8 +68,9 @@ def test_group_median_skips_invalid_values_and_null_keys(spark):
     assert_rows(group_median(df, "x", ["k"], F.col("x") > 0), [(1, 2, 3.5)])
 
 
-@pytest.mark.parametrize("hot_above", [4, 100])
-def test_large_and_small_groups_get_their_medians_alike(spark, monkeypatch, hot_above):
+@pytest.mark.parametrize("hot_above, small_up_to", [(4, 100), (4, 0), (100, 100)])
+def test_large_and_small_groups_get_their_medians_alike(spark, monkeypatch, hot_above, small_up_to):
+    monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", small_up_to)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_above)
     groups = {
         "large": ([1.0, 2.0, 4.0, 9.0, 0.0, math.nan, None], 3.0),

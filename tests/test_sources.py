@@ -96,6 +96,22 @@ def test_accepted_lines_are_typed(awkward_files):
     )
 
 
+def test_every_short_line_is_split_as_a_strict_csv_reader_would(spark):
+    lines = ["1," + "".join(mix) for length in range(8) for mix in itertools.product('",a', repeat=length)]
+    files = table(spark, DELIVERIES, [(1, "all.csv", "\n".join(["PassengerId,Name,Sex", *lines]))])
+    accepted = intake.parse_deliveries(files).where("reason IS NULL").select("line_text", "full_name", "sex")
+
+    def spellings(text: str) -> list[str]:
+        return ['"' + text.replace('"', '""') + '"', *([] if set(text) & set('",') else [text])]
+
+    expected = []
+    for line in lines:
+        fields = next(csv.reader([line]))
+        if len(fields) == 3 and line in map(",".join, itertools.product(*map(spellings, fields))):
+            expected.append((line, *fields[1:]))
+    assert_rows(accepted, expected)
+
+
 def test_a_huge_file_with_a_huge_field_keeps_its_line_numbers(spark):
     lines = [f'{k},"Vale, {k}"' for k in range(2, 3 * deliveries.LINES_PER_BLOCK)] + ['0,"' + 'a""' * 100_000 + '"']
     files = table(spark, DELIVERIES, [(1, "huge.csv", "\n".join(["PassengerId,Name", *lines]))])
