@@ -63,7 +63,7 @@ def _name(columns: Sequence[str], place: str, alias: str) -> Column:
 
 def _upper_triangle(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`(x, y, n, has_values, r)` for the places x <= y. `has_values` is false if either column is empty."""
-    row = ", ".join(f"nvl(double({quoted(name)}), double('NaN'))" for name in columns)
+    row = ", ".join(f"double({quoted(name)})" for name in columns)
     # Each task's sums are about its own means; Chan's formula moves them to the means of the whole table.
     pair = "OVER (PARTITION BY x, y)"
     means = (f"origin_{c} - max_by(origin_{c}, n) {pair} + drift_{c} AS mean_{c}" for c in "xy")
@@ -90,7 +90,7 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """One row per pair of columns, summing up a whole partition."""
     sums = None
     for batch in batches:
-        values = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1).T
+        values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).T
         sums = sums or _PairSums(len(values))
         sums.add(values)
     if sums is not None:

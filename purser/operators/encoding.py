@@ -10,8 +10,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.numeric import flag
-from purser.functions.sql import quoted
+from purser.functions.sql import literal_sql, quoted
 from purser.functions.text import translate
 from purser.operators.columns import numeric_columns
 from purser.operators.frequencies import level_counts
@@ -86,11 +85,12 @@ def one_hot(df: DataFrame, levels: Levels, drop_first: bool = True, drop_source:
     indicators = {}
     taken = {name.lower() for name in df.columns}
     for column, values in levels.items():
-        text = F.expr(f"string({quoted(column)})")
+        source, data_type = quoted(column), df.schema[column].dataType
         for place, level in enumerate(values):
             if place > 0 or level is None or not drop_first:
                 name = _indicator_name(column, level, taken)
-                indicators[name] = flag(text.isNull() if level is None else text == level)
+                test = "IS NULL" if level is None else f"= {literal_sql(level, data_type)}"
+                indicators[name] = F.expr(f"int({source} {test})")
                 taken.add(name)
     encoded = df.withColumns(indicators)
     return encoded.drop(*levels) if drop_source else encoded

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.numeric import clamp
-from purser.functions.sql import double_sql, finite_sql
+from purser.functions.sql import double_sql, finite_sql, is_finite_sql, quoted
 from purser.operators.joins import lookup
 from purser.operators.quantiles import QUARTILES, column_quantiles
 from purser.operators.reshape import stack_numbers
@@ -39,7 +39,8 @@ def winsorize(
     def clamped(name: str) -> Column:
         if name not in bounds:
             return F.expr("double(NULL)")
-        return clamp(F.expr(finite_sql(name)), bounds[name].lower_fence, bounds[name].upper_fence)
+        within = clamp(F.col(quoted(name)), bounds[name].lower_fence, bounds[name].upper_fence)
+        return F.when(F.expr(is_finite_sql(name)), within)
 
     return df.withColumns({name + suffix: clamped(name) for name in columns})
 

@@ -11,14 +11,15 @@ from purser.plans import charts, inference, intake, profiling, survival
 from purser.plans.features import GROUPED, SIMPLE, check_scaling, encode
 from purser.plans.study_run import StudyRun
 from purser.plans.traits import distinct_passengers, with_traits
-from purser.sources.schemas import HOLDOUT, LABELS, PASSENGERS, PORTS, conform
+from purser.sources.schemas import HOLDOUT, LABELS, PASSENGERS, PORTS
 from purser.sources.store import PassengerCsv
+from purser.sources.tables import read_input
 
 
 def explore(spark: SparkSession, records_location: str, ports_location: str, output: str) -> DataFrame:
     """Profile and chart a raw list, clean it by groups, and chart it again. Returns the manifest."""
-    records = conform(spark.read.parquet(records_location), PASSENGERS, records_location)
-    ports = conform(spark.read.parquet(ports_location), PORTS, ports_location)
+    records = read_input(spark, records_location, PASSENGERS)
+    ports = read_input(spark, ports_location, PORTS)
 
     with StudyRun(spark, [records_location, ports_location], output) as run:
         passengers = run.keep("passengers", lambda: distinct_passengers(records, GROUPED.columns))
@@ -58,9 +59,9 @@ def infer(
     spark: SparkSession, training_location: str, holdout_location: str, labels_location: str, output: str
 ) -> DataFrame:
     """Combine the lists as CSV, clean that simply, run the tests and fit the model. Returns the manifest."""
-    training = conform(spark.read.parquet(training_location), PASSENGERS, training_location)
-    holdout = conform(spark.read.parquet(holdout_location), HOLDOUT, holdout_location)
-    labels = conform(spark.read.parquet(labels_location), LABELS, labels_location)
+    training = read_input(spark, training_location, PASSENGERS)
+    holdout = read_input(spark, holdout_location, HOLDOUT)
+    labels = read_input(spark, labels_location, LABELS)
     model_of = cache(inference.survival_model)
 
     with StudyRun(spark, [training_location, holdout_location, labels_location], output) as run:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.numeric import cut, finite, flag, party_size, per_unit
+from purser.functions.sql import is_finite_sql
 from purser.functions.text import extract_token, is_present, recode
 from purser.operators.rows import deduplicate
 from purser.plans import rules
@@ -15,7 +16,7 @@ TRAITS = ("family_size", "is_alone", "fare_per_person", "cabin_available", "titl
 
 def age_band() -> Column:
     """The band of the row's age; null if that is unknown."""
-    return cut(finite(F.col("age")), rules.AGE_BREAKS, rules.AGE_BANDS)
+    return F.when(F.expr(is_finite_sql("age")), cut(F.col("age"), rules.AGE_BREAKS, rules.AGE_BANDS))
 
 
 def raw_title() -> Column:

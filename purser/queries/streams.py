@@ -11,7 +11,7 @@ from purser.workspace import new_location
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_feed(spark, table_location(data_dir, name), TABLE_SCHEMAS[name])
+    return read_feed(spark, table_location(spark, data_dir, name), TABLE_SCHEMAS[name])
 
 
 def stream_load_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,11 +9,11 @@ from purser.workspace import new_location
 
 def run_exploration_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the exploratory study, from the raw list to a folder of profiles, charts and rates."""
-    records, ports = (table_location(data_dir, name) for name in ("passenger_records", "ports"))
+    records, ports = (table_location(spark, data_dir, name) for name in ("passenger_records", "ports"))
     return studies.explore(spark, records, ports, output or new_location(spark))
 
 
 def run_inference_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the inference study, from the three source lists to the combined CSV, tests and odds ratios."""
-    training, holdout, labels = (table_location(data_dir, name) for name in SOURCE_LISTS)
+    training, holdout, labels = (table_location(spark, data_dir, name) for name in SOURCE_LISTS)
     return studies.infer(spark, training, holdout, labels, output or new_location(spark))

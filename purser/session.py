@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A job of several passes generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # The JVM never compiles a longer method, and Spark's row-by-row fallback beats an interpreted one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from purser.functions.sql import quoted
 from purser.operators.columns import is_floating
+from purser.sources.schemas import CSV_HEADERS, SchemaError
 
 MISSING = "NA"
 
@@ -41,7 +42,16 @@ def read_csv(
     """
     options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "lineSep": line_end}
     schema = schema or spark.read.csv(location, inferSchema=True, nullValue=MISSING, **options).schema
-    return spark.read.csv(location, **options).selectExpr(*map(_typed_sql, schema))
+    texts = spark.read.csv(location, **options)
+    if absent := [name for name in schema.names if name not in texts.columns]:
+        raise SchemaError(f"{location}: the header lacks {', '.join(absent)}")
+    return texts.selectExpr(*map(_typed_sql, schema))
+
+
+def read_list_csv(spark: SparkSession, location: str, schema: StructType, line_end: str | None = None) -> DataFrame:
+    """`read_csv` for files in which passenger columns go by their `CSV_HEADERS`."""
+    on_file = StructType([StructField(CSV_HEADERS.get(field.name, field.name), field.dataType) for field in schema])
+    return read_csv(spark, location, on_file, line_end).toDF(*schema.names)
 
 
 def _typed_sql(field: StructField) -> str:

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from purser.operators.columns import project_as
-from purser.sources.csv_files import read_csv, write_csv
+from purser.sources.csv_files import read_list_csv, write_csv
 from purser.sources.filesystem import create_empty_file, matching_paths
 from purser.sources.schemas import CSV_HEADERS, PASSENGERS
 from purser.workspace import local_table
@@ -109,9 +109,7 @@ class PassengerCsv(StoredTable):
         write_csv(project_as(df, {name: CSV_HEADERS[name] for name in df.columns}), folder)
 
     def _load(self, folder: str, schema: StructType | None) -> DataFrame:
-        schema = schema or PASSENGERS
-        on_file = StructType([StructField(CSV_HEADERS[field.name], field.dataType) for field in schema])
-        return read_csv(self.spark, folder, on_file, line_end="\n").toDF(*schema.names)
+        return read_list_csv(self.spark, folder, schema or PASSENGERS, line_end="\n")
 
 
 @dataclass(frozen=True)

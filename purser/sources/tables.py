@@ -1,8 +1,11 @@
-"""Reading the input tables from a data folder, where each is `<name>.parquet`: a file or a folder of files."""
+"""Reading the input tables. Each is a file or a folder of files, named `<table>.parquet` or `<table>.csv`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from purser.sources import schemas
+from purser.sources.csv_files import read_csv, read_list_csv
+from purser.sources.filesystem import matching_paths
 
 TABLE_SCHEMAS = {
     "passenger_records": schemas.PASSENGERS,
@@ -18,15 +21,26 @@ TABLE_SCHEMAS = {
 SOURCE_LISTS = ("train_passengers", "holdout_passengers", "holdout_labels")
 
 
-def table_location(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies in a data folder. Parquet goes before CSV."""
+    for suffix in (".parquet", ".csv"):
+        location = f"{str(data_dir).rstrip('/')}/{name}{suffix}"
+        if matching_paths(spark, location):
+            return location
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+
+
+def read_input(spark: SparkSession, location: str, schema: StructType | None) -> DataFrame:
+    """A table in CSV if the location says so, else in Parquet, checked against the schema if there is one."""
+    if location.rstrip("/").endswith(".csv"):
+        return read_csv(spark, location) if schema is None else read_list_csv(spark, location, schema)
+    df = spark.read.parquet(location)
+    return df if schema is None else schemas.conform(df, schema, location)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder, checked against its declared schema if it has one."""
-    df = spark.read.parquet(table_location(data_dir, name))
-    return schemas.conform(df, TABLE_SCHEMAS[name], name) if name in TABLE_SCHEMAS else df
+    """A table of a data folder, with its declared schema if it has one."""
+    return read_input(spark, table_location(spark, data_dir, name), TABLE_SCHEMAS.get(name))
 
 
 def fingerprint(spark: SparkSession, locations: list[str]) -> str:

@@ -18,7 +18,7 @@ from purser.queries.intake_sql import ASSEMBLE_PASSENGERS
 from purser.queries.studies import run_exploration_study, run_inference_study
 from purser.sources.schemas import HOLDOUT, LABELS, PASSENGERS, UPDATES, SchemaError
 from purser.sources.store import PassengerCsv, StoredTable
-from tests.made_up import awkward_tables, passenger, update, write_rows, write_tables
+from tests.made_up import HEADER, awkward_tables, passenger, update, write_rows, write_tables
 from tests.support import assert_rows, duck, statement_of, table
 
 
@@ -147,13 +147,18 @@ def test_the_inference_study_works_from_the_combined_list(spark, typical_data, t
     assert_reports_match(spark, manifest.values(), write_tables(tmp_path / "b", {"passenger_records": renumbered}))
 
 
-def test_rows_of_one_passenger_that_differ_only_in_their_ticket_both_count(spark, tmp_path):
-    tables = {
-        "train_passengers": [passenger(1), passenger(1)],
-        "holdout_passengers": [passenger(1, ticket="T2")],
-        "holdout_labels": [{"passenger_id": 1, "survived": 0}],
+def test_a_study_from_csv_lists_counts_both_rows_of_a_passenger_whose_tickets_differ(spark, tmp_path):
+    # The passenger is made up.
+    line = '1,3,"Vale, Mr. Orlo",male,,0,0,{ticket},8,,S'
+    header = HEADER.replace("Survived,", "")
+    files = {
+        "train_passengers": [f"Survived,{header}", *["0," + line.format(ticket="T1")] * 2],
+        "holdout_passengers": [header, line.format(ticket="T2")],
+        "holdout_labels": ["PassengerId,Survived", "1,0"],
     }
-    manifest = run_inference_study(spark, write_tables(tmp_path, tables)).collect()
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_bytes("\r\n".join(lines).encode())
+    manifest = run_inference_study(spark, str(tmp_path)).collect()
     counts = {entry.report: entry.row_count for entry in manifest}
     assert (counts["assemble_passengers"], counts["prepare_simple"], counts["correlated_feature_pairs"]) == (3, 2, 0)
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from purser.operators.rows import upsert
-from purser.queries import cleaning, features, intake, profiling, rows, survival
+from purser.queries import cleaning, features, inference, intake, profiling, rows, survival
 from tests.support import final_plan
 
 
@@ -45,6 +45,13 @@ def test_learned_statistics_are_applied_without_shuffle_join_or_python(spark, sm
     assert not re.search("Exchange|Join|Cartesian|Python|Arrow|Window", executed(query(spark, small_data)))
 
 
+@pytest.mark.parametrize("query", [features.prepare_with_discovered_levels, inference.feature_correlation_matrix])
+def test_the_widest_projections_stay_short_enough_for_the_jvm_to_compile(spark, small_data, settings, capsys, query):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    query(spark, small_data).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_copies_are_merged_before_the_shuffle(spark, small_data):
     plan = executed(rows.deduplicate_passengers(spark, small_data))
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_count")

@@ -16,6 +16,7 @@ from purser.sources import deliveries
 from purser.sources.csv_files import read_csv, write_csv
 from purser.sources.schemas import DELIVERIES, LABELS, PASSENGERS, SchemaError, conform
 from purser.sources.store import AppendedTable, PassengerCsv, StoredTable
+from purser.sources.tables import read_table
 from tests.made_up import AWKWARD_FILES, HEADER, passenger
 from tests.support import assert_rows, table
 
@@ -61,6 +62,16 @@ def test_declared_columns_are_matched_by_name(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), LABELS), [(7, 1)])
 
 
+def test_a_data_folder_may_hold_csv_tables_and_says_what_it_lacks(spark, tmp_path):
+    (tmp_path / "holdout_labels.csv").write_text("Survived,PassengerId\nNA,7\n")
+    (tmp_path / "ports.csv").write_text("port_code\nC\n")
+    assert_rows(read_table(spark, str(tmp_path), "holdout_labels"), [(7, None)])
+    with pytest.raises(SchemaError, match="lacks port_name"):
+        read_table(spark, str(tmp_path), "ports")
+    with pytest.raises(FileNotFoundError, match="neither events.parquet nor events.csv"):
+        read_table(spark, str(tmp_path), "events")
+
+
 def test_writing_csv_never_overwrites_a_folder(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_csv(spark.range(1), str(tmp_path))
