@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.operators.joins import lookup
-from purser.operators.quantiles import quantiles
+from purser.operators.quantiles import column_quantiles
 from purser.operators.reshape import stack_numbers
 from purser.operators.scaling import moments_sql
 from purser.parallel import concurrently
@@ -37,12 +37,11 @@ def density(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), point
     Each curve has its own bandwidth. All curves of a column share one grid across the column's range.
     """
     keys = ["column_name", *by]
-    values = stack_numbers(df, columns, by)
-    curves = _curves(values, keys)
+    curves = _curves(df, columns, by)
     x = f"(low + (high - low) * point / {points - 1})"
 
     bins = (
-        lookup(values, curves, keys)
+        lookup(stack_numbers(df, columns, by), curves, keys)
         .groupBy(*keys, F.expr(f"rint(value / bandwidth * {BINS_PER_BANDWIDTH}) AS bin"))
         .agg(F.count("*").alias("weight"), F.avg("value").alias("centre"))
     )
@@ -62,13 +61,14 @@ def density(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), point
     return traced.selectExpr(*keys, "point", "n", f"{x} AS x", "bandwidth", f"{height} AS density")
 
 
-def _curves(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`(*keys, n, bandwidth, low, high)`: one row per group, with the range of its whole column."""
+def _curves(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """`(column_name, *by, n, bandwidth, low, high)`: one row per group, with the range of its whole column."""
+    keys = ["column_name", *by]
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in moments_sql("value").items()]
     quartiles, moments = concurrently(
-        values.sparkSession,
-        partial(quantiles, values, "value", {"q1": 0.25, "q3": 0.75}, keys),
-        partial(settle, values.groupBy(*keys).agg(*aggregates)),
+        df.sparkSession,
+        partial(column_quantiles, df, columns, {"q1": 0.25, "q3": 0.75}, by),
+        partial(settle, stack_numbers(df, columns, by).groupBy(*keys).agg(*aggregates)),
     )
     spans = moments.groupBy("column_name").agg(F.min("min_value").alias("low"), F.max("max_value").alias("high"))
     curves = lookup(lookup(moments, quartiles.drop("n"), keys), spans, ["column_name"])

@@ -1,17 +1,17 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` gathers all distinct values of a group in the memory of one task. `quantiles` instead
-counts values into cells, keeps the cells that hold a wanted rank, and splits those until each is one value.
+Spark's `percentile` gathers all distinct values of a group in the memory of one task. Here the values are
+counted into cells, the cells that hold a wanted rank are kept, and those are split until each is one value.
 Only cell counts are shuffled. Columns with few values take one pass over the table and most others two.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from purser.functions.numeric import finite
-from purser.functions.sql import double_sql, is_finite_sql, quoted
+from purser.functions.sql import double_sql, quoted
 from purser.operators.joins import lookup, matches, split_hot_keys
 from purser.operators.reshape import stack_numbers
 from purser.workspace import settle
@@ -21,7 +21,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # The first pass does not know the range, so its cells are even on a log scale. The logarithm of a
 # double lies between -745 and 710, which bounds the cells of a group whatever its size.
-LOG_CELL = "sign(_value) * floor((ln(abs(_value)) + 746) * 200)"
+LOG_CELL = "sign(value) * floor((ln(abs(value)) + 746) * 200)"
 
 # Later passes split a cell into this many equal parts, or into single values once it has no more rows.
 FAN_OUT = 100_000
@@ -30,44 +30,42 @@ FAN_OUT = 100_000
 LISTED_CELLS = 32
 
 
-def quantiles(df: DataFrame, column: str, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:
-    """One row `(*by, n, *probabilities)` per group that has a finite value; a null key is a group too.
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """`(column_name, *by, n, *probabilities)` per column and group with a finite value; null is a group too.
 
     A quantile is interpolated linearly at rank (n - 1) p + 1, definition 7 of Hyndman and Fan (1996). The
     work is done by the time this returns, and the result is cheap to read again.
     """
-    if not by or not all(0 <= p <= 1 for p in probabilities.values()):
-        raise ValueError("quantiles need at least one key and probabilities between 0 and 1")
-    keys = [quoted(key) for key in by]
-    values = df.where(is_finite_sql(column)).selectExpr(*keys, f"double({quoted(column)}) AS _value")
-
-    groups = settle(_keep_wanted(_count_on_log_scale(values, keys), keys, probabilities.values()))
-    while ranges := _undecided_ranges(groups):
-        cells = groups.selectExpr(*keys, "_n", "inline(_cells)")
-        inside = matches(values.where(ranges), cells.where("_low < _high"), by, "_value BETWEEN _low AND _high")
-        groups = settle(_keep_wanted(_split_cells(cells, inside, keys), keys, probabilities.values()))
-
-    results = (f"{_interpolated(p)} AS {quoted(name)}" for name, p in probabilities.items())
-    return groups.selectExpr(*keys, "_n AS n", *results)
-
-
-def column_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
-    """`quantiles` of several columns in the same passes: `(column_name, *by, n, *probabilities)`."""
-    return quantiles(stack_numbers(df, columns, by), "value", probabilities, ["column_name", *by])
+    if not all(0 <= p <= 1 for p in probabilities.values()):
+        raise ValueError("probabilities must lie between 0 and 1")
+    names = ["column_name", *by]
+    keys = [quoted(name) for name in names]
+
+    cells = _count_on_log_scale(stack_numbers(df, columns, by), keys)
+    while True:
+        groups = settle(_keep_wanted(cells, keys, probabilities.values()))
+        undecided = groups.where("exists(_cells, cell -> cell._low < cell._high)").take(LISTED_CELLS + 1)
+        if not undecided:
+            results = (f"{_interpolated(p)} AS {quoted(name)}" for name, p in probabilities.items())
+            return groups.selectExpr(*keys, "_n AS n", *results)
+        kept = groups.selectExpr(*keys, "_n", "inline(_cells)")
+        candidates = _candidates(df, columns, by, undecided)
+        inside = matches(candidates, kept.where("_low < _high"), names, "value BETWEEN _low AND _high")
+        cells = _split_cells(kept, inside, keys)
 
 
 def group_median(df: DataFrame, column: str, keys: Sequence[str], valid: Column) -> DataFrame:
     """`(*keys, n, median)` of the values that meet `valid`. Rows with a null key are in no group."""
-    return quantiles(df.where(valid).where(_all_known(keys)), column, MEDIAN, keys)
+    return column_quantiles(df.where(valid).where(_all_known(keys)), [column], MEDIAN, keys).drop("column_name")
 
 
 def with_group_median(df: DataFrame, column: str, keys: Sequence[str], valid: Column, name: str) -> DataFrame:
     """Put the result of `group_median` on every row, for keys with very many groups of very uneven size.
 
     Small groups take one shuffle and a window. The rows of hot keys are not shuffled at all: their medians
-    come from `quantiles` and are looked up.
+    come from `column_quantiles` and are looked up.
     """
     split = split_hot_keys(df, keys)
     donated = F.when(valid & F.expr(_all_known(keys)), finite(F.col(column)))
@@ -83,7 +81,7 @@ def _all_known(keys: Sequence[str]) -> str:
 
 
 def _count_cells(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
-    aggregates = ("count(*) AS _rows", "min(_value) AS _low", "max(_value) AS _high")
+    aggregates = ("count(*) AS _rows", "min(value) AS _low", "max(value) AS _high")
     return values.groupBy(*keys, F.expr(f"{cell} AS _cell")).agg(*map(F.expr, aggregates)).drop("_cell")
 
 
@@ -100,21 +98,21 @@ def _count_on_log_scale(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _undecided_ranges(groups: DataFrame) -> str:
-    """A SQL condition that all values in cells of more than one value meet; empty if there is no such cell.
+def _candidates(df: DataFrame, columns: Sequence[str], by: Sequence[str], undecided: list[Row]) -> DataFrame:
+    """The values that may lie in a cell that is still to be split.
 
-    While the cells are few it lists them, which spares nearly all rows the join.
+    While such cells are few, only their columns are read, and a range test spares nearly all rows the join.
     """
-    undecided = groups.selectExpr("filter(_cells, cell -> cell._low < cell._high) AS cells").where("size(cells) > 0")
-    cells = [cell for group in undecided.take(LISTED_CELLS + 1) for cell in group.cells]
+    cells = [cell for group in undecided for cell in group["_cells"] if cell["_low"] < cell["_high"]]
     if len(cells) > LISTED_CELLS:
-        return "true"
-    return " OR ".join(f"_value BETWEEN {double_sql(cell['_low'])} AND {double_sql(cell['_high'])}" for cell in cells)
+        return stack_numbers(df, columns, by)
+    ranges = sorted({f"value BETWEEN {double_sql(cell['_low'])} AND {double_sql(cell['_high'])}" for cell in cells})
+    return stack_numbers(df, sorted({group.column_name for group in undecided}), by).where(" OR ".join(ranges))
 
 
 def _split_cells(cells: DataFrame, inside: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The cells of one value as they are, and the parts of the others, counted from the values `inside` them."""
-    part = f"if(_rows <= {FAN_OUT}, _value, floor(try_divide(_value - _low, _high - _low) * {FAN_OUT}))"
+    part = f"if(_rows <= {FAN_OUT}, value, floor(try_divide(value - _low, _high - _low) * {FAN_OUT}))"
     whole_cell = f"PARTITION BY {', '.join(keys)}, _before"
     return (
         _count_cells(inside, [*keys, "_n", "_before"], part)

@@ -17,7 +17,7 @@ from purser.functions.text import normalize_case, null_outside_domain, replace_s
 from purser.operators.impute import GroupFill, column_medians, fill_constant
 from purser.operators.joins import lookup
 from purser.operators.profile import missing_report, mode, rule_violations
-from purser.operators.quantiles import MEDIAN, quantiles
+from purser.operators.quantiles import MEDIAN, column_quantiles
 from purser.operators.reshape import complete_report
 from purser.operators.scaling import moments_sql
 from purser.parallel import concurrently
@@ -149,15 +149,15 @@ def compare_strategies(passengers: DataFrame) -> DataFrame:
     """Centre and spread of age and fare under each way of filling, and how many values each one changes."""
     strategies = {"none": normalize, "simple": clean_simple, "grouped": clean_grouped}
     recorded = passengers.withColumns({f"recorded_{name}": finite(F.col(name)) for name in ("age", "fare")})
-    pairs = "stack(2, 'age', age, recorded_age, 'fare', fare, recorded_fare) AS (column_name, value, recorded)"
     filled = concurrently(passengers.sparkSession, *(partial(clean, recorded) for clean in strategies.values()))
-    stacked = (df.selectExpr(f"'{name}' AS strategy", pairs) for name, df in zip(strategies, filled))
-    values = reduce(DataFrame.union, stacked)
+    rows = reduce(DataFrame.union, (df.withColumn("strategy", F.lit(name)) for name, df in zip(strategies, filled)))
 
     keys = ["strategy", "column_name"]
-    aggregates = {**moments_sql("value"), "changed": "count_if(NOT value <=> recorded)"}
-    described = values.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    report = lookup(described, quantiles(values, "value", MEDIAN, keys).drop("n"), keys)
+    pairs = "stack(2, 'age', age, recorded_age, 'fare', fare, recorded_fare) AS (column_name, value, recorded)"
+    measures = {**moments_sql("value"), "changed": "count_if(NOT value <=> recorded)"}
+    aggregates = (F.expr(f"{sql} AS {name}") for name, sql in measures.items())
+    described = rows.selectExpr("strategy", pairs).groupBy(*keys).agg(*aggregates)
+    report = lookup(described, column_quantiles(rows, ["age", "fare"], MEDIAN, ["strategy"]).drop("n"), keys)
     expected = [(strategy, column) for strategy in strategies for column in ("age", "fare")]
     ordered = report.select(*keys, "n", "changed", "mean", "median", "sd")
     return complete_report(ordered, keys, expected, counts=["n", "changed"])

@@ -26,7 +26,7 @@ from purser.operators.scaling import column_moments, moments_sql, standardize
 from purser.parallel import concurrently
 from purser.plans import rules
 from purser.plans.cleaning import CLEANED_COLUMNS, GroupedCleaner, clean_grouped, clean_simple
-from purser.plans.traits import TRAITS, age_band, distinct_passengers
+from purser.plans.traits import TRAITS, age_band, distinct_passengers, with_family_traits
 from purser.sources.schemas import PASSENGERS, conform
 from purser.sources.store import StoredTable
 from purser.workspace import stage
@@ -45,7 +45,7 @@ class Recipe(NamedTuple):
 
     def features(self, passengers: DataFrame) -> DataFrame:
         """Clean distinct passengers and derive their features."""
-        return derive_features(self.clean(passengers.selectExpr(*self.columns)))
+        return derive_features(self.clean(with_family_traits(passengers.selectExpr(*self.columns))))
 
     def features_from_records(self, records: DataFrame) -> DataFrame:
         """Check a raw list, remove its repeats and go on as `features`."""
@@ -53,8 +53,9 @@ class Recipe(NamedTuple):
         return self.features(stage(distinct_passengers(checked, self.columns)))
 
 
-GROUPED = Recipe(clean_grouped, (*CLEANED_COLUMNS, "family_size", "is_alone", "fare_per_person", "title"))
-SIMPLE = Recipe(clean_simple, (*CLEANED_COLUMNS, *TRAITS))
+# Traits of long texts are taken before repeats are removed and family traits after, for the narrowest shuffle.
+GROUPED = Recipe(clean_grouped, (*CLEANED_COLUMNS, "title"))
+SIMPLE = Recipe(clean_simple, (*CLEANED_COLUMNS, "title", "cabin_available"))
 
 
 def _fences_and_moments(cleaned: DataFrame, clamped: list[str], scaled: list[str]) -> list:

@@ -24,23 +24,30 @@ def raw_title() -> Column:
     return extract_token(F.col("full_name"), rules.TITLE_PATTERN)
 
 
-def with_traits(records: DataFrame) -> DataFrame:
-    """Add the `TRAITS`, and the `raw_title` that `title` comes from. Spark computes only those that are used.
+def with_family_traits(df: DataFrame) -> DataFrame:
+    """Add family size, travelling alone and fare per person.
 
-    They describe the row as it was recorded, so fare per person is unknown wherever the fare was.
+    This comes before any filling, so fare per person is unknown wherever the recorded fare was.
     """
     family_size = party_size(F.col("sibsp"), F.col("parch"))
-    return records.withColumn("raw_title", raw_title()).withColumns(
+    return df.withColumns(
         {
             "family_size": family_size.try_cast("int"),
             "is_alone": flag(family_size == 1),
             "fare_per_person": per_unit(finite(F.col("fare")), family_size),
-            "cabin_available": flag(is_present(F.col("cabin"))),
-            "title": recode(F.col("raw_title"), rules.TITLE_GROUPS),
         }
     )
 
 
+def with_traits(df: DataFrame) -> DataFrame:
+    """Add all `TRAITS`, and the `raw_title` that `title` comes from. Spark computes only those that are used."""
+    from_text = {
+        "cabin_available": flag(is_present(F.col("cabin"))),
+        "title": recode(F.col("raw_title"), rules.TITLE_GROUPS),
+    }
+    return with_family_traits(df).withColumn("raw_title", raw_title()).withColumns(from_text)
+
+
 def distinct_passengers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per passenger, with the given recorded columns and traits.
 

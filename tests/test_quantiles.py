@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from purser import workspace
 from purser.operators import joins
 from purser.operators import quantiles as module
-from purser.operators.quantiles import QUARTILES, column_quantiles, group_median, quantiles, with_group_median
+from purser.operators.quantiles import QUARTILES, column_quantiles, group_median, with_group_median
 from tests.support import assert_rows, numbers, table
 
 PROBABILITIES = {"least": 0.0, "low": 0.013, "q1": 0.25, "median": 0.5, "high": 0.9, "most": 1.0}
@@ -29,7 +29,7 @@ def shapes() -> dict[str | None, np.ndarray]:
 
 def check_all_shapes(spark):
     df = table(spark, "shape string, x double", [(name, x) for name, values in shapes().items() for x in values])
-    found = {row.shape: tuple(row)[1:] for row in quantiles(df, "x", PROBABILITIES, ["shape"]).collect()}
+    found = {row.shape: tuple(row)[2:] for row in column_quantiles(df, ["x"], PROBABILITIES, ["shape"]).collect()}
     for name, values in shapes().items():
         expected = (len(values), *np.quantile(values, list(PROBABILITIES.values())))
         assert found[name] == pytest.approx(expected, rel=1e-15 if name == "neighbouring doubles" else 1e-13, abs=0)
