@@ -1,6 +1,7 @@
 """Reports with one row per column: structure, summaries, gaps, broken rules and distinct values."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -133,15 +134,10 @@ def central_tendency(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_counts(df: DataFrame) -> DataFrame:
     """`(column_name, distinct_count)`, exactly. Null counts as one value and NaN as another.
 
-    All columns share one shuffle. A shuffled row has a slot per data type rather than per column, which
-    keeps it narrow without turning numbers into text.
+    Each column is scanned and deduplicated on its own, which reads a columnar table once in all. Sharing one
+    hash table, as `count_distinct` of several columns does, lets names and ids crowd out the categories.
     """
-    slots = list(dict.fromkeys(kind for _, kind in df.dtypes))
-    rows = (
-        f"{place}, " + ", ".join(quoted(name) if kind == slot else "NULL" for slot in slots)
-        for place, (name, kind) in enumerate(df.dtypes)
-    )
-    values = df.selectExpr(f"stack({len(df.columns)}, {', '.join(rows)})").distinct()
-    counts = values.groupBy(F.col("col0").alias("place")).agg(F.count("*").alias("distinct_count"))
-    named = counts.select(F.get(F.lit(df.columns), "place").alias("column_name"), "distinct_count")
-    return complete_columns(named, df.columns, counts=["distinct_count"])
+    per_column = (df.selectExpr(quoted(name)).distinct().select(F.lit(name)) for name in df.columns)
+    values = reduce(DataFrame.union, per_column).toDF("column_name")
+    counts = values.groupBy("column_name").agg(F.count("*").alias("distinct_count"))
+    return complete_columns(counts, df.columns, counts=["distinct_count"])

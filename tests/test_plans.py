@@ -6,6 +6,7 @@ import pytest
 
 from purser.operators.rows import upsert
 from purser.queries import cleaning, features, inference, intake, profiling, rows, survival
+from purser.sources.schemas import PASSENGERS
 from tests.support import final_plan
 
 
@@ -67,8 +68,9 @@ def test_first_rows_are_found_without_sorting_the_table(spark, small_data):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
-def test_distinct_counts_of_all_columns_share_one_scan(spark, small_data):
-    assert executed(profiling.distinct_counts(spark, small_data)).count("FileScan") == 1
+def test_distinct_counts_read_every_column_exactly_once(spark, small_data):
+    scans = re.findall(r"ReadSchema: struct<(.*)>", executed(profiling.distinct_counts(spark, small_data)))
+    assert sorted(re.findall(r"(\w+):", ",".join(scans))) == sorted(PASSENGERS.names)
 
 
 def test_a_delivered_line_is_split_into_fields_only_once(spark, small_data):
