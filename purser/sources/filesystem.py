@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and its full path, so that it means the same on every machine."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     system, path = _resolve(spark, pattern)
