@@ -37,9 +37,18 @@ SEPARATOR_RANGES = (
 
 
 def broadcast_by_value[T](spark: SparkSession, value: T) -> Callable[[], T]:
-    """Broadcast an object of bounded size together with its class. Calling the result in a task loads it."""
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: cloudpickle.loads(shared.value)
+    """Broadcast an object of bounded size together with its class. Calling the result in a task gives the object.
+
+    A Python worker holds on to a broadcast, so it loads the object once for all the tasks that it runs in turn.
+    """
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def load() -> T:
+        if "loaded" not in shared.value:
+            shared.value["loaded"] = cloudpickle.loads(shared.value.pop("pickled"))
+        return shared.value["loaded"]
+
+    return load
 
 
 def spans(weights: np.ndarray, budget: int) -> list[tuple[int, int]]:

@@ -54,19 +54,19 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes the texts of one task."""
+    """Encodes batches of texts, and remembers the pieces it has met from one batch and task to the next."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._token_bytes = vocabulary.token_bytes
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, with no special tokens added, and how many each text has."""
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if self._token_bytes is None:
-            encoded = [one.ids for one in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+            encoded = [self._call_library([text]) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
         pieces, first_pieces = _cut(texts)
         distinct = pieces.dictionary_encode()
@@ -75,6 +75,10 @@ class Encoder:
         lengths = self._bounds[known + 1] - starts
         return self._ids[ranges(starts, lengths)], np.diff(np.append(0, np.cumsum(lengths))[first_pieces])
 
+    def _call_library(self, pieces: list[str]) -> list[int]:
+        """The ids of the pieces end to end, each encoded on its own."""
+        return self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)[0].ids
+
     def _forget(self) -> None:
         self._pieces, self._ids, self._bounds = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
@@ -87,11 +91,7 @@ class Encoder:
         new = pieces.filter(is_new)
         places[is_new] = len(self._pieces) + np.arange(len(new))
         groups = (new[start : start + PIECES_PER_CALL].to_pylist() for start in range(0, len(new), PIECES_PER_CALL))
-        encoded = (
-            self._tokenizer.encode_batch_fast([group], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for group in groups
-        )
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        ids = np.fromiter(chain.from_iterable(map(self._call_library, groups)), np.int32)
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(pc.binary_length(new)), "right")
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), np.concatenate([self._ids, ids])

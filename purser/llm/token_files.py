@@ -83,7 +83,9 @@ def write_token_files(
     keys = [f"key_{place}" for place in range(len(order) + 1)]
     keyed = docs.select(F.col("doc_id").cast("long"), unicode_text(), *order, F.xxhash64("text"))
     ordered = keyed.toDF("doc_id", "text", *keys).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    write = partial(_write_partition, qualified(spark, folder), broadcast_by_value(spark, vocabulary), layout)
+    id_type = np.uint16 if max(vocabulary.size - 1, layout.end_id) < 2**16 else np.uint32
+    load_encoder = broadcast_by_value(spark, Encoder(vocabulary))
+    write = partial(_write_partition, qualified(spark, folder), load_encoder, layout, id_type)
     schema = "shard long, path string, n_sequences long, n_tokens long"
     files = stage(ordered.select("doc_id", "text").mapInArrow(write, schema))
     first_token = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
@@ -101,13 +103,11 @@ def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_partition(
-    folder: str, load_vocabulary: Callable[[], Vocabulary], layout: Layout, batches: Iterator[pa.RecordBatch]
+    folder: str, load_encoder: Callable[[], Encoder], layout: Layout, id_type: type, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    vocabulary = load_vocabulary()
-    id_type = np.uint16 if max(vocabulary.size - 1, layout.end_id) < 2**16 else np.uint32
-    packed = _pack(_encode(chain([first], batches), Encoder(vocabulary), layout.end_id), layout, id_type)
+    packed = _pack(_encode(chain([first], batches), load_encoder(), layout.end_id), layout, id_type)
     opening = next(packed)
     schema = opening.schema.with_metadata({"sequences_per_batch": str(layout.sequences_per_batch)})
     path, stream = create_shard(folder, ".arrow")
