@@ -1,4 +1,10 @@
-"""The distributed half of logistic regression: the stored design table and the likelihood summed over it."""
+"""The distributed half of logistic regression: the stored design table and the likelihood summed over it.
+
+The fit works in coefficients of its own, chosen for speed and accuracy. The category with the most levels has one
+coefficient per level and no baseline, and is kept as an index, so a pass costs the same for any number of levels.
+Every other category leaves out its largest level, and slopes are centred and scaled. A baseline with a handful of
+rows therefore never makes two columns nearly equal. `purser.operators.contrasts` leads back to the reported terms.
+"""
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -6,33 +12,78 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from purser.functions.sql import is_finite_sql, quoted
-from purser.operators.encoding import Levels, discover_levels
+from purser.operators.frequencies import level_counts
 from purser.operators.rows import filter_rows
 from purser.operators.scaling import column_moments
 from purser.parallel import concurrently
 from purser.workspace import freeze
 
-_OUTCOME = "_outcome"
+_OUTCOME, _WEIGHT = "_outcome", "_weight"
+
+# A category with a single level, which is the widest in a model that has no other.
+_EVERYONE = "_everyone"
 
+# Once the levels explain a column's information up to this share, the rest of it is rounding error.
+ROUNDING_SHARE = 1e-14
 
-class Term(NamedTuple):
-    """One coefficient's predictor: the intercept, a numeric column, or one level of a category."""
 
-    column: str | None = None
+class Predictor(NamedTuple):
+    """A column outside the widest category: one level of another, or a slope whose values reach to +-`reach`."""
+
+    column: str
     level: str | None = None
     centre: float = 0.0
     scale: float = 1.0
+    reach: float = 1.0
 
-    @property
-    def name(self) -> str:
-        """The term as reports show it."""
-        if self.column is None:
-            return "intercept"
-        return self.column if self.level is None else f"{self.column}={self.level}"
+
+class Information(NamedTuple):
+    """A symmetric matrix over the levels and then the predictors. Levels share no row, so their block is diagonal."""
+
+    diagonal: np.ndarray
+    border: np.ndarray
+    corner: np.ndarray
+
+    def within_levels(self) -> np.ndarray:
+        """What is left of the predictors' block once the levels are eliminated: their Schur complement."""
+        return self.corner - self.border.T @ (self.border / self.diagonal[:, None])
+
+    def keeping(self, predictors: Sequence[int]) -> "Information":
+        """The matrix of all levels and some of the predictors."""
+        return Information(self.diagonal, self.border[:, predictors], self.corner[np.ix_(predictors, predictors)])
+
+    def length(self, step: np.ndarray) -> float:
+        """The length of a step in standard errors."""
+        levels, rest = np.split(step, [len(self.diagonal)])
+        return float(np.sqrt(abs(levels**2 @ self.diagonal + (2 * levels @ self.border + rest @ self.corner) @ rest)))
+
+    def solve(self, right_side: np.ndarray) -> np.ndarray:
+        """The inverse times a vector; all NaN if there is no inverse that floating point can tell."""
+        if not self._is_invertible():
+            return np.full(len(right_side), np.nan)
+        levels, rest = np.split(right_side, [len(self.diagonal)])
+        rest = np.linalg.solve(self.within_levels(), rest - self.border.T @ (levels / self.diagonal))
+        return np.concatenate([(levels - self.border @ rest) / self.diagonal, rest])
+
+    def inverse_diagonal(self) -> np.ndarray:
+        """The diagonal of the inverse; all NaN where `solve` is."""
+        if not self._is_invertible():
+            return np.full(len(self.diagonal) + len(self.corner), np.nan)
+        inverse, means = np.linalg.inv(self.within_levels()), self.border / self.diagonal[:, None]
+        return np.concatenate([1 / self.diagonal + (means @ inverse * means).sum(axis=1), np.diag(inverse)])
+
+    def _is_invertible(self) -> bool:
+        try:
+            pivots = np.diag(np.linalg.cholesky(self.within_levels())) ** 2 if self.diagonal.all() else None
+        except np.linalg.LinAlgError:
+            return False
+        return pivots is not None and bool((pivots > ROUNDING_SHARE * np.diag(self.corner)).all())
 
 
 class Likelihood(NamedTuple):
@@ -40,79 +91,124 @@ class Likelihood(NamedTuple):
 
     value: float
     gradient: np.ndarray
-    information: np.ndarray
+    information: Information
 
-    def solve(self, right_side: np.ndarray) -> np.ndarray:
-        """The inverse of the information times `right_side`; all NaN if there is no inverse."""
-        try:
-            return np.linalg.solve(self.information, right_side)
-        except np.linalg.LinAlgError:
-            return np.full_like(right_side, np.nan)
+
+class Columns(NamedTuple):
+    """What the working coefficients stand for: each level of the widest category, then each predictor."""
+
+    widest: str
+    levels: tuple[str, ...]
+    predictors: tuple[Predictor, ...]
+
+    @property
+    def sum_sizes(self) -> list[int]:
+        """How many numbers make up the value, the gradient and the three blocks of the information."""
+        levels, predictors = len(self.levels), len(self.predictors)
+        return [1, levels + predictors, levels, levels * predictors, predictors**2]
 
 
 @dataclass(frozen=True)
 class Design:
-    """The `n` complete rows of a table, stored for many passes.
+    """The complete rows of a table, stored for many passes.
 
-    Converting rows for Python costs more than the arithmetic on them, so that is done once: each row of
-    `blocks` is a serialised Arrow batch. Numeric terms are centred and scaled inside the tasks, which keeps
-    the information matrix well conditioned. Coefficients for that form are called working coefficients.
+    Converting rows for Python costs more than the arithmetic on them, so that is done once: each row of `blocks`
+    is a serialised Arrow batch. `outcomes` has each category's levels in order, with their counts of 0 and of 1.
     """
 
     blocks: DataFrame
-    n: int
-    terms: tuple[Term, ...]
-    levels: Levels
+    columns: Columns
+    outcomes: Mapping[str, Mapping[str, list[int]]]
 
     @classmethod
     def build(
-        cls, df: DataFrame, target: str, predictors: Sequence[str], baselines: Mapping[str, str | None]
+        cls, df: DataFrame, target: str, categories: Sequence[str], slopes: Sequence[str], weight: str | None = None
     ) -> "Design":
-        """Keep rows with a 0/1 target and no gap. `baselines` names the categories and their base levels."""
-        categories = [name for name in predictors if name in baselines]
-        slopes = [name for name in predictors if name not in baselines]
+        """Keep the rows with a 0/1 target and no gap. The column `weight` says how many rows each stands for."""
+        count = "1L" if weight is None else f"bigint({quoted(weight)})"
         known = [*(f"{quoted(name)} IS NOT NULL" for name in categories), *map(is_finite_sql, slopes)]
-        rows = filter_rows(df, f"{quoted(target)} IN (0, 1)", *known).selectExpr(
+        rows = filter_rows(df, f"{quoted(target)} IN (0, 1)", f"{count} > 0", *known).selectExpr(
             f"tinyint({quoted(target)}) AS {_OUTCOME}",
-            *(f"string({name}) AS {name}" for name in map(quoted, categories)),
+            f"{count} AS {_WEIGHT}",
+            *([f"string({name}) AS {name}" for name in map(quoted, categories)] or [f"'' AS {_EVERYONE}"]),
             *(f"double({name}) AS {name}" for name in map(quoted, slopes)),
         )
-        blocks, levels, moments = concurrently(
+        outcomes = {name: {} for name in categories or [_EVERYONE]}
+        blocks, counts, moments = concurrently(
             df.sparkSession,
             partial(freeze, rows.mapInArrow(_pack, "block binary")),
-            partial(discover_levels, rows, categories),
-            partial(column_moments, rows, [_OUTCOME, *slopes]),
+            level_counts(rows, list(outcomes), [_OUTCOME], _WEIGHT).collect,
+            partial(column_moments, rows, slopes),
         )
-        terms = [Term()]
-        for name in predictors:
-            if name in baselines:
-                baseline = baselines[name] if baselines[name] is not None else next(iter(levels[name]), None)
-                terms += [Term(name, level) for level in levels[name] if level != baseline]
-            elif moments[name].sd:
-                terms.append(Term(name, centre=moments[name].mean, scale=moments[name].sd))
-            else:
-                terms.append(Term(name, centre=moments[name].min_value or 0.0))
-        return cls(blocks, moments[_OUTCOME].n, tuple(terms), levels)
+        for name, level, outcome, n in sorted(counts):
+            outcomes[name].setdefault(level, [0, 0])[outcome] = n
+        widest, *others = sorted(outcomes, key=lambda name: -len(outcomes[name]))
+        predictors = []
+        for name in others:
+            by_size = sorted(outcomes[name].items(), key=lambda entry: -sum(entry[1]))
+            predictors += [Predictor(name, level) for level, _ in by_size[1:]]
+        for name, found in moments.items():
+            centre, scale = (found.mean, found.sd) if found.sd else (found.min_value or 0.0, 1.0)
+            reach = found.max_value / scale - found.min_value / scale if found.n else 0.0
+            predictors.append(Predictor(name, None, centre, scale, reach))
+        return cls(blocks, Columns(widest, tuple(outcomes[widest]), tuple(predictors)), outcomes)
 
     @property
-    def to_original_scale(self) -> np.ndarray:
-        """The matrix that turns working coefficients into those of the unscaled predictors."""
-        matrix = np.diag([1 / term.scale for term in self.terms])
-        matrix[0] -= [term.centre / term.scale for term in self.terms]
-        return matrix
+    def n(self) -> int:
+        """The number of rows, weights counted."""
+        return sum(map(sum, self.outcomes[self.columns.widest].values()))
 
     def likelihoods(self, candidates: Sequence[np.ndarray]) -> list[Likelihood]:
         """The likelihood at each vector of working coefficients, all from one pass over the rows.
 
-        Every task returns one sum per number, and Spark adds those up, so what is collected depends only on
-        the number of terms and candidates.
+        Every task returns one sum per number, and Spark adds those up, so what is collected depends only on the
+        number of coefficients and candidates.
         """
-        width = len(self.terms)
-        parts = self.blocks.mapInArrow(partial(_partition_sums, self.terms, candidates), "place long, part double")
-        sums = np.zeros((len(candidates), 1 + width + width**2))
-        for place, total in parts.groupBy("place").sum("part").collect():
-            sums.flat[place] = total
-        return [Likelihood(row[0], row[1 : 1 + width], row[1 + width :].reshape(width, width)) for row in sums]
+        return self._summed([partial(_likelihood_sums, coefficients) for coefficients in candidates])
+
+    def balanced_gram(self) -> Information:
+        """The columns' cross products, with every combination of levels weighing the same within a block.
+
+        Weights do not change which columns depend on which, and with these a large level cannot swamp a small one.
+        """
+        return self._summed([_balanced_sums])[0].information
+
+    def _summed(self, summands: list) -> list[Likelihood]:
+        parts = self.blocks.mapInArrow(partial(_partition_sums, self.columns, summands), "place long, part double")
+        places, totals = parts.groupBy("place").sum("part").toArrow().columns
+        sizes, width = self.columns.sum_sizes, len(self.columns.predictors)
+        sums = np.zeros((len(summands), sum(sizes)))
+        sums.flat[places.to_numpy()] = totals.to_numpy()
+        likelihoods = []
+        for row in sums:
+            (value,), gradient, diagonal, border, corner = np.split(row, np.cumsum(sizes[:-1]))
+            blocks = diagonal, border.reshape(width, len(diagonal)).T, corner.reshape(width, width)
+            likelihoods.append(Likelihood(value, gradient, Information(*blocks)))
+        return likelihoods
+
+
+class _Block:
+    """A stored batch as arrays: each row's level of the widest category as an index, and a row per predictor."""
+
+    def __init__(self, rows: pa.RecordBatch, columns: Columns, levels: pa.Array) -> None:
+        self.rows, self.n_levels = rows, len(levels)
+        self.signs, self.weights = 2.0 * rows[_OUTCOME].to_numpy() - 1, rows[_WEIGHT].to_numpy().astype(float)
+        widest = rows[columns.widest]
+        self.level = pc.index_in(widest.dictionary, levels).to_numpy().astype(np.intp)[widest.indices.to_numpy()]
+        self.matrix = np.empty((len(columns.predictors), rows.num_rows))
+        for values, predictor in zip(self.matrix, columns.predictors):
+            column = rows[predictor.column]
+            if predictor.level is None:
+                values[:] = (column.to_numpy() - predictor.centre) / predictor.scale
+            else:
+                values[:] = column.indices.to_numpy() == column.dictionary.index(predictor.level).as_py()
+
+    def sums(self, value: float, residuals: np.ndarray, variances: np.ndarray) -> np.ndarray:
+        """The value, the gradient and the blocks of the information in one flat array."""
+        per_level = partial(np.bincount, self.level, minlength=self.n_levels)
+        weighted = self.matrix * variances
+        information = [per_level(variances), *map(per_level, weighted), (weighted @ self.matrix.T).ravel()]
+        return np.concatenate([[value], per_level(residuals), self.matrix @ residuals, *information])
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,39 +220,30 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
 
-def _partition_sums(
-    terms: Sequence[Term], candidates: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((len(candidates), 1 + len(terms) + len(terms) ** 2))
+def _partition_sums(columns: Columns, summands: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, levels = np.zeros((len(summands), sum(columns.sum_sizes))), pa.array(columns.levels, pa.string())
     for batch in batches:
-        for block in batch.column("block"):
-            rows = pa.ipc.open_stream(block.as_py()).read_next_batch()
-            matrix, outcomes = _design_matrix(rows, terms), rows.column(_OUTCOME).to_numpy()
-            sums += [_likelihood_sums(matrix, outcomes, coefficients) for coefficients in candidates]
-    # Levels of one category never share a row, so in a wide model most of the sums are zero.
+        for stored in batch.column("block"):
+            block = _Block(pa.ipc.open_stream(stored.as_py()).read_next_batch(), columns, levels)
+            for total, summand in zip(sums, summands):
+                total += summand(block)
     places = np.flatnonzero(sums)
     yield pa.record_batch({"place": places, "part": sums.flat[places]})
 
 
-def _design_matrix(rows: pa.RecordBatch, terms: Sequence[Term]) -> np.ndarray:
-    """One array row per term."""
-    matrix = np.ones((len(terms), rows.num_rows))
-    for values, term in zip(matrix, terms):
-        if term.level is not None:
-            category = rows.column(term.column)
-            values[:] = category.indices.to_numpy() == category.dictionary.index(term.level).as_py()
-        elif term.column is not None:
-            values[:] = (rows.column(term.column).to_numpy() - term.centre) / term.scale
-    return matrix
-
-
-def _likelihood_sums(matrix: np.ndarray, outcomes: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """Log likelihood, gradient and information in one flat array, accurate even for chances near 0 or 1."""
-    signs = 2.0 * outcomes - 1
-    margins = signs * (coefficients @ matrix)
+def _likelihood_sums(coefficients: np.ndarray, block: _Block) -> np.ndarray:
+    """Accurate even for chances near 0 or 1."""
+    margins = block.signs * (coefficients[block.level] + coefficients[block.n_levels :] @ block.matrix)
     long_odds = np.exp(-np.abs(margins))
     smaller_chance = long_odds / (1 + long_odds)
-    value = (np.minimum(margins, 0) - np.log1p(long_odds)).sum()
-    residuals = signs * np.where(margins > 0, smaller_chance, 1 - smaller_chance)
-    information = (matrix * (smaller_chance * (1 - smaller_chance))) @ matrix.T
-    return np.concatenate([[value], matrix @ residuals, information.ravel()])
+    value = (block.weights * (np.minimum(margins, 0) - np.log1p(long_odds))).sum()
+    residuals = block.signs * np.where(margins > 0, smaller_chance, 1 - smaller_chance)
+    return block.sums(value, block.weights * residuals, block.weights * smaller_chance * (1 - smaller_chance))
+
+
+def _balanced_sums(block: _Block) -> np.ndarray:
+    cells = np.zeros(block.rows.num_rows, np.int64)
+    for column in block.rows.columns:
+        if pa.types.is_dictionary(column.type):
+            cells = pd.factorize(cells << 32 | column.indices.to_numpy())[0]
+    return block.sums(0.0, np.zeros(len(cells)), 1 / np.bincount(cells)[cells])

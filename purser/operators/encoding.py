@@ -17,19 +17,13 @@ from purser.operators.frequencies import level_counts
 from purser.operators.joins import lookup, matches
 from purser.operators.ordering import number_rows, sort_rows
 from purser.operators.reshape import stack_levels
+from purser.workspace import settle
 
 Levels = Mapping[str, Sequence[str | None]]
 
 # What the indicator of a null value is called.
 NULL_LEVEL = "NA"
 
-# More levels than this make no workable schema; `with_codes` and `one_hot_sparse` take any number.
-MAX_WIDE_LEVELS = 4096
-
-
-class TooManyLevels(ValueError):
-    """Categories have more levels than can each be given a column."""
-
 
 def _level_order(df: DataFrame, columns: Sequence[str], orders: Levels | None) -> list[Column]:
     """Sort keys that put the rows of `level_counts` in order of column, then level."""
@@ -57,20 +51,24 @@ def distinct_values(df: DataFrame, columns: Sequence[str], orders: Levels | None
     return ranked.select("column_name", "level", code.alias("code"), "n")
 
 
-def with_codes(df: DataFrame, column: str) -> DataFrame:
-    """Add `<column>_code`, the code of each row's level as in `distinct_values`."""
-    codes = distinct_values(df, [column]).select(F.col("level").alias("_level"), F.col("code").alias(f"{column}_code"))
-    return lookup(df.withColumn("_level", F.expr(f"string({quoted(column)})")), codes, ["_level"]).drop("_level")
+def with_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `<column>_code` for each column: the code of the row's level as in `distinct_values`."""
+    codes = settle(distinct_values(df, columns))
+    for column in columns:
+        own = codes.where(F.col("column_name") == column)
+        named = own.select(F.col("level").alias("_level"), F.col("code").cast("int").alias(f"{column}_code"))
+        df = lookup(df.withColumn("_level", F.expr(f"string({quoted(column)})")), named, ["_level"]).drop("_level")
+    return df
 
 
 def discover_levels(df: DataFrame, columns: Sequence[str], orders: Levels | None = None) -> Levels:
-    """The levels found in each column, as text, for work whose schema depends on them."""
+    """All the levels found in each column, as text, for work whose schema has a column for each of them.
+
+    Where that would be too wide to be of use, `with_codes` and `one_hot_sparse` keep the levels in a table.
+    """
     levels = {column: [] for column in columns}
     if columns:
-        found = sort_rows(level_counts(df, columns), _level_order(df, columns, orders)).take(MAX_WIDE_LEVELS + 1)
-        if len(found) > MAX_WIDE_LEVELS:
-            raise TooManyLevels(f"{list(columns)} have over {MAX_WIDE_LEVELS} levels, too many for a column each")
-        for row in found:
+        for row in sort_rows(settle(level_counts(df, columns)), _level_order(df, columns, orders)).collect():
             levels[row.column_name].append(row.level)
     return levels
 
@@ -82,7 +80,7 @@ def one_hot(df: DataFrame, levels: Levels, drop_first: bool = True, drop_source:
     The level None gets an indicator of its own that is never null. `drop_first` leaves out each column's
     first level, which the others imply.
     """
-    indicators = {}
+    indicators = []
     taken = {name.lower() for name in df.columns}
     for column, values in levels.items():
         source, data_type = quoted(column), df.schema[column].dataType
@@ -90,10 +88,10 @@ def one_hot(df: DataFrame, levels: Levels, drop_first: bool = True, drop_source:
             if place > 0 or level is None or not drop_first:
                 name = _indicator_name(column, level, taken)
                 test = "IS NULL" if level is None else f"= {literal_sql(level, data_type)}"
-                indicators[name] = F.expr(f"int({source} {test})")
+                indicators.append(f"int({source} {test}) AS {quoted(name)}")
                 taken.add(name)
-    encoded = df.withColumns(indicators)
-    return encoded.drop(*levels) if drop_source else encoded
+    kept = [quoted(name) for name in df.columns if not (drop_source and name in levels)]
+    return df.selectExpr(*kept, *indicators)
 
 
 def _indicator_name(column: str, level: str | None, taken: Collection[str]) -> str:

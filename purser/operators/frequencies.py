@@ -1,4 +1,7 @@
-"""Counts, shares, rates and cross tables. Operators over several columns count them all in one pass."""
+"""Counts, shares, rates and cross tables. Operators over several columns count them all in one pass.
+
+Where there is a `weight`, it names a column that says how many rows each row stands for.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,14 +15,15 @@ from purser.operators.reshape import stack_levels
 from purser.workspace import settle
 
 
-def grouped_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def grouped_counts(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """`(*keys, n)` for each combination that occurs; null is a value like any other."""
-    return df.groupBy(*keys).agg(F.count("*").alias("n"))
+    return df.groupBy(*keys).agg((F.count("*") if weight is None else F.sum(quoted(weight))).alias("n"))
 
 
-def level_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def level_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """`(column_name, level, *by, n)`: `grouped_counts` of each column's values, as text."""
-    return grouped_counts(stack_levels(df, columns, by), ["column_name", "level", *by])
+    stacked = stack_levels(df, columns, by if weight is None else [*by, weight])
+    return grouped_counts(stacked, ["column_name", "level", *by], weight)
 
 
 def with_total(counts: DataFrame, within: Sequence[str], name: str = "total") -> DataFrame:
@@ -34,9 +38,9 @@ def _with_share(counts: DataFrame, within: Sequence[str]) -> DataFrame:
     return with_total(settle(counts), within).withColumn("share", F.expr("n / total")).drop("total")
 
 
-def frequency(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def frequency(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """`(column_name, level, n, share)` for each non-null value: the slices of a pie chart."""
-    return _with_share(level_counts(df, columns).where("level IS NOT NULL"), ["column_name"])
+    return _with_share(level_counts(df, columns, weight=weight).where("level IS NOT NULL"), ["column_name"])
 
 
 def share_within(df: DataFrame, columns: Sequence[str], category: str) -> DataFrame:
@@ -44,14 +48,14 @@ def share_within(df: DataFrame, columns: Sequence[str], category: str) -> DataFr
     return _with_share(level_counts(df, columns, [category]), ["column_name", "level"])
 
 
-def crosstab(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame:
+def crosstab(df: DataFrame, columns: Sequence[str], against: str, weight: str | None = None) -> DataFrame:
     """`(column_name, level, against, n, percentage)`: each column's cross table in long form.
 
     Every non-null level meets every non-null value of `against`, so cells without rows are there with 0.
     The percentage is of the table's grand total, to two decimals.
     """
     other = quoted(against)
-    counts = settle(level_counts(df, columns, [against]))
+    counts = settle(level_counts(df, columns, [against], weight))
     levels = counts.where("level IS NOT NULL").select("column_name", "level").distinct()
     headings = counts.where(f"{other} IS NOT NULL").select("column_name", other).distinct()
     empty_cells = matches(levels, headings, ["column_name"]).withColumn("n", F.lit(0))
@@ -62,10 +66,12 @@ def crosstab(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame:
     return lookup(cells, totals, ["column_name"]).withColumn("percentage", share).drop("total")
 
 
-def crosstab_percent(df: DataFrame, columns: Sequence[str], against: str, headings: Mapping) -> DataFrame:
+def crosstab_percent(
+    df: DataFrame, columns: Sequence[str], against: str, headings: Mapping, weight: str | None = None
+) -> DataFrame:
     """The percentages of `crosstab` as a matrix; `headings` names a column for each value of `against`."""
     other = F.col(quoted(against))
-    counts = level_counts(df, columns, [against]).where("level IS NOT NULL")
+    counts = level_counts(df, columns, [against], weight).where("level IS NOT NULL")
     known = settle(counts.withColumn("n", F.when(other.isNotNull(), F.col("n")).otherwise(0)))
     cells = [F.sum(F.when(other == value, F.col("n")).otherwise(0)).alias(name) for value, name in headings.items()]
     matrix = with_total(known, ["column_name"]).groupBy("column_name", "level", "total").agg(*cells)

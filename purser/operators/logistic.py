@@ -9,21 +9,24 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from enum import Enum
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.sql import finite_sql, quoted
-from purser.functions.text import translate
-from purser.operators.design import Design, Likelihood, Term
+from purser.operators.contrasts import Contrasts, Term
+from purser.operators.design import Design, Information, Likelihood
+from purser.operators.joins import lookup
+from purser.parallel import concurrently
 from purser.workspace import local_table
 
 log = logging.getLogger(__name__)
 
 MAX_PASSES = 100
 
-# A term is dependent if the earlier terms leave less than this share of its sum of squares unexplained.
+# A column is dependent if the others leave less than this share of its sum of squares unexplained.
 DEPENDENCE_TOLERANCE = 1e-11
 
 # The relative floating-point error to allow for in a log likelihood summed over very many rows.
@@ -35,110 +38,189 @@ FINAL_STEP = 1e-7
 CREEPING_STEP = 1e-4
 MAX_CREEPING_STEPS = 3
 
+# Each level starts at its own log odds, with this many rows standing in for an outcome that it lacks.
+ABSENT_OUTCOME = 1e-12
+
+
+class Ending(Enum):
+    """How the search for the maximum ended, in the words of the log."""
+
+    CONVERGED = "it converged"
+    NO_MAXIMUM = "it has no finite maximum"
+    OUT_OF_PASSES = "it ran out of passes, which does not show that it has no maximum"
+
+
+@dataclass(frozen=True)
+class Fit:
+    """Where the search ended: the working coefficients, their likelihood, and the terms that they stand for."""
+
+    contrasts: Contrasts
+    coefficients: np.ndarray
+    likelihood: Likelihood
+
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model. `terms` lists all terms, and `design.terms` those that were not left out as dependent."""
+    """A fitted model. `terms` lists all terms, the dependent ones too. A table without rows has no `fit`."""
 
     terms: tuple[Term, ...]
+    categories: tuple[str, ...]
     design: Design
-    working_coefficients: np.ndarray
-    likelihood: Likelihood
-    converged: bool
+    fit: Fit | None
+    ending: Ending
+
+    @property
+    def converged(self) -> bool:
+        """Whether a finite maximum was found."""
+        return self.ending is Ending.CONVERGED
 
     def estimates(self) -> dict[Term, tuple[float, float | None]]:
         """Each fitted term's coefficient in log odds and its standard error.
 
         Without a finite maximum they are those of the last step, and huge errors show the terms at fault.
         """
-        if not self.design.terms:
+        if self.fit is None:
             return {}
-        rescale = self.design.to_original_scale
-        variances = np.diag(rescale @ self.likelihood.solve(rescale.T))
-        errors = [math.sqrt(variance) if 0 < variance < math.inf else None for variance in variances]
-        return dict(zip(self.design.terms, zip((rescale @ self.working_coefficients).tolist(), errors)))
+        contrasts = self.fit.contrasts
+        errors = contrasts.standard_errors(self.fit.likelihood.information).tolist()
+        known = [error if math.isfinite(error) else None for error in errors]
+        return dict(zip(contrasts.terms, zip(contrasts.values(self.fit.coefficients).tolist(), known)))
 
     def summary(self) -> DataFrame:
         """`(term, estimate, std_error, z, n, deviance, converged)`; a dependent term has no estimate."""
         estimates = self.estimates()
-        fit = (self.design.n, abs(2 * float(self.likelihood.value)), self.converged)
+        overall = (self.design.n, abs(2 * float(self.fit.likelihood.value)) if self.fit else 0.0, self.converged)
         rows = []
         for term in self.terms:
             estimate, error = estimates.get(term, (None, None))
-            rows.append((term.name, estimate, error, estimate / error if error else None, *fit))
+            rows.append((term.name, estimate, error, estimate / error if error else None, *overall))
         schema = "term string, estimate double, std_error double, z double, n long, deviance double, converged boolean"
         return local_table(self.design.blocks.sparkSession, rows, schema)
 
-    def probability(self) -> Column:
-        """The fitted chance of a 1, as a plain expression. Null for a gap, or a level the fit never saw."""
-        coefficient = {(term.column, term.level): estimate for term, (estimate, _) in self.estimates().items()}
-        log_odds = F.lit(coefficient.get((None, None))).cast("double")
+    def with_probability(self, df: DataFrame) -> DataFrame:
+        """Add `probability`, the fitted chance of a 1. It is null for a gap, or a level that the fit never saw."""
+        coefficient = {term: estimate for term, (estimate, _) in self.estimates().items()}
+        log_odds = F.lit(coefficient.get(Term())).cast("double")
         for term in self.terms:
             if term.column is not None and term.level is None:
-                log_odds += coefficient.get((term.column, None), 0.0) * F.expr(finite_sql(term.column))
-        for column, levels in self.design.levels.items():
-            effects = {level: coefficient.get((column, level), 0.0) for level in levels}
-            log_odds += translate(F.expr(f"string({quoted(column)})"), effects)
-        return 1 / (1 + F.exp(-log_odds))
+                log_odds += coefficient.get(term, 0.0) * F.expr(finite_sql(term.column))
+        scored = df.withColumn("probability", log_odds)
+        for name in self.categories:
+            rows = [(level, coefficient.get(Term(name, level), 0.0)) for level in self.design.outcomes[name]]
+            effects = local_table(df.sparkSession, rows, "_level string, _effect double")
+            found = lookup(scored.withColumn("_level", F.expr(f"string({quoted(name)})")), effects, ["_level"])
+            scored = found.withColumn("probability", F.expr("probability + _effect")).drop("_level", "_effect")
+        return scored.withColumn("probability", F.expr("1 / (1 + exp(-probability))"))
 
 
 def logistic_regression(
-    df: DataFrame, target: str, predictors: Sequence[str], baselines: Mapping[str, str | None] | None = None
+    df: DataFrame,
+    target: str,
+    predictors: Sequence[str],
+    baselines: Mapping[str, str | None] | None = None,
+    weight: str | None = None,
 ) -> LogisticModel:
     """Fit the maximum-likelihood model of a 0/1 target on the rows that have every predictor.
 
     Predictors named in `baselines` are categories, with a term for each level but the baseline (None for the
-    first level). The others are numeric slopes. Dependent terms and failure to converge are logged.
+    first level), however many there are. The others are numeric slopes. The column `weight` says how many rows
+    each row stands for. Dependent terms and failure to converge are logged.
     """
-    full = Design.build(df, target, predictors, baselines or {})
-    (start,) = full.likelihoods([np.zeros(len(full.terms))])
-    kept = _independent_terms(start.information)
-    design = replace(full, terms=tuple(full.terms[place] for place in kept))
-    start = Likelihood(start.value, start.gradient[kept], start.information[np.ix_(kept, kept)])
-
-    if dependent := [term.name for term in full.terms if term not in design.terms]:
+    baselines = {name: baselines[name] for name in predictors if name in (baselines or {})}
+    design = Design.build(df, target, list(baselines), [name for name in predictors if name not in baselines], weight)
+    for name, level in baselines.items():
+        baselines[name] = next(iter(design.outcomes[name]), None) if level is None else level
+    terms = (Term(), *_terms(design, predictors, baselines))
+    design, fit, ending = _fit(design, predictors, baselines) if design.n else (design, None, Ending.NO_MAXIMUM)
+
+    fitted = set(fit.contrasts.terms if fit else ())
+    if dependent := [term.name for term in terms if term not in fitted]:
         log.warning("terms left out because earlier terms determine them: %s", ", ".join(dependent))
-    coefficients, likelihood, converged = _maximize(design, start) if kept else (np.zeros(0), start, False)
-    if not converged:
-        log.warning("the model of %s did not converge: on its %d rows it has no finite maximum", target, design.n)
-    return LogisticModel(full.terms, design, coefficients, likelihood, converged)
-
-
-def _independent_terms(gram: np.ndarray) -> list[int]:
-    """The places of the terms that are no linear combination of earlier ones, by elimination in order."""
-    kept, residual = [], gram.copy()
-    for place in range(len(gram)):
-        if residual[place, place] > DEPENDENCE_TOLERANCE * gram[place, place]:
+    if ending is not Ending.CONVERGED:
+        log.warning("the model of %s did not converge: on its %d rows %s", target, design.n, ending.value)
+    return LogisticModel(terms, tuple(baselines), design, fit, ending)
+
+
+def _terms(design: Design, predictors: Sequence[str], baselines: Mapping[str, str | None]) -> list[Term]:
+    return [
+        Term(name, level)
+        for name in predictors
+        for level in design.outcomes.get(name, [None])
+        if name not in baselines or level != baselines[name]
+    ]
+
+
+def _fit(full: Design, predictors: Sequence[str], baselines: Mapping[str, str]) -> tuple[Design, Fit, Ending]:
+    """Leave out the dependent columns and maximise. Where a baseline has no rows, the last level is dependent."""
+    present = {
+        name: baselines[name] if baselines.get(name) in levels else max(levels) for name, levels in full.outcomes.items()
+    }
+    zeros, ones = np.maximum(list(full.outcomes[full.columns.widest].values()), ABSENT_OUTCOME).T
+    origin = np.concatenate([np.log(ones / zeros), np.zeros(len(full.columns.predictors))])
+    gram, (start,) = concurrently(full.blocks.sparkSession, full.balanced_gram, lambda: full.likelihoods([origin]))
+
+    independent = _independent_predictors(gram)
+    kept = [*range(len(zeros)), *(len(zeros) + place for place in independent)]
+    contrasts = Contrasts.of(full, _terms(full, predictors, present), present)
+    contrasts = contrasts.without_dependent(_flat_directions(gram, independent, kept), kept)
+    columns = full.columns._replace(predictors=tuple(full.columns.predictors[place] for place in independent))
+    design = replace(full, columns=columns)
+    start = Likelihood(start.value, start.gradient[kept], start.information.keeping(independent))
+    coefficients, likelihood, ending = _maximize(design, origin[kept], start)
+    # The coefficient of a level with only one outcome runs off to infinity. Counts show that at any size.
+    if any(0 in counts for levels in design.outcomes.values() for counts in levels.values()):
+        ending = Ending.NO_MAXIMUM
+    return design, Fit(contrasts, coefficients, likelihood), ending
+
+
+def _independent_predictors(gram: Information) -> list[int]:
+    """The places of the predictors that are no linear combination of the levels and earlier predictors."""
+    kept, residual = [], gram.within_levels()
+    for place in range(len(residual)):
+        if residual[place, place] > DEPENDENCE_TOLERANCE * gram.corner[place, place]:
             kept.append(place)
             residual -= np.outer(residual[place], residual[place]) / residual[place, place]
     return kept
 
 
-def _maximize(design: Design, start: Likelihood) -> tuple[np.ndarray, Likelihood, bool]:
-    """Newton's method from zero, shortening any step that overshoots.
+def _flat_directions(gram: Information, independent: list[int], kept: list[int]) -> list[np.ndarray]:
+    """For each other predictor, the change of coefficients that trades it for the columns that explain it."""
+    directions, explaining = [], gram.keeping(independent)
+    for place in sorted(set(range(len(gram.corner))) - set(independent)):
+        direction = np.zeros(len(gram.diagonal) + len(gram.corner))
+        direction[kept] = -explaining.solve(np.concatenate([gram.border[:, place], gram.corner[independent, place]]))
+        direction[len(gram.diagonal) + place] = 1
+        directions.append(direction)
+    return directions
+
+
+def _maximize(design: Design, coefficients: np.ndarray, here: Likelihood) -> tuple[np.ndarray, Likelihood, Ending]:
+    """Newton's method, shortening any step that overshoots.
 
     A flat likelihood does not show convergence: where predictors separate the outcomes it flattens too,
     while every step still moves some log odds by 1 or more. A step that moves all of them by less proves
     that a finite maximum exists.
     """
-    gram = 4 * start.information
-    coefficients, here = np.zeros(len(design.terms)), start
+    reaches = [predictor.reach for predictor in design.columns.predictors]
     stride, creeping = 1.0, 0
     for _ in range(MAX_PASSES):
-        step = here.solve(here.gradient)
+        step = here.information.solve(here.gradient)
         if not np.isfinite(step).all():
-            break
-        length = np.sqrt(abs(step @ here.gradient))
-        has_maximum = bool(step @ gram @ step < 0.01)
+            return coefficients, here, Ending.NO_MAXIMUM
+        length = here.information.length(step)
+        by_level, by_predictor = np.split(np.abs(step), [len(design.columns.levels)])
+        has_maximum = by_level.max() + by_predictor @ reaches < 0.1
         creeping += length < CREEPING_STEP
-        if (length < FINAL_STEP and has_maximum) or creeping > MAX_CREEPING_STEPS:
-            return coefficients + has_maximum * step, here, has_maximum
+        if has_maximum and (length < FINAL_STEP or creeping > MAX_CREEPING_STEPS):
+            return coefficients + step, here, Ending.CONVERGED
+        if creeping > MAX_CREEPING_STEPS:
+            return coefficients, here, Ending.NO_MAXIMUM
         (there,) = design.likelihoods([coefficients + stride * step])
         if there.value >= here.value * (1 + LIKELIHOOD_NOISE):
             coefficients, here, stride = coefficients + stride * step, there, 1.0
         else:
             stride *= shortening(there.value - here.value, *(stride * end.gradient @ step for end in (here, there)))
-    return coefficients, here, False
+    return coefficients, here, Ending.OUT_OF_PASSES
 
 
 def shortening(gain: float, first_slope: float, last_slope: float) -> float:

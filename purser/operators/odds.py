@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from purser.functions.distributions import normal_tails
-from purser.operators.design import Likelihood, Term
+from purser.operators.contrasts import Term
+from purser.operators.design import Likelihood
 from purser.operators.logistic import LIKELIHOOD_NOISE, LogisticModel, shortening
 from purser.workspace import local_table
 
@@ -61,29 +62,29 @@ def _odds(log_odds: float | None) -> float | None:
 
 def profile_bounds(model: LogisticModel, critical: float) -> dict[tuple[Term, str], float]:
     """Per term and side, the coefficient at which the refitted deviance has risen by `critical` squared."""
-    wanted = [(term, side) for term in model.design.terms for side in SIDES]
+    terms = model.fit.contrasts.terms if model.fit else ()
+    wanted = [(number, side) for number in range(len(terms)) for side in SIDES]
     found = {}
     if model.converged:
-        per_turn = max(NUMBERS_PER_PASS // len(model.design.terms) ** 2, 1)
+        per_turn = max(NUMBERS_PER_PASS // sum(model.design.columns.sum_sizes), 1)
         for first in range(0, len(wanted), per_turn):
-            found |= _search(model, wanted[first : first + per_turn], model.likelihood.value - critical**2 / 2)
-    if missing := [f"{term.name} ({side})" for term, side in wanted if (term, side) not in found]:
+            found |= _search(model, wanted[first : first + per_turn], model.fit.likelihood.value - critical**2 / 2)
+    if missing := [f"{terms[number].name} ({side})" for number, side in wanted if (number, side) not in found]:
         log.warning("profile bounds not found: %s", ", ".join(missing))
-    return found
+    return {(terms[number], side): bound for (number, side), bound in found.items()}
 
 
-def _search(model: LogisticModel, wanted: list[tuple[Term, str]], floor: float) -> dict[tuple[Term, str], float]:
+def _search(model: LogisticModel, wanted: list[tuple[int, str]], floor: float) -> dict[tuple[int, str], float]:
     """Take the walks to all the wanted bounds together, one pass over the table for a step of each."""
-    axes = dict(zip(model.design.terms, model.design.to_original_scale))
-    start = model.working_coefficients, model.likelihood
-    walks = {(term, side): _Walk(SIDES[side] * axes[term], floor, *start) for term, side in wanted}
+    axis, start = model.fit.contrasts.axis, (model.fit.coefficients, model.fit.likelihood)
+    walks = {(number, side): _Walk(SIDES[side] * axis(number), floor, *start) for number, side in wanted}
     for _ in range(MAX_PASSES):
         under_way = [walk for walk in walks.values() if walk.is_under_way]
         if not under_way:
             break
         for walk, there in zip(under_way, model.design.likelihoods([walk.trial for walk in under_way])):
             walk.go_on(there)
-    return {(term, side): float(axes[term] @ walk.trial) for (term, side), walk in walks.items() if walk.has_arrived}
+    return {bound: float(axis(bound[0]) @ walk.trial) for bound, walk in walks.items() if walk.has_arrived}
 
 
 class _Walk:
@@ -113,10 +114,10 @@ class _Walk:
 
         That is the maximum of the log likelihood plus `pull` times the distance gone in the direction.
         """
-        uphill, outward = here.solve(here.gradient), here.solve(self.direction)
+        uphill, outward = map(here.information.solve, (here.gradient, self.direction))
         room = max(2 * (here.value - self.floor) + here.gradient @ uphill, 0)
         self.pull = math.sqrt(room / abs(self.direction @ outward))
         self.point, self.here, self.step = point, here, uphill + self.pull * outward
-        length = math.sqrt(abs(self.step @ here.information @ self.step))
+        length = here.information.length(self.step)
         self.has_arrived = length < FINAL_STEP + LIKELIHOOD_NOISE * abs(self.floor)
         self.is_under_way = math.isfinite(length) and not self.has_arrived

@@ -2,25 +2,15 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.sql import finite_sql
-from purser.operators.encoding import (
-    MAX_WIDE_LEVELS,
-    Levels,
-    TooManyLevels,
-    discover_levels,
-    indicator_dictionary,
-    one_hot,
-    one_hot_sparse,
-    with_codes,
-)
+from purser.operators.encoding import Levels, discover_levels, indicator_dictionary, one_hot, one_hot_sparse
 from purser.operators.outliers import iqr_fences, winsorize
-from purser.operators.profile import distinct_counts
 from purser.operators.reshape import measure_columns
 from purser.operators.scaling import column_moments, moments_sql, standardize
 from purser.parallel import concurrently
@@ -80,18 +70,8 @@ def encode(features: DataFrame, levels: Levels = rules.CATEGORY_LEVELS) -> DataF
 
 
 def encode_discovered(features: DataFrame) -> DataFrame:
-    """`encode` with the levels that the data holds, and an indicator for each category's missing values.
-
-    A category with thousands of levels cannot have a column for each. It becomes one column of level codes.
-    """
-    try:
-        return encode(features, discover_levels(features, CATEGORIES, LEVEL_ORDERS))
-    except TooManyLevels:
-        sizes = dict(distinct_counts(features.select(*CATEGORIES)).collect())
-    crowded = [name for name in CATEGORIES if sizes[name] > MAX_WIDE_LEVELS // len(CATEGORIES)]
-    log.warning("%s have too many levels for indicators and are given level codes", crowded)
-    levels = discover_levels(features, [name for name in CATEGORIES if name not in crowded], LEVEL_ORDERS)
-    return reduce(with_codes, crowded, encode(features, levels)).drop(*crowded)
+    """`encode` with all the levels that the data holds, and an indicator for each category's missing values."""
+    return encode(features, discover_levels(features, CATEGORIES, LEVEL_ORDERS))
 
 
 def prepare(records: DataFrame, recipe: Recipe, output: str) -> DataFrame:

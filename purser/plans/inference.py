@@ -67,7 +67,7 @@ def score(holdout: DataFrame, training: DataFrame) -> DataFrame:
     """Add `probability` and `predicted` to the hold-out list. Cleaning and model come from `training` alone."""
     cleaner = SimpleCleaner.learn(training)
     model = survival_model(cleaner.apply(training))
-    scored = cleaner.apply(holdout).withColumn("probability", model.probability())
+    scored = model.with_probability(cleaner.apply(holdout))
     return scored.withColumn("predicted", flag(F.col("probability") >= DECISION_THRESHOLD))
 
 

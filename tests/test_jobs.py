@@ -59,11 +59,14 @@ def test_the_wide_table_has_an_indicator_for_every_level_but_the_first(spark, aw
         assert len(indicators.assign(level=levels).drop_duplicates()) == levels.nunique()
 
 
-def test_a_category_with_thousands_of_levels_becomes_a_column_of_codes(spark, tmp_path):
-    rows = [passenger(k, full_name=f"Vale, T{k:05d}. Orlo", pclass=k % 2) for k in range(1, 12_000)]
+def test_thousands_of_titles_each_get_their_indicator(spark, tmp_path):
+    rows = [passenger(k, full_name=f"Vale, T{k:04d}. Orlo") for k in range(4500)] + [passenger(-1, full_name="")]
     wide = feature_queries.prepare_with_discovered_levels(spark, write_tables(tmp_path, {"passenger_records": rows}))
-    assert [name for name in wide.columns if name.startswith("title")] == ["title_code"]
-    assert wide.where("title_code = passenger_id AND pclass_1 = passenger_id % 2").count() == len(rows)
+    titles = [name for name in wide.columns if name.startswith("title")]
+    assert titles == [*(f"title_t{k:04d}" for k in range(1, 4500)), "title_na"]
+    chosen = [row.asDict() for row in wide.where("passenger_id IN (-1, 0, 4499)").collect()]
+    ones = {row["passenger_id"]: [name for name in titles if row[name]] for row in chosen}
+    assert ones == {-1: ["title_na"], 0: [], 4499: ["title_t4499"]}
 
 
 def test_sparse_encoding_stores_the_names_of_all_indicators(spark, small_data, tmp_path):

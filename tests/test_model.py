@@ -1,6 +1,7 @@
 """Logistic regression against closed forms, and against refitting from scratch in memory."""
 
 import csv
+import itertools
 import math
 from pathlib import Path
 
@@ -8,12 +9,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from purser.operators import odds
+from purser.operators import logistic, odds
 from purser.operators.logistic import logistic_regression
 from purser.operators.odds import odds_ratios
 from purser.queries import inference
 from purser.queries.inputs_sql import TITLE, normalized
-from tests.support import assert_rows, duck, evaluate, table
+from purser.workspace import local_table
+from tests.support import assert_rows, duck, table
 
 DEVIANCE_RISE = 3.841459
 
@@ -22,6 +24,11 @@ def cells(spark, counts: dict, schema: str = "x int, y int"):
     return table(spark, schema, [row for row, n in counts.items() for _ in range(n)])
 
 
+def chances(spark, model, schema: str, values: list) -> list:
+    scored = model.with_probability(local_table(spark, [(value,) for value in values], schema))
+    return [row.probability for row in scored.collect()]
+
+
 @pytest.fixture(scope="module")
 def two_by_two(spark):
     counts = {(0, 0): 30, (0, 1): 10, (1, 0): 15, (1, 1): 25, (None, 1): 3, (1, None): 3, (1, 2): 3}
@@ -67,8 +74,8 @@ def test_without_its_baseline_the_last_level_is_dependent(spark):
     df = cells(spark, {("b", 0): 2, ("b", 1): 1, ("c", 0): 1, ("c", 1): 1}, "g string, y int")
     model = logistic_regression(df, "y", ["g"], {"g": "a"})
     assert_rows(model.summary().select("term", "estimate"), [("intercept", 0.0), ("g=b", -math.log(2)), ("g=c", None)])
-    chances = evaluate(spark, model.probability(), "g string", ["b", "c", "a", "unseen", None])
-    assert chances == pytest.approx([1 / 3, 1 / 2, None, None, None])
+    found = chances(spark, model, "g string", ["b", "c", "a", "unseen", None])
+    assert found == pytest.approx([1 / 3, 1 / 2, None, None, None])
 
 
 @pytest.mark.parametrize(
@@ -83,10 +90,43 @@ def test_without_its_baseline_the_last_level_is_dependent(spark):
 def test_separated_outcomes_do_not_count_as_converged(spark, counts, caplog):
     model = logistic_regression(cells(spark, counts), "y", ["x"])
     assert not model.converged and "no finite maximum" in caplog.text
-    assert all(0 <= chance <= 1 for chance in evaluate(spark, model.probability(), "x int", [-999, 0, 1, 999]))
+    assert all(0 <= chance <= 1 for chance in chances(spark, model, "x int", [-999, 0, 1, 999]))
     assert odds_ratios(model).where("ci_low IS NOT NULL OR ci_high IS NOT NULL").isEmpty()
 
 
+@pytest.mark.parametrize("size", [2 * 10**8, 2 * 10**10, 2 * 10**12])
+@pytest.mark.parametrize("baseline_outcomes", [(1,), (0, 1)])
+def test_a_tiny_baseline_among_very_many_rows_is_judged_rightly(spark, size, baseline_outcomes):
+    crowd = itertools.product("bcd", "mn", (0, 1, 2), (0, 1))
+    rows = [(*cell, size * (1 + number % 5) // 106) for number, cell in enumerate(crowd)]
+    rows += [(g, h, 1, y, 1) for g, h in (("a", "m"), ("b", "l")) for y in baseline_outcomes]
+    df = table(spark, "g string, h string, x int, y int, n long", rows)
+    model = logistic_regression(df, "y", ["h", "x", "g"], {"g": "a", "h": "l"}, weight="n")
+    assert model.converged == (len(baseline_outcomes) == 2)
+    assert list(model.estimates()) == list(model.terms) and model.design.n == pytest.approx(size)
+    if model.converged:
+        errors = {term.name: error for term, (_, error) in model.estimates().items()}
+        assert [errors["g=c"], errors["h=n"]] == pytest.approx([math.sqrt(2)] * 2)
+
+
+def test_running_out_of_passes_is_not_called_separation(spark, monkeypatch, caplog):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    model = logistic_regression(cells(spark, {(0, 0): 30, (0, 1): 10, (1, 0): 15, (1, 1): 25}), "y", ["x"])
+    assert model.ending is logistic.Ending.OUT_OF_PASSES
+    assert "ran out of passes" in caplog.text and "no finite maximum" not in caplog.text
+
+
+def test_thousands_of_levels_are_fitted_and_scored(spark):
+    rows = [(f"t{k:04d}", x, y, (1 + k % 7) * 2**x if y else 3) for k in range(4500) for x in (0, 1) for y in (0, 1)]
+    df = table(spark, "g string, x int, y int, n long", rows)
+    model = logistic_regression(df, "y", ["x", "g"], {"g": None}, weight="n")
+    levels = [(f"g=t{k:04d}", math.log(1 + k % 7), True) for k in range(1, 4500)]
+    expected = [("intercept", -math.log(3), True), ("x", math.log(2), True), *levels]
+    assert_rows(model.summary().select("term", "estimate", "converged"), expected, tolerance=1e-7)
+    scored = model.with_probability(df.where("y = 1")).selectExpr("max(abs(probability - n / (n + 3)))")
+    assert scored.first()[0] < 1e-7
+
+
 def refit(matrix: np.ndarray, outcomes: np.ndarray, offset: np.ndarray | float = 0.0) -> tuple:
     """Coefficients, standard errors and deviance by damped Newton steps in memory."""
 
@@ -134,6 +174,17 @@ def test_nearly_separated_outcomes_and_outliers_still_converge(spark, counts):
     assert_profile_bounds(odds_ratios(model).collect(), np.column_stack([np.ones(len(x)), x]), y)
 
 
+def test_of_terms_that_determine_each_other_the_last_is_left_out(spark):
+    counts = {(g, y): 3 + k * (y + 1) % 4 for k, g in enumerate("abcde") for y in (0, 1)}
+    df = cells(spark, counts, "g string, y int").selectExpr("*", "if(g IN ('b', 'd'), 'q', 'p') AS h", "5 * int(g = 'c') x")
+    model = logistic_regression(df, "y", ["h", "x", "g"], {"g": "a", "h": "p"})
+    rows = df.toPandas()
+    matrix = np.column_stack([np.ones(len(rows)), rows.h == "q", rows.x, rows.g == "b", rows.g == "e"])
+    expected = zip(["intercept", "h=q", "x", "g=b", "g=e"], *refit(matrix, rows.y.to_numpy())[:2])
+    assert_rows(model.summary().select("term", "estimate", "std_error").dropna(), expected, tolerance=1e-6)
+    assert_profile_bounds(odds_ratios(model).dropna().collect(), matrix, rows.y.to_numpy())
+
+
 def predictors(data_dir: str, name: str, fares_from: str) -> pd.DataFrame:
     sql = f"""
         SELECT * REPLACE (coalesce(age, 29.5) AS age,

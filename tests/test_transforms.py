@@ -115,9 +115,8 @@ def test_levels_whose_names_collide_keep_separate_columns(spark):
     assert tuple(encoded.groupBy().sum().first()) == (1, 1, 1, 1, 1)
 
 
-def test_too_many_levels_are_refused_for_columns_but_not_for_the_sparse_form(spark):
+def test_any_number_of_levels_is_discovered_and_encoded_sparsely(spark):
     df = spark.range(15_000).selectExpr("id", "id AS code")
-    with pytest.raises(ValueError, match="too many"):
-        encoding.discover_levels(df, ["code"])
+    assert encoding.discover_levels(df, ["code"]) == {"code": [str(k) for k in range(15_000)]}
     sparse = encoding.one_hot_sparse(df, ["code"], encoding.indicator_dictionary(df, ["code"]), ["id"])
     assert_rows(sparse, [(k, "code", f"code_{k}", k) for k in range(1, 15_000)])
