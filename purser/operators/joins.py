@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from purser.functions.sql import literal_sql, quoted
+from purser.operators.skew import HotKeys
 from purser.workspace import local_table, rows_if_small, settle
 
 # Up to this many rows, comparing with each key in turn is faster than probing a hash table.
@@ -23,8 +24,8 @@ def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     A null key matches a null key, as it does in `groupBy`, so group statistics find their way back to
     their rows. The table's size is checked first. A handful of rows becomes an expression and a small table
     is broadcast, so `df` is not shuffled and a hot key costs nothing. A larger table is joined by shuffle,
-    where adaptive execution splits hot keys. The check reads the table, so pass a costly one through
-    `purser.workspace.settle` first.
+    after the hot keys of `df` have been counted and salted. The check reads the table, so pass a costly one
+    through `purser.workspace.settle` first.
     """
     rows = rows_if_small(table)
     is_plain = all(isinstance(field.dataType, (NumericType, StringType)) for field in table.schema)
@@ -41,10 +42,21 @@ def matches(df: DataFrame, table: DataFrame, keys: Sequence[str], condition: str
 def _join(
     df: DataFrame, table: DataFrame, rows: list[Row] | None, keys: Sequence[str], how: str, condition: str
 ) -> DataFrame:
-    side = table if rows is None else F.broadcast(local_table(df.sparkSession, rows, table.schema))
+    if rows is not None:
+        return _join_nulls_too(df, F.broadcast(local_table(df.sparkSession, rows, table.schema)), keys, how, condition)
+    if df.isStreaming:
+        return _join_nulls_too(df, table, keys, how, condition)
+    hot = HotKeys.of(df, [quoted(key) for key in keys])
+    # Whole copies of a row get one salt within a task, but another in the next. Maps cannot be hashed.
+    spread = [quoted(field.name) for field in df.schema if "map<" not in field.dataType.simpleString()]
+    salted = hot.salted(df.withColumn("_task", F.spark_partition_id()), [*spread, "_task"])
+    return _join_nulls_too(salted, hot.replicated(table), [*keys, "_salt"], how, condition).drop("_salt", "_task")
+
+
+def _join_nulls_too(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: str) -> DataFrame:
     renamed = {key: f"_lookup_key_{place}" for place, key in enumerate(keys)}
     equal = [f"{quoted(key)} <=> {other}" for key, other in renamed.items()]
-    joined = df.join(side.withColumnsRenamed(renamed), F.expr(" AND ".join([*equal, f"({condition})"])), how)
+    joined = df.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join([*equal, f"({condition})"])), how)
     return joined.drop(*renamed.values())
 
 

@@ -86,21 +86,16 @@ def test_lookup_in_a_tiny_or_small_table_matches_any_key_without_a_shuffle(spark
     assert "hashpartitioning" not in plan and (join in plan if join else "Join" not in plan)
 
 
-def test_lookup_shuffles_a_large_table_and_its_hot_key_is_split(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "40",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+def test_lookup_shuffles_a_large_table_and_splits_its_hot_key_without_adaptive_help(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": "40"})
     size = 6 * workspace.SMALL_TABLE_ROWS
     skewed = spark.range(size, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS payload")
     found = lookup(skewed, spark.range(size).selectExpr("id AS k", "id * 2 AS twice"), ["k"])
-    plan = final_plan(found)
-    assert "Broadcast" not in plan and "skew=true" in plan
-    assert found.where("twice = 2 * k").count() == size
+    assert found.columns == ["k", "payload", "twice"] and "SortMergeJoin" in final_plan(found)
+    per_task = found.where("twice = 2 * k").select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    total, largest = per_task.selectExpr("sum(count)", "max(count)").first()
+    assert total == size and largest < size / 10
 
 
 def test_sorting_puts_nulls_last_in_both_directions(spark):
