@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.llm.corpus import one_row_per_id
-from purser.llm.shuffles import probable_matches, salted_join
+from purser.llm.shuffles import probable_matches
+from purser.operators.skew import salted_join
 from purser.workspace import stage
 
 # Tokens are runs of letters, marks and digits in lower case, so that layout and punctuation hide no copy.

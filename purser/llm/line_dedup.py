@@ -18,7 +18,7 @@ from xxhash import xxh3_128_digest
 
 from purser.llm.batches import map_rows
 from purser.llm.corpus import one_row_per_id, text_or_empty
-from purser.llm.shuffles import shuffle_partitions
+from purser.operators.skew import shuffle_partitions
 from purser.workspace import freeze, local_table, stage
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.llm.corpus import one_row_per_id, word_count
-from purser.llm.shuffles import salted_join, shuffle_partitions, with_total_before
+from purser.llm.shuffles import with_total_before
 from purser.operators.ordering import number_rows
+from purser.operators.skew import salted_join, shuffle_partitions
 from purser.workspace import stage
 
 

@@ -21,7 +21,8 @@ from purser.llm.batches import batches_of, map_rows, whole_groups
 from purser.llm.components import smallest_reachable
 from purser.llm.corpus import one_row_per_id, text_or_empty
 from purser.llm.minhash import BOTH, LEFT, RIGHT, Similarity, confirmed_links, sketch, surviving_pairs
-from purser.llm.shuffles import HotKeys, probable_matches, salted_join
+from purser.llm.shuffles import probable_matches
+from purser.operators.skew import HotKeys, salted_join
 from purser.workspace import stage
 
 # One side of a tile holds about this many shingles, and about this many documents at most.

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purser.llm.corpus import text_or_empty
-from purser.llm.shuffles import probable_matches, salted_join
+from purser.llm.shuffles import probable_matches
+from purser.operators.skew import salted_join
 from purser.sources.filesystem import matching_paths
 from purser.workspace import local_table, stage
 

@@ -1,79 +1,16 @@
-"""Joins and running totals that stay balanced when one key holds a large part of the rows. All of it is native."""
+"""Shuffling less and more evenly, in DataFrame operations only: key filters and running totals."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purser.workspace import local_table
-
-# Splitting a key with fewer rows than this gains nothing.
-MIN_PART_ROWS = 100
+from purser.operators.skew import shuffle_partitions
 
 # The size of a key filter in 64-bit words. It is broadcast, and never has more rows than this.
 FILTER_WORDS = 2**18
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session deals a shuffle out to."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys that hold over half of one task's share of a table, with the number of parts to cut each into.
-
-    There cannot be more than two such keys per shuffle partition, and only their hashes are held. That bounds what
-    is collected and broadcast, however large the table is.
-    """
-
-    keys: tuple[str, ...]
-    parts: DataFrame | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the rows of every key. This reads `rows` twice, so pass a table that is stored or cheap."""
-        sizes = rows.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("size"))
-        return cls._above_share(sizes, keys, rows.count())
-
-    @classmethod
-    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
-        """The same from a table that already has one row per key, with its number of rows in the column `size`."""
-        total = sizes.agg(F.sum(size)).first()[0] or 0
-        return cls._above_share(sizes.select(F.xxhash64(*keys), F.col(size).alias("size")), keys, total)
-
-    @classmethod
-    def _above_share(cls, sizes: DataFrame, keys: Sequence[str], total: int) -> "HotKeys":
-        spark = sizes.sparkSession
-        part_rows = max(total // (2 * shuffle_partitions(spark)), MIN_PART_ROWS)
-        hot = [(key, size // part_rows + 1) for key, size in sizes.where(F.col("size") > part_rows).collect()]
-        return cls(tuple(keys), local_table(spark, hot, "_hot_key long, _parts long") if hot else None)
-
-    def salted(self, rows: DataFrame, spread: Sequence[str]) -> DataFrame:
-        """Add `_salt`: 0 for an ordinary key, and for a hot one a part from 1 that the `spread` columns choose."""
-        part = F.pmod(F.xxhash64(*spread), F.col("_parts")) + 1
-        return self._with_parts(rows).withColumn("_salt", F.coalesce(part, F.lit(0))).drop("_parts")
-
-    def join(self, rows: DataFrame, table: DataFrame, spread: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner or left join on the keys, in which each part of a hot key meets its own copy of `table`'s rows."""
-        salts = F.coalesce(F.sequence(F.lit(1), F.col("_parts")), F.array(F.lit(0)))
-        copies = self._with_parts(table).withColumn("_salt", F.explode(salts)).drop("_parts")
-        return self.salted(rows, spread).join(copies, [*self.keys, "_salt"], how).drop("_salt")
-
-    def _with_parts(self, df: DataFrame) -> DataFrame:
-        if self.parts is None:
-            return df.withColumn("_parts", F.lit(None).cast("long"))
-        return df.join(F.broadcast(self.parts), F.xxhash64(*self.keys) == F.col("_hot_key"), "left").drop("_hot_key")
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Find the hot keys of `rows` and join with them split; see `HotKeys`."""
-    return HotKeys.of(rows, keys).join(rows, table, spread, how)
-
-
 def _tested(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Add `_probable`: whether the row's key has its bit set in a one-hash Bloom filter of the wanted keys."""
     digest = F.xxhash64(key)

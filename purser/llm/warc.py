@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from purser.llm.batches import map_rows
 from purser.llm.corpus import one_row_per_id, text_or_empty
 from purser.llm.shards import create_shard, one_task_per_file, open_stream
-from purser.llm.shuffles import HotKeys, salted_join
 from purser.llm.warc_format import WarcError, format_record, labelled_digest, read_archive, write_archive
+from purser.operators.skew import HotKeys, salted_join
 from purser.sources.filesystem import qualified
 from purser.sources.store import StoredTable
 from purser.workspace import stage

@@ -8,6 +8,7 @@ from purser.llm import shuffles
 from purser.llm.batches import whole_groups
 from purser.llm.components import smallest_reachable
 from purser.llm.corpus import one_row_per_id
+from purser.operators.skew import HotKeys
 from tests.support import assert_rows, table
 
 
@@ -19,7 +20,7 @@ def test_rows_that_share_an_id_count_as_their_greatest(spark):
 def test_a_hot_key_is_split_and_still_meets_all_its_partners(spark):
     rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     partners = table(spark, "key long, partner string", [(7, "a"), (7, "b"), (4, "c"), (None, "d")])
-    hot = shuffles.HotKeys.of(rows, ["key"])
+    hot = HotKeys.of(rows, ["key"])
     assert hot.salted(rows, ["id"]).groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 9000 / 12
     joined = hot.join(rows, partners, ["id"], "left")
     assert Counter(row.partner for row in joined.collect()) == {"a": 3001, "b": 3001, "c": 1, None: 5998}
