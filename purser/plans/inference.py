@@ -11,8 +11,9 @@ from purser.operators.reshape import measure_columns
 from purser.operators.significance import chi_square, welch_t_test
 from purser.plans import rules
 from purser.plans.cleaning import SimpleCleaner
+from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import LABELS
-from purser.sources.store import PassengerCsv, StoredTable
+from purser.sources.store import StoredTable
 
 DECISION_THRESHOLD = 0.5
 

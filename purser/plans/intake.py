@@ -11,8 +11,9 @@ from purser.operators.joins import agreed_values, attach_columns
 from purser.operators.reshape import measure_columns
 from purser.operators.rows import append_rows, check_same_columns, latest_versions, upsert
 from purser.sources.deliveries import parse_lines
+from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import CSV_HEADERS, DELIVERIES, LABELS, PASSENGERS, UPDATES, conform
-from purser.sources.store import PassengerCsv, StoredTable
+from purser.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,8 @@ from purser.plans import charts, inference, intake, profiling, survival
 from purser.plans.features import GROUPED, SIMPLE, check_scaling, encode
 from purser.plans.study_run import StudyRun
 from purser.plans.traits import distinct_passengers, with_traits
+from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import HOLDOUT, LABELS, PASSENGERS, PORTS
-from purser.sources.store import PassengerCsv
 from purser.sources.tables import read_input
 
 

@@ -12,6 +12,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from purser.sources.exports import PassengerCsv
 from purser.sources.store import StoredTable
 from purser.sources.tables import fingerprint
 from purser.workspace import local_table
@@ -47,7 +48,7 @@ class StudyRun:
         name: str,
         build: Callable[..., DataFrame],
         *inputs: DataFrame | Future,
-        kind: type[StoredTable] = StoredTable,
+        kind: type[StoredTable | PassengerCsv] = StoredTable,
     ) -> Future:
         """Like `keep`, for a result that the manifest lists."""
         table = kind(self.spark, f"{self.output}/{name}")

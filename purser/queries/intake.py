@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from purser.plans import intake
 from purser.queries.inputs import records
 from purser.sources.deliveries import infer_schemas
-from purser.sources.store import PassengerCsv
+from purser.sources.exports import PassengerCsv
 from purser.sources.tables import SOURCE_LISTS, read_table
 from purser.workspace import new_location
 

@@ -10,6 +10,8 @@ from purser.sources.schemas import CSV_HEADERS, SchemaError
 
 MISSING = "NA"
 
+MULTI_LINE_SETTING = "purser.csv.multiLine"
+
 # Fields may hold line breaks, so a file cannot be split between tasks. Short files keep reading parallel.
 ROWS_PER_FILE = 1_000_000
 
@@ -32,15 +34,23 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, location: str, schema: StructType | None = None, line_end: str | None = None
+    spark: SparkSession,
+    location: str,
+    schema: StructType | None = None,
+    line_end: str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV files that share one header, with the columns of `schema` or with inferred types.
 
     Columns are matched by name. NA is null everywhere; an empty field is null among numbers and empty among
     text. A malformed line fails the read; `purser.sources.deliveries` sets such lines aside instead. Without
     `line_end` it is detected per file, and line breaks inside fields are read as that file's line ends.
+
+    With `multi_line`, fields may hold line breaks, and each file is therefore read by one task. Without, a file of
+    any size is split among tasks. It defaults to the session's `purser.csv.multiLine`, and that to true.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "lineSep": line_end}
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true") if multi_line is None else multi_line
+    options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST", "lineSep": line_end}
     schema = schema or spark.read.csv(location, inferSchema=True, nullValue=MISSING, **options).schema
     texts = spark.read.csv(location, **options)
     if absent := [name for name in schema.names if name not in texts.columns]:

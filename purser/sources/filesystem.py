@@ -41,3 +41,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
+
+
+def rename_folder(spark: SparkSession, folder: str, new_name: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    (system, source), (_, target) = _resolve(spark, folder), _resolve(spark, new_name)
+    if system.exists(target):
+        raise FileExistsError(f"{new_name} is in the way of {folder}")
+    if not system.rename(source, target):
+        raise OSError(f"{folder} could not be renamed to {new_name}")

@@ -9,15 +9,12 @@ one writer at a time.
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from purser.operators.columns import project_as
-from purser.sources.csv_files import read_list_csv, write_csv
 from purser.sources.filesystem import create_empty_file, matching_paths
-from purser.sources.schemas import CSV_HEADERS, PASSENGERS
 from purser.workspace import local_table
 
 MARKER = "_FINISHED"
@@ -39,8 +36,8 @@ class _NumberedFolders:
 
     def add(self, number: int, save: Callable[[str], None]) -> str:
         """Have `save` fill a new folder for the number, mark that as finished and return it."""
-        earlier = (int(path.rpartition("-")[2]) for path in matching_paths(self.spark, f"{self._attempts(number)}*"))
-        folder = f"{self._attempts(number)}{max(earlier, default=0) + 1:04d}"
+        attempts = (f"{self._attempts(number)}{attempt:04d}" for attempt in count(1))
+        folder = next(name for name in attempts if not matching_paths(self.spark, name))
         save(folder)
         create_empty_file(self.spark, f"{folder}/{MARKER}")
         return folder
@@ -71,7 +68,7 @@ class StoredTable:
         folder = self.folder(version)
         if folder is None:
             raise FileNotFoundError(f"{self.location} has no finished version {'yet' if version is None else version}")
-        return self._load(folder, self.schema)
+        return self.spark.read.load(folder, "parquet", self.schema)
 
     def read_or_empty(self) -> DataFrame:
         """The current rows, or none if nothing has been written yet. Needs the schema."""
@@ -80,7 +77,7 @@ class StoredTable:
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Replace the table, or one version of it, and return the rows as read back."""
         version = max(self.versions(), default=0) + 1 if version is None else version
-        return self._load(self._folders.add(version, partial(self._save, df)), df.schema)
+        return self.spark.read.schema(df.schema).parquet(self._folders.add(version, df.write.parquet))
 
     def superseded(self) -> list[str]:
         """The folders that a retention job may clear away: those older than the last two versions.
@@ -94,23 +91,6 @@ class StoredTable:
     def _folders(self) -> _NumberedFolders:
         return _NumberedFolders(self.spark, f"{self.location}/version")
 
-    def _save(self, df: DataFrame, folder: str) -> None:
-        df.write.parquet(folder)
-
-    def _load(self, folder: str, schema: StructType | None) -> DataFrame:
-        return self.spark.read.load(folder, "parquet", schema)
-
-
-@dataclass(frozen=True)
-class PassengerCsv(StoredTable):
-    """A stored table in CSV, of passenger columns under their CSV header names; by default of all twelve."""
-
-    def _save(self, df: DataFrame, folder: str) -> None:
-        write_csv(project_as(df, {name: CSV_HEADERS[name] for name in df.columns}), folder)
-
-    def _load(self, folder: str, schema: StructType | None) -> DataFrame:
-        return read_list_csv(self.spark, folder, schema or PASSENGERS, line_end="\n")
-
 
 @dataclass(frozen=True)
 class AppendedTable:

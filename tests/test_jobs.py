@@ -16,8 +16,9 @@ from purser.queries.catalog import all_queries
 from purser.queries.features_sql import FEATURES_GROUPED
 from purser.queries.intake_sql import ASSEMBLE_PASSENGERS
 from purser.queries.studies import run_exploration_study, run_inference_study
+from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import HOLDOUT, LABELS, PASSENGERS, UPDATES, SchemaError
-from purser.sources.store import PassengerCsv, StoredTable
+from purser.sources.store import StoredTable
 from tests.made_up import HEADER, awkward_tables, passenger, update, write_rows, write_tables
 from tests.support import assert_rows, duck, statement_of, table
 

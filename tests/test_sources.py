@@ -14,8 +14,9 @@ from purser import workspace
 from purser.plans import intake
 from purser.sources import deliveries
 from purser.sources.csv_files import read_csv, write_csv
+from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import DELIVERIES, LABELS, PASSENGERS, SchemaError, conform
-from purser.sources.store import AppendedTable, PassengerCsv, StoredTable
+from purser.sources.store import AppendedTable, StoredTable
 from purser.sources.tables import read_table
 from tests.made_up import AWKWARD_FILES, HEADER, passenger
 from tests.support import assert_rows, table
@@ -57,6 +58,33 @@ def test_reading_a_foreign_file_with_inferred_types(spark, tmp_path):
     assert_rows(df, [(1, 'Vale, Ms. "Z" ', None, ""), (2, None, 0.5, "B5"), (3, "x", None, None)])
 
 
+def test_a_rerun_replaces_the_csv_for_plain_readers_and_a_failed_one_does_not(spark, tmp_path):
+    export = PassengerCsv(spark, str(tmp_path))
+    for ids in ((1, 2), (2, 3)):
+        export.write(table(spark, PASSENGERS, list(map(passenger, ids))))
+    with pytest.raises(Exception, match="stopped"):
+        export.write(export.read().where("assert_true(passenger_id < 3, 'stopped') IS NULL"))
+    assert sorted(row[0] for row in read_with_python(tmp_path / "current")) == ["2", "3"]
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 2
+    assert sorted(row[0] for row in read_with_python(*tmp_path.glob("_superseded-*"))) == ["1", "2"]
+
+
+def test_a_folder_that_someone_else_made_is_not_replaced(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        PassengerCsv(spark, str(tmp_path)).write(table(spark, PASSENGERS, [passenger(1)]))
+
+
+def test_a_file_without_line_breaks_in_its_fields_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+    (tmp_path / "events.csv").write_text("Id,Name\n" + "".join(f'{k},"Vale, {k}"\n' for k in range(5000)))
+    df = read_csv(spark, str(tmp_path), multi_line=False)
+    assert df.rdd.getNumPartitions() > 3 and df.dtypes == [("Id", "int"), ("Name", "string")]
+    assert_rows(df, [(k, f"Vale, {k}") for k in range(5000)])
+    settings({"purser.csv.multiLine": "false"})
+    assert read_table(spark, str(tmp_path), "events").rdd.getNumPartitions() > 3
+
+
 def test_declared_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "labels.csv").write_text("survived,note,passenger_id\n1,x,7\n")
     assert_rows(read_csv(spark, str(tmp_path), LABELS), [(7, 1)])
