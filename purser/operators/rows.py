@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from purser.functions.sql import quoted
 from purser.operators.columns import unknown_sql
-from purser.workspace import stage
 
 
 def filter_rows(df: DataFrame, *conditions: Column | str) -> DataFrame:
@@ -53,15 +52,3 @@ def latest_versions(df: DataFrame, key: str, version: Sequence[str]) -> DataFram
     others = [quoted(name) for name in df.columns if name != key]
     latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("latest"))
     return latest.select(key, "latest.*").select(*map(quoted, df.columns))
-
-
-def upsert(current: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """`latest_versions` of both tables, where `current` is large and already has one row per key.
-
-    Only the rows whose key has a change are compared. The changed keys are staged so that Spark knows their
-    true size; if it can broadcast them, the rest of `current` passes through without a shuffle.
-    """
-    changed = stage(changes.select(key).distinct())
-    contested = current.join(changed, key, "semi").unionByName(changes)
-    merged = latest_versions(contested, key, version).unionByName(current.join(changed, key, "anti"))
-    return merged.select(*map(quoted, current.columns))

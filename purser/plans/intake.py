@@ -7,9 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from purser.operators.changes import ChangeLog
 from purser.operators.joins import agreed_values, attach_columns
 from purser.operators.reshape import measure_columns
-from purser.operators.rows import append_rows, check_same_columns, latest_versions, upsert
+from purser.operators.rows import append_rows, check_same_columns, deduplicate, latest_versions
 from purser.sources.deliveries import parse_lines
 from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import CSV_HEADERS, DELIVERIES, LABELS, PASSENGERS, UPDATES, conform
@@ -108,15 +109,31 @@ def assemble(training: DataFrame, holdout: DataFrame, labels: DataFrame, output:
 def merge_updates(updates: DataFrame, location: str, initial: DataFrame | None = None) -> DataFrame:
     """Apply updates to the standing list at `location`, which starts as `initial`, and return the new list.
 
-    Each stored row remembers the version it came from. An update that is older, or applied again, therefore
-    changes nothing, and the split of a feed into batches does not matter.
+    The list is stored once, in `location`/base, and a merge only adds to the changes beside it. Each change
+    remembers its version. An update that is older, or applied again, therefore changes nothing, and the split of a
+    feed into batches does not matter.
     """
-    table = StoredTable(updates.sparkSession, location, UPDATES)
-    versions = conform(updates, UPDATES, "the updates")
-    if table.folder():
-        merged = upsert(table.read(), versions, "passenger_id", VERSION_ORDER)
-    else:
-        if initial is not None:
-            versions = versions.unionByName(conform(initial, PASSENGERS, "the initial list"), allowMissingColumns=True)
-        merged = latest_versions(versions, "passenger_id", VERSION_ORDER)
-    return table.write(merged).select(*PASSENGERS.names, "update_id")
+    spark = updates.sparkSession
+    base, changes = _standing_tables(spark, location)
+    versions, batches = conform(updates, UPDATES, "the updates"), max(changes.segments.versions(), default=0)
+    if initial is not None and not base.folder():
+        base.write(deduplicate(conform(initial, PASSENGERS, "the initial list")))
+    changes.append(versions, batches + 1)
+    return standing_list(spark, location)
+
+
+def standing_list(spark: SparkSession, location: str) -> DataFrame:
+    """The list that `merge_updates` keeps, each row with the `update_id` it came from, or null.
+
+    Spark knows the stored size of the changes; while it can broadcast their ids, the base is not shuffled.
+    """
+    base, changes = _standing_tables(spark, location)
+    changed = changes.rows(max(changes.segments.versions(), default=0))
+    unchanged = base.read_or_empty().join(changed, "passenger_id", "anti")
+    latest = latest_versions(changed, "passenger_id", VERSION_ORDER)
+    return unchanged.unionByName(latest, allowMissingColumns=True).select(*PASSENGERS.names, "update_id")
+
+
+def _standing_tables(spark: SparkSession, location: str) -> tuple[StoredTable, ChangeLog]:
+    changes = ChangeLog(StoredTable(spark, f"{location}/changes", UPDATES), "passenger_id", VERSION_ORDER)
+    return StoredTable(spark, f"{location}/base", PASSENGERS), changes

@@ -50,3 +50,9 @@ def rename_folder(spark: SparkSession, folder: str, new_name: str) -> None:
         raise FileExistsError(f"{new_name} is in the way of {folder}")
     if not system.rename(source, target):
         raise OSError(f"{folder} could not be renamed to {new_name}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. Only for one that the caller itself created, earlier in the same run."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)

@@ -1,15 +1,16 @@
 """Streaming sources and sinks. Every sink here resumes after a stop without losing or repeating a row."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from purser.sources.filesystem import is_file
+from purser.sources.filesystem import is_file, remove_own_folder
 from purser.sources.store import StoredTable
 
 # Rows count however late they come, so state is never evicted and must not live on the heap. These apply
@@ -39,6 +40,27 @@ class RunningJob(NamedTuple):
         return self.read()
 
 
+@dataclass(frozen=True)
+class Snapshots(StoredTable):
+    """A stored table that a running stream writes again and again, clearing up after itself.
+
+    Only folders that this very object wrote are ever removed. The last few of an earlier run stay.
+    """
+
+    written: dict[int, str] = field(default_factory=dict, init=False)
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        """Write a version, and note its folder as one that may be retired."""
+        rows = super().write(df, version)
+        self.written[version] = self.folder(version)
+        return rows
+
+    def retire_all_but(self, needed: Collection[int]) -> None:
+        """Remove the other versions that were written here."""
+        for version in self.written.keys() - needed:
+            remove_own_folder(self.spark, self.written.pop(version))
+
+
 def read_feed(spark: SparkSession, location: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file."""
     if is_file(spark, location):
@@ -81,10 +103,11 @@ def append_to_table(stream: DataFrame, output: str, every: str | None = None) ->
 
 def keep_table_current(aggregate: DataFrame, output: str, every: str | None = None) -> RunningJob:
     """Replace the stored table `output`/table with the whole of a small aggregate after every batch."""
-    table = StoredTable(aggregate.sparkSession, f"{output}/table", aggregate.schema)
+    table = Snapshots(aggregate.sparkSession, f"{output}/table", aggregate.schema)
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         table.write(rows, batch_id)
+        table.retire_all_but({batch_id - 1, batch_id})
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
     return RunningJob(start(aggregate, writer, output, every), table.read_or_empty)

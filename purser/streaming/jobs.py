@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from purser.operators.changes import ChangeLog, segments_after
 from purser.operators.columns import unknown_sql
 from purser.operators.profile import blank_sql, violation_sql
 from purser.plans import intake, rules
 from purser.plans.cleaning import CLEANED_COLUMNS, GroupedCleaner
 from purser.plans.traits import age_band
 from purser.sources.schemas import DELIVERIES, PASSENGERS
-from purser.sources.store import AppendedTable, StoredTable
-from purser.streaming.feeds import RunningJob, append_to_table, keep_table_current, start
+from purser.sources.store import AppendedTable
+from purser.streaming.feeds import RunningJob, Snapshots, append_to_table, keep_table_current, start
 from purser.streaming.repeats import first_arrivals
-from purser.streaming.versions import version_changes
 
 RECEIPTS = StructType(
     [*DELIVERIES[:2], *(StructField(name, LongType()) for name in ("accepted", "rejected", "labelled"))]
@@ -97,26 +97,38 @@ def monitor_quality(updates: DataFrame, output: str, every: str | None = None) -
 def track_survival_rates(updates: DataFrame, output: str, every: str | None = None) -> RunningJob:
     """Keep a table of survival rates per class and age band over the latest version of each passenger.
 
-    Each batch adds its changes to the totals of the batch before, so its cost does not grow with the list.
+    Each batch is reduced to one version per passenger and compared with the stored versions of those passengers. It
+    withdraws what it replaces from the totals of the batch before, and adds what is new. The stored versions, six
+    narrow columns, are scanned once per batch.
     """
-    versions = updates.withColumns({"recorded_at": F.unix_micros("recorded_at"), "age_group": age_band()})
-    narrow = versions.select("passenger_id", *intake.VERSION_ORDER, "pclass", "age_group", "survived")
-    changes = version_changes(narrow, "passenger_id", intake.VERSION_ORDER).selectExpr(
-        "pclass",
-        "age_group",
-        "bigint(sign) AS n",
-        "nvl2(survived, bigint(sign), 0) AS labelled",
-        "bigint(sign) * nvl(survived, 0) AS survivors",
-    )
-    table = StoredTable(updates.sparkSession, f"{output}/table", _summed_rates(changes).schema)
+    spark, key, order = updates.sparkSession, "passenger_id", intake.VERSION_ORDER
+    narrow = updates.select(key, *order, "pclass", age_band().alias("age_group"), "survived")
+    segments = Snapshots(spark, f"{output}/versions", narrow.schema)
+    table = Snapshots(spark, f"{output}/table", _summed_rates(_counted(narrow, 1)).schema)
+    versions = ChangeLog(segments, key, order)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        # Once it is cached, Spark knows the batch's size and can broadcast a small one's ids.
+        arrived = latest_versions(batch, key, order).persist()
+        try:
+            versions.append(arrived, batch_id + 1)
+            held = latest_versions(versions.rows(batch_id).join(arrived, key, "semi"), key, order)
+            counts = _counted(latest_versions(held.union(arrived), key, order), 1).union(_counted(held, -1))
+            if batch_id > 0:
+                counts = counts.union(table.read(batch_id - 1).select(*counts.columns))
+            table.write(_summed_rates(counts), batch_id)
+        finally:
+            arrived.unpersist()
+        table.retire_all_but({batch_id - 1, batch_id})
+        segments.retire_all_but(segments_after(batch_id) | segments_after(batch_id + 1))
+
+    query = start(narrow, narrow.writeStream.foreachBatch(add_batch), output, every)
+    return RunningJob(query, lambda: table.read_or_empty().drop("survivors"))
 
-    def add_changes(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            batch = batch.unionByName(table.read(batch_id - 1).select(*batch.columns))
-        table.write(_summed_rates(batch), batch_id)
 
-    query = start(changes, changes.writeStream.outputMode("update").foreachBatch(add_changes), output, every)
-    return RunningJob(query, lambda: table.read_or_empty().drop("survivors"))
+def _counted(versions: DataFrame, sign: int) -> DataFrame:
+    counts = f"{sign}L AS n", f"nvl2(survived, {sign}L, 0) AS labelled", f"{sign}L * nvl(survived, 0) AS survivors"
+    return versions.selectExpr("pclass", "age_group", *counts)
 
 
 def _summed_rates(counts: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def test_merging_in_batches_again_and_after_a_failure_gives_one_result(spark, tm
     broken = table(spark, UPDATES, [update(999, 999, 1)]).where("assert_true(update_id < 0, 'stopped') IS NULL")
     with pytest.raises(Exception, match="stopped"):
         intake.merge_updates(broken, location)
-    assert_rows(StoredTable(spark, location).read().select(after_first.columns), after_first)
+    assert_rows(intake.standing_list(spark, location), after_first)
     for batch in (newest_first[50:], feed):
         assert_rows(intake.merge_updates(table(spark, UPDATES, batch), location), at_once)
 

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from purser.operators.rows import upsert
+from purser.plans.intake import merge_updates
 from purser.queries import cleaning, features, inference, intake, profiling, rows, survival
-from purser.sources.schemas import PASSENGERS
-from tests.support import final_plan
+from purser.sources.schemas import PASSENGERS, UPDATES
+from tests.made_up import passenger, update
+from tests.support import final_plan, table
 
 
 def executed(df) -> str:
@@ -77,8 +78,10 @@ def test_a_delivered_line_is_split_into_fields_only_once(spark, small_data):
     assert executed(intake.rejected_csv_lines(spark, small_data)).count("regexp_extract_all(concat(line_text") == 1
 
 
-def test_a_small_batch_of_changes_does_not_shuffle_the_whole_table(spark):
-    current = spark.range(1000).selectExpr("id", "0 AS version")
-    merged = upsert(current, spark.range(998, 1001).selectExpr("id", "1 AS version"), "id", ["version"])
+def test_a_small_batch_of_changes_neither_rewrites_nor_shuffles_the_whole_list(spark, tmp_path):
+    initial = table(spark, PASSENGERS, list(map(passenger, range(1000))))
+    for number in range(1, 5):
+        merged = merge_updates(table(spark, UPDATES, [update(number, 1, 996 + number)]), str(tmp_path), initial)
     assert re.search("BroadcastHashJoin.*LeftAnti", executed(merged))
-    assert tuple(merged.selectExpr("count(*)", "sum(version)").first()) == (1001, 3)
+    assert tuple(merged.selectExpr("count(*)", "count(update_id)").first()) == (1001, 4)
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 1000 + 1 + 2 + 1 + 4

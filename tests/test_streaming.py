@@ -80,6 +80,21 @@ def test_a_running_job_moves_a_corrected_passenger_and_ignores_an_older_version(
         job.query.stop()
 
 
+def test_many_batches_leave_few_snapshots_and_the_last_can_be_replayed(spark, tmp_path):
+    for number in range(12):
+        message = update(number, number, (number % 5) << 40, survived=int(number > 8))
+        write_rows(tmp_path / "feed" / f"{number}.parquet", "passenger_updates", [message])
+    feed = read_feed(spark, f"{tmp_path}/feed", UPDATES, files_per_batch=1)
+    quality = jobs.monitor_quality(feed, f"{tmp_path}/quality")
+    expected = [(3, "YoungAdult", 5, 5, 0.6)]
+    assert_rows(jobs.track_survival_rates(feed, f"{tmp_path}/rates").result(), expected)
+    assert_rows(quality.result().select("n"), [(12,)])
+    left = [len(list((tmp_path / name).iterdir())) for name in ("quality/table", "rates/table", "rates/versions")]
+    assert left == [2, 2, 4]
+    forget_last_commit(tmp_path / "rates")
+    assert_rows(jobs.track_survival_rates(feed, f"{tmp_path}/rates").result(), expected)
+
+
 def test_state_is_kept_off_the_heap_without_changing_the_session(spark, small_data, tmp_path):
     job = jobs.deduplicate_updates(read_feed(spark, f"{small_data}/passenger_updates.parquet", UPDATES), str(tmp_path))
     job.result()
