@@ -5,6 +5,9 @@ Spark parses a list of SQL expressions in one call, where the Column API makes s
 
 from pyspark.sql.types import DataType
 
+# The squares of any number of values up to this magnitude can be summed in a double.
+SAFE_TO_SQUARE = 1e140
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, so that dots, spaces and keywords in it mean nothing."""
@@ -35,6 +38,12 @@ def finite_sql(name: str) -> str:
 def sample_sd_sql(value: str) -> str:
     """The sample standard deviation of an expression: null below two values, exactly 0 for a constant.
 
-    Merging partial results leaves `stddev_samp` of a constant a hair above zero, enough to divide by.
+    Merging partial results leaves `stddev_samp` of a constant a hair above zero, enough to divide by. Where
+    squares would overflow, the values are first scaled down by a power of two.
+    """
+    shrink = double_sql(2.0**-600)
+    return f"""
+        CASE WHEN count({value}) > 1 AND min({value}) = max({value}) THEN 0D
+             WHEN greatest(max({value}), -min({value})) < {double_sql(SAFE_TO_SQUARE)} THEN stddev_samp({value})
+             ELSE stddev_samp({value} * {shrink}) / {shrink} END
     """
-    return f"if(count({value}) > 1 AND min({value}) = max({value}), 0D, stddev_samp({value}))"

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from purser.functions.distributions import t_p_value
 from purser.functions.numeric import round_value
-from purser.functions.sql import quoted
+from purser.functions.sql import SAFE_TO_SQUARE, quoted
 from purser.operators.columns import numeric_columns
 from purser.operators.reshape import complete_report
 
 _PAIR_SCHEMA = """
     x long, y long, n double, products double,
-    seen_x double, origin_x double, drift_x double, squares_x double, low_x double, high_x double,
-    seen_y double, origin_y double, drift_y double, squares_y double, low_y double, high_y double
+    seen_x double, unit_x double, origin_x double, drift_x double, squares_x double, low_x double, high_x double,
+    seen_y double, unit_y double, origin_y double, drift_y double, squares_y double, low_y double, high_y double
 """
 
 # A correlation this close to 1 or -1 differs from it only through floating-point error.
@@ -66,11 +66,19 @@ def _upper_triangle(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     row = ", ".join(f"double({quoted(name)})" for name in columns)
     # Each task's sums are about its own means; Chan's formula moves them to the means of the whole table.
     pair = "OVER (PARTITION BY x, y)"
+    ratios = (f"unit_{c} / max(unit_{c}) {pair} AS ratio_{c}" for c in "xy")
+    in_common_units = {
+        "products": "products * ratio_x * ratio_y",
+        **{f"squares_{c}": f"squares_{c} * ratio_{c} * ratio_{c}" for c in "xy"},
+        **{f"{name}_{c}": f"{name}_{c} * ratio_{c}" for name in ("origin", "drift") for c in "xy"},
+    }
     means = (f"origin_{c} - max_by(origin_{c}, n) {pair} + drift_{c} AS mean_{c}" for c in "xy")
     offsets = (f"mean_{c} - try_divide(sum(n * mean_{c}) {pair}, sum(n) {pair}) AS off_{c}" for c in "xy")
     merged = (
         df.selectExpr(f"array({row}) AS row")
         .mapInArrow(_pair_moments, _PAIR_SCHEMA)
+        .selectExpr("*", *ratios)
+        .withColumns({name: F.expr(sql) for name, sql in in_common_units.items()})
         .selectExpr("*", *means)
         .selectExpr("*", *offsets)
         .groupBy("x", "y")
@@ -98,10 +106,13 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class _PairSums:
-    """Running sums in which cell [i, j] describes column i on the rows where column j is finite too."""
+    """Running sums in which cell [i, j] describes column i on the rows where column j is finite too.
+
+    Each column is summed in its `unit`: 1, or a power of two that keeps the squares of huge values finite.
+    """
 
     def __init__(self, width: int) -> None:
-        self.origin = np.full(width, np.nan)
+        self.origin, self.unit = np.full(width, np.nan), np.ones(width)
         self.n, self.total, self.squares, self.products = np.zeros((4, width, width))
         self.low, self.high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
 
@@ -111,7 +122,7 @@ class _PairSums:
         # Summing distances from a typical value keeps the squares of large ids from swallowing their spread.
         for i in np.flatnonzero(np.isnan(self.origin) & known.any(axis=1)):
             self.origin[i] = np.median(values[i, known[i]])
-        centred = np.where(known, values - self.origin[:, None], 0.0)
+        centred = self._in_units(np.where(known, values - self.origin[:, None], 0.0))
         counted = known.astype(float)
         self.n += counted @ counted.T
         self.total += centred @ counted.T
@@ -122,6 +133,15 @@ class _PairSums:
             shared = values[i, known[i] & known[j]]
             self.low[i, j], self.high[i, j] = shared.min(initial=self.low[i, j]), shared.max(initial=self.high[i, j])
 
+    def _in_units(self, centred: np.ndarray) -> np.ndarray:
+        """Scale a batch, after raising the units as far as it requires and converting the sums so far."""
+        largest = np.abs(centred).max(axis=1) + np.abs(np.nan_to_num(self.origin))
+        unit = np.exp2(np.ceil(np.log2(np.maximum(largest / SAFE_TO_SQUARE, self.unit))))
+        ratio, self.unit = (self.unit / unit)[:, None], unit
+        self.total, self.squares = self.total * ratio, self.squares * ratio * ratio
+        self.products = self.products * ratio * ratio.T
+        return centred if (unit == 1).all() else centred / unit[:, None]
+
     def to_batch(self) -> pa.RecordBatch:
         """The sums of the pairs x <= y, taken about each pair's own means: `origin` plus `drift`."""
         x, y = np.triu_indices(len(self.origin))
@@ -130,7 +150,8 @@ class _PairSums:
         for side, own, other in (("x", x, y), ("y", y, x)):
             columns |= {
                 f"seen_{side}": self.n[own, own],
-                f"origin_{side}": np.nan_to_num(self.origin)[own],
+                f"unit_{side}": self.unit[own],
+                f"origin_{side}": (np.nan_to_num(self.origin) / self.unit)[own],
                 f"drift_{side}": drift[own, other],
                 f"squares_{side}": (self.squares - self.total * drift)[own, other],
                 f"low_{side}": self.low[own, other],

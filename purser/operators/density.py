@@ -5,7 +5,6 @@ grid points that a bin can reach. The work after pooling is therefore bounded wh
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,6 @@ from pyspark.sql import functions as F
 from purser.operators.joins import lookup
 from purser.operators.quantiles import column_quantiles
 from purser.operators.reshape import stack_numbers
-from purser.operators.scaling import moments_sql
-from purser.parallel import concurrently
 from purser.workspace import settle
 
 # Beyond this many bandwidths the kernel is zero in double precision, so leaving it out changes nothing.
@@ -64,12 +61,7 @@ def density(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), point
 def _curves(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """`(column_name, *by, n, bandwidth, low, high)`: one row per group, with the range of its whole column."""
     keys = ["column_name", *by]
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in moments_sql("value").items()]
-    quartiles, moments = concurrently(
-        df.sparkSession,
-        partial(column_quantiles, df, columns, {"q1": 0.25, "q3": 0.75}, by),
-        partial(settle, stack_numbers(df, columns, by).groupBy(*keys).agg(*aggregates)),
-    )
-    spans = moments.groupBy("column_name").agg(F.min("min_value").alias("low"), F.max("max_value").alias("high"))
-    curves = lookup(lookup(moments, quartiles.drop("n"), keys), spans, ["column_name"])
+    groups = column_quantiles(df, columns, {"q1": 0.25, "q3": 0.75}, by, moments=True)
+    spans = groups.groupBy("column_name").agg(F.min("min_value").alias("low"), F.max("max_value").alias("high"))
+    curves = lookup(groups, spans, ["column_name"])
     return settle(curves.selectExpr(*keys, "n", f"{BANDWIDTH} AS bandwidth", "low", "high"))

@@ -35,9 +35,9 @@ def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fill_constant(df, column_medians(df, columns))
 
 
-def impute_mode(df: DataFrame, column: str) -> DataFrame:
+def impute_mode(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """Fill the column's gaps with its most frequent value."""
-    return fill_constant(df, {column: mode(df, column)})
+    return fill_constant(df, {column: mode(df, column, weight)})
 
 
 @dataclass(frozen=True)
@@ -93,6 +93,34 @@ class GroupFill:
         return df.withColumn(self.column, F.expr(f"if({self.recipient}, fill_value, {finite_sql(self.column)})"))
 
 
+def learn_together(
+    df: DataFrame, fills: Sequence[GroupFill], categories: Sequence[str]
+) -> tuple[dict[str, object], dict[GroupFill, DataFrame]]:
+    """The `mode` of each text category and the `learn` of each fill, in the passes that one median takes.
+
+    Each is a subject with its own keys. A category's values are groups of zeros, of which only the sizes matter.
+    """
+    subjects = [
+        *((fill.keys, f"if({fill.donor}, {finite_sql(fill.column)}, NULL)") for fill in fills),
+        *(((name,), "0D") for name in categories),
+    ]
+    if not subjects:
+        return {}, {}
+    keys = list(dict.fromkeys(key for own, _ in subjects for key in own))
+
+    def entry(number: int, own: Sequence[str], value: str) -> str:
+        fields = (f"if({key in own}, {quoted(key)}, NULL) AS {quoted(key)}" for key in keys)
+        has_keys = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in own)
+        return f"struct({number} AS _subject, {', '.join(fields)}, if({has_keys}, {value}, NULL) AS _donated)"
+
+    entries = ", ".join(entry(number, *subject) for number, subject in enumerate(subjects))
+    medians = column_quantiles(df.selectExpr(f"inline(array({entries}))"), ["_donated"], MEDIAN, ["_subject", *keys])
+    of_subject = (medians.where(f"_subject = {number}") for number in range(len(subjects)))
+    fill_values = {fill: next(of_subject).select(*fill.keys, F.expr("median AS fill_value")) for fill in fills}
+    commonest = {name: next(of_subject).orderBy(F.desc("n"), name).first() for name in categories}
+    return {name: row and row[name] for name, row in commonest.items()}, fill_values
+
+
 def impute_sentinel_by_group(df: DataFrame, column: str, keys: Sequence[str], sentinel: float = 0) -> DataFrame:
     """Learn and apply `GroupFill.for_sentinel` on one table."""
     fill = GroupFill.for_sentinel(column, keys, sentinel)

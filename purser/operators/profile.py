@@ -6,15 +6,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import StringType, StructField
 
-from purser.functions.sql import finite_sql, is_finite_sql, quoted, sample_sd_sql
+from purser.functions.sql import is_finite_sql, quoted
 from purser.functions.text import translate
 from purser.operators.columns import kind_of, numeric_columns, unknown_sql
+from purser.operators.frequencies import grouped_counts
 from purser.operators.joins import lookup
 from purser.operators.ordering import head
 from purser.operators.quantiles import MEDIAN, QUARTILES, column_quantiles
 from purser.operators.reshape import complete_columns, measure_columns, stack_numbers
+from purser.workspace import local_table
+
+SUMMARY = ("min_value", "q1", "median", "mean", "q3", "max_value", "sd")
 
 
 class Rule(NamedTuple):
@@ -35,28 +39,18 @@ def summarize(df: DataFrame) -> DataFrame:
 
     The summary is `min_value, q1, median, mean, q3, max_value, sd`. NaN and infinities count as null.
     """
-    measured = measure_columns(df, {field.name: _summary_sql(field) for field in df.schema})
-    if numeric := numeric_columns(df):
-        measured = lookup(measured, column_quantiles(df, numeric, QUARTILES).drop("n"), ["column_name"])
-    else:
-        measured = measured.withColumns(dict.fromkeys(QUARTILES, F.expr("double(NULL)")))
-    summary = ("row_count", "n", "null_count", "min_value", "q1", "median", "mean", "q3", "max_value", "sd")
-    return _with_kinds(measured.select("column_name", "ordinal", *summary), df)
-
-
-def _summary_sql(field: StructField) -> dict[str, str]:
-    is_numeric = isinstance(field.dataType, NumericType)
-    number = finite_sql(field.name) if is_numeric else "double(NULL)"
-    known = f"count({number if is_numeric else quoted(field.name)})"
-    return {
-        "row_count": "count(*)",
-        "n": known,
-        "null_count": f"count(*) - {known}",
-        "min_value": f"min({number})",
-        "mean": f"avg({number})",
-        "max_value": f"max({number})",
-        "sd": sample_sd_sql(number),
-    }
+    # Counting the zeros that stand for rows, and for values that are no numbers, lets one pass serve for all.
+    numeric, places = numeric_columns(df), [str(place) for place in range(len(df.columns) + 1)]
+    values = (quoted(name) if name in numeric else f"nvl2({quoted(name)}, 0, NULL)" for name in df.columns)
+    measured = column_quantiles(df.selectExpr("0", *values).toDF(*places), places, QUARTILES, moments=True)
+    found = {int(row.column_name): row.asDict() for row in measured.collect()}
+    row_count, rows = found.get(0, {}).get("n", 0), []
+    for ordinal, field in enumerate(df.schema, 1):
+        own = found.get(ordinal, {"n": 0})
+        summary = (own.get(name) if field.name in numeric else None for name in SUMMARY)
+        rows.append((field.name, ordinal, kind_of(field.dataType), row_count, own["n"], row_count - own["n"], *summary))
+    counts = "column_name string, ordinal int, kind string, row_count long, n long, null_count long"
+    return local_table(df.sparkSession, rows, ", ".join([counts, *(f"{name} double" for name in SUMMARY)]))
 
 
 def _with_kinds(report: DataFrame, df: DataFrame) -> DataFrame:
@@ -110,10 +104,13 @@ def rule_violations(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     return measure_columns(df, counts).select("column_name", label.alias("rule"), "violations")
 
 
-def mode(df: DataFrame, column: str) -> object:
-    """The column's most frequent known value, the smallest on ties; None if it has none."""
-    known = df.where(f"NOT {unknown_sql(df.schema[column])}").selectExpr(f"{quoted(column)} AS value")
-    commonest = known.groupBy("value").count().orderBy(F.desc("count"), "value").first()
+def mode(df: DataFrame, column: str, weight: str | None = None) -> object:
+    """The column's most frequent known value, the smallest on ties; None if it has none.
+
+    The column `weight` says how many rows each row stands for.
+    """
+    known = df.where(f"NOT {unknown_sql(df.schema[column])}")
+    commonest = grouped_counts(known, [quoted(column)], weight).toDF("value", "n").orderBy(F.desc("n"), "value").first()
     return None if commonest is None else commonest.value
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from purser.functions.numeric import finite
-from purser.functions.sql import double_sql, quoted
+from purser.functions.sql import double_sql, quoted, sample_sd_sql
 from purser.operators.joins import lookup, matches, split_hot_keys
 from purser.operators.reshape import stack_numbers
 from purser.workspace import settle
@@ -29,31 +29,47 @@ FAN_OUT = 100_000
 # Up to this many cells are cheaper to test a value against one by one than to look up.
 LISTED_CELLS = 32
 
+# A group's moments from those of its cells. Squares are taken in units of its largest magnitude, so none overflows.
+MERGED_MOMENTS = {
+    "mean": "max(_mean)",
+    "sd": """
+        if(_n > 1 AND min(_low) = max(_high), 0D, max(_unit) * sqrt(try_divide(sum(
+            (_rows - 1) * pow(nvl(_sd, 0) / _unit, 2) + _rows * pow((_sum / _rows - _mean) / _unit, 2)
+        ), _n - 1)))
+    """,
+    "min_value": "min(_low)",
+    "max_value": "max(_high)",
+}
+
 
 def column_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], by: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str],
+    probabilities: Mapping[str, float],
+    by: Sequence[str] = (),
+    moments: bool = False,
 ) -> DataFrame:
     """`(column_name, *by, n, *probabilities)` per column and group with a finite value; null is a group too.
 
     A quantile is interpolated linearly at rank (n - 1) p + 1, definition 7 of Hyndman and Fan (1996). The
-    work is done by the time this returns, and the result is cheap to read again.
+    work is done by the time this returns, and the result is cheap to read again. With `moments`, the first
+    pass also gives each group's `mean`, `sd`, `min_value` and `max_value`.
     """
     if not all(0 <= p <= 1 for p in probabilities.values()):
         raise ValueError("probabilities must lie between 0 and 1")
     names = ["column_name", *by]
     keys = [quoted(name) for name in names]
 
-    cells = _count_on_log_scale(stack_numbers(df, columns, by), keys)
-    while True:
-        groups = settle(_keep_wanted(cells, keys, probabilities.values()))
-        undecided = groups.where("exists(_cells, cell -> cell._low < cell._high)").take(LISTED_CELLS + 1)
-        if not undecided:
-            results = (f"{_interpolated(p)} AS {quoted(name)}" for name, p in probabilities.items())
-            return groups.selectExpr(*keys, "_n AS n", *results)
+    cells = _count_on_log_scale(stack_numbers(df, columns, by), keys, moments)
+    groups = first = settle(_keep_wanted(cells, keys, probabilities.values(), MERGED_MOMENTS if moments else {}))
+    while undecided := groups.where("exists(_cells, cell -> cell._low < cell._high)").take(LISTED_CELLS + 1):
         kept = groups.selectExpr(*keys, "_n", "inline(_cells)")
         candidates = _candidates(df, columns, by, undecided)
         inside = matches(candidates, kept.where("_low < _high"), names, "value BETWEEN _low AND _high")
-        cells = _split_cells(kept, inside, keys)
+        groups = settle(_keep_wanted(_split_cells(kept, inside, keys), keys, probabilities.values(), {}))
+    results = (f"{_interpolated(p)} AS {quoted(name)}" for name, p in probabilities.items())
+    quantiles = groups.selectExpr(*keys, "_n AS n", *results)
+    return lookup(quantiles, first.select(*keys, *MERGED_MOMENTS), names) if moments else quantiles
 
 
 def group_median(df: DataFrame, column: str, keys: Sequence[str], valid: Column) -> DataFrame:
@@ -80,22 +96,24 @@ def _all_known(keys: Sequence[str]) -> str:
     return " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
 
 
-def _count_cells(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
-    aggregates = ("count(*) AS _rows", "min(value) AS _low", "max(value) AS _high")
+def _count_cells(values: DataFrame, keys: Sequence[str], cell: str, *more: str) -> DataFrame:
+    aggregates = ("count(*) AS _rows", "min(value) AS _low", "max(value) AS _high", *more)
     return values.groupBy(*keys, F.expr(f"{cell} AS _cell")).agg(*map(F.expr, aggregates)).drop("_cell")
 
 
-def _count_on_log_scale(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _count_on_log_scale(values: DataFrame, keys: Sequence[str], moments: bool) -> DataFrame:
     """Each group's cells, with the group's size in `_n` and the number of lower values in `_before`."""
     from_lowest = f"PARTITION BY {', '.join(keys)} ORDER BY _low ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return _count_cells(values, keys, f"int({LOG_CELL})").selectExpr(
-        *keys,
-        f"sum(_rows) OVER ({from_lowest} UNBOUNDED FOLLOWING) AS _n",
-        f"sum(_rows) OVER ({from_lowest} CURRENT ROW) - _rows AS _before",
-        "_rows",
-        "_low",
-        "_high",
-    )
+    in_group = f"OVER ({from_lowest} UNBOUNDED FOLLOWING)"
+    of_cell = []
+    of_group = [f"sum(_rows) {in_group} AS _n", f"sum(_rows) OVER ({from_lowest} CURRENT ROW) - _rows AS _before"]
+    if moments:
+        of_cell += ["sum(value) AS _sum", f"{sample_sd_sql('value')} AS _sd"]
+        of_group += [
+            f"sum(_sum) {in_group} / sum(_rows) {in_group} AS _mean",
+            f"nullif(max(greatest(_high, -_low)) {in_group}, 0) AS _unit",
+        ]
+    return _count_cells(values, keys, f"int({LOG_CELL})", *of_cell).selectExpr("*", *of_group)
 
 
 def _candidates(df: DataFrame, columns: Sequence[str], by: Sequence[str], undecided: list[Row]) -> DataFrame:
@@ -122,11 +140,13 @@ def _split_cells(cells: DataFrame, inside: DataFrame, keys: Sequence[str]) -> Da
     )
 
 
-def _keep_wanted(cells: DataFrame, keys: Sequence[str], probabilities: Iterable[float]) -> DataFrame:
-    """One row per group, listing the cells that hold the ranks around a quantile: two each at most."""
+def _keep_wanted(
+    cells: DataFrame, keys: Sequence[str], probabilities: Iterable[float], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """One row per group, with the `aggregates` and the cells that hold the ranks around a quantile: two each."""
     wanted = (f"(ceil({_rank(p)}) >= _before AND floor({_rank(p)}) < _before + _rows)" for p in probabilities)
-    listed = F.expr("collect_list(struct(_before, _rows, _low, _high)) AS _cells")
-    return cells.where(" OR ".join(wanted)).groupBy(*keys, "_n").agg(listed)
+    listed = {"_cells": f"collect_list(if({' OR '.join(wanted)}, struct(_before, _rows, _low, _high), NULL))"}
+    return cells.groupBy(*keys, "_n").agg(*(F.expr(sql).alias(name) for name, sql in {**listed, **aggregates}.items()))
 
 
 def _rank(probability: float) -> str:

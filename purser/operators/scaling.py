@@ -40,6 +40,8 @@ def standardize(
     moments = column_moments(df, present) if moments is None else moments
 
     def score(name: str) -> Column:
+        if name not in moments:
+            return F.expr("double(NULL)")
         mean, deviation = double_sql(moments[name].mean), double_sql(moments[name].sd or None)
         return F.expr(f"({finite_sql(name)} - {mean}) / {deviation}")
 

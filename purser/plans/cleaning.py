@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from purser.functions.numeric import finite
 from purser.functions.text import normalize_case, null_outside_domain, replace_sentinels
-from purser.operators.impute import GroupFill, column_medians, fill_constant
+from purser.operators.columns import unknown_sql
+from purser.operators.impute import GroupFill, column_medians, fill_constant, impute_mode, learn_together
 from purser.operators.joins import lookup
-from purser.operators.profile import missing_report, mode, rule_violations
+from purser.operators.profile import blank_sql, mode, violation_sql
 from purser.operators.quantiles import MEDIAN, column_quantiles
-from purser.operators.reshape import complete_report
+from purser.operators.reshape import complete_report, measure_columns
 from purser.operators.scaling import moments_sql
 from purser.parallel import concurrently
 from purser.plans import rules
+from purser.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -72,9 +74,7 @@ class GroupedCleaner:
         """Take the statistics from distinct passengers. This runs jobs; `apply` reads nothing."""
         basis = _drop_invalid_ports(normalize(passengers))
         fills = [fill for fill in rules.GROUP_FILLS if fill.column in basis.columns]
-        learners = (partial(fill.learn, basis) for fill in fills)
-        port, *medians = concurrently(basis.sparkSession, partial(_commonest_port, basis), *learners)
-        return cls(port, dict(zip(fills, medians)))
+        return cls(*learn_together(basis, fills, ["embarked"] if "embarked" in basis.columns else []))
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Standardise and fill a table or a stream. Other columns pass through."""
@@ -117,16 +117,26 @@ def clean_simple(passengers: DataFrame) -> DataFrame:
     return SimpleCleaner.learn(passengers).apply(passengers)
 
 
-def log_gaps(passengers: DataFrame) -> None:
-    """Log the null and empty values of each column, which filling is about to hide."""
-    for gap in missing_report(passengers).collect():
-        log.info("before filling, %s has %d null and %d empty values", gap.column_name, gap.null_count, gap.blank_count)
-
-
-def log_impossible_values(passengers: DataFrame) -> None:
-    """Log how many values break each validity rule."""
-    for column, rule, count in rule_violations(passengers, rules.IMPOSSIBLE_VALUES).collect():
-        log.info("before filling, %s has %d impossible values (%s)", column, count, rule)
+def clean_counts(counts: DataFrame) -> DataFrame:
+    """Grouped cleaning of sex and port, for a table that says in `n` how many passengers each row stands for."""
+    return impute_mode(_drop_invalid_ports(normalize(counts)), "embarked", weight="n")
+
+
+def audit(passengers: DataFrame, output: str) -> None:
+    """Store at `output`, and log, what filling is about to hide: each column's null, empty and impossible values."""
+    counts = {}
+    for field in passengers.schema:
+        rule = rules.IMPOSSIBLE_VALUES.get(field.name)
+        counts[field.name] = {
+            "null_count": f"count_if({unknown_sql(field)})",
+            "blank_count": f"count_if({blank_sql(field)})",
+            "impossible_count": f"count_if({violation_sql(field.name, rule)})" if rule else "bigint(NULL)",
+        }
+    report = StoredTable(passengers.sparkSession, output).write(measure_columns(passengers, counts).drop("ordinal"))
+    for name, nulls, blanks, impossible in report.collect():
+        log.info("before filling, %s has %d null and %d empty values", name, nulls, blanks)
+        if rule := rules.IMPOSSIBLE_VALUES.get(name):
+            log.info("before filling, %s has %d impossible values (%s)", name, impossible, rule.label)
 
 
 def grouped_fill_values(passengers: DataFrame) -> DataFrame:

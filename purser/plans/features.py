@@ -2,18 +2,17 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from purser.functions.sql import finite_sql
 from purser.operators.encoding import Levels, discover_levels, indicator_dictionary, one_hot, one_hot_sparse
-from purser.operators.outliers import iqr_fences, winsorize
+from purser.operators.outliers import winsorize, with_fences
+from purser.operators.quantiles import QUARTILES, column_quantiles
 from purser.operators.reshape import measure_columns
-from purser.operators.scaling import column_moments, moments_sql, standardize
-from purser.parallel import concurrently
+from purser.operators.scaling import moments_sql, standardize
 from purser.plans import rules
 from purser.plans.cleaning import CLEANED_COLUMNS, GroupedCleaner, clean_grouped, clean_simple
 from purser.plans.traits import TRAITS, age_band, distinct_passengers, with_family_traits
@@ -48,14 +47,15 @@ GROUPED = Recipe(clean_grouped, (*CLEANED_COLUMNS, "title"))
 SIMPLE = Recipe(clean_simple, (*CLEANED_COLUMNS, "title", "cabin_available"))
 
 
-def _fences_and_moments(cleaned: DataFrame, clamped: list[str], scaled: list[str]) -> list:
-    spark = cleaned.sparkSession
-    return concurrently(spark, partial(iqr_fences, cleaned, clamped), partial(column_moments, cleaned, scaled))
+def _fences_and_moments(cleaned: DataFrame) -> tuple[DataFrame, dict[str, Row]]:
+    """What it takes to clamp and to scale fare and age, both from the same passes."""
+    fences = with_fences(column_quantiles(cleaned, ["fare", "age"], QUARTILES, moments=True))
+    return fences, {row.column_name: row for row in fences.collect()}
 
 
 def derive_features(cleaned: DataFrame) -> DataFrame:
     """Add clamped fare and age, the log fare, the scaled age and the age band; traits follow the measures."""
-    fences, moments = _fences_and_moments(cleaned, clamped=["fare", "age"], scaled=["age"])
+    fences, moments = _fences_and_moments(cleaned)
     scaled = standardize(winsorize(cleaned, ["fare", "age"], fences), ["age"], moments, suffix="_scaled")
     derived = scaled.withColumns({"fare_log": F.log1p("fare"), "age_group": age_band()})
     traits = [name for name in TRAITS if name in cleaned.columns]
@@ -94,7 +94,7 @@ def prepare_from_training(holdout: DataFrame, training: DataFrame) -> DataFrame:
     """Fill, clamp and scale age and fare of `holdout` with statistics of `training` alone, so nothing leaks."""
     measures = ["age", "fare"]
     cleaner = GroupedCleaner.learn(training)
-    fences, moments = _fences_and_moments(cleaner.apply(training), clamped=measures, scaled=measures)
+    fences, moments = _fences_and_moments(cleaner.apply(training))
     return standardize(winsorize(cleaner.apply(holdout), measures, fences), measures, moments)
 
 

@@ -1,4 +1,4 @@
-"""Who survived: rates, shares and cross tables."""
+"""Who survived: rates, shares and cross tables. A `weight` column says how many passengers a row stands for."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,23 +66,24 @@ def by_ticket(passengers: DataFrame) -> DataFrame:
     return _rates_of_labelled(booked, ["ticket"]).drop("rate_label").withColumn("share", F.col("n") / everyone)
 
 
-def category_shares(cleaned: DataFrame, ports: DataFrame) -> DataFrame:
+def category_shares(cleaned: DataFrame, ports: DataFrame, weight: str | None = None) -> DataFrame:
     """Count, share and display label of each outcome, class, sex and port."""
     fixed = [(column, *entry) for column, labels in rules.DISPLAY_LABELS.items() for entry in labels.items()]
     port_names = ports.where(F.col("port_code").isin(*rules.PORTS)).selectExpr("'embarked'", "port_code", "port_name")
     labels = local_table(cleaned.sparkSession, fixed, "column_name string, level string, label string")
-    shares = lookup(frequency(cleaned, ["survived", *BACKGROUND]), labels.union(port_names), ["column_name", "level"])
+    counts = frequency(cleaned, ["survived", *BACKGROUND], weight)
+    shares = lookup(counts, labels.union(port_names), ["column_name", "level"])
     return shares.select("column_name", "level", "label", "n", "share")
 
 
-def outcome_crosstabs(cleaned: DataFrame) -> DataFrame:
+def outcome_crosstabs(cleaned: DataFrame, weight: str | None = None) -> DataFrame:
     """Class, sex and port against the outcome, in counts and in percent of all passengers."""
-    return crosstab(cleaned, BACKGROUND, "survived")
+    return crosstab(cleaned, BACKGROUND, "survived", weight)
 
 
-def outcome_percent_matrix(cleaned: DataFrame) -> DataFrame:
+def outcome_percent_matrix(cleaned: DataFrame, weight: str | None = None) -> DataFrame:
     """The percentages of `outcome_crosstabs`, with one column per outcome."""
-    return crosstab_percent(cleaned, BACKGROUND, "survived", {0: "died_pct", 1: "survived_pct"})
+    return crosstab_percent(cleaned, BACKGROUND, "survived", {0: "died_pct", 1: "survived_pct"}, weight)
 
 
 def outcome_shares(passengers: DataFrame) -> DataFrame:

@@ -1,32 +1,39 @@
 """Cleaned lists, and reports on what cleaning does to them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.functions.sql import double_sql
+from purser.operators.columns import drop_columns
 from purser.operators.encoding import distinct_values
 from purser.operators.outliers import winsorize, with_fences
 from purser.operators.rows import deduplicate
 from purser.operators.sketches import approx_quartiles
+from purser.parallel import concurrently
 from purser.plans import cleaning
-from purser.plans.profiling import without_free_text
+from purser.plans.profiling import FREE_TEXT, without_free_text
 from purser.plans.survival import BACKGROUND
 from purser.queries.inputs import records, staged_passengers
-from purser.workspace import settle, stage
+from purser.workspace import new_location, settle, stage
+
+
+def _audit_and_clean(raw: DataFrame, clean: Callable[[DataFrame], DataFrame], output: str | None) -> DataFrame:
+    spark = raw.sparkSession
+    passengers = stage(deduplicate(without_free_text(raw)))
+    audit = partial(cleaning.audit, passengers, output or new_location(spark))
+    return concurrently(spark, partial(clean, drop_columns(passengers, FREE_TEXT)), audit)[0]
 
 
-def clean_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeats, log gaps and impossible values, then fill port, fare and age from group statistics."""
-    passengers = stage(deduplicate(without_free_text(records(spark, data_dir))))
-    cleaning.log_gaps(passengers)
-    cleaning.log_impossible_values(passengers)
-    return cleaning.clean_grouped(passengers.select(*cleaning.CLEANED_COLUMNS))
+def clean_grouped(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Remove repeats, store counts of gaps and impossible values, then fill port, fare and age by groups."""
+    return _audit_and_clean(records(spark, data_dir), cleaning.clean_grouped, output)
 
 
-def clean_simple(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeats, log gaps, then fill them with defaults, the median fare and the commonest port."""
-    passengers = stage(deduplicate(without_free_text(records(spark, data_dir))))
-    cleaning.log_gaps(passengers)
-    return cleaning.clean_simple(passengers.select(*cleaning.CLEANED_COLUMNS))
+def clean_simple(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Remove repeats, store counts of the gaps, then fill them with defaults, the median and the commonest port."""
+    return _audit_and_clean(records(spark, data_dir), cleaning.clean_simple, output)
 
 
 def cleaned_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:

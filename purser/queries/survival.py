@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from purser.operators.frequencies import grouped_counts
 from purser.plans import survival
-from purser.plans.cleaning import clean_grouped, clean_simple
+from purser.plans.cleaning import clean_counts, clean_grouped, clean_simple
 from purser.queries.inputs import passengers, records, staged_passengers
 from purser.sources.tables import read_table
+from purser.workspace import settle
 
 
-def _cleaned_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_grouped(staged_passengers(spark, data_dir, "survived", *survival.BACKGROUND))
+def _category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One count by the four categories holds all that their reports need, so the list is read once."""
+    categories = ["survived", *survival.BACKGROUND]
+    return clean_counts(settle(grouped_counts(passengers(spark, data_dir, *categories), categories)))
 
 
 def survival_by_age_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,17 +55,17 @@ def ticket_survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, share and display label of each outcome, class, sex and port in the cleaned list."""
-    return survival.category_shares(_cleaned_categories(spark, data_dir), read_table(spark, data_dir, "ports"))
+    return survival.category_shares(_category_counts(spark, data_dir), read_table(spark, data_dir, "ports"), "n")
 
 
 def outcome_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross class, sex and port with the outcome, in counts and in percent of all passengers."""
-    return survival.outcome_crosstabs(_cleaned_categories(spark, data_dir))
+    return survival.outcome_crosstabs(_category_counts(spark, data_dir), "n")
 
 
 def outcome_percent_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set class, sex and port against the outcome as matrices, in percent of all passengers."""
-    return survival.outcome_percent_matrix(_cleaned_categories(spark, data_dir))
+    return survival.outcome_percent_matrix(_category_counts(spark, data_dir), "n")
 
 
 def outcome_shares_within(spark: SparkSession, data_dir: str) -> DataFrame:
