@@ -100,8 +100,8 @@ def surviving_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[t
     for start, end in spans(partners, PAIRS_AT_ONCE):
         left = np.repeat(np.arange(start, end), partners[start:end])
         right = ranges(first_partner[start:end], partners[start:end])
-        sizes_fit = 100 * np.minimum(size[left], size[right]) >= similarity.percent * np.maximum(size[left], size[right])
-        is_open = sizes_fit & (label[left] != label[right])
+        smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
+        is_open = (100 * smaller >= similarity.percent * larger) & (label[left] != label[right])
         left, right = left[is_open], right[is_open]
         is_first_meeting = (band_keys[left] == band_keys[right]).argmax(axis=1) >= band[left]
         yield _prune(signatures, left[is_first_meeting], right[is_first_meeting], similarity)

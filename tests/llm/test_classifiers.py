@@ -23,7 +23,8 @@ def ngrams(text):
 
 def test_posteriors_equal_those_of_naive_bayes_on_plain_counts(spark):
     training = [(0, "Abba, dab", "x"), (0, "Abba, dab", "x"), (1, "bad cäb", "y"), (2, "cc", None), (None, "ba", "y")]
-    model = language.train_language_model(documents(spark, training, LABELLED), max_order=3, bucket_bits=20, smoothing=2)
+    labelled = documents(spark, training, LABELLED)
+    model = language.train_language_model(labelled, max_order=3, bucket_bits=20, smoothing=2)
 
     def joint(text, lang):
         own = [sample for _, sample, label in training if label == lang]
@@ -34,7 +35,8 @@ def test_posteriors_equal_those_of_naive_bayes_on_plain_counts(spark):
     for text in texts:
         best = max("xy", key=lambda lang: joint(text, lang))
         expected.append((text, best, joint(text, best) / (joint(text, "x") + joint(text, "y"))))
-    assert_rows(language.identify_language(documents(spark, texts), model).select("text", "lang_pred", "score"), expected)
+    predicted = language.identify_language(documents(spark, texts), model)
+    assert_rows(predicted.select("text", "lang_pred", "score"), expected)
 
 
 def test_unseen_texts_get_their_language_and_texts_without_letters_none(spark):
@@ -87,7 +89,8 @@ def test_odd_texts_are_scored_whole(spark, forum, model):
     long = (forum[1][0] + " ") * 4000
     rows = [(1, None), (2, ""), (3, "?!"), (4, long), (5, long + "“ZORQT!”"), (None, "Wuxvy."), (None, "Wuxvy.")]
     not_unicode = spark.range(6, 7).select("id", F.unhex(F.lit("61FF")).cast("string"))
-    scored = toxicity.score_toxicity(documents(spark, rows).select("doc_id", "text").union(not_unicode), model).collect()
+    docs = documents(spark, rows).select("doc_id", "text").union(not_unicode)
+    scored = toxicity.score_toxicity(docs, model).collect()
     assert Counter(row.doc_id for row in scored if row.predicted) == {5: 1, None: 2}
     assert len(scored) == 8 and all(0 <= row.score <= 1 for row in scored)
 

@@ -55,7 +55,9 @@ def test_no_documents_give_no_components(spark):
     assert near_dedup.near_duplicates(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("shared, miss_probability, survivors", [(80, 1e-7, range(300, 301)), (80, 0.2, range(50, 290)), (55, 1e-7, range(1))])
+@pytest.mark.parametrize(
+    "shared, miss_probability, survivors", [(80, 1e-7, [300]), (80, 0.2, range(50, 290)), (55, 1e-7, [0])]
+)
 def test_pruning_keeps_pairs_at_the_threshold_as_surely_as_asked(shared, miss_probability, survivors):
     rng, similarity = random.Random(1), Similarity(shingle_words=1, miss_probability=miss_probability)
     texts = [f"{common} {prose(rng, 90 - shared)}" for common in [prose(rng, shared) for _ in range(300)] for _ in "ab"]

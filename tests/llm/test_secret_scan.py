@@ -33,7 +33,8 @@ def findings(scanned, *key):
 
 def test_spans_equal_brute_force(spark, tmp_path):
     rng = random.Random(5)
-    parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "TEST0000", "ab01" * 4]
+    parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é"]
+    parts += ["AKIA", "TEST0000", "ab01" * 4]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(500)]
     texts += [None, "", "token=token: notasecret", "token=" + "f" * 32, "😀 secret=madeupvalue " * 20_000]
     texts += ["AKIATESTTESTTEST"] * 300
@@ -52,8 +53,9 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     history = [("a", 1, "x 12"), ("a", 2, "Y"), ("b", 2, "x 12"), ("a", 3, "x 12"), ("c", 3, "Z 3")]
 
     def scan(rows, *rules):
-        result = findings(scan_versions(table(spark, VERSIONS, rows), ["path", "commit"], ledger, rules), "path", "commit")
-        return result, sum(len(entry.rules) for entry in read_ledger(spark, ledger).collect())
+        scanned = scan_versions(table(spark, VERSIONS, rows), ["path", "commit"], ledger, rules)
+        pairs = sum(len(entry.rules) for entry in read_ledger(spark, ledger).collect())
+        return findings(scanned, "path", "commit"), pairs
 
     assert scan(history[:3], digits) == ({("a", 1): [("digits", 2, 4)], ("a", 2): [], ("b", 2): [("digits", 2, 4)]}, 2)
     assert scan(history, digits)[1] == 3

@@ -49,8 +49,8 @@ def test_documents_and_sequences_read_back_as_written(spark, vocabulary, tmp_pat
     rng, encode = random.Random(9), library_ids(vocabulary)
     rows = [(None, "no id"), (-5, None), (-4, ""), (-3, "# #"), (-2, "twice"), (-2, "twice"), (-1, prose(rng, 5000))]
     rows += [(doc_id, prose(rng, rng.randint(1, 9))) for doc_id in range(200)]
-    folder = str(tmp_path)
-    manifest = sorted(write_token_files(documents(spark, rng.sample(rows, len(rows))), folder, vocabulary, LAYOUT).collect())
+    folder, shuffled = str(tmp_path), documents(spark, rng.sample(rows, len(rows)))
+    manifest = sorted(write_token_files(shuffled, folder, vocabulary, LAYOUT).collect())
     (tmp_path / "shard-000000-of-a-failed-attempt.arrow").write_bytes(b"ARROW1")
 
     ids = [[*encode(text), 2] for _, text in rows]

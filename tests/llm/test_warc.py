@@ -112,8 +112,10 @@ def test_a_fault_in_the_frames_ends_the_archive(ending, fault):
 def test_pages_survive_the_round_trip_with_large_copies_as_revisits(spark, tmp_path):
     large, small, tricky = "é" * 500, "é" * 499 + "x", "a\r\n\r\nWARC/1.1\r\n\r\n\0" * 100_000
     pages = [(number, f"http://example.org/{number}", large) for number in range(300)]
-    pages += [(300, None, small), (301, "", small), (302, "http://x/ a\r\nB: ü", None), (-1, "u", ""), (303, "u", tricky)]
-    manifest = warc.write_pages(documents(spark, [*pages, pages[5], (None, "u", "no id")], PAGES), str(tmp_path / "a b"))
+    pages += [(300, None, small), (301, "", small), (302, "http://x/ a\r\nB: ü", None)]
+    pages += [(-1, "u", ""), (303, "u", tricky)]
+    delivered = documents(spark, [*pages, pages[5], (None, "u", "no id")], PAGES)
+    manifest = warc.write_pages(delivered, str(tmp_path / "a b"))
     index = warc.page_index(warc.read_records(manifest))
 
     def expected(page_id, html):
