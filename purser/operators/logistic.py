@@ -152,9 +152,8 @@ def _terms(design: Design, predictors: Sequence[str], baselines: Mapping[str, st
 
 def _fit(full: Design, predictors: Sequence[str], baselines: Mapping[str, str]) -> tuple[Design, Fit, Ending]:
     """Leave out the dependent columns and maximise. Where a baseline has no rows, the last level is dependent."""
-    present = {
-        name: baselines[name] if baselines.get(name) in levels else max(levels) for name, levels in full.outcomes.items()
-    }
+    present = {name: max(levels) for name, levels in full.outcomes.items()}
+    present |= {name: level for name, level in baselines.items() if level in full.outcomes[name]}
     zeros, ones = np.maximum(list(full.outcomes[full.columns.widest].values()), ABSENT_OUTCOME).T
     origin = np.concatenate([np.log(ones / zeros), np.zeros(len(full.columns.predictors))])
     gram, (start,) = concurrently(full.blocks.sparkSession, full.balanced_gram, lambda: full.likelihoods([origin]))

@@ -9,7 +9,7 @@ from purser.functions.distributions import chi_square_p_value, t_critical_value,
 from purser.functions.sql import finite_sql, quoted
 from purser.operators.frequencies import level_counts
 from purser.operators.joins import lookup
-from purser.operators.reshape import complete_columns, measure_columns
+from purser.operators.reshape import complete_columns, measure_columns, stack_numbers
 from purser.operators.scaling import moments_sql
 from purser.workspace import settle
 
@@ -85,3 +85,38 @@ def welch_t_test(
         "difference - margin AS ci_low",
         "difference + margin AS ci_high",
     )
+
+
+def rank_sum_test(df: DataFrame, columns: Sequence[str], group: str, sides: Sequence) -> DataFrame:
+    """The two-sided test of Wilcoxon, Mann and Whitney for each column, which assumes no normal distribution.
+
+    Gives `(column_name, n_first, n_second, w, superiority, z, p_value)`. `w` counts the pairs in which the first of
+    the two `sides` of `group` has the greater value, ties counting half, and `superiority` is their share. `z` is
+    corrected for ties and continuity, and is null without pairs or if all values are equal.
+
+    No pair is formed and no row is ranked. The distinct values are counted and cut into sorted ranges; each range
+    counts the pairs within it, and those between ranges follow from the ranges' totals.
+    """
+    key = F.col(quoted(group))
+    values = stack_numbers(df.where(key.isin(*sides)), columns, [group]).groupBy("column_name", "value")
+    counts = values.agg(F.count_if(key == sides[0]).alias("n_first"), F.count_if(key == sides[1]).alias("n_second"))
+    tied = "cast(n_first + n_second AS decimal(38, 0))"
+    ranged = counts.repartitionByRange("column_name", "value").selectExpr(
+        "*", "spark_partition_id() AS part", "0.5D * n_first * n_second AS w", f"{tied} * {tied} * {tied} AS cubes"
+    )
+    totals = _merge_in_order(_merge_in_order(ranged, ["column_name", "part"], "value"), ["column_name"], "part")
+    tests = (
+        complete_columns(totals, columns, counts=["n_first", "n_second", "w"])
+        .selectExpr("*", "double(n_first + n_second) AS n", "nullif(double(n_first) * n_second, 0) AS pairs")
+        .selectExpr("*", "w - pairs / 2 AS d", f"double(nullif({tied} * {tied} * {tied} - cubes, 0)) AS untied")
+        .selectExpr("*", "(d - sign(d) / 2) / sqrt(pairs / 12 * try_divide(untied, n * (n - 1))) AS z")
+        .withColumn("p_value", chi_square_p_value(F.expr("z * z"), F.lit(1)))
+    )
+    return tests.selectExpr("column_name", "n_first", "n_second", "w", "w / pairs AS superiority", "z", "p_value")
+
+
+def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Sum up parts that cover rising values. Each first-side value also beats the second side of all earlier parts."""
+    below = f"sum(n_second) OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) - n_second"
+    wins = parts.withColumn("w", F.expr(f"w + double(n_first) * ({below})"))
+    return wins.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_first", "n_second", "w", "cubes")))

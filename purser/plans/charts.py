@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from purser.operators.density import density
 from purser.operators.histograms import histogram_by_count, histogram_by_width, pair_bins, pretty_histograms
 from purser.operators.outliers import box_outliers, box_stats, winsorize
+from purser.operators.reshape import stack_numbers
 from purser.operators.rows import deduplicate
 from purser.plans import rules
 
@@ -51,6 +52,13 @@ def outcome_boxes(cleaned: DataFrame) -> DataFrame:
     return box_stats(cleaned, ["age", "fare"], by=["survived"])
 
 
+def outcome_outliers(cleaned: DataFrame) -> DataFrame:
+    """The passengers drawn as points beside `outcome_boxes`."""
+    values = stack_numbers(cleaned, ["age", "fare"], ["passenger_id", "survived"])
+    measures = values.selectExpr("column_name AS measure", "passenger_id", "survived", "value")
+    return box_outliers(measures, "value", ["measure", "survived"]).withColumnRenamed("measure", "column_name")
+
+
 def outcome_densities(cleaned: DataFrame) -> DataFrame:
     """Density curves of age and fare for each outcome."""
     return density(cleaned, ["age", "fare"], by=["survived"])

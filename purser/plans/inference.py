@@ -8,7 +8,7 @@ from purser.operators.correlation import correlated_pairs, correlation, correlat
 from purser.operators.joins import agreed_values
 from purser.operators.logistic import LogisticModel, logistic_regression
 from purser.operators.reshape import measure_columns
-from purser.operators.significance import chi_square, welch_t_test
+from purser.operators.significance import chi_square, rank_sum_test, welch_t_test
 from purser.plans import rules
 from purser.plans.cleaning import SimpleCleaner
 from purser.sources.exports import PassengerCsv
@@ -52,6 +52,11 @@ def outcome_mean_tests(cleaned: DataFrame) -> DataFrame:
     return _name_sides(welch_t_test(cleaned, ["age", "fare"], "survived", sides=(0, 1)), "died", "survived")
 
 
+def outcome_rank_tests(cleaned: DataFrame) -> DataFrame:
+    """Whether those who died tend to be older, or to have paid more, than those who survived."""
+    return _name_sides(rank_sum_test(cleaned, ["age", "fare"], "survived", sides=(0, 1)), "died", "survived")
+
+
 def compare_lists(training: DataFrame, holdout: DataFrame) -> DataFrame:
     """Whether the two lists differ in the mean of any measure."""
     both = training.withColumn("list", F.lit("train")).unionByName(holdout.withColumn("list", F.lit("holdout")))

@@ -4,17 +4,23 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purser.functions.text import is_present
 from purser.operators.changes import ChangeLog
+from purser.operators.columns import cast_columns
+from purser.operators.encoding import with_codes
 from purser.operators.joins import agreed_values, attach_columns
 from purser.operators.reshape import measure_columns
 from purser.operators.rows import append_rows, check_same_columns, deduplicate, latest_versions
-from purser.sources.deliveries import parse_lines
+from purser.plans.cleaning import normalize
+from purser.sources import undeclared
+from purser.sources.deliveries import DECIMAL_PATTERN, parse_lines
 from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import CSV_HEADERS, DELIVERIES, LABELS, PASSENGERS, UPDATES, conform
 from purser.sources.store import StoredTable
+from purser.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +70,39 @@ def load_deliveries(files: DataFrame, output: str) -> DataFrame:
         return StoredTable(files.sparkSession, f"{output}/passengers").write(accepted_rows(parsed))
 
 
+def load_undeclared(files: DataFrame, output: str) -> DataFrame:
+    """Every value of files without a schema, in its inferred type. Ignored lines go to `output`/ignored_lines."""
+    lines = stage(undeclared.judged_lines(conform(files, DELIVERIES, "the deliveries")))
+    ignored = StoredTable(files.sparkSession, f"{output}/ignored_lines").write(rejected_lines(lines))
+    headers, others = ignored.selectExpr("count_if(line_no = 1)", "count_if(line_no > 1)").first()
+    if headers or others:
+        log.warning("%d unreadable headers and %d ignored lines; see %s/ignored_lines", headers, others, output)
+    return undeclared.typed_cells(lines)
+
+
+def convert_types(files: DataFrame, output: str) -> DataFrame:
+    """Give delivered lines their analysis types: numbers for outcome, age and fare, and codes for the categories.
+
+    A number that cannot be read, or does not fit its type, becomes null and is counted in the row's `failed`. The
+    counts per column are stored in `output`/failures.
+    """
+    numbers, categories = ("survived", "age", "fare"), ("pclass", "sex", "embarked")
+    headers = {name: CSV_HEADERS[name] for name in (*numbers, *categories)}
+    texts = undeclared.named_fields(conform(files, DELIVERIES, "the deliveries"), headers)
+    given = texts.withColumns({f"{name}_given": is_present(F.col(name)) for name in numbers})
+    decimals = given.withColumns({name: F.when(F.col(name).rlike(DECIMAL_PATTERN), F.col(name)) for name in numbers})
+    doubles = normalize(cast_columns(decimals, dict.fromkeys(numbers, "double")))
+    typed = stage(cast_columns(doubles, {"survived": "int"}))
+
+    has_failed = {name: f"({name}_given AND {name} IS NULL)" for name in numbers}
+    counts = measure_columns(typed, {name: {"failed": f"count_if({sql})"} for name, sql in has_failed.items()})
+    for name, count in StoredTable(files.sparkSession, f"{output}/failures").write(counts.drop("ordinal")).collect():
+        log.log(logging.WARNING if count else logging.INFO, "%d values of %s could not be converted", count, name)
+    failed = " + ".join(f"int{sql}" for sql in has_failed.values())
+    coded = (column for name in categories for column in (name, f"{name}_code"))
+    return with_codes(typed, categories).selectExpr("file_id", "line_no", *numbers, f"{failed} AS failed", *coded)
+
+
 def _ids(df: DataFrame, marker: str) -> DataFrame:
     return df.select("passenger_id").distinct().withColumn(marker, F.lit(True))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purser.plans import charts
 from purser.plans.cleaning import clean_grouped, clean_simple
+from purser.plans.features import GROUPED, SIMPLE, Recipe
 from purser.queries.inputs import key_features, records, staged_passengers
 
 
@@ -48,17 +49,38 @@ def outcome_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.outcome_boxes(clean_simple(staged_passengers(spark, data_dir, "survived", "age", "fare")))
 
 
-def outcome_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passengers whose age or fare lies beyond the fences of those who shared their outcome."""
+    listed = staged_passengers(spark, data_dir, "passenger_id", "survived", "age", "fare")
+    return charts.outcome_outliers(clean_simple(listed))
+
+
+def outcome_densities(spark: SparkSession, data_dir: str, recipe: Recipe = GROUPED) -> DataFrame:
     """Trace smooth density curves of cleaned age and fare for each outcome."""
     listed = staged_passengers(spark, data_dir, "survived", "pclass", "sex", "age", "fare")
-    return charts.outcome_densities(clean_grouped(listed))
+    return charts.outcome_densities(recipe.clean(listed))
+
+
+def simple_outcome_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the same curves after simple cleaning, whose one default age shows as a peak."""
+    return outcome_densities(spark, data_dir, SIMPLE)
 
 
-def pair_plot_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_plot_densities(spark: SparkSession, data_dir: str, recipe: Recipe = SIMPLE) -> DataFrame:
     """Trace a density curve for each of the eight key features: the diagonal of the pair plot."""
-    return charts.pair_plot_densities(key_features(spark, data_dir))
+    return charts.pair_plot_densities(key_features(spark, data_dir, recipe))
 
 
-def pair_plot_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouped_pair_plot_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the diagonal of the pair plot after grouped cleaning."""
+    return pair_plot_densities(spark, data_dir, GROUPED)
+
+
+def pair_plot_bins(spark: SparkSession, data_dir: str, recipe: Recipe = SIMPLE) -> DataFrame:
     """Count every pair of key features on a twenty by twenty grid: the scatter panels of the pair plot."""
-    return charts.pair_plot_bins(key_features(spark, data_dir))
+    return charts.pair_plot_bins(key_features(spark, data_dir, recipe))
+
+
+def grouped_pair_plot_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the scatter panels of the pair plot after grouped cleaning."""
+    return pair_plot_bins(spark, data_dir, GROUPED)

@@ -1,7 +1,7 @@
 """The results of the exact chart queries, stated for DuckDB."""
 
 from purser.queries.cleaning_sql import GROUP_FILLED, SIMPLY_FILLED
-from purser.queries.features_sql import FEATURES_GROUPED, FEATURES_SIMPLE, PREPARE_SIMPLE
+from purser.queries.features_sql import FEATURES_GROUPED, FEATURES_SIMPLE, PREPARE_GROUPED, PREPARE_SIMPLE
 from purser.queries.inputs_sql import FINITE_RECORDS, stacked
 
 AGE_HISTOGRAM = """
@@ -84,13 +84,28 @@ SIMPLE_WINSORIZED_BOX_COMPARISON = _boxes(FEATURES_SIMPLE, "fare, age, fare_w, a
 
 OUTCOME_BOX_STATS = _boxes(SIMPLY_FILLED, "age, fare", "column_name, survived")
 
+OUTCOME_BOX_OUTLIERS = f"""
+    SELECT column_name, passenger_id, survived, value, if(value < lower_fence, 'low', 'high') AS side,
+           if(value < lower_fence, lower_fence, upper_fence) AS fence
+    FROM ({_fenced(SIMPLY_FILLED, "age, fare", "column_name, survived")})
+    WHERE value NOT BETWEEN lower_fence AND upper_fence
+"""
+
 KEY_FEATURES = "survived, age, fare, family_size, fare_per_person, sex_male, embarked_q, embarked_s"
 
-PAIR_PLOT_BINS = f"""
-    WITH binned AS MATERIALIZED (
-        SELECT passenger_id, column_name, ordinal, {EQUAL_BIN} AS bin
-        FROM (SELECT *, min(value) OVER (PARTITION BY ordinal) AS low, max(value) OVER (PARTITION BY ordinal) AS high
-              FROM ({stacked(PREPARE_SIMPLE, KEY_FEATURES)}) WHERE value IS NOT NULL))
-    SELECT x.column_name AS column_x, y.column_name AS column_y, x.bin AS x_bin, y.bin AS y_bin, count(*) AS n
-    FROM binned x JOIN binned y ON x.passenger_id = y.passenger_id AND x.ordinal < y.ordinal GROUP BY ALL
-"""
+
+def _pair_bins(rows: str) -> str:
+    return f"""
+        WITH binned AS MATERIALIZED (
+            SELECT passenger_id, column_name, ordinal, {EQUAL_BIN} AS bin
+            FROM (SELECT *, min(value) OVER (PARTITION BY ordinal) AS low,
+                         max(value) OVER (PARTITION BY ordinal) AS high
+                  FROM ({stacked(rows, KEY_FEATURES)}) WHERE value IS NOT NULL))
+        SELECT x.column_name AS column_x, y.column_name AS column_y, x.bin AS x_bin, y.bin AS y_bin, count(*) AS n
+        FROM binned x JOIN binned y ON x.passenger_id = y.passenger_id AND x.ordinal < y.ordinal GROUP BY ALL
+    """
+
+
+PAIR_PLOT_BINS = _pair_bins(PREPARE_SIMPLE)
+
+GROUPED_PAIR_PLOT_BINS = _pair_bins(PREPARE_GROUPED)

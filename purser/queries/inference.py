@@ -7,7 +7,7 @@ from purser.operators.logistic import LogisticModel
 from purser.operators.odds import odds_ratios
 from purser.plans import inference, rules
 from purser.plans.cleaning import clean_simple, normalize
-from purser.plans.features import GROUPED, SIMPLE
+from purser.plans.features import GROUPED, SIMPLE, Recipe
 from purser.queries.inputs import encoded, key_features, passengers, records, staged_passengers
 from purser.sources.tables import read_table
 from purser.workspace import new_location
@@ -33,9 +33,14 @@ def correlated_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.redundant_features(encoded(spark, data_dir, SIMPLE))
 
 
-def pair_plot_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_plot_correlations(spark: SparkSession, data_dir: str, recipe: Recipe = SIMPLE) -> DataFrame:
     """Correlate the eight key features and test each correlation against zero."""
-    return inference.key_feature_correlations(key_features(spark, data_dir))
+    return inference.key_feature_correlations(key_features(spark, data_dir, recipe))
+
+
+def grouped_pair_plot_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate and test the key features after grouped cleaning."""
+    return pair_plot_correlations(spark, data_dir, GROUPED)
 
 
 def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +53,11 @@ def welch_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.outcome_mean_tests(clean_simple(staged_passengers(spark, data_dir, "survived", "age", "fare")))
 
 
+def rank_sum_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test by ranks whether age and fare differ between the outcomes, which suits a skewed measure like the fare."""
+    return inference.outcome_rank_tests(clean_simple(staged_passengers(spark, data_dir, "survived", "age", "fare")))
+
+
 def train_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the training and hold-out lists differ in their measures, before they are combined."""
     training = passengers(spark, data_dir, *rules.MEASURES, table="train_passengers")

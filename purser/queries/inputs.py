@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.operators.encoding import one_hot
-from purser.plans import cleaning, rules
+from purser.plans import rules
 from purser.plans.features import Recipe, encode
 from purser.plans.traits import distinct_passengers
 from purser.sources.tables import read_table
@@ -35,8 +35,8 @@ def encoded(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
     return encode(features(spark, data_dir, recipe))
 
 
-def key_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pair plot's columns of the simply cleaned table, without the clamping and scaling they do not use."""
-    columns = ("survived", "age", "fare", "family_size", "fare_per_person", "sex", "embarked")
-    cleaned = cleaning.clean_simple(staged_passengers(spark, data_dir, *columns))
+def key_features(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
+    """The pair plot's columns of the cleaned list, without the clamping and scaling they do not use."""
+    columns = ("survived", "pclass", "age", "fare", "family_size", "fare_per_person", "sex", "embarked")
+    cleaned = recipe.clean(staged_passengers(spark, data_dir, *columns))
     return one_hot(cleaned, {name: rules.CATEGORY_LEVELS[name] for name in ("sex", "embarked")})

@@ -25,6 +25,16 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schemas(read_table(spark, data_dir, "passenger_files"))
 
 
+def load_csv_with_inferred_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load files that have no declared schema: every value under its header's name, in its column's inferred type."""
+    return intake.load_undeclared(read_table(spark, data_dir, "undeclared_files"), output or new_location(spark))
+
+
+def convert_column_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn delivered text into numbers and coded categories, keeping each line and counting what would not convert."""
+    return intake.convert_types(read_table(spark, data_dir, "passenger_files"), output or new_location(spark))
+
+
 def label_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ways in which hold-out passengers and their labels fail to match one to one."""
     return intake.audit_labels(*(read_table(spark, data_dir, name) for name in SOURCE_LISTS))

@@ -69,6 +69,63 @@ INFER_FILE_SCHEMAS = f"""
     GROUP BY file_id, ordinal, column_name
 """
 
+
+def _data_lines(table: str) -> str:
+    return f"""
+        SELECT * FROM ({DELIVERED_LINES.replace("passenger_files", table)})
+        QUALIFY line_no > 1 AND len(fields) = len(header) AND min(line_text) OVER (PARTITION BY file_id) <> ''
+    """
+
+
+# The k-th repeat of a name gets the k-th ending that the header does not have.
+LOAD_CSV_WITH_INFERRED_TYPES = f"""
+    WITH lines AS MATERIALIZED ({_data_lines("undeclared_files")}),
+    heads AS (SELECT *, generate_subscripts(header, 1) AS ordinal, unnest(header) AS name
+              FROM (SELECT DISTINCT file_id, header FROM lines)),
+    names AS (
+        SELECT file_id, ordinal, row_number() OVER (PARTITION BY file_id, name ORDER BY ordinal) AS turn,
+               [name] || [name || '.' || k FOR k IN range(1, len(header) + 1)
+                          IF NOT list_contains(header, name || '.' || k)] AS choices
+        FROM heads),
+    cells AS (SELECT file_id, line_no, generate_subscripts(fields, 1)::INT AS ordinal, unnest(fields) AS field
+              FROM lines),
+    types AS (
+        SELECT file_id, ordinal,
+               CASE WHEN bool_and(regexp_full_match(field, '{INTEGER_PATTERN}') AND try_cast(field AS BIGINT) NOTNULL)
+                    THEN 'integer'
+                    WHEN bool_and(regexp_full_match(field, '{DECIMAL_PATTERN}')) THEN 'double' ELSE 'text' END AS kind
+        FROM cells WHERE field NOT IN ('', 'NA') GROUP BY file_id, ordinal)
+    SELECT file_id, line_no, ordinal, choices[turn] AS column_name, coalesce(kind, 'empty') AS inferred_type,
+           if(kind = 'integer', try_cast(field AS BIGINT), NULL) AS integer_value,
+           if(kind = 'double', try_cast(field AS DOUBLE), NULL) AS double_value,
+           if(kind = 'text', nullif(field, 'NA'), NULL) AS text_value
+    FROM cells JOIN names USING (file_id, ordinal) LEFT JOIN types USING (file_id, ordinal)
+"""
+
+
+def _decimal(header: str) -> str:
+    number = f"try_cast({_field(header)} AS DOUBLE)"
+    return f"if(regexp_full_match({_field(header)}, '{DECIMAL_PATTERN}') AND isfinite({number}), {number}, NULL)"
+
+
+def _failed(name: str, header: str) -> str:
+    return f"({name} IS NULL AND coalesce({_field(header)}, '') <> '')::INT"
+
+
+def _coded(name: str) -> str:
+    return f"{name}, if({name} IS NULL, NULL, dense_rank() OVER (ORDER BY {name} NULLS LAST))::INT AS {name}_code"
+
+
+CONVERT_COLUMN_TYPES = f"""
+    SELECT file_id, line_no, survived, age, fare,
+           {_failed("survived", "Survived")} + {_failed("age", "Age")} + {_failed("fare", "Fare")} AS failed,
+           {_coded("pclass")}, {_coded("sex")}, {_coded("embarked")}
+    FROM (SELECT *, try_cast(trunc({_decimal("Survived")}) AS INT) AS survived, {_decimal("Age")} AS age,
+                 {_decimal("Fare")} AS fare, {_field("Pclass")} AS pclass, lower({_field("Sex")}) AS sex,
+                 upper({_field("Embarked")}) AS embarked
+          FROM ({_data_lines("passenger_files")}))
+"""
+
 LABELS_PER_ID = """
     SELECT passenger_id, count(*) AS label_rows, count(DISTINCT survived) AS outcomes, min(survived) AS outcome
     FROM holdout_labels GROUP BY passenger_id

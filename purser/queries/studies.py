@@ -1,8 +1,8 @@
-"""The whole studies, each returning the manifest of the tables it wrote."""
+"""The whole studies, each of which writes a folder of tables and can be resumed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from purser.plans import studies
+from purser.plans import comparison, studies
 from purser.sources.tables import SOURCE_LISTS, table_location
 from purser.workspace import new_location
 
@@ -17,3 +17,9 @@ def run_inference_study(spark: SparkSession, data_dir: str, output: str | None =
     """Run the inference study, from the three source lists to the combined CSV, tests and odds ratios."""
     training, holdout, labels = (table_location(spark, data_dir, name) for name in SOURCE_LISTS)
     return studies.infer(spark, training, holdout, labels, output or new_location(spark))
+
+
+def run_cleaning_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pair plot, densities and survival rates under both ways of cleaning, and set them side by side."""
+    records = table_location(spark, data_dir, "passenger_records")
+    return comparison.compare_cleanings(spark, records, output or new_location(spark))

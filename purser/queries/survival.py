@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purser.operators.frequencies import grouped_counts
 from purser.plans import survival
-from purser.plans.cleaning import clean_counts, clean_grouped, clean_simple
+from purser.plans.cleaning import clean_counts, clean_simple
+from purser.plans.features import GROUPED, SIMPLE, Recipe
 from purser.queries.inputs import passengers, records, staged_passengers
 from purser.sources.tables import read_table
 from purser.workspace import settle
@@ -16,10 +17,15 @@ def _category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_counts(settle(grouped_counts(passengers(spark, data_dir, *categories), categories)))
 
 
-def survival_by_age_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def survival_by_age_class(spark: SparkSession, data_dir: str, recipe: Recipe = GROUPED) -> DataFrame:
     """Give the survival rate by age band and class, with unknown ages filled from class and sex."""
     listed = staged_passengers(spark, data_dir, "survived", "pclass", "sex", "age")
-    return survival.by_age_and_class(clean_grouped(listed))
+    return survival.by_age_and_class(recipe.clean(listed))
+
+
+def simple_survival_by_age_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the survival rate by age band and class, with unknown ages set to the default."""
+    return survival_by_age_class(spark, data_dir, SIMPLE)
 
 
 def survival_by_sex_age_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ RATE_OF_ALL = f"""
 
 SURVIVAL_BY_AGE_CLASS = f"SELECT {AGE_GROUP} AS age_group, pclass, {RATE_OF_ALL} FROM ({GROUP_FILLED}) GROUP BY ALL"
 
+SIMPLE_SURVIVAL_BY_AGE_CLASS = f"""
+    SELECT {AGE_GROUP} AS age_group, pclass, {RATE_OF_ALL} FROM ({SIMPLY_FILLED}) GROUP BY ALL
+"""
+
 SURVIVAL_BY_SEX_AGE_CLASS = f"""
     SELECT sex, {AGE_GROUP} AS age_group, pclass, {RATE_OF_ALL} FROM ({SIMPLY_FILLED}) GROUP BY ALL
 """

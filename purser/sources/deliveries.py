@@ -23,8 +23,8 @@ _FIELD = f'(?:"{_INSIDE_QUOTES}"|{_BARE})'
 _WELL_FORMED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = f'"?((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
+DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 # The types that inference tells apart, each one wider than the one before.
 INFERRED_TYPES = ("empty", "integer", "double", "text")
@@ -43,7 +43,7 @@ def _fields_sql(line: str) -> str:
     return f"if({line} RLIKE r'{_WELL_FORMED_LINE}', regexp_extract_all({line} || ',', r'{_FIELD_CONTENT}'), NULL)"
 
 
-def _text_sql(field: str) -> str:
+def text_sql(field: str) -> str:
     return f"""replace({field}, '""', '"')"""
 
 
@@ -53,14 +53,14 @@ def _once(df: DataFrame, keep: list[str], columns: Mapping[str, str]) -> DataFra
     return df.selectExpr(*keep, f"inline_outer(array(struct({struct})))")
 
 
-def _split_lines(files: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
-    """`(file_id, line_no, line_text, fields, *from_header)` for each header and each non-empty line.
+def split_lines(files: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
+    """`(file_id, block, line_no, line_text, fields, *from_header)` for each header and each non-empty line.
 
-    `from_header` holds SQL over the array `header`, which is evaluated once per block and not per line.
+    `from_header` holds SQL over `first_line` and its fields `header`, evaluated once per block and not per line.
     """
     size = LINES_PER_BLOCK
     blocks = f"transform(sequence(0, int((size(lines) - 1) / {size})), k -> slice(lines, k * {size} + 1, {size}))"
-    header = f"transform(nvl({_fields_sql('first_line')}, array()), name -> {_text_sql('name')})"
+    header = f"transform(nvl({_fields_sql('first_line')}, array()), name -> {text_sql('name')})"
     per_file = ["file_id", *from_header]
     lines = (
         files.where("csv_text != ''")
@@ -68,10 +68,10 @@ def _split_lines(files: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
         .selectExpr("file_id", "lines[0] AS first_line", f"{blocks} AS blocks")
         .selectExpr("file_id", "first_line", "posexplode_outer(blocks) AS (block, lines)")
         .repartition("file_id", "block")
-        .selectExpr("file_id", "block", "lines", f"{header} AS header")
+        .selectExpr("file_id", "block", "lines", "first_line", f"{header} AS header")
         .selectExpr("file_id", "block", "lines", *(f"{sql} AS {name}" for name, sql in from_header.items()))
         .selectExpr(*per_file, "block", "posexplode_outer(lines) AS (place, line_text)")
-        .selectExpr(*per_file, f"block * {size} + place + 1 AS line_no", "line_text")
+        .selectExpr(*per_file, "block", f"block * {size} + place + 1 AS line_no", "line_text")
         .where("line_no = 1 OR line_text != ''")
     )
     return _once(lines, lines.columns, {"fields": _fields_sql("line_text")})
@@ -87,7 +87,7 @@ def parse_lines(files: DataFrame, schema: StructType, headers: Mapping[str, str]
     places = {f"place_{name}": f"int(array_position(header, '{headers[name]}')) - 1" for name in schema.names}
     line = ["file_id", "line_no", "line_text"]
     texts = (
-        _split_lines(files, {"width": "size(header)", **places})
+        split_lines(files, {"width": "size(header)", **places})
         .where("line_no > 1")
         .selectExpr(
             *line,
@@ -106,28 +106,32 @@ def _typed_sql(field: StructField) -> str:
     """The column's value from its text. A plain cast would also take padding, 'NaN' and '1d' for numbers."""
     text = f"text_{field.name}"
     if isinstance(field.dataType, StringType):
-        return _text_sql(text)
-    pattern = _INTEGER if isinstance(field.dataType, IntegralType) else _DECIMAL
+        return text_sql(text)
+    pattern = INTEGER_PATTERN if isinstance(field.dataType, IntegralType) else DECIMAL_PATTERN
     return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {field.dataType.simpleString()}), NULL)"
 
 
+def breadth_sql(is_integer: str = "true") -> str:
+    """The place in `INFERRED_TYPES` of the narrowest type for `field`. Digits must also meet `is_integer`."""
+    return f"""
+        CASE WHEN line_no = 1 OR field IN ('', '{MISSING}') THEN 0
+             WHEN field RLIKE r'{INTEGER_PATTERN}' AND {is_integer} THEN 1
+             WHEN field RLIKE r'{DECIMAL_PATTERN}' THEN 2
+             ELSE 3 END
+    """
+
+
 def infer_schemas(files: DataFrame) -> DataFrame:
     """`(file_id, ordinal, column_name, inferred_type, value_count)` for each header field of each file.
 
     The type is the narrowest of `INFERRED_TYPES` that fits all the column's values. Lines whose quoting or
     field count is wrong have no say.
     """
-    breadth = f"""
-        CASE WHEN line_no = 1 OR field IN ('', '{MISSING}') THEN 0
-             WHEN field RLIKE r'{_INTEGER}' THEN 1
-             WHEN field RLIKE r'{_DECIMAL}' THEN 2
-             ELSE 3 END
-    """
     return (
-        _split_lines(files, {"names": "header"})
+        split_lines(files, {"names": "header"})
         .where("fields IS NOT NULL AND size(fields) = size(names)")
         .selectExpr("file_id", "line_no", "names", "posexplode_outer(fields) AS (place, field)")
-        .selectExpr("file_id", "place + 1 AS ordinal", "names[place] AS column_name", f"{breadth} AS breadth")
+        .selectExpr("file_id", "place + 1 AS ordinal", "names[place] AS column_name", f"{breadth_sql()} AS breadth")
         .groupBy("file_id", "ordinal", "column_name")
         .agg(
             F.get(F.lit(list(INFERRED_TYPES)), F.max("breadth")).alias("inferred_type"),

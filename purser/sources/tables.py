@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from purser.sources import schemas
 from purser.sources.csv_files import read_csv, read_list_csv
+from purser.sources.deliveries import read_deliveries
 from purser.sources.filesystem import matching_paths
 
 TABLE_SCHEMAS = {
@@ -13,6 +14,7 @@ TABLE_SCHEMAS = {
     "holdout_passengers": schemas.HOLDOUT,
     "holdout_labels": schemas.LABELS,
     "passenger_files": schemas.DELIVERIES,
+    "undeclared_files": schemas.DELIVERIES,
     "passenger_updates": schemas.UPDATES,
     "ports": schemas.PORTS,
 }
@@ -39,7 +41,12 @@ def read_input(spark: SparkSession, location: str, schema: StructType | None) ->
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder, with its declared schema if it has one."""
+    """A table of a data folder, with its declared schema if it has one.
+
+    Deliveries may also be the files themselves, in a folder that has the table's name.
+    """
+    if TABLE_SCHEMAS.get(name) is schemas.DELIVERIES and matching_paths(spark, f"{data_dir}/{name}"):
+        return read_deliveries(spark, f"{data_dir}/{name}")
     return read_input(spark, table_location(spark, data_dir, name), TABLE_SCHEMAS.get(name))
 
 

@@ -60,6 +60,12 @@ AWKWARD_FILES = [
     "\n16\n",
 ]
 
+UNDECLARED_FILES = [
+    'a,a,a.1,A,,,"x,""y""",a\r\n+1,"2",1e3,NA,,x,9223372036854775807,1\r\n007,NA,.5,"NA",,,9223372036854775808,1 \r\n',
+    '""\n""\n"a""b"\n\nc,d\n"open\n',
+    'a,"b\n1,2\n',
+]
+
 
 def passenger(passenger_id: int, **changes) -> dict:
     """A plain passenger with some columns changed."""
@@ -134,6 +140,10 @@ def awkward_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
             {"file_id": number, "file_name": f"desk/{number % 9}.csv", "csv_text": text}
             for number, text in enumerate(AWKWARD_FILES)
         ],
+        "undeclared_files": [
+            {"file_id": number, "file_name": "any.csv", "csv_text": text}
+            for number, text in enumerate([*UNDECLARED_FILES, *AWKWARD_FILES])
+        ],
         "ports": [{"port_code": "C", "port_name": "Cove"}, {"port_code": "S", "port_name": "Sound"}],
         "events": _with_copies(rng, [{"event_id": k // 2, "value": measure()} for k in range(size)]),
         "lineitem": _with_copies(rng, lines),

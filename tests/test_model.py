@@ -176,7 +176,8 @@ def test_nearly_separated_outcomes_and_outliers_still_converge(spark, counts):
 
 def test_of_terms_that_determine_each_other_the_last_is_left_out(spark):
     counts = {(g, y): 3 + k * (y + 1) % 4 for k, g in enumerate("abcde") for y in (0, 1)}
-    df = cells(spark, counts, "g string, y int").selectExpr("*", "if(g IN ('b', 'd'), 'q', 'p') AS h", "5 * int(g = 'c') x")
+    df = cells(spark, counts, "g string, y int")
+    df = df.selectExpr("*", "if(g IN ('b', 'd'), 'q', 'p') AS h", "5 * int(g = 'c') AS x")
     model = logistic_regression(df, "y", ["h", "x", "g"], {"g": "a", "h": "p"})
     rows = df.toPandas()
     matrix = np.column_stack([np.ones(len(rows)), rows.h == "q", rows.x, rows.g == "b", rows.g == "e"])

@@ -18,7 +18,7 @@ from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import DELIVERIES, LABELS, PASSENGERS, SchemaError, conform
 from purser.sources.store import AppendedTable, StoredTable
 from purser.sources.tables import read_table
-from tests.made_up import AWKWARD_FILES, HEADER, passenger
+from tests.made_up import AWKWARD_FILES, HEADER, UNDECLARED_FILES, passenger
 from tests.support import assert_rows, table
 
 
@@ -165,6 +165,49 @@ def test_types_are_inferred_from_all_good_lines(spark):
     assert_rows(inferred, expected)
 
 
+def test_undeclared_files_get_their_names_types_and_a_list_of_ignored_lines(spark, tmp_path):
+    files = table(spark, DELIVERIES, [(number, "any.csv", text) for number, text in enumerate(UNDECLARED_FILES)])
+    columns = [
+        ("a", "integer", 1, 7),
+        ("a.2", "integer", 2, None),
+        ("a.1", "double", 1000.0, 0.5),
+        ("A", "empty", None, None),
+        ("", "empty", None, None),
+        (".1", "text", "x", ""),
+        ('x,"y"', "double", 2.0**63, 2.0**63),
+        ("a.3", "text", "1", "1 "),
+    ]
+    expected = [
+        (0, line_no, ordinal, name, kind, *(value if kind == slot else None for slot in ("integer", "double", "text")))
+        for ordinal, (name, kind, *values) in enumerate(columns, 1)
+        for line_no, value in enumerate(values, 2)
+    ]
+    expected += [(1, 2, 1, "", "text", None, None, ""), (1, 3, 1, "", "text", None, None, 'a"b')]
+    assert_rows(intake.load_undeclared(files, str(tmp_path)), expected)
+    ignored = StoredTable(spark, f"{tmp_path}/ignored_lines").read().drop("line_text")
+    assert_rows(ignored, [(1, 5, "field_count"), (1, 6, "quoting"), (2, 1, "header"), (2, 2, "header")])
+
+
+def test_the_last_line_of_a_huge_file_on_disk_decides_the_type_of_all(spark, tmp_path):
+    lines = ["n", *map(str, range(2, 3 * deliveries.LINES_PER_BLOCK)), "0.5"]
+    (tmp_path / "undeclared_files").mkdir()
+    (tmp_path / "undeclared_files" / "huge.csv").write_text("\n".join(lines))
+    cells = intake.load_undeclared(read_table(spark, str(tmp_path), "undeclared_files"), f"{tmp_path}/out")
+    assert cells.where("double_value IN (line_no, 0.5)").count() == len(lines) - 1
+
+
+def test_numbers_that_do_not_convert_become_null_and_are_counted(spark, tmp_path):
+    text = "Survived,Age,Fare,Sex,Pclass,Age\n-1.9,1e1,,MALE,10,x\n3e9,1e999,NaN,male,2,x\nNA, 1,.5,,NA,x\n"
+    converted = intake.convert_types(table(spark, DELIVERIES, [(1, "f.csv", text)]), str(tmp_path))
+    expected = [
+        (1, 2, -1, 10.0, None, 0, "10", 1, "male", 2, None, None),
+        (1, 3, None, None, None, 3, "2", 2, "male", 2, None, None),
+        (1, 4, None, None, 0.5, 1, None, None, "", 1, None, None),
+    ]
+    assert_rows(converted, expected)
+    assert_rows(StoredTable(spark, f"{tmp_path}/failures").read(), [("survived", 1), ("age", 2), ("fare", 1)])
+
+
 def test_a_folder_of_files_is_loaded_and_a_rerun_replaces_both_outputs(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "loaded")
     (inbox / "desk").mkdir(parents=True)
