@@ -1,5 +1,6 @@
 """Filling gaps with constants, medians and modes, overall or per group."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from purser.operators.columns import unknown_sql
 from purser.operators.joins import lookup
 from purser.operators.profile import mode
 from purser.operators.quantiles import MEDIAN, column_quantiles, group_median, with_group_median
+from purser.operators.reshape import stack_numbers
 from purser.operators.rows import drop_missing
 
 
@@ -106,16 +108,16 @@ def learn_together(
     ]
     if not subjects:
         return {}, {}
-    keys = list(dict.fromkeys(key for own, _ in subjects for key in own))
-
-    def entry(number: int, own: Sequence[str], value: str) -> str:
-        fields = (f"if({key in own}, {quoted(key)}, NULL) AS {quoted(key)}" for key in keys)
+    values, users = {}, defaultdict(list)
+    for number, (own, value) in enumerate(subjects):
         has_keys = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in own)
-        return f"struct({number} AS _subject, {', '.join(fields)}, if({has_keys}, {value}, NULL) AS _donated)"
-
-    entries = ", ".join(entry(number, *subject) for number, subject in enumerate(subjects))
-    medians = column_quantiles(df.selectExpr(f"inline(array({entries}))"), ["_donated"], MEDIAN, ["_subject", *keys])
-    of_subject = (medians.where(f"_subject = {number}") for number in range(len(subjects)))
+        values[f"_subject_{number}"] = F.expr(f"if({has_keys}, {value}, NULL)")
+        for key in own:
+            users[key].append(f"_subject_{number}")
+    own_keys = {key: F.when(F.col("_subject").isin(names), F.col(quoted(key))) for key, names in users.items()}
+    stacked = stack_numbers(df.withColumns(values), list(values), list(users)).toDF(*users, "_subject", "_donated")
+    medians = column_quantiles(stacked.withColumns(own_keys), ["_donated"], MEDIAN, ["_subject", *users])
+    of_subject = (medians.where(F.col("_subject") == name) for name in values)
     fill_values = {fill: next(of_subject).select(*fill.keys, F.expr("median AS fill_value")) for fill in fills}
     commonest = {name: next(of_subject).orderBy(F.desc("n"), name).first() for name in categories}
     return {name: row and row[name] for name, row in commonest.items()}, fill_values

@@ -1,7 +1,7 @@
 """Reports with one row per column: structure, summaries, gaps, broken rules and distinct values."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,10 +16,13 @@ from purser.operators.joins import lookup
 from purser.operators.ordering import head
 from purser.operators.quantiles import MEDIAN, QUARTILES, column_quantiles
 from purser.operators.reshape import complete_columns, measure_columns, stack_numbers
+from purser.parallel import concurrently
 from purser.workspace import local_table
 
 SUMMARY = ("min_value", "q1", "median", "mean", "q3", "max_value", "sd")
 
+_ZEROS = "_zeros"
+
 
 class Rule(NamedTuple):
     """A way for a number to be impossible: its name in reports, and a SQL condition on its column."""
@@ -39,16 +42,21 @@ def summarize(df: DataFrame) -> DataFrame:
 
     The summary is `min_value, q1, median, mean, q3, max_value, sd`. NaN and infinities count as null.
     """
-    # Counting the zeros that stand for rows, and for values that are no numbers, lets one pass serve for all.
-    numeric, places = numeric_columns(df), [str(place) for place in range(len(df.columns) + 1)]
-    values = (quoted(name) if name in numeric else f"nvl2({quoted(name)}, 0, NULL)" for name in df.columns)
-    measured = column_quantiles(df.selectExpr("0", *values).toDF(*places), places, QUARTILES, moments=True)
-    found = {int(row.column_name): row.asDict() for row in measured.collect()}
-    row_count, rows = found.get(0, {}).get("n", 0), []
+    # A column of zeros gives the number of rows, so that a table of numbers is read for its quantiles alone.
+    numeric = numeric_columns(df)
+    others = [name for name in df.columns if name not in numeric]
+    measured, counted = concurrently(
+        df.sparkSession,
+        partial(column_quantiles, df.withColumn(_ZEROS, F.lit(0)), [*numeric, _ZEROS], QUARTILES, moments=True),
+        df.selectExpr(*(f"count({quoted(name)})" for name in others)).first if others else tuple,
+    )
+    found = {row.column_name: row.asDict() for row in measured.collect()}
+    found |= {name: {"n": n} for name, n in zip(others, counted)}
+    row_count, rows = found.get(_ZEROS, {"n": 0})["n"], []
     for ordinal, field in enumerate(df.schema, 1):
-        own = found.get(ordinal, {"n": 0})
-        summary = (own.get(name) if field.name in numeric else None for name in SUMMARY)
-        rows.append((field.name, ordinal, kind_of(field.dataType), row_count, own["n"], row_count - own["n"], *summary))
+        own = found.get(field.name, {"n": 0})
+        sizes = row_count, own["n"], row_count - own["n"]
+        rows.append((field.name, ordinal, kind_of(field.dataType), *sizes, *map(own.get, SUMMARY)))
     counts = "column_name string, ordinal int, kind string, row_count long, n long, null_count long"
     return local_table(df.sparkSession, rows, ", ".join([counts, *(f"{name} double" for name in SUMMARY)]))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from purser.functions.numeric import finite
-from purser.functions.sql import double_sql, quoted, sample_sd_sql
+from purser.functions.sql import double_sql, quoted
 from purser.operators.joins import lookup, matches, split_hot_keys
 from purser.operators.reshape import stack_numbers
 from purser.workspace import settle
@@ -23,6 +23,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # double lies between -745 and 710, which bounds the cells of a group whatever its size.
 LOG_CELL = "sign(value) * floor((ln(abs(value)) + 746) * 200)"
 
+# Values in the cells beyond about 1e110 are scaled down by a power of two before they are squared.
+CELL_SCALE = "if(abs(_cell) > 200000, pow(2, -600), 1D)"
+
 # Later passes split a cell into this many equal parts, or into single values once it has no more rows.
 FAN_OUT = 100_000
 
@@ -34,7 +37,7 @@ MERGED_MOMENTS = {
     "mean": "max(_mean)",
     "sd": """
         if(_n > 1 AND min(_low) = max(_high), 0D, max(_unit) * sqrt(try_divide(sum(
-            (_rows - 1) * pow(nvl(_sd, 0) / _unit, 2) + _rows * pow((_sum / _rows - _mean) / _unit, 2)
+            _rows * (pow(_sd / _unit, 2) + pow((_sum / _rows - _mean) / _unit, 2))
         ), _n - 1)))
     """,
     "min_value": "min(_low)",
@@ -98,7 +101,7 @@ def _all_known(keys: Sequence[str]) -> str:
 
 def _count_cells(values: DataFrame, keys: Sequence[str], cell: str, *more: str) -> DataFrame:
     aggregates = ("count(*) AS _rows", "min(value) AS _low", "max(value) AS _high", *more)
-    return values.groupBy(*keys, F.expr(f"{cell} AS _cell")).agg(*map(F.expr, aggregates)).drop("_cell")
+    return values.withColumn("_cell", F.expr(cell)).groupBy(*keys, "_cell").agg(*map(F.expr, aggregates)).drop("_cell")
 
 
 def _count_on_log_scale(values: DataFrame, keys: Sequence[str], moments: bool) -> DataFrame:
@@ -108,7 +111,7 @@ def _count_on_log_scale(values: DataFrame, keys: Sequence[str], moments: bool) -
     of_cell = []
     of_group = [f"sum(_rows) {in_group} AS _n", f"sum(_rows) OVER ({from_lowest} CURRENT ROW) - _rows AS _before"]
     if moments:
-        of_cell += ["sum(value) AS _sum", f"{sample_sd_sql('value')} AS _sd"]
+        of_cell += ["sum(value) AS _sum", f"stddev_pop(value * {CELL_SCALE}) / {CELL_SCALE} AS _sd"]
         of_group += [
             f"sum(_sum) {in_group} / sum(_rows) {in_group} AS _mean",
             f"nullif(max(greatest(_high, -_low)) {in_group}, 0) AS _unit",

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from purser.operators.encoding import with_codes
 from purser.operators.joins import agreed_values, attach_columns
 from purser.operators.reshape import measure_columns
 from purser.operators.rows import append_rows, check_same_columns, deduplicate, latest_versions
+from purser.parallel import concurrently
 from purser.plans.cleaning import normalize
 from purser.sources import undeclared
 from purser.sources.deliveries import DECIMAL_PATTERN, parse_lines
@@ -155,9 +157,10 @@ def merge_updates(updates: DataFrame, location: str, initial: DataFrame | None =
     spark = updates.sparkSession
     base, changes = _standing_tables(spark, location)
     versions, batches = conform(updates, UPDATES, "the updates"), max(changes.segments.versions(), default=0)
+    writes = [partial(changes.append, versions, batches + 1)]
     if initial is not None and not base.folder():
-        base.write(deduplicate(conform(initial, PASSENGERS, "the initial list")))
-    changes.append(versions, batches + 1)
+        writes.append(partial(base.write, deduplicate(conform(initial, PASSENGERS, "the initial list"))))
+    concurrently(spark, *writes)
     return standing_list(spark, location)
 
 

@@ -9,7 +9,7 @@ from purser.operators.outliers import fence_report
 from purser.operators.reshape import complete_columns
 from purser.plans import profiling, rules
 from purser.queries.inputs import passengers, records, staged_passengers
-from purser.sources.tables import read_table
+from purser.sources.tables import read_table, table_location
 
 
 def profile_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,9 @@ def central_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the different values of every raw column exactly, names and tickets included."""
-    return profile.distinct_counts(records(spark, data_dir))
+    # Each column is scanned on its own, so a CSV list is first parsed once into a columnar table.
+    raw, is_csv = records(spark, data_dir), table_location(spark, data_dir, "passenger_records").endswith(".csv")
+    return profile.distinct_counts(stage(raw) if is_csv else raw)
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
