@@ -3,18 +3,18 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from purser.queries.catalog import all_queries
 from purser.session import build_session
 from purser.sources.store import StoredTable
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per query, described by the query's docstring."""
+def build_parser(queries: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A subcommand per query, described by the query's docstring; by default for all the passenger queries."""
     parser = argparse.ArgumentParser("purser", description="Profile, clean and analyse passenger lists with Spark.")
     commands = parser.add_subparsers(title="queries", metavar="QUERY", required=True)
-    for name, query in all_queries().items():
+    for name, query in (queries or all_queries()).items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.set_defaults(query=query, output=None)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -25,9 +25,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] | None = None) -> None:
     """Run the query that the arguments name, and print the start of its result."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(queries).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("purser").setLevel(logging.INFO)
 
