@@ -118,6 +118,20 @@ def token_sequences(spark: SparkSession, data_dir: str, output: str | None = Non
     return export_tokens(read_table(spark, data_dir, "documents"), output or new_location(spark), ["doc_id"])
 
 
+QUERIES = (
+    warc_round_trip,
+    toxicity_scores,
+    boilerplate_lines,
+    benchmark_contamination,
+    source_mix,
+    document_languages,
+    secret_findings,
+    exact_copies,
+    token_sequences,
+    near_copies,
+)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Train outside the held-out fold. Labels of clean documents serve only to estimate the prior."""
     known = labels.select("doc_id", "toxic").where(~is_held_out() & F.col("toxic").isin(0, 1)).dropna().distinct()
