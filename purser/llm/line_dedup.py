@@ -1,6 +1,6 @@
 """Removing lines that repeat across documents, such as menus, footers and licence notices.
 
-Only hashes and positions are sorted, and the verdict on a document is a bitmap of a few bytes. The texts are needed
+Only hashes and positions are sorted, and the result for a document is a bitmap of a few bytes. The texts are needed
 again only when the bitmaps are applied.
 """
 
@@ -52,8 +52,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 1, min_length: int = 1, k
         "doc_id long, position int",
     )
     sizes = lines.groupBy("doc_id").agg(F.count("*").alias("n_lines"))
-    verdicts = sizes.join(dropped.groupBy("doc_id").agg(F.collect_list("position")), "doc_id", "left")
-    return map_rows(verdicts, _pack, "doc_id long, n_lines long, n_dropped long, keep_bitmap binary")
+    decisions = sizes.join(dropped.groupBy("doc_id").agg(F.collect_list("position")), "doc_id", "left")
+    return map_rows(decisions, _pack, "doc_id long, n_lines long, n_dropped long, keep_bitmap binary")
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -123,8 +123,8 @@ def _dropped_lines(
                 waiting.clear()
 
 
-def _pack(verdicts: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, n_lines, dropped in verdicts:
+def _pack(decisions: Iterator[tuple]) -> Iterator[tuple]:
+    for doc_id, n_lines, dropped in decisions:
         dropped = dropped or []
         keep = np.ones(n_lines, bool)
         keep[dropped] = False
