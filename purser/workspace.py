@@ -22,6 +22,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 10_000
 SMALL_TABLE_BYTES = 16 * 2**20
 
+# Reading this much a second time takes no longer than storing a result and reading that back.
+CHEAP_INPUT_BYTES = 64 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -72,6 +75,18 @@ def rows_if_small(df: DataFrame) -> list[Row] | None:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Keep an aggregate for repeated use: locally if it is small, staged if it is not."""
-    rows = rows_if_small(df)
-    return stage(df) if rows is None else local_table(df.sparkSession, rows, df.schema)
+    """Keep an aggregate for repeated use: locally if it is small, staged if it is not.
+
+    One that is costly to compute is staged before its size is looked at, so that it is never computed twice.
+    """
+    is_costly = _input_bytes(df) > CHEAP_INPUT_BYTES
+    held = stage(df) if is_costly else df
+    if (rows := rows_if_small(held)) is not None:
+        return local_table(df.sparkSession, rows, df.schema)
+    return held if is_costly else stage(df)
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the tables that `df` reads, as `explain("cost")` shows it. Runs no job."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(place).computeStats().sizeInBytes())) for place in range(tables.size()))

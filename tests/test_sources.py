@@ -12,6 +12,7 @@ import pytest
 
 from purser import workspace
 from purser.plans import intake
+from purser.queries.profiling import distinct_counts
 from purser.sources import deliveries
 from purser.sources.csv_files import read_csv, write_csv
 from purser.sources.exports import PassengerCsv
@@ -100,6 +101,13 @@ def test_a_data_folder_may_hold_csv_tables_and_says_what_it_lacks(spark, tmp_pat
         read_table(spark, str(tmp_path), "events")
 
 
+def test_distinct_counts_of_a_csv_list_do_not_parse_it_for_every_column(spark, tmp_path):
+    (tmp_path / "passenger_records.csv").write_text(f"{HEADER}\n1{',' * 11}\n2{',' * 11}\n")
+    counts = distinct_counts(spark, str(tmp_path))
+    assert_rows(counts, [(name, 2 if name == "passenger_id" else 1) for name in PASSENGERS.names])
+    assert not any(path.endswith(".csv") for path in counts.inputFiles())
+
+
 def test_writing_csv_never_overwrites_a_folder(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_csv(spark.range(1), str(tmp_path))
@@ -273,6 +281,21 @@ def test_large_results_go_to_the_shared_folder(spark, monkeypatch):
         assert settled.inputFiles() and all(workspace.shared_folder(spark) in path for path in settled.inputFiles())
 
 
+@pytest.mark.parametrize("groups", [3, workspace.SMALL_TABLE_ROWS + 1])
+def test_an_aggregate_of_a_large_input_is_computed_once(spark, monkeypatch, groups):
+    monkeypatch.setattr(workspace, "CHEAP_INPUT_BYTES", 1000)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    source = spark.range(20_000).mapInArrow(counted, "id long")
+    settled = workspace.settle(source.selectExpr(f"id % {groups} AS key").distinct())
+    assert (settled.count(), settled.isLocal(), rows_read.value) == (groups, groups == 3, 20_000)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
