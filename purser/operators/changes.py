@@ -38,6 +38,13 @@ class ChangeLog:
         """What is left of the first so many batches: each key's latest version, and at most one per segment."""
         return self._read(segments_after(batches))
 
+    def superseded(self) -> list[str]:
+        """The folders that a retention job may clear away. An old segment is not superseded just for its age."""
+        folders = self.segments.versions()
+        last = max(folders, default=1)
+        needed = segments_after(last) | segments_after(last - 1)
+        return [folder for number, folder in folders.items() if number not in needed]
+
     def _read(self, numbers: Iterable[int]) -> DataFrame:
         nothing = local_table(self.segments.spark, [], self.segments.schema)
         return reduce(DataFrame.unionByName, map(self.segments.read, numbers), nothing)

@@ -155,7 +155,7 @@ def merge_updates(updates: DataFrame, location: str, initial: DataFrame | None =
     feed into batches does not matter.
     """
     spark = updates.sparkSession
-    base, changes = _standing_tables(spark, location)
+    base, changes = standing_tables(spark, location)
     versions, batches = conform(updates, UPDATES, "the updates"), max(changes.segments.versions(), default=0)
     writes = [partial(changes.append, versions, batches + 1)]
     if initial is not None and not base.folder():
@@ -169,13 +169,14 @@ def standing_list(spark: SparkSession, location: str) -> DataFrame:
 
     Spark knows the stored size of the changes; while it can broadcast their ids, the base is not shuffled.
     """
-    base, changes = _standing_tables(spark, location)
+    base, changes = standing_tables(spark, location)
     changed = changes.rows(max(changes.segments.versions(), default=0))
     unchanged = base.read_or_empty().join(changed, "passenger_id", "anti")
     latest = latest_versions(changed, "passenger_id", VERSION_ORDER)
     return unchanged.unionByName(latest, allowMissingColumns=True).select(*PASSENGERS.names, "update_id")
 
 
-def _standing_tables(spark: SparkSession, location: str) -> tuple[StoredTable, ChangeLog]:
+def standing_tables(spark: SparkSession, location: str) -> tuple[StoredTable, ChangeLog]:
+    """The two parts of a standing list: the list as it began, and the log of the changes since."""
     changes = ChangeLog(StoredTable(spark, f"{location}/changes", UPDATES), "passenger_id", VERSION_ORDER)
     return StoredTable(spark, f"{location}/base", PASSENGERS), changes

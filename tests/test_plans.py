@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from purser.plans.intake import merge_updates
+from purser.plans.intake import merge_updates, standing_tables
 from purser.queries import cleaning, features, inference, intake, profiling, rows, survival
 from purser.sources.schemas import PASSENGERS, UPDATES
 from tests.made_up import passenger, update
@@ -85,3 +85,5 @@ def test_a_small_batch_of_changes_neither_rewrites_nor_shuffles_the_whole_list(s
     assert re.search("BroadcastHashJoin.*LeftAnti", executed(merged))
     assert tuple(merged.selectExpr("count(*)", "count(update_id)").first()) == (1001, 4)
     assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 1000 + 1 + 2 + 1 + 4
+    _, changes = standing_tables(spark, str(tmp_path))
+    assert changes.superseded() == [changes.segments.folder(1)]
