@@ -62,6 +62,14 @@ class Similarity:
         return least
 
 
+def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
+    """The distinct 64-bit hashes of a text's shingles, in rising order."""
+    shingles = hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    for shift in range(1, min(width, len(words))):
+        shingles = (shingles[:-1] ^ (shingles[:-1] >> 32)) * HASH_MULTIPLIER + hashes[shift:]
+    return sorted_distinct(shingles)
+
+
 def sketch(similarity: Similarity, docs: Iterator[tuple]) -> Iterator[tuple]:
     """For each (id, text in bytes): the id, its number of shingles, a digest of its words and its signature."""
     permutations = np.random.PCG64(0).random_raw(similarity.bands * similarity.rows).astype(np.uint32)[:, None] | 1
@@ -70,11 +78,7 @@ def sketch(similarity: Similarity, docs: Iterator[tuple]) -> Iterator[tuple]:
         if not words:
             yield doc_id, 0, None, None
             continue
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        shingles = hashes
-        for shift in range(1, min(similarity.shingle_words, len(words))):
-            shingles = (shingles[:-1] ^ (shingles[:-1] >> 32)) * HASH_MULTIPLIER + hashes[shift:]
-        keys = (sorted_distinct(shingles) >> 32).astype(np.uint32) | 1
+        keys = (shingle_hashes(words, similarity.shingle_words) >> 32).astype(np.uint32) | 1
         minima = [
             (permutations * keys[start : start + SHINGLES_AT_ONCE]).min(axis=1)
             for start in range(0, len(keys), SHINGLES_AT_ONCE)

@@ -5,7 +5,9 @@ Only connectivity is wanted, so most pairs inside a large group need never be lo
 1. Documents with the same words are represented by one of them.
 2. Each representative is compared with one leader, the most central document it shares a bucket with. That settles
    the bulk of any group in linear time.
-3. In buckets that still mix several groups, everything outside the largest is compared with all the rest, in tiles
+3. Pages made from one template fill buckets without being near duplicates. In such buckets, a document is set aside
+   if its rarest shingles prove that it can reach the threshold with no other.
+4. In buckets that still mix several groups, everything outside the largest is compared with all the rest, in tiles
    of bounded size. No bucket is capped or sampled, so every candidate pair is either tested or connected already.
 """
 
@@ -21,6 +23,7 @@ from purser.llm.batches import batches_of, map_rows, whole_groups
 from purser.llm.components import smallest_reachable
 from purser.llm.corpus import one_row_per_id, text_or_empty
 from purser.llm.minhash import BOTH, LEFT, RIGHT, Similarity, confirmed_links, sketch, surviving_pairs
+from purser.llm.prefix_filter import may_link
 from purser.llm.shuffles import probable_matches
 from purser.operators.skew import HotKeys, salted_join
 from purser.workspace import stage
@@ -74,7 +77,11 @@ def _links(sketches: DataFrame, docs: DataFrame, similarity: Similarity) -> Data
     to_leaders = _compare(_leader_tiles(members, hot), candidates, similarity)
     labelled = members.join(to_leaders.toDF("label", "doc_id"), "doc_id", "left")
     labelled = stage(labelled.withColumn("label", F.coalesce("label", "doc_id")))
-    return to_leaders.union(_compare(_remaining_tiles(labelled, hot), candidates, similarity))
+    mixed = _mixed_buckets(labelled)
+    if not (crowded := mixed.where("outer > 1").select("bucket")).isEmpty():
+        labelled = _without_loners(labelled, crowded, hot, candidates, similarity)
+        mixed = _mixed_buckets(labelled)
+    return to_leaders.union(_compare(_remaining_tiles(labelled, mixed, hot), candidates, similarity))
 
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> tuple[DataFrame, HotKeys]:
@@ -115,21 +122,42 @@ def _leader_tiles(members: DataFrame, hot: HotKeys) -> DataFrame:
     return rows.withColumns({"label": F.col("doc_id"), "band": F.lit(0)})
 
 
-def _remaining_tiles(labelled: DataFrame, hot: HotKeys) -> DataFrame:
-    """Tiles that cover every pair with different labels in a bucket.
-
-    The documents outside a bucket's main label fill its first chunks, and the others the rest. Each of the first
-    chunks meets itself and every later chunk, so the work is that of the outsiders times the bucket.
-    """
+def _mixed_buckets(labelled: DataFrame) -> DataFrame:
+    """The buckets with several labels: the `main` one, and the chunks that it (`inner`) and the rest (`outer`) fill."""
     groups = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-    mixed = groups.groupBy("bucket").agg(
+    buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("load", "label"))["label"].alias("main"),
         _chunks(F.sum("load") - F.max("load")).alias("outer"),
         _chunks(F.max("load")).alias("inner"),
     )
+    return stage(buckets.where("outer > 0"))
+
+
+def _without_loners(
+    labelled: DataFrame, crowded: DataFrame, hot: HotKeys, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Take the loners out of their buckets: documents of `crowded` buckets that provably link with no other such.
+
+    A loner stays wherever it meets a document from outside that crowd, so no link is lost.
+    """
+    crowd = stage(hot.join(labelled, crowded, ["doc_id"]).select("doc_id").distinct())
+    hopeful = may_link(probable_matches(candidates, crowd, "doc_id").join(crowd, "doc_id"), similarity)
+    judged = crowd.join(hopeful.withColumn("is_loner", F.lit(False)), "doc_id", "left").fillna({"is_loner": True})
+    marked = stage(labelled.join(judged, "doc_id", "left"))
+    open_buckets = marked.where("is_loner IS NULL").select("bucket").distinct()
+    still_needed = hot.join(marked.where("is_loner"), open_buckets, ["doc_id"])
+    return stage(marked.where("is_loner IS NOT TRUE").unionByName(still_needed).drop("is_loner"))
+
+
+def _remaining_tiles(labelled: DataFrame, mixed: DataFrame, hot: HotKeys) -> DataFrame:
+    """Tiles that cover every pair with different labels in a bucket.
+
+    The documents outside a bucket's main label fill its first chunks, and the others the rest. Each of the first
+    chunks meets itself and every later chunk, so the work is that of the outsiders times the bucket.
+    """
     is_outer, lot = F.col("label") != F.col("main"), F.xxhash64("doc_id", "bucket")
     outer, inner, chunk, other = map(F.col, ("outer", "inner", "chunk", "other"))
-    placed = hot.join(labelled, mixed.where(outer > 0), ["doc_id"]).select(
+    placed = hot.join(labelled, mixed, ["doc_id"]).select(
         "*",
         F.when(is_outer, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner)).alias("chunk"),
         F.explode(F.sequence(F.lit(0), F.when(is_outer, outer + inner).otherwise(outer) - 1)).alias("other"),

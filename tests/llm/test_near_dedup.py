@@ -4,7 +4,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from purser.llm import minhash, near_dedup
+from purser.llm import minhash, near_dedup, prefix_filter
 from purser.llm.minhash import Similarity
 from tests.llm.corpora import documents, prose, substituted, words
 from tests.support import assert_rows
@@ -51,6 +51,38 @@ def test_a_tie_with_the_threshold_is_a_link_and_repeated_rows_are_one_document(s
     assert_rows(near_dedup.near_duplicates(docs), expected)
 
 
+def test_pages_of_one_template_are_not_paired_yet_keep_their_links_down_to_a_tie(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CHUNK_DOCUMENTS", 16)
+    compare, compared = near_dedup._compare, []
+
+    def watched(tiles, *others):
+        compared.append(tiles)
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_compare", watched)
+    rng = random.Random(3)
+    template = prose(rng, 100)
+    # The first two share 96 of 120 shingles, and the next two all but one. No other pair reaches 80%.
+    texts = [f"{template} {prose(rng, own)}" for own in (12, 12, 30)]
+    texts += [f"{texts[2]} more", *(f"{template} {prose(rng, rng.randint(13, 30))}" for _ in range(400))]
+    expected = brute_force(dict(enumerate(texts)), 5)
+    assert [doc_id for doc_id, _, _, kept in expected if not kept] == [1, 3]
+    assert_rows(near_dedup.near_duplicates(documents(spark, texts)), expected)
+    assert {0, 1} <= {row.doc_id for row in compared[-1].collect()} <= {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("cell_bits", [1, 20])
+def test_the_prefix_filter_spares_every_linked_document_however_coarse_its_counts(spark, monkeypatch, cell_bits):
+    monkeypatch.setattr(prefix_filter, "CELL_BITS", cell_bits)
+    rng = random.Random(4)
+    pools = [words(rng, size) for size in range(1, 60)]
+    texts = [" ".join(rng.sample(pool, rng.randint(3 * len(pool) // 4, len(pool)))) for pool in pools * 4]
+    linked = {doc_id for row in brute_force(dict(enumerate(texts)), 1) if not row[3] for doc_id in (row[0], row[2])}
+    docs = documents(spark, [*texts, prose(rng, 50), None, ""])
+    spared = {row.doc_id for row in prefix_filter.may_link(docs, Similarity(shingle_words=1)).collect()}
+    assert len(linked) > 100 and linked <= spared < set(range(len(texts)))
+
+
 def test_no_documents_give_no_components(spark):
     assert near_dedup.near_duplicates(documents(spark, [])).collect() == []
 
