@@ -20,6 +20,9 @@ from purser.workspace import stage
 # Tokens are runs of letters, marks and digits in lower case, so that layout and punctuation hide no copy.
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
+# The most rows of the broadcast filter of benchmark seeds: 64 MiB of values, enough for eight million benchmark words.
+SEED_FILTER_WORDS = 2**22
+
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -63,7 +66,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = Se
     token, and one shorter than the masks matches nothing. A passage that several items share goes to the smallest
     item id.
 
-    The corpus is read once. Its seeds pass a filter of fixed size before anything is stored or shuffled, and the
+    The corpus is read once. Its seeds pass a filter of bounded size before anything is stored or shuffled, and the
     seeds of a passage that very many documents hold are split over tasks.
     """
     return _overlaps(one_row_per_id(docs.select("doc_id", "text")), benchmark, family)
@@ -91,7 +94,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
         "seed", around.alias("item_tokens"), needed.alias("needed"), F.struct("item_id", "place").alias("origin")
     )
     items = stage(item_seeds.groupBy("seed", "item_tokens", "needed").agg(F.min("origin").alias("origin")))
-    probable = probable_matches(_seeds(docs, family), items, "seed")
+    probable = probable_matches(_seeds(docs, family), items, "seed", SEED_FILTER_WORDS)
     hits = stage(probable.select("doc_id", "place", "span", "seed", around.alias("doc_tokens")).dropna(subset="seed"))
     compared = salted_join(hits, items, ["seed"], ["doc_id", "place"]).withColumn("agreement", _agreement(family))
     verified = compared.where(_best_window(family) >= F.col("needed"))

@@ -1,38 +1,43 @@
 """Shuffling less and more evenly, in DataFrame operations only: key filters and running totals."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.operators.skew import shuffle_partitions
 
-# The size of a key filter in 64-bit words. It is broadcast, and never has more rows than this.
+# The usual size of a key filter in 64-bit words. It is broadcast, with a row for each word that is not zero.
 FILTER_WORDS = 2**18
 
+# A key sets this many bits, all in one word. At four keys to a word, one in 200 other keys passes.
+BITS_PER_KEY = 4
 
-def _tested(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Add `_probable`: whether the row's key has its bit set in a one-hash Bloom filter of the wanted keys."""
+
+def _tested(rows: DataFrame, wanted: DataFrame, key: str, words: int) -> DataFrame:
+    """Add `_probable`: whether the row's key has all its bits set in a blocked Bloom filter of the wanted keys."""
     digest = F.xxhash64(key)
-    word = F.pmod(digest, F.lit(FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(digest, 58).cast("int"))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    joined = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    return joined.withColumn("_probable", F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)).drop("_word", "_bits")
+    word = F.pmod(digest, F.lit(words))
+    places = (F.shiftrightunsigned(digest, 58 - 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+    unset = wanted.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset"))
+    joined = rows.join(F.broadcast(unset), word == F.col("_word"), "left")
+    return joined.withColumn("_probable", F.col("_unset").bitwiseAND(bits).eqNullSafe(0)).drop("_word", "_unset")
 
 
-def probable_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def probable_matches(rows: DataFrame, wanted: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
     """Every row whose key is in `wanted`, and some others, without shuffling `rows`. An exact join must follow.
 
-    The filter has a fixed size. With tens of millions of wanted keys it lets ever more others through, which costs
-    shuffle volume but never a match.
+    The filter never has more than `words` rows. With tens of wanted keys to a word it lets ever more others through,
+    which costs shuffle volume but never a match.
     """
-    return _tested(rows, wanted, key).where("_probable").drop("_probable")
+    return _tested(rows, wanted, key, words).where("_probable").drop("_probable")
 
 
-def without_matches(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+def without_matches(rows: DataFrame, unwanted: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
     """The rows whose key is not in `unwanted`. Both tables are read twice, so that only doubtful rows are shuffled."""
-    tested = _tested(rows, unwanted, key)
+    tested = _tested(rows, unwanted, key, words)
     cleared = tested.where("_probable").join(unwanted, key, "left_anti")
     return tested.where("NOT _probable").unionByName(cleared).drop("_probable")
 

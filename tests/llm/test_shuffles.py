@@ -26,12 +26,17 @@ def test_a_hot_key_is_split_and_still_meets_all_its_partners(spark):
     assert Counter(row.partner for row in joined.collect()) == {"a": 3001, "b": 3001, "c": 1, None: 5998}
 
 
-def test_a_crowded_filter_costs_no_match(spark, monkeypatch):
-    monkeypatch.setattr(shuffles, "FILTER_WORDS", 2)
+def test_a_crowded_filter_costs_no_match(spark):
     rows, wanted = spark.range(1000), spark.range(0, 1000, 10)
-    passed = {row.id for row in shuffles.probable_matches(rows, wanted, "id").collect()}
+    passed = {row.id for row in shuffles.probable_matches(rows, wanted, "id", words=2).collect()}
     assert set(range(0, 1000, 10)) < passed < set(range(1000))
-    assert_rows(shuffles.without_matches(rows, wanted, "id"), [(n,) for n in range(1000) if n % 10])
+    assert_rows(shuffles.without_matches(rows, wanted, "id", words=2), [(n,) for n in range(1000) if n % 10])
+
+
+def test_a_filter_with_four_keys_to_a_word_passes_under_one_percent_of_other_keys(spark):
+    passed = shuffles.probable_matches(spark.range(104_096), spark.range(4096), "id", words=1024)
+    wanted, others = passed.selectExpr("count_if(id < 4096)", "count_if(id >= 4096)").first()
+    assert wanted == 4096 and others < 1000
 
 
 def test_running_totals_equal_those_of_one_window(spark):
