@@ -4,7 +4,6 @@ Large results go to the cluster's shared folder, `spark.checkpoint.dir`. Results
 held in the query plan itself.
 """
 
-import pickle
 import tempfile
 from collections.abc import Iterable, Sequence
 from uuid import uuid4
@@ -12,8 +11,9 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
+from purser.functions.sql import quoted
 from purser.sources.filesystem import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -69,9 +69,25 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def rows_if_small(df: DataFrame) -> list[Row] | None:
-    """All the rows if the table is within the small-table bounds, else None."""
-    rows = df.take(SMALL_TABLE_ROWS + 1)
-    return rows if len(rows) <= SMALL_TABLE_ROWS and len(pickle.dumps(rows)) <= SMALL_TABLE_BYTES else None
+    """All the rows if the table is within the small-table bounds, else None.
+
+    Rows are measured on the executors. One that is over its share of the bytes is held back there, and fetched only
+    once the sizes show that the whole table fits.
+    """
+    size = f"aggregate(array({', '.join(map(_bytes_sql, df.schema))}), 0L, (total, part) -> total + part)"
+    within_share = f"if({size} <= {SMALL_TABLE_BYTES // SMALL_TABLE_ROWS}, struct(*), NULL)"
+    probed = df.selectExpr(f"{size} AS size", f"{within_share} AS row").take(SMALL_TABLE_ROWS + 1)
+    if len(probed) > SMALL_TABLE_ROWS or sum(probe.size for probe in probed) > SMALL_TABLE_BYTES:
+        return None
+    rows = [probe.row for probe in probed]
+    return df.take(SMALL_TABLE_ROWS) if None in rows else rows
+
+
+def _bytes_sql(field: StructField) -> str:
+    """About how many bytes a value takes. A nested one is measured as text."""
+    if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, (BinaryType, StringType)):
+        return "8"
+    return f"8 + nvl(octet_length(string({quoted(field.name)})), 0)"
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -296,6 +296,23 @@ def test_an_aggregate_of_a_large_input_is_computed_once(spark, monkeypatch, grou
     assert (settled.count(), settled.isLocal(), rows_read.value) == (groups, groups == 3, 20_000)
 
 
+def test_long_rows_are_fetched_only_if_the_whole_table_is_small(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "SMALL_TABLE_BYTES", 1_000_000)
+    uneven = spark.range(3).selectExpr("id", "if(id > 0, repeat('x', 200000 * int(id)), NULL) AS `a.text`", "array(id)")
+    assert workspace.rows_if_small(uneven) == uneven.collect()
+
+    take, fetched = type(uneven).take, []
+
+    def watched(df, count):
+        fetched.append(take(df, count))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(uneven), "take", watched)
+    for value in ("repeat('x', 50000)", "array(binary(repeat('x', 50000)))"):
+        assert workspace.rows_if_small(spark.range(100).selectExpr(value)) is None
+    assert 0 < len(repr(fetched)) < 10_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
