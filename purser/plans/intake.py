@@ -20,7 +20,7 @@ from purser.plans.cleaning import normalize
 from purser.sources import undeclared
 from purser.sources.deliveries import DECIMAL_PATTERN, parse_lines
 from purser.sources.exports import PassengerCsv
-from purser.sources.schemas import CSV_HEADERS, DELIVERIES, LABELS, PASSENGERS, UPDATES, conform
+from purser.sources.schemas import CSV_HEADERS, LABELS, PASSENGERS, UPDATES, conform
 from purser.sources.store import StoredTable
 from purser.workspace import stage
 
@@ -42,7 +42,7 @@ LABEL_FINDINGS = {
 
 def parse_deliveries(files: DataFrame) -> DataFrame:
     """Every line of the delivered files with its passenger columns or the reason for rejecting it."""
-    return parse_lines(conform(files, DELIVERIES, "the deliveries"), PASSENGERS, CSV_HEADERS, key="passenger_id")
+    return parse_lines(files, PASSENGERS, CSV_HEADERS, key="passenger_id")
 
 
 @contextmanager
@@ -74,7 +74,7 @@ def load_deliveries(files: DataFrame, output: str) -> DataFrame:
 
 def load_undeclared(files: DataFrame, output: str) -> DataFrame:
     """Every value of files without a schema, in its inferred type. Ignored lines go to `output`/ignored_lines."""
-    lines = stage(undeclared.judged_lines(conform(files, DELIVERIES, "the deliveries")))
+    lines = stage(undeclared.judged_lines(files))
     ignored = StoredTable(files.sparkSession, f"{output}/ignored_lines").write(rejected_lines(lines))
     headers, others = ignored.selectExpr("count_if(line_no = 1)", "count_if(line_no > 1)").first()
     if headers or others:
@@ -90,7 +90,7 @@ def convert_types(files: DataFrame, output: str) -> DataFrame:
     """
     numbers, categories = ("survived", "age", "fare"), ("pclass", "sex", "embarked")
     headers = {name: CSV_HEADERS[name] for name in (*numbers, *categories)}
-    texts = undeclared.named_fields(conform(files, DELIVERIES, "the deliveries"), headers)
+    texts = undeclared.named_fields(files, headers)
     given = texts.withColumns({f"{name}_given": is_present(F.col(name)) for name in numbers})
     decimals = given.withColumns({name: F.when(F.col(name).rlike(DECIMAL_PATTERN), F.col(name)) for name in numbers})
     doubles = normalize(cast_columns(decimals, dict.fromkeys(numbers, "double")))
@@ -152,7 +152,7 @@ def merge_updates(updates: DataFrame, location: str, initial: DataFrame | None =
 
     The list is stored once, in `location`/base, and a merge only adds to the changes beside it. Each change
     remembers its version. An update that is older, or applied again, therefore changes nothing, and the split of a
-    feed into batches does not matter.
+    feed into batches does not matter. Once the changes have grown large, run `compact_standing_list`.
     """
     spark = updates.sparkSession
     base, changes = standing_tables(spark, location)
@@ -169,14 +169,40 @@ def standing_list(spark: SparkSession, location: str) -> DataFrame:
 
     Spark knows the stored size of the changes; while it can broadcast their ids, the base is not shuffled.
     """
+    return _current_versions(*standing_tables(spark, location)).select(*PASSENGERS.names, "update_id")
+
+
+def compact_standing_list(spark: SparkSession, location: str) -> DataFrame:
+    """Fold the changes into a new base, so that reading is a plain scan again, and return the unchanged list.
+
+    The base keeps each row's version, so a late update still loses to a newer one that was folded in. Every base
+    has a log of its own: both are replaced at the moment the base is complete, and a stopped run changes nothing.
+    """
     base, changes = standing_tables(spark, location)
-    changed = changes.rows(max(changes.segments.versions(), default=0))
-    unchanged = base.read_or_empty().join(changed, "passenger_id", "anti")
-    latest = latest_versions(changed, "passenger_id", VERSION_ORDER)
-    return unchanged.unionByName(latest, allowMissingColumns=True).select(*PASSENGERS.names, "update_id")
+    base.write(_current_versions(base, changes), _generation(base) + 1)
+    return standing_list(spark, location)
 
 
 def standing_tables(spark: SparkSession, location: str) -> tuple[StoredTable, ChangeLog]:
-    """The two parts of a standing list: the list as it began, and the log of the changes since."""
-    changes = ChangeLog(StoredTable(spark, f"{location}/changes", UPDATES), "passenger_id", VERSION_ORDER)
-    return StoredTable(spark, f"{location}/base", PASSENGERS), changes
+    """The two parts of a standing list: the list as it began or was last compacted, and the changes since."""
+    base = StoredTable(spark, f"{location}/base", UPDATES)
+    generation = _generation(base)
+    segments = StoredTable(spark, f"{location}/changes{'' if generation == 1 else f'-{generation}'}", UPDATES)
+    return base, ChangeLog(segments, "passenger_id", VERSION_ORDER)
+
+
+def _generation(base: StoredTable) -> int:
+    """1 for the initial list, stored or not, and one more for each compaction."""
+    return max(base.versions(), default=1)
+
+
+def _current_versions(base: StoredTable, changes: ChangeLog) -> DataFrame:
+    """Each passenger's latest version. A row of the initial list has none, and loses to any change."""
+    standing, batches = base.read_or_empty(), max(changes.segments.versions(), default=0)
+    if not batches:
+        return standing
+    contenders = changed = changes.rows(batches)
+    if _generation(base) > 1:
+        contenders = changed.unionByName(standing.where("update_id IS NOT NULL").join(changed, "passenger_id", "semi"))
+    latest = latest_versions(contenders, "passenger_id", VERSION_ORDER)
+    return latest.unionByName(standing.join(changed, "passenger_id", "anti"))

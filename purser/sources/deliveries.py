@@ -1,7 +1,8 @@
 """Reading delivered CSV files line by line, so that one bad line costs only itself.
 
-A delivery is a row `(file_id, file_name, csv_text)` with one record per line. Spark's CSV reader does not
-serve here: it expects one header for all files, forgives stray quotes and cannot say which line was at fault.
+A delivery has one record per line. It is a row `(file_id, file_name, csv_text)` of a table, or a file of a folder
+that `read_deliveries` reads; every function of `files` takes either. Spark's CSV reader does not serve here: it
+expects one header for all files, forgives stray quotes and cannot say which line was at fault.
 """
 
 from collections.abc import Mapping
@@ -11,10 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from purser.sources.csv_files import MISSING
+from purser.sources.schemas import DELIVERIES, conform
+from purser.workspace import stage
 
 # Files are cut into blocks of lines and spread over the cluster, so one huge file keeps no task to itself.
 LINES_PER_BLOCK = 2_000
 
+# A block has its number in the file, counting from 0, and all else that it takes to parse its lines on their own.
+BLOCK_COLUMNS = ("file_id", "block", "lines_before", "first_line", "lines")
+
 # A field is either quoted, with its quotes doubled, or free of quotes and commas. The quantifiers are
 # possessive so that a long field can neither backtrack nor overflow the stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -31,11 +37,60 @@ INFERRED_TYPES = ("empty", "integer", "double", "text")
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as deliveries, each with an id made from its path."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS file_name", "value AS csv_text"
+    """The files under a folder as `line_blocks`, each file with an id made from its path.
+
+    Spark splits a large file among tasks, so no file is ever held whole. A task cannot know how many lines come
+    before its own; the blocks are stored, and then numbered from their sizes alone.
+    """
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS first_byte",
+        "monotonically_increasing_id() AS arrival",
+        "value AS line",
+    )
+    place = ["file_id", "first_byte", "run"]
+    runs = lines.withColumn("run", F.expr(f"arrival div {LINES_PER_BLOCK}")).groupBy(*place, "file_size")
+    gathered = runs.agg(
+        F.expr("sort_array(collect_list(struct(arrival, line))).line AS lines"),
+        F.expr("sum(octet_length(line) + 1) AS n_bytes"),
+    )
+    blocks = stage(gathered.selectExpr("*", "size(lines) AS n_lines", "lines[0] AS opening"))
+
+    so_far = "OVER (PARTITION BY file_id ORDER BY first_byte, run ROWS UNBOUNDED PRECEDING)"
+    numbers = blocks.selectExpr(
+        *place,
+        f"row_number() {so_far} - 1 AS block",
+        f"int(sum(n_lines) {so_far} - n_lines) AS lines_before",
+        f"first(opening) {so_far} AS first_line",
+        # One byte too many was counted where the file's last line has no end.
+        rf"if(sum(n_bytes) {so_far} = file_size + 1, '', '\n') AS last_end",
     )
+    without_ends = _lines_sql(r"array_join(lines, '\n') || last_end")
+    numbered = blocks.join(numbers, place).withColumn("lines", F.expr(f"slice({without_ends}, 1, n_lines)"))
+    return numbered.select(*BLOCK_COLUMNS)
+
+
+def line_blocks(files: DataFrame) -> DataFrame:
+    """Deliveries cut into blocks of lines and spread over the cluster. Those that are cut already pass through."""
+    if tuple(files.columns) == BLOCK_COLUMNS:
+        return files
+    size = LINES_PER_BLOCK
+    blocks = f"transform(sequence(0, int((size(lines) - 1) / {size})), k -> slice(lines, k * {size} + 1, {size}))"
+    return (
+        conform(files, DELIVERIES, "the deliveries")
+        .where("csv_text != ''")
+        .selectExpr("file_id", f"{_lines_sql('csv_text')} AS lines")
+        .selectExpr("file_id", "lines[0] AS first_line", f"posexplode_outer({blocks}) AS (block, lines)")
+        .repartition("file_id", "block")
+        .withColumn("lines_before", F.col("block") * size)
+        .select(*BLOCK_COLUMNS)
+    )
+
+
+def _lines_sql(text: str) -> str:
+    """The lines of a text, which end in CRLF or LF. Any other carriage return is part of its line."""
+    return rf"split(replace({text}, '\r\n', '\n'), '\n')"
 
 
 def _fields_sql(line: str) -> str:
@@ -58,20 +113,14 @@ def split_lines(files: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
 
     `from_header` holds SQL over `first_line` and its fields `header`, evaluated once per block and not per line.
     """
-    size = LINES_PER_BLOCK
-    blocks = f"transform(sequence(0, int((size(lines) - 1) / {size})), k -> slice(lines, k * {size} + 1, {size}))"
     header = f"transform(nvl({_fields_sql('first_line')}, array()), name -> {text_sql('name')})"
     per_file = ["file_id", *from_header]
     lines = (
-        files.where("csv_text != ''")
-        .selectExpr("file_id", r"split(replace(csv_text, '\r\n', '\n'), '\n') AS lines")
-        .selectExpr("file_id", "lines[0] AS first_line", f"{blocks} AS blocks")
-        .selectExpr("file_id", "first_line", "posexplode_outer(blocks) AS (block, lines)")
-        .repartition("file_id", "block")
-        .selectExpr("file_id", "block", "lines", "first_line", f"{header} AS header")
-        .selectExpr("file_id", "block", "lines", *(f"{sql} AS {name}" for name, sql in from_header.items()))
-        .selectExpr(*per_file, "block", "posexplode_outer(lines) AS (place, line_text)")
-        .selectExpr(*per_file, "block", f"block * {size} + place + 1 AS line_no", "line_text")
+        line_blocks(files)
+        .selectExpr("*", f"{header} AS header")
+        .selectExpr("* EXCEPT (first_line, header)", *(f"{sql} AS {name}" for name, sql in from_header.items()))
+        .selectExpr(*per_file, "block", "lines_before", "posexplode_outer(lines) AS (place, line_text)")
+        .selectExpr(*per_file, "block", "lines_before + place + 1 AS line_no", "line_text")
         .where("line_no = 1 OR line_text != ''")
     )
     return _once(lines, lines.columns, {"fields": _fields_sql("line_text")})

@@ -20,7 +20,7 @@ from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import HOLDOUT, LABELS, PASSENGERS, UPDATES, SchemaError
 from purser.sources.store import StoredTable
 from tests.made_up import HEADER, awkward_tables, passenger, update, write_rows, write_tables
-from tests.support import assert_rows, duck, statement_of, table
+from tests.support import assert_rows, duck, final_plan, statement_of, table
 
 
 def test_cleaning_reports_gaps_and_impossible_values_of_distinct_rows(spark, tmp_path, caplog):
@@ -108,6 +108,25 @@ def test_merging_in_batches_again_and_after_a_failure_gives_one_result(spark, tm
         assert_rows(intake.merge_updates(table(spark, UPDATES, batch), location), at_once)
 
 
+@pytest.mark.parametrize("known", [[], [1, 2, 4]])
+def test_compacting_keeps_the_list_and_a_late_update_still_loses(spark, tmp_path, known):
+    location, initial = str(tmp_path), table(spark, PASSENGERS, list(map(passenger, known))) if known else None
+    early = table(spark, UPDATES, [update(10, 5, 1, age=40.0), update(11, 5, 2), update(12, 5, 3)])
+    before = intake.merge_updates(early, location, initial).collect()
+    # What a compaction that was stopped leaves behind.
+    table(spark, UPDATES, [update(99, 99, 1)]).write.parquet(f"{location}/base/version-0000000002-attempt-0001")
+    assert_rows(intake.standing_list(spark, location), before)
+
+    compacted = intake.compact_standing_list(spark, location)
+    assert_rows(compacted, before)
+    assert "Exchange" not in final_plan(compacted)
+
+    late = table(spark, UPDATES, [update(20, 4, 1), update(21, 5, 2), update(9, 5, 3), update(22, 0, 4)])
+    expected = [(1, 10), (2, 21), (3, 12), (4, 22)]
+    assert_rows(intake.merge_updates(late, location, initial).select("passenger_id", "update_id"), expected)
+    assert_rows(intake.compact_standing_list(spark, location).select("passenger_id", "update_id"), expected)
+
+
 def assert_reports_match(spark, manifest, data_dir):
     """Each report must hold what the query of its name gives for the data folder."""
 

@@ -13,7 +13,7 @@ import pytest
 from purser import workspace
 from purser.plans import intake
 from purser.queries.profiling import distinct_counts
-from purser.sources import deliveries
+from purser.sources import deliveries, undeclared
 from purser.sources.csv_files import read_csv, write_csv
 from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import DELIVERIES, LABELS, PASSENGERS, SchemaError, conform
@@ -226,6 +226,39 @@ def test_a_folder_of_files_is_loaded_and_a_rerun_replaces_both_outputs(spark, tm
         assert_rows(StoredTable(spark, f"{output}/quarantine").read().select("line_text"), [(rejected,)])
 
 
+def test_a_folder_of_files_gives_the_same_lines_as_a_table_of_their_texts(spark, tmp_path):
+    texts = [text for text in (*AWKWARD_FILES, *UNDECLARED_FILES) if text is not None]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    rows = table(spark, DELIVERIES, [(number, f"{number}.csv", text) for number, text in enumerate(texts)])
+
+    def by_file(files):
+        lines = sorted(undeclared.judged_lines(files).drop("block").collect(), key=lambda line: line[:2])
+        return sorted(repr([line[1:] for line in own]) for _, own in itertools.groupby(lines, lambda line: line[0]))
+
+    assert by_file(deliveries.read_deliveries(spark, str(tmp_path))) == by_file(rows)
+
+
+def test_a_large_delivered_file_is_read_in_parts_and_keeps_its_line_numbers(spark, settings, tmp_path):
+    inbox, numbers = tmp_path / "undeclared_files", range(2, 9000)
+    inbox.mkdir()
+    lines = ["line,price", *("" if number % 500 == 0 else f"{number},1" for number in numbers), "9000,0.5"]
+    (inbox / "large.csv").write_bytes("\r\n".join(lines).encode())
+    settings({"spark.sql.files.maxPartitionBytes": "20000"})
+
+    blocks = read_table(spark, str(tmp_path), "undeclared_files")
+    sizes = [size for size, in blocks.orderBy("block").selectExpr("size(lines)").collect()]
+    assert max(sizes) == deliveries.LINES_PER_BLOCK > min(sizes[:-1])
+    cells = intake.load_undeclared(blocks, str(tmp_path / "output")).collect()
+    numbered = sorted((cell.line_no, cell.integer_value) for cell in cells if cell.column_name == "line")
+    assert numbered == [*((number, number) for number in numbers if number % 500), (9000, 9000)]
+    assert {cell.inferred_type for cell in cells if cell.column_name == "price"} == {"double"}
+
+
+def test_an_empty_folder_holds_no_deliveries(spark, tmp_path):
+    assert_rows(intake.parse_deliveries(deliveries.read_deliveries(spark, str(tmp_path))), [])
+
+
 def test_a_failed_write_leaves_the_earlier_table_and_can_be_repeated(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
