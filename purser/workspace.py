@@ -75,8 +75,9 @@ def rows_if_small(df: DataFrame) -> list[Row] | None:
     once the sizes show that the whole table fits.
     """
     size = f"aggregate(array({', '.join(map(_bytes_sql, df.schema))}), 0L, (total, part) -> total + part)"
-    within_share = f"if({size} <= {SMALL_TABLE_BYTES // SMALL_TABLE_ROWS}, struct(*), NULL)"
-    probed = df.selectExpr(f"{size} AS size", f"{within_share} AS row").take(SMALL_TABLE_ROWS + 1)
+    probe_rows = SMALL_TABLE_ROWS + 1
+    within_share = f"if({size} <= {SMALL_TABLE_BYTES // probe_rows}, struct(*), NULL)"
+    probed = df.selectExpr(f"{size} AS size", f"{within_share} AS row").take(probe_rows)
     if len(probed) > SMALL_TABLE_ROWS or sum(probe.size for probe in probed) > SMALL_TABLE_BYTES:
         return None
     rows = [probe.row for probe in probed]
