@@ -1,8 +1,8 @@
 """Turning batches of text into token ids with the `tokenizers` library, which sees each distinct word only once.
 
-A byte-level tokenizer splits text by a fixed pattern before it merges, so some places are a token boundary whatever
-surrounds them. Text is cut there, the library encodes the pieces it has not met, and the ids are put together again.
-The result is the library's own, id for id. Tokenizers of other kinds encode whole texts.
+Byte-level and word-end tokenizers split text by a fixed pattern before they merge, so some places are a token boundary
+whatever surrounds them. Text is cut there, the library encodes the pieces it has not met, and the ids are put together
+again. The result is the library's own, id for id. Tokenizers of other kinds encode whole texts.
 """
 
 import json
@@ -29,14 +29,32 @@ MAX_MEMO_BYTES = 64 * 2**20
 
 PIECES_PER_CALL = 256
 
+# How a word-end tokenizer prepares text. It drops white space and makes every digit a token of its own.
+WORD_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+)
+WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+SEPARATING_DIGIT = "0"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's JSON definition, its number of ids, and the bytes in each token if text may be cut into pieces."""
+    """A tokenizer's JSON definition and its number of ids, with what tells the ids of one piece from the next.
+
+    That is the bytes in each token if it is byte-level, and the id of the `SEPARATING_DIGIT` if it has word ends.
+    """
 
     definition: str
     size: int
     token_bytes: np.ndarray | None
+    separator: int | None = None
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
@@ -50,7 +68,11 @@ class Vocabulary:
         definition, ids = tokenizer.to_str(), tokenizer.get_vocab()
         token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
         token_bytes[list(ids.values())] = list(map(len, ids))
-        return cls(definition, len(token_bytes), token_bytes if _can_cut(json.loads(definition)) else None)
+        parts = json.loads(definition)
+        if _splits_words(parts):
+            (separator,) = tokenizer.encode(SEPARATING_DIGIT, add_special_tokens=False).ids
+            return cls(definition, len(token_bytes), None, separator)
+        return cls(definition, len(token_bytes), token_bytes if _is_byte_level(parts) else None)
 
 
 class Encoder:
@@ -58,14 +80,14 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._token_bytes = vocabulary.token_bytes
+        self._token_bytes, self._separator = vocabulary.token_bytes, vocabulary.separator
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, with no special tokens added, and how many each text has."""
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if self._token_bytes is None:
+        if self._token_bytes is None and self._separator is None:
             encoded = [self._call_library([text]) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
         pieces, first_pieces = _cut(texts)
@@ -90,13 +112,25 @@ class Encoder:
         is_new = places < 0
         new = pieces.filter(is_new)
         places[is_new] = len(self._pieces) + np.arange(len(new))
-        groups = (new[start : start + PIECES_PER_CALL].to_pylist() for start in range(0, len(new), PIECES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._call_library, groups)), np.int32)
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(pc.binary_length(new)), "right")
+        ids, ends = self._encode_pieces(new)
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), np.concatenate([self._ids, ids])
         return places
 
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces end to end, and where those of each end."""
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
+        groups = (texts[start : start + PIECES_PER_CALL] for start in range(0, len(texts), PIECES_PER_CALL))
+        if self._separator is None:
+            ids = np.fromiter(chain.from_iterable(map(self._call_library, groups)), np.int32)
+            return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(pc.binary_length(pieces)), "right")
+        # One text of many pieces is normalised much faster than each alone.
+        joined = ([f" {SEPARATING_DIGIT} ".join([*group, ""])] for group in groups)
+        ids = np.fromiter(chain.from_iterable(map(self._call_library, joined)), np.int32)
+        digits = pc.count_substring(pieces, SEPARATING_DIGIT).to_numpy() + 1
+        added = np.flatnonzero(ids == self._separator)[np.cumsum(digits) - 1]
+        return np.delete(ids, added), added - np.arange(len(added))
+
 
 def _boundaries(data: np.ndarray) -> np.ndarray:
     """Whether the byte-level pattern always splits before each byte of UTF-8 text.
@@ -122,22 +156,45 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(bounds, text_bounds)
 
 
-def _can_cut(definition: dict) -> bool:
+def _is_byte_level(definition: dict) -> bool:
     """Whether a tokenizer is plain byte-level BPE, in which a token has one character for each byte it stands for."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    return (
+        definition["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter["use_regex"]
+        and not splitter["add_prefix_space"]
+        and _merges_bytes(definition)
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+    )
+
+
+def _splits_words(definition: dict) -> bool:
+    """Whether a tokenizer is BPE over the words of `WORD_SPLITTER`, with no added token that holds the digit."""
+    normalizers = (definition["normalizer"] or {}).get("normalizers")
+    splitter, *later = (definition["pre_tokenizer"] or {}).get("pretokenizers", [None])
+    return (
+        normalizers == list(WORD_NORMALIZERS)
+        and splitter == WORD_SPLITTER
+        and [step["type"] for step in later] == ["ByteLevel"]
+        and not later[0]["add_prefix_space"]
+        and _merges_bytes(definition)
+        and not any(SEPARATING_DIGIT in token["content"] for token in definition["added_tokens"])
+    )
+
+
+def _merges_bytes(definition: dict) -> bool:
+    """Whether the model is repeatable BPE that knows every byte, and no added token would be cut."""
 
     def is_uncut(token: dict) -> bool:
         inner = _boundaries(np.frombuffer(token["content"].encode(), np.uint8))
         is_plain = token["content"].isascii() and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         return is_plain and not inner.any() and token["content"][0] not in " \n,."
 
+    model = definition["model"]
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and model["type"] == "BPE"
-        and not (model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        model["type"] == "BPE"
+        and not model["dropout"]
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(map(is_uncut, definition["added_tokens"]))
     )

@@ -1,8 +1,8 @@
 """The corpus operators as functions of `(spark, data_dir)`, with their production settings.
 
-They read the tables `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic), `benchmark` (item_id, text)
-and `pages` (page_id, url, html). A job that writes takes an `output` folder; given none, it uses a new location in the
-shared folder.
+They read the tables `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic), `benchmark` (item_id, text),
+`pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text). A job that writes takes an `output`
+folder; given none, it uses a new location in the shared folder.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.llm import (
+    collocations,
+    conversation_repair,
     decontamination,
     exact_dedup,
     language,
     line_dedup,
     mixing,
     near_dedup,
+    packing,
     secret_scan,
     token_files,
     toxicity,
@@ -37,6 +40,9 @@ SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LAYOUT = token_files.Layout(end_id=2)
 
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
+PACKING_END_ID = 0
+
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages, storing each large payload once, and list what reading the archives back finds."""
@@ -118,6 +124,23 @@ def token_sequences(spark: SparkSession, data_dir: str, output: str | None = Non
     return export_tokens(read_table(spark, data_dir, "documents"), output or new_location(spark), ["doc_id"])
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into few sequences of 2,048 tokens, and give the place and a checksum of every piece."""
+    vocabulary = Vocabulary.load(PACKING_TOKENIZER_FILE)
+    pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents"), vocabulary, PACKING_END_ID)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the phrases of two to four words that hold together best in each language."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def conversation_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cheapest edits that make user and assistant take turns in every conversation."""
+    return conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
 QUERIES = (
     warc_round_trip,
     toxicity_scores,
@@ -129,6 +152,9 @@ QUERIES = (
     exact_copies,
     token_sequences,
     near_copies,
+    packed_pieces,
+    phrase_collocations,
+    conversation_edits,
 )
 
 

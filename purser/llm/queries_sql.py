@@ -34,3 +34,42 @@ SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
 FROM documents
 WINDOW equal AS (PARTITION BY coalesce(text, ''))
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents
+),
+places AS (
+    SELECT lang, words, generate_subscripts(words, 1) AS place
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+),
+counts AS MATERIALIZED (
+    SELECT lang, words[place : place + extra] AS words, count(*) AS f
+    FROM places, range(4) AS lengths(extra) WHERE place + extra <= len(words) GROUP BY ALL
+),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS MATERIALIZED (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 30),
+cuts AS (
+    SELECT c.*, head.f AS l, rest.f AS r, (2000000::HUGEINT * a // (head.f + rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[: k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+),
+inner_phrases AS (
+    SELECT lang, words[i : j] AS words, a AS longer
+    FROM candidates, range(1, 4) AS firsts(i), range(2, 5) AS lasts(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words)
+),
+standing AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM cuts c
+    WHERE NOT EXISTS (FROM inner_phrases i WHERE i.lang = c.lang AND i.words = c.words AND 100 * longer >= 80 * c.a)
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM standing JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""

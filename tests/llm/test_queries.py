@@ -1,11 +1,13 @@
 import hashlib
+import re
 import zlib
+from itertools import groupby
 
 import pytest
 
 from purser.llm import queries
 from purser.llm.encoding import Vocabulary
-from tests.llm import test_near_dedup, test_secret_scan, test_token_files
+from tests.llm import test_near_dedup, test_packing, test_secret_scan, test_token_files
 from tests.support import assert_rows, duck, statement_of
 
 
@@ -14,7 +16,7 @@ def texts(typical_data):
     return dict(duck(typical_data, "SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall())
 
 
-@pytest.mark.parametrize("query", [queries.warc_round_trip, queries.boilerplate_lines, queries.exact_copies])
+@pytest.mark.parametrize("query", list(filter(statement_of, queries.QUERIES)))
 def test_results_equal_their_sql(spark, typical_data, query):
     result, expected = query(spark, typical_data), duck(typical_data, statement_of(query))
     assert result.columns == expected.columns
@@ -44,6 +46,24 @@ def test_token_sequences_equal_the_library_on_whole_texts(spark, typical_data, t
     assert_rows(queries.token_sequences(spark, typical_data), rows)
 
 
+def test_packed_pieces_equal_the_library_s_ids_and_waste_less_than_a_sequence(spark, typical_data, texts):
+    encode, expected = test_token_files.library_ids(Vocabulary.load(queries.PACKING_TOKENIZER_FILE)), []
+    for doc_id, text in texts.items():
+        ids = b"".join(token.to_bytes(4, "little") for token in [*encode(text), 0])
+        pieces = (ids[start : start + 8192] for start in range(0, len(ids), 8192))
+        expected += [(doc_id, n, 2048 * n, len(piece) // 4, zlib.crc32(piece)) for n, piece in enumerate(pieces)]
+    rows = queries.packed_pieces(spark, typical_data).collect()
+    assert_rows([row[:5] for row in rows], expected)
+    assert sum(2048 - load for load in test_packing.loads(rows, 2048)) < 2048
+
+
+def test_the_edits_leave_every_conversation_well_formed(spark, typical_data):
+    edits = queries.conversation_edits(spark, typical_data).orderBy("conv_id", "step").collect()
+    assert len(edits) == len(duck(typical_data, "FROM conversations"))
+    for _, rows in groupby(edits, lambda row: row.conv_id):
+        assert re.fullmatch("(s?(ua)+)?", "".join(row.role[0] for row in rows if row.edit != "D"))
+
+
 def test_every_document_that_quotes_an_item_is_contaminated(spark, typical_data):
     quoting = "SELECT DISTINCT doc_id FROM documents d, benchmark b WHERE contains(d.text, b.text)"
     expected = {doc_id for (doc_id,) in duck(typical_data, quoting).fetchall()}
