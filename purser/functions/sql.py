@@ -8,6 +8,8 @@ from pyspark.sql.types import DataType
 # The squares of any number of values up to this magnitude can be summed in a double.
 SAFE_TO_SQUARE = 1e140
 
+MICROSECONDS_PER_DAY = 86_400_000_000
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, so that dots, spaces and keywords in it mean nothing."""
@@ -35,6 +37,11 @@ def finite_sql(name: str) -> str:
     return f"if({is_finite_sql(name)}, double({quoted(name)}), NULL)"
 
 
+def utc_midnight_sql(name: str) -> str:
+    """The start of a timestamp's UTC day in microseconds from the epoch, whatever the session's time zone."""
+    return f"(unix_micros({quoted(name)}) - pmod(unix_micros({quoted(name)}), {MICROSECONDS_PER_DAY}))"
+
+
 def sample_sd_sql(value: str) -> str:
     """The sample standard deviation of an expression: null below two values, exactly 0 for a constant.
 

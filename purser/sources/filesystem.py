@@ -1,8 +1,12 @@
 """The few file-system calls that Spark's readers and writers do not cover, on any Hadoop file system."""
 
+import os
+import shutil
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -22,6 +26,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob pattern."""
+    system, path = _resolve(spark, pattern)
+    return {status.getPath().toString(): status.getLen() for status in system.globStatus(path) or ()}
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether `location` is a single file rather than a folder, a pattern or nothing at all."""
     system, path = _resolve(spark, location)
@@ -34,6 +44,48 @@ def create_empty_file(spark: SparkSession, location: str) -> None:
     system.createNewFile(path)
 
 
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file under a name that nothing has yet."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def concatenate(spark: SparkSession, first: str, parts: Mapping[str, int], target: str) -> None:
+    """Make a new file of `first` and the `parts` beside it, given in order with their sizes. They may be used up.
+
+    No content passes through the Spark driver. On a mounted file system each task copies parts to their places, which
+    it can safely do twice. HDFS joins the blocks itself. A store that can do neither raises an error.
+    """
+    if matching_paths(spark, target):
+        raise FileExistsError(f"{target} exists already")
+    system, start = _resolve(spark, first)
+    actual = system.resolvePath(start).toUri()
+    if actual.getScheme() == "file":
+        folder, joined = os.path.dirname(actual.getPath()), f"{actual.getPath()}-joined"
+        names = [os.path.join(folder, os.path.basename(part)) for part in (first, *parts)]
+        places = list(zip(names, accumulate([0, system.getFileStatus(start).getLen(), *parts.values()])))
+
+        def copy(numbers: Iterator[Row]) -> None:
+            with open(os.open(joined, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as whole:
+                for name, offset in (places[row.id] for row in numbers):
+                    with open(name, "rb") as part:
+                        whole.seek(offset)
+                        shutil.copyfileobj(part, whole)
+
+        spark.range(len(places)).foreachPartition(copy)
+        first = f"{first}-joined"
+    elif parts:
+        sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = _resolve(spark, part)[1]
+        system.concat(start, sources)
+    rename_folder(spark, first, target)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new name inside `parent`. That folder alone is removed when Spark exits."""
     folder = f"{parent}/{prefix}-{uuid4().hex}"
@@ -44,7 +96,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def rename_folder(spark: SparkSession, folder: str, new_name: str) -> None:
-    """Give a folder a name that nothing has yet."""
+    """Give a folder, or a file, a name that nothing has yet."""
     (system, source), (_, target) = _resolve(spark, folder), _resolve(spark, new_name)
     if system.exists(target):
         raise FileExistsError(f"{new_name} is in the way of {folder}")

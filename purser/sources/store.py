@@ -76,8 +76,11 @@ class StoredTable:
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Replace the table, or one version of it, and return the rows as read back."""
-        version = max(self.versions(), default=0) + 1 if version is None else version
-        return self.spark.read.schema(df.schema).parquet(self._folders.add(version, df.write.parquet))
+        return self.spark.read.schema(df.schema).parquet(self.add_version(df.write.parquet, version))
+
+    def add_version(self, save: Callable[[str], None], version: int | None = None) -> str:
+        """`write` for a caller that fills the new folder itself. Returns that folder."""
+        return self._folders.add(max(self.versions(), default=0) + 1 if version is None else version, save)
 
     def superseded(self) -> list[str]:
         """The folders that a retention job may clear away: those older than the last two versions.

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from purser.functions.sql import quoted
-from purser.sources.filesystem import make_temporary_folder
+from purser.sources.filesystem import make_temporary_folder, remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,15 +44,27 @@ def new_location(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/purser-output-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A new, empty folder that every executor can reach and that lasts as long as the application."""
+    return make_temporary_folder(spark, shared_folder(spark), "purser-stage")
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute `df` once into a Parquet table that lasts as long as the application.
 
     Later passes read only the columns they use, which a cache or a checkpoint of whole rows cannot offer.
     """
-    spark = df.sparkSession
-    folder = make_temporary_folder(spark, shared_folder(spark), "purser-stage")
+    folder = temporary_folder(df.sparkSession)
     df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    staged = df.sparkSession.read.schema(df.schema).parquet(folder)
+    staged._own_folder = folder
+    return staged
+
+
+def release(df: DataFrame) -> None:
+    """Free the space of a table that `stage` returned, once nothing will read it again. Any other is left alone."""
+    if folder := vars(df).pop("_own_folder", None):
+        remove_own_folder(df.sparkSession, folder)
 
 
 def freeze(df: DataFrame) -> DataFrame:
