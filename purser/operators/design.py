@@ -6,25 +6,28 @@ Every other category leaves out its largest level, and slopes are centred and sc
 rows therefore never makes two columns nearly equal. `purser.operators.contrasts` leads back to the reported terms.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from purser.functions.sql import is_finite_sql, quoted
+from purser.functions.sql import double_sql, finite_sql, quoted
 from purser.operators.frequencies import level_counts
-from purser.operators.rows import filter_rows
-from purser.operators.scaling import column_moments
+from purser.operators.reshape import stack_numbers
+from purser.operators.rows import drop_missing, filter_rows
+from purser.operators.scaling import column_moments, moments_sql
 from purser.parallel import concurrently
 from purser.workspace import freeze
 
-_OUTCOME, _WEIGHT = "_outcome", "_weight"
+_OUTCOME, _WEIGHT, _FOLD, _MODEL = "_outcome", "_weight", "_fold", "_model"
 
 # A category with a single level, which is the widest in a model that has no other.
 _EVERYONE = "_everyone"
@@ -41,6 +44,7 @@ class Predictor(NamedTuple):
     centre: float = 0.0
     scale: float = 1.0
     reach: float = 1.0
+    fill: float | None = None
 
 
 class Information(NamedTuple):
@@ -95,11 +99,15 @@ class Likelihood(NamedTuple):
 
 
 class Columns(NamedTuple):
-    """What the working coefficients stand for: each level of the widest category, then each predictor."""
+    """What the working coefficients stand for: each level of the widest category, then each predictor.
+
+    They are those of the rows outside the fold `held_out`, if there is one.
+    """
 
     widest: str
     levels: tuple[str, ...]
     predictors: tuple[Predictor, ...]
+    held_out: int | None = None
 
     @property
     def sum_sizes(self) -> list[int]:
@@ -108,6 +116,25 @@ class Columns(NamedTuple):
         return [1, levels + predictors, levels, levels * predictors, predictors**2]
 
 
+class Sum(NamedTuple):
+    """Something to add up over the blocks of a design, in the shape of a `Likelihood`."""
+
+    columns: Columns
+    of_block: Callable[["_Block"], np.ndarray]
+
+
+class Folds(NamedTuple):
+    """A column that deals the rows into so many folds, numbered from 0."""
+
+    column: str
+    count: int
+
+    def training_rows(self, df: DataFrame, name: str) -> DataFrame:
+        """Each row once for every fold that it is not in, with that fold's number under `name`."""
+        others = f"array_remove(sequence(0, {self.count - 1}), int({quoted(self.column)}))"
+        return df.withColumn(name, F.explode(F.expr(others)))
+
+
 @dataclass(frozen=True)
 class Design:
     """The complete rows of a table, stored for many passes.
@@ -125,76 +152,152 @@ class Design:
         cls, df: DataFrame, target: str, categories: Sequence[str], slopes: Sequence[str], weight: str | None = None
     ) -> "Design":
         """Keep the rows with a 0/1 target and no gap. The column `weight` says how many rows each stands for."""
-        count = "1L" if weight is None else f"bigint({quoted(weight)})"
-        known = [*(f"{quoted(name)} IS NOT NULL" for name in categories), *map(is_finite_sql, slopes)]
-        rows = filter_rows(df, f"{quoted(target)} IN (0, 1)", f"{count} > 0", *known).selectExpr(
-            f"tinyint({quoted(target)}) AS {_OUTCOME}",
-            f"{count} AS {_WEIGHT}",
-            *([f"string({name}) AS {name}" for name in map(quoted, categories)] or [f"'' AS {_EVERYONE}"]),
-            *(f"double({name}) AS {name}" for name in map(quoted, slopes)),
-        )
-        outcomes = {name: {} for name in categories or [_EVERYONE]}
+        rows, names = drop_missing(_labelled_rows(df, target, categories, slopes, weight)), categories or [_EVERYONE]
         blocks, counts, moments = concurrently(
             df.sparkSession,
             partial(freeze, rows.mapInArrow(_pack, "block binary")),
-            level_counts(rows, list(outcomes), [_OUTCOME], _WEIGHT).collect,
+            level_counts(rows, names, [_OUTCOME], _WEIGHT).collect,
             partial(column_moments, rows, slopes),
         )
-        for name, level, outcome, n in sorted(counts):
-            outcomes[name].setdefault(level, [0, 0])[outcome] = n
+        return cls._described(blocks, names, counts, moments.values(), {}, None)
+
+    @classmethod
+    def without_each(
+        cls,
+        folds: Folds,
+        df: DataFrame,
+        target: str,
+        categories: Sequence[str],
+        slopes: Sequence[str],
+        fills: Sequence[Mapping[str, float | None]],
+    ) -> list["Design"]:
+        """For each fold, the design of all other rows, with its own `fills` for the gaps of some slopes.
+
+        The rows are stored once, with their gaps, and all the designs share those blocks.
+        """
+        labelled = _labelled_rows(df, target, categories, slopes, None, f"int({quoted(folds.column)}) AS {_FOLD}")
+        rows = drop_missing(labelled, [name for name in labelled.columns if name not in fills[0]])
+        choices = {name: ", ".join(double_sql(fill[name]) for fill in fills) for name in fills[0]}
+        filled = {name: F.expr(f"nvl({quoted(name)}, array({values})[{_MODEL}])") for name, values in choices.items()}
+        training = drop_missing(Folds(_FOLD, folds.count).training_rows(rows, _MODEL).withColumns(filled))
+        names = categories or [_EVERYONE]
+
+        def measure() -> list[Row]:
+            moments = (F.expr(f"{sql} AS {name}") for name, sql in moments_sql("value").items())
+            found = stack_numbers(training, slopes, [_MODEL]).groupBy(_MODEL, "column_name").agg(*moments).collect()
+            return sorted(found, key=lambda row: slopes.index(row.column_name))
+
+        def of_model(found: list[Row], fold: int) -> list[Row]:
+            return [row for row in found if row[_MODEL] == fold]
+
+        blocks, counts, moments = concurrently(
+            df.sparkSession,
+            partial(freeze, rows.mapInArrow(_pack, "block binary")),
+            level_counts(training, names, [_OUTCOME, _MODEL], _WEIGHT).collect,
+            measure if slopes else list,
+        )
+        return [
+            cls._described(blocks, names, of_model(counts, fold), of_model(moments, fold), fill, fold)
+            for fold, fill in enumerate(fills)
+        ]
+
+    @classmethod
+    def _described(
+        cls,
+        blocks: DataFrame,
+        categories: Sequence[str],
+        counts: list[Row],
+        moments: Iterable[Row],
+        fills: Mapping[str, float | None],
+        held_out: int | None,
+    ) -> "Design":
+        outcomes = {name: {} for name in categories}
+        for row in sorted(counts):
+            outcomes[row.column_name].setdefault(row.level, [0, 0])[row[_OUTCOME]] = row.n
         widest, *others = sorted(outcomes, key=lambda name: -len(outcomes[name]))
         predictors = []
         for name in others:
             by_size = sorted(outcomes[name].items(), key=lambda entry: -sum(entry[1]))
             predictors += [Predictor(name, level) for level, _ in by_size[1:]]
-        for name, found in moments.items():
+        for found in moments:
             centre, scale = (found.mean, found.sd) if found.sd else (found.min_value or 0.0, 1.0)
             reach = found.max_value / scale - found.min_value / scale if found.n else 0.0
-            predictors.append(Predictor(name, None, centre, scale, reach))
-        return cls(blocks, Columns(widest, tuple(outcomes[widest]), tuple(predictors)), outcomes)
+            predictors.append(Predictor(found.column_name, None, centre, scale, reach, fills.get(found.column_name)))
+        return cls(blocks, Columns(widest, tuple(outcomes[widest]), tuple(predictors), held_out), outcomes)
 
     @property
     def n(self) -> int:
         """The number of rows, weights counted."""
         return sum(map(sum, self.outcomes[self.columns.widest].values()))
 
-    def likelihoods(self, candidates: Sequence[np.ndarray]) -> list[Likelihood]:
-        """The likelihood at each vector of working coefficients, all from one pass over the rows.
-
-        Every task returns one sum per number, and Spark adds those up, so what is collected depends only on the
-        number of coefficients and candidates.
-        """
-        return self._summed([partial(_likelihood_sums, coefficients) for coefficients in candidates])
+    def likelihood_at(self, coefficients: np.ndarray) -> Sum:
+        """The likelihood at a vector of working coefficients."""
+        return Sum(self.columns, partial(_likelihood_sums, coefficients))
 
-    def balanced_gram(self) -> Information:
-        """The columns' cross products, with every combination of levels weighing the same within a block.
+    def balanced_gram(self) -> Sum:
+        """As information: the columns' cross products, every combination of levels weighing the same within a block.
 
         Weights do not change which columns depend on which, and with these a large level cannot swamp a small one.
         """
-        return self._summed([_balanced_sums])[0].information
-
-    def _summed(self, summands: list) -> list[Likelihood]:
-        parts = self.blocks.mapInArrow(partial(_partition_sums, self.columns, summands), "place long, part double")
-        places, totals = parts.groupBy("place").sum("part").toArrow().columns
-        sizes, width = self.columns.sum_sizes, len(self.columns.predictors)
-        sums = np.zeros((len(summands), sum(sizes)))
-        sums.flat[places.to_numpy()] = totals.to_numpy()
-        likelihoods = []
-        for row in sums:
-            (value,), gradient, diagonal, border, corner = np.split(row, np.cumsum(sizes[:-1]))
-            blocks = diagonal, border.reshape(width, len(diagonal)).T, corner.reshape(width, width)
-            likelihoods.append(Likelihood(value, gradient, Information(*blocks)))
-        return likelihoods
+        return Sum(self.columns, _balanced_sums)
+
+    def runs_of_levels(self) -> DataFrame:
+        """`(level, n, rows)` per block and level: as doubles, each row's outcome as +-1, weight and predictors."""
+        return self.blocks.mapInArrow(partial(_runs_of_levels, self.columns), "level int, n long, rows binary")
+
+
+def sum_blocks(blocks: DataFrame, wanted: Sequence[Sum]) -> list[Likelihood]:
+    """All the wanted sums from one pass over the blocks, also those of different designs that share them.
+
+    Every task returns one sum per number, and Spark adds those up, so what is collected depends only on the number of
+    coefficients and of sums.
+    """
+    parts = blocks.mapInArrow(partial(_partition_sums, wanted), "place long, part double")
+    places, totals = parts.groupBy("place").sum("part").toArrow().columns
+    ends = np.cumsum([sum(columns.sum_sizes) for columns, _ in wanted])
+    likelihoods = []
+    for (columns, _), row in zip(wanted, np.split(np.bincount(places.to_numpy(), totals.to_numpy(), ends[-1]), ends)):
+        width = len(columns.predictors)
+        (value,), gradient, diagonal, border, corner = np.split(row, np.cumsum(columns.sum_sizes[:-1]))
+        information = Information(diagonal, border.reshape(width, len(diagonal)).T, corner.reshape(width, width))
+        likelihoods.append(Likelihood(value, gradient, information))
+    return likelihoods
+
+
+def row_terms(signs: np.ndarray, weights: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each row's weighted log likelihood, residual and variance. Accurate even for chances near 0 or 1."""
+    margins = signs * log_odds
+    long_odds = np.exp(-np.abs(margins))
+    smaller_chance = long_odds / (1 + long_odds)
+    values = weights * (np.minimum(margins, 0) - np.log1p(long_odds))
+    residuals = weights * signs * np.where(margins > 0, smaller_chance, 1 - smaller_chance)
+    return values, residuals, weights * smaller_chance * (1 - smaller_chance)
+
+
+def _labelled_rows(
+    df: DataFrame, target: str, categories: Sequence[str], slopes: Sequence[str], weight: str | None, *more: str
+) -> DataFrame:
+    """The rows with a 0/1 target and some weight, categories as text, and slopes as finite doubles or null."""
+    count = "1L" if weight is None else f"bigint({quoted(weight)})"
+    return filter_rows(df, f"{quoted(target)} IN (0, 1)", f"{count} > 0").selectExpr(
+        f"tinyint({quoted(target)}) AS {_OUTCOME}",
+        f"{count} AS {_WEIGHT}",
+        *([f"string({name}) AS {name}" for name in map(quoted, categories)] or [f"'' AS {_EVERYONE}"]),
+        *(f"{finite_sql(name)} AS {quoted(name)}" for name in slopes),
+        *more,
+    )
 
 
 class _Block:
     """A stored batch as arrays: each row's level of the widest category as an index, and a row per predictor."""
 
     def __init__(self, rows: pa.RecordBatch, columns: Columns, levels: pa.Array) -> None:
+        if columns.held_out is not None:
+            rows = _outside_fold(rows, columns)
         self.rows, self.n_levels = rows, len(levels)
         self.signs, self.weights = 2.0 * rows[_OUTCOME].to_numpy() - 1, rows[_WEIGHT].to_numpy().astype(float)
         widest = rows[columns.widest]
-        self.level = pc.index_in(widest.dictionary, levels).to_numpy().astype(np.intp)[widest.indices.to_numpy()]
+        self.level = pc.index_in(widest.dictionary, levels).take(widest.indices).to_numpy().astype(np.intp)
         self.matrix = np.empty((len(columns.predictors), rows.num_rows))
         for values, predictor in zip(self.matrix, columns.predictors):
             column = rows[predictor.column]
@@ -211,6 +314,12 @@ class _Block:
         return np.concatenate([[value], per_level(residuals), self.matrix @ residuals, *information])
 
 
+def _outside_fold(rows: pa.RecordBatch, columns: Columns) -> pa.RecordBatch:
+    fills = {predictor.column: predictor.fill for predictor in columns.predictors if predictor.fill is not None}
+    filled = {name: rows[name].fill_null(fills[name]) if name in fills else rows[name] for name in rows.schema.names}
+    return pa.record_batch(filled).filter(pc.not_equal(rows[_FOLD], columns.held_out)).drop_null()
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = [column if pa.types.is_primitive(column.type) else column.dictionary_encode() for column in batch]
@@ -220,25 +329,37 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
 
-def _partition_sums(columns: Columns, summands: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums, levels = np.zeros((len(summands), sum(columns.sum_sizes))), pa.array(columns.levels, pa.string())
-    for batch in batches:
-        for stored in batch.column("block"):
-            block = _Block(pa.ipc.open_stream(stored.as_py()).read_next_batch(), columns, levels)
-            for total, summand in zip(sums, summands):
-                total += summand(block)
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.ipc.open_stream(stored.as_py()).read_next_batch() for batch in batches for stored in batch["block"])
+
+
+def _partition_sums(wanted: Sequence[Sum], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = [np.zeros(sum(columns.sum_sizes)) for columns, _ in wanted]
+    by_design = groupby(zip(wanted, totals), lambda entry: entry[0].columns)
+    designs = [(columns, pa.array(columns.levels, pa.string()), list(entries)) for columns, entries in by_design]
+    for rows in _unpack(batches):
+        for columns, levels, entries in designs:
+            block = _Block(rows, columns, levels)
+            for summand, total in entries:
+                total += summand.of_block(block)
+    sums = np.concatenate(totals)
     places = np.flatnonzero(sums)
-    yield pa.record_batch({"place": places, "part": sums.flat[places]})
+    yield pa.record_batch({"place": places, "part": sums[places]})
+
+
+def _runs_of_levels(columns: Columns, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    levels = pa.array(columns.levels, pa.string())
+    for block in (_Block(rows, columns, levels) for rows in _unpack(batches)):
+        table = np.column_stack([block.signs, block.weights, block.matrix.T])[np.argsort(block.level, kind="stable")]
+        present, counts = np.unique(block.level, return_counts=True)
+        runs = pa.array((run.tobytes() for run in np.split(table, np.cumsum(counts))[:-1]), pa.binary())
+        yield pa.record_batch({"level": present.astype(np.int32), "n": counts, "rows": runs})
 
 
 def _likelihood_sums(coefficients: np.ndarray, block: _Block) -> np.ndarray:
-    """Accurate even for chances near 0 or 1."""
-    margins = block.signs * (coefficients[block.level] + coefficients[block.n_levels :] @ block.matrix)
-    long_odds = np.exp(-np.abs(margins))
-    smaller_chance = long_odds / (1 + long_odds)
-    value = (block.weights * (np.minimum(margins, 0) - np.log1p(long_odds))).sum()
-    residuals = block.signs * np.where(margins > 0, smaller_chance, 1 - smaller_chance)
-    return block.sums(value, block.weights * residuals, block.weights * smaller_chance * (1 - smaller_chance))
+    log_odds = coefficients[block.level] + coefficients[block.n_levels :] @ block.matrix
+    values, residuals, variances = row_terms(block.signs, block.weights, log_odds)
+    return block.sums(values.sum(), residuals, variances)
 
 
 def _balanced_sums(block: _Block) -> np.ndarray:

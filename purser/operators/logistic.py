@@ -2,24 +2,23 @@
 
 MLlib's generalised linear model neither notices dependent terms or separated outcomes, nor can it try many
 coefficient vectors in one pass, as profile intervals require. So the fit is Newton's method over a `Design`:
-one pass over the table per step.
+one pass over the table per step. A search is a generator that asks for the sums it needs next, so that the searches
+of several models can share their passes.
 """
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Generator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
+from itertools import chain, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from purser.functions.sql import finite_sql, quoted
 from purser.operators.contrasts import Contrasts, Term
-from purser.operators.design import Design, Information, Likelihood
-from purser.operators.joins import lookup
-from purser.parallel import concurrently
+from purser.operators.design import Design, Folds, Information, Likelihood, Sum, sum_blocks
+from purser.operators.scorecard import SCHEMA, Scorecard
 from purser.workspace import local_table
 
 log = logging.getLogger(__name__)
@@ -41,6 +40,8 @@ MAX_CREEPING_STEPS = 3
 # Each level starts at its own log odds, with this many rows standing in for an outcome that it lacks.
 ABSENT_OUTCOME = 1e-12
 
+type Search[T] = Generator[list[Sum], list[Likelihood], T]
+
 
 class Ending(Enum):
     """How the search for the maximum ended, in the words of the log."""
@@ -64,7 +65,7 @@ class LogisticModel:
     """A fitted model. `terms` lists all terms, the dependent ones too. A table without rows has no `fit`."""
 
     terms: tuple[Term, ...]
-    categories: tuple[str, ...]
+    predictors: tuple[str, ...]
     design: Design
     fit: Fit | None
     ending: Ending
@@ -97,20 +98,25 @@ class LogisticModel:
         schema = "term string, estimate double, std_error double, z double, n long, deviance double, converged boolean"
         return local_table(self.design.blocks.sparkSession, rows, schema)
 
+    def scorecard(self, fills: Mapping[str, float | None] | None = None) -> Scorecard:
+        """All that it takes to score rows, in a form that can be saved. `fills` stand in for the gaps of slopes."""
+        coefficient = {term: estimate for term, (estimate, _) in self.estimates().items()}
+        number = {term: place for place, term in enumerate(self.terms[1:])}
+        fills = {name: math.nan if fill is None and not self.fit else fill for name, fill in (fills or {}).items()}
+        rows = [("intercept", 0, None, None, None, coefficient.get(Term()), None)]
+        for place, name in enumerate(self.predictors, 1):
+            if name in self.design.outcomes:
+                rows.append(("category", place, name, None, None, None, None))
+            for term in (Term(name, level) for level in self.design.outcomes.get(name, [None])):
+                role, fill = ("slope", fills.get(name)) if term.level is None else ("level", None)
+                weight = coefficient.get(term) if term in number else 0.0
+                rows.append((role, place, *term, number.get(term), weight, fill))
+        overall = self.design.n, self.converged
+        return Scorecard(local_table(self.design.blocks.sparkSession, (row + overall for row in rows), SCHEMA))
+
     def with_probability(self, df: DataFrame) -> DataFrame:
         """Add `probability`, the fitted chance of a 1. It is null for a gap, or a level that the fit never saw."""
-        coefficient = {term: estimate for term, (estimate, _) in self.estimates().items()}
-        log_odds = F.lit(coefficient.get(Term())).cast("double")
-        for term in self.terms:
-            if term.column is not None and term.level is None:
-                log_odds += coefficient.get(term, 0.0) * F.expr(finite_sql(term.column))
-        scored = df.withColumn("probability", log_odds)
-        for name in self.categories:
-            rows = [(level, coefficient.get(Term(name, level), 0.0)) for level in self.design.outcomes[name]]
-            effects = local_table(df.sparkSession, rows, "_level string, _effect double")
-            found = lookup(scored.withColumn("_level", F.expr(f"string({quoted(name)})")), effects, ["_level"])
-            scored = found.withColumn("probability", F.expr("probability + _effect")).drop("_level", "_effect")
-        return scored.withColumn("probability", F.expr("1 / (1 + exp(-probability))"))
+        return self.scorecard().score(df, ["probability"])
 
 
 def logistic_regression(
@@ -126,19 +132,60 @@ def logistic_regression(
     first level), however many there are. The others are numeric slopes. The column `weight` says how many rows
     each row stands for. Dependent terms and failure to converge are logged.
     """
-    baselines = {name: baselines[name] for name in predictors if name in (baselines or {})}
-    design = Design.build(df, target, list(baselines), [name for name in predictors if name not in baselines], weight)
-    for name, level in baselines.items():
-        baselines[name] = next(iter(design.outcomes[name]), None) if level is None else level
-    terms = (Term(), *_terms(design, predictors, baselines))
-    design, fit, ending = _fit(design, predictors, baselines) if design.n else (design, None, Ending.NO_MAXIMUM)
+    design = Design.build(df, target, *_categories_and_slopes(predictors, baselines or {}), weight)
+    return _in_shared_passes(design.blocks, [_model(design, target, predictors, baselines or {})])[0]
+
+
+def logistic_regressions_without(
+    folds: Folds,
+    df: DataFrame,
+    target: str,
+    predictors: Sequence[str],
+    baselines: Mapping[str, str | None],
+    fills: Sequence[Mapping[str, float | None]],
+) -> list[LogisticModel]:
+    """For each fold, the `logistic_regression` of all other rows, in as many passes as the slowest of them takes.
+
+    `fills` gives for each model the values that stand in for the gaps of some slopes.
+    """
+    designs = Design.without_each(folds, df, target, *_categories_and_slopes(predictors, baselines), fills)
+    return _in_shared_passes(designs[0].blocks, [_model(design, target, predictors, baselines) for design in designs])
+
+
+def _categories_and_slopes(predictors: Sequence[str], baselines: Mapping) -> tuple[list[str], list[str]]:
+    return [name for name in predictors if name in baselines], [name for name in predictors if name not in baselines]
+
+
+def _in_shared_passes[T](blocks: DataFrame, searches: list[Search[T]]) -> list[T]:
+    results, answers = dict.fromkeys(searches), dict.fromkeys(searches)
+    while True:
+        wanted = {}
+        for search, answer in answers.items():
+            try:
+                wanted[search] = search.send(answer)
+            except StopIteration as end:
+                results[search] = end.value
+        if not wanted:
+            return list(results.values())
+        sums = iter(sum_blocks(blocks, list(chain(*wanted.values()))))
+        answers = {search: list(islice(sums, len(asked))) for search, asked in wanted.items()}
+
+
+def _model(
+    design: Design, target: str, predictors: Sequence[str], chosen: Mapping[str, str | None]
+) -> Search[LogisticModel]:
+    firsts = {name: next(iter(design.outcomes[name]), None) for name in predictors if name in chosen}
+    baselines = {name: first if chosen[name] is None else chosen[name] for name, first in firsts.items()}
+    terms, fit, ending = (Term(), *_terms(design, predictors, baselines)), None, Ending.NO_MAXIMUM
+    if design.n:
+        design, fit, ending = yield from _fit(design, predictors, baselines)
 
     fitted = set(fit.contrasts.terms if fit else ())
     if dependent := [term.name for term in terms if term not in fitted]:
         log.warning("terms left out because earlier terms determine them: %s", ", ".join(dependent))
     if ending is not Ending.CONVERGED:
         log.warning("the model of %s did not converge: on its %d rows %s", target, design.n, ending.value)
-    return LogisticModel(terms, tuple(baselines), design, fit, ending)
+    return LogisticModel(terms, tuple(predictors), design, fit, ending)
 
 
 def _terms(design: Design, predictors: Sequence[str], baselines: Mapping[str, str | None]) -> list[Term]:
@@ -150,13 +197,13 @@ def _terms(design: Design, predictors: Sequence[str], baselines: Mapping[str, st
     ]
 
 
-def _fit(full: Design, predictors: Sequence[str], baselines: Mapping[str, str]) -> tuple[Design, Fit, Ending]:
+def _fit(full: Design, predictors: Sequence[str], baselines: Mapping[str, str]) -> Search[tuple[Design, Fit, Ending]]:
     """Leave out the dependent columns and maximise. Where a baseline has no rows, the last level is dependent."""
     present = {name: max(levels) for name, levels in full.outcomes.items()}
     present |= {name: level for name, level in baselines.items() if level in full.outcomes[name]}
     zeros, ones = np.maximum(list(full.outcomes[full.columns.widest].values()), ABSENT_OUTCOME).T
     origin = np.concatenate([np.log(ones / zeros), np.zeros(len(full.columns.predictors))])
-    gram, (start,) = concurrently(full.blocks.sparkSession, full.balanced_gram, lambda: full.likelihoods([origin]))
+    (*_, gram), start = yield [full.balanced_gram(), full.likelihood_at(origin)]
 
     independent = _independent_predictors(gram)
     kept = [*range(len(zeros)), *(len(zeros) + place for place in independent)]
@@ -165,7 +212,7 @@ def _fit(full: Design, predictors: Sequence[str], baselines: Mapping[str, str])
     columns = full.columns._replace(predictors=tuple(full.columns.predictors[place] for place in independent))
     design = replace(full, columns=columns)
     start = Likelihood(start.value, start.gradient[kept], start.information.keeping(independent))
-    coefficients, likelihood, ending = _maximize(design, origin[kept], start)
+    coefficients, likelihood, ending = yield from _maximize(design, origin[kept], start)
     # The coefficient of a level with only one outcome runs off to infinity. Counts show that at any size.
     if any(0 in counts for levels in design.outcomes.values() for counts in levels.values()):
         ending = Ending.NO_MAXIMUM
@@ -193,7 +240,9 @@ def _flat_directions(gram: Information, independent: list[int], kept: list[int])
     return directions
 
 
-def _maximize(design: Design, coefficients: np.ndarray, here: Likelihood) -> tuple[np.ndarray, Likelihood, Ending]:
+def _maximize(
+    design: Design, coefficients: np.ndarray, here: Likelihood
+) -> Search[tuple[np.ndarray, Likelihood, Ending]]:
     """Newton's method, shortening any step that overshoots.
 
     A flat likelihood does not show convergence: where predictors separate the outcomes it flattens too,
@@ -214,7 +263,7 @@ def _maximize(design: Design, coefficients: np.ndarray, here: Likelihood) -> tup
             return coefficients + step, here, Ending.CONVERGED
         if creeping > MAX_CREEPING_STEPS:
             return coefficients, here, Ending.NO_MAXIMUM
-        (there,) = design.likelihoods([coefficients + stride * step])
+        (there,) = yield [design.likelihood_at(coefficients + stride * step)]
         if there.value >= here.value * (1 + LIKELIHOOD_NOISE):
             coefficients, here, stride = coefficients + stride * step, there, 1.0
         else:

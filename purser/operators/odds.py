@@ -1,11 +1,13 @@
 """Odds ratios of a logistic model with profile-likelihood and Wald confidence intervals.
 
 Refitting the model for every trial value of every bound would take hundreds of passes over the table. The
-method of Venzon and Moolgavkar (1988) walks straight to a bound instead, and here all bounds share each pass.
+method of Venzon and Moolgavkar (1988) walks straight to a bound instead, and here all bounds share each pass. In a
+model with very many levels a walk carries only those of its own term; see `purser.operators.elimination`.
 """
 
 import logging
 import math
+from collections.abc import Callable, Iterable
 from statistics import NormalDist
 
 import numpy as np
@@ -13,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from purser.functions.distributions import normal_tails
 from purser.operators.contrasts import Term
-from purser.operators.design import Likelihood
+from purser.operators.design import Likelihood, sum_blocks
+from purser.operators.elimination import ByLevel, Trial
 from purser.operators.logistic import LIKELIHOOD_NOISE, LogisticModel, shortening
 from purser.workspace import local_table
 
@@ -25,9 +28,12 @@ MAX_PASSES = 60
 # A search ends with a step shorter than this many standard errors.
 FINAL_STEP = 1e-4
 
-# A pass sums about this many numbers at most; the bounds of a very wide model are sought in several turns.
+# Walks that carry all levels sum about this many numbers in a pass at most.
 NUMBERS_PER_PASS = 2_000_000
 
+# A bound is named by the number of its term and by its side.
+Bound = tuple[int, str]
+
 COLUMNS = ("odds_ratio", "std_error", "z", "p_value", "ci_low", "ci_high", "wald_low", "wald_high")
 
 
@@ -67,24 +73,59 @@ def profile_bounds(model: LogisticModel, critical: float) -> dict[tuple[Term, st
     found = {}
     if model.converged:
         per_turn = max(NUMBERS_PER_PASS // sum(model.design.columns.sum_sizes), 1)
-        for first in range(0, len(wanted), per_turn):
-            found |= _search(model, wanted[first : first + per_turn], model.fit.likelihood.value - critical**2 / 2)
+        floor = model.fit.likelihood.value - critical**2 / 2
+        if len(wanted) > per_turn:
+            found = _search_by_level(model, wanted, floor)
+        still_open = [bound for bound in wanted if bound not in found]
+        for first in range(0, len(still_open), per_turn):
+            found |= _search(model, still_open[first : first + per_turn], floor)
     if missing := [f"{terms[number].name} ({side})" for number, side in wanted if (number, side) not in found]:
         log.warning("profile bounds not found: %s", ", ".join(missing))
     return {(terms[number], side): bound for (number, side), bound in found.items()}
 
 
-def _search(model: LogisticModel, wanted: list[tuple[int, str]], floor: float) -> dict[tuple[int, str], float]:
-    """Take the walks to all the wanted bounds together, one pass over the table for a step of each."""
-    axis, start = model.fit.contrasts.axis, (model.fit.coefficients, model.fit.likelihood)
+def _search(model: LogisticModel, wanted: list[Bound], floor: float) -> dict[Bound, float]:
+    """Walk to the wanted bounds with all coefficients."""
+    design, axis, start = model.design, model.fit.contrasts.axis, (model.fit.coefficients, model.fit.likelihood)
     walks = {(number, side): _Walk(SIDES[side] * axis(number), floor, *start) for number, side in wanted}
+
+    def evaluate(bounds: list[Bound]) -> list[Likelihood]:
+        return sum_blocks(design.blocks, [design.likelihood_at(walks[bound].trial) for bound in bounds])
+
+    return _walk_together(walks, evaluate)
+
+
+def _search_by_level(model: LogisticModel, wanted: list[Bound], floor: float) -> dict[Bound, float]:
+    """Walk to the wanted bounds with only the levels that make up each term. A doubtful arrival does not count."""
+    axis, n_levels = model.fit.contrasts.axis, len(model.design.columns.levels)
+    by_level = ByLevel.of(model.design, model.fit.coefficients, model.fit.likelihood)
+    held = {bound: np.flatnonzero(axis(bound[0])[:n_levels]).tolist() for bound in wanted}
+    walks = {
+        (number, side): _Walk(SIDES[side] * axis(number)[places], floor, model.fit.coefficients[places], start)
+        for (number, side), (places, start) in zip(held, by_level.at_maximum(list(held.values())))
+    }
+    is_accurate = {}
+
+    def evaluate(bounds: list[Bound]) -> Iterable[Likelihood]:
+        likelihoods, verdicts = zip(*by_level.likelihoods([Trial(held[bound], walks[bound].trial) for bound in bounds]))
+        is_accurate.update(zip(bounds, verdicts))
+        return likelihoods
+
+    return {bound: value for bound, value in _walk_together(walks, evaluate).items() if is_accurate.get(bound)}
+
+
+def _walk_together(
+    walks: dict[Bound, "_Walk"], evaluate: Callable[[list[Bound]], Iterable[Likelihood]]
+) -> dict[Bound, float]:
+    """Take all the walks together, one pass over the table for a step of each, and give the bounds that they reach."""
     for _ in range(MAX_PASSES):
-        under_way = [walk for walk in walks.values() if walk.is_under_way]
+        under_way = [bound for bound, walk in walks.items() if walk.is_under_way]
         if not under_way:
             break
-        for walk, there in zip(under_way, model.design.likelihoods([walk.trial for walk in under_way])):
-            walk.go_on(there)
-    return {bound: float(axis(bound[0]) @ walk.trial) for bound, walk in walks.items() if walk.has_arrived}
+        for bound, there in zip(under_way, evaluate(under_way)):
+            walks[bound].go_on(there)
+    arrived = {bound: walk for bound, walk in walks.items() if walk.has_arrived}
+    return {bound: SIDES[bound[1]] * float(walk.direction @ walk.trial) for bound, walk in arrived.items()}
 
 
 class _Walk:

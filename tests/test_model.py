@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from purser.operators import logistic, odds
+from purser.operators import elimination, logistic, odds
 from purser.operators.logistic import logistic_regression
 from purser.operators.odds import odds_ratios
 from purser.queries import inference
@@ -46,8 +46,10 @@ def test_known_intervals(two_by_two):
     assert_rows(slope, [(5.0, 1.964829, 13.553762, 1.914115, 13.060864)], tolerance=1e-6)
 
 
-def test_bounds_are_the_same_when_sought_in_turns(two_by_two, monkeypatch):
+@pytest.mark.parametrize("tolerated_error", [elimination.TOLERATED_ERROR, 0])
+def test_bounds_are_the_same_when_sought_by_level_or_in_turns(two_by_two, monkeypatch, tolerated_error):
     together = odds_ratios(two_by_two).collect()
+    monkeypatch.setattr(elimination, "TOLERATED_ERROR", tolerated_error)
     monkeypatch.setattr(odds, "NUMBERS_PER_PASS", 12)
     assert_rows(odds_ratios(two_by_two), together)
 
@@ -186,6 +188,26 @@ def test_of_terms_that_determine_each_other_the_last_is_left_out(spark):
     assert_profile_bounds(odds_ratios(model).dropna().collect(), matrix, rows.y.to_numpy())
 
 
+def test_the_passes_for_profile_bounds_do_not_grow_with_the_levels(spark, monkeypatch):
+    passes, by_level = [], elimination.ByLevel.likelihoods
+    monkeypatch.setattr(elimination.ByLevel, "likelihoods", lambda *given: passes.append(n_levels) or by_level(*given))
+    monkeypatch.setattr(elimination, "PART_ROWS", 400)
+    monkeypatch.setattr(odds, "NUMBERS_PER_PASS", 100)
+    monkeypatch.setattr(odds, "sum_blocks", None)
+    for n_levels in (10, 300):
+        rng = np.random.default_rng(n_levels)
+        rows = pd.DataFrame({"g": np.append(np.arange(6000) % n_levels, [5] * 3000), "x": rng.normal(size=9000)})
+        rows["h"] = rng.choice(["p", "q"], 9000)
+        rows["y"] = (rng.logistic(size=9000) < rows.x + rows.g % 3 / 2 - (rows.h == "q")).astype(int)
+        df = table(spark, "g int, x double, h string, y int", rows.itertuples(index=False))
+        ratios = odds_ratios(logistic_regression(df, "y", ["x", "h", "g"], {"g": "0", "h": "p"})).collect()
+        assert all(row.ci_low < row.odds_ratio < row.ci_high for row in ratios)
+        levels = [rows.g == int(row.term[2:]) for row in ratios[3:]]
+        matrix = np.column_stack([np.ones(9000), rows.x, rows.h == "q", *levels])
+        assert_profile_bounds(ratios if n_levels == 10 else ratios[:4], matrix, rows.y.to_numpy())
+    assert passes.count(300) <= passes.count(10) + 3 < 9
+
+
 def predictors(data_dir: str, name: str, fares_from: str) -> pd.DataFrame:
     sql = f"""
         SELECT * REPLACE (coalesce(age, 29.5) AS age,
