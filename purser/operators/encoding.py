@@ -1,7 +1,7 @@
 """Categories: their ordered levels, integer codes and indicator columns.
 
 Levels are ordered by value, numbers numerically and text by code point, unless `orders` declares an order
-for the column. Null comes last.
+for the column or the column carries one, as a factor of `purser.operators.factors` does. Null comes last.
 """
 
 import re
@@ -24,15 +24,20 @@ Levels = Mapping[str, Sequence[str | None]]
 # What the indicator of a null value is called.
 NULL_LEVEL = "NA"
 
+# The key under which a column's metadata lists its levels.
+LEVELS = "levels"
+
 
 def _level_order(df: DataFrame, columns: Sequence[str], orders: Levels | None) -> list[Column]:
     """Sort keys that put the rows of `level_counts` in order of column, then level."""
     name, level = F.col("column_name"), F.col("level")
+    carried = {field.name: field.metadata[LEVELS] for field in df.schema if LEVELS in field.metadata}
+    orders = {**carried, **(orders or {})}
     declared = [
         F.when(name == column, translate(level, {value: place for place, value in enumerate(order)}))
-        for column, order in (orders or {}).items()
+        for column, order in orders.items()
     ]
-    numeric = [column for column in numeric_columns(df) if column in columns and column not in (orders or {})]
+    numeric = [column for column in numeric_columns(df) if column in columns and column not in orders]
     by_number = F.when(name.isin(numeric), level.try_cast("double"))
     return [F.array_position(F.lit(list(columns)), name), F.coalesce(*declared, by_number), level]
 

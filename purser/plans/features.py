@@ -4,10 +4,11 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.sql import finite_sql
+from purser.operators import factors
 from purser.operators.encoding import Levels, discover_levels, indicator_dictionary, one_hot, one_hot_sparse
 from purser.operators.outliers import winsorize, with_fences
 from purser.operators.quantiles import QUARTILES, column_quantiles
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 CATEGORIES = tuple(rules.CATEGORY_LEVELS)
 LEVEL_ORDERS = {"age_group": rules.AGE_BANDS}
 
+# The categories that the stored feature table keeps the levels of, in the order that it is sorted by.
+STORED_FACTORS = ("age_group", "pclass", "sex", "embarked")
+
 
 class Recipe(NamedTuple):
     """One way to get features: how to clean, and which columns the passengers must bring along."""
@@ -90,6 +94,19 @@ def encode_sparse(features: DataFrame, dictionary_output: str) -> DataFrame:
     return one_hot_sparse(features, CATEGORIES, dictionary, keep=["passenger_id"])
 
 
+def store_with_levels(features: DataFrame, location: str) -> None:
+    """Replace the feature table at a location by one whose `STORED_FACTORS` carry their ordered levels."""
+    factors.write_factors(factors.as_factors(features, STORED_FACTORS, LEVEL_ORDERS), location)
+
+
+def code_stored_categories(spark: SparkSession, location: str) -> DataFrame:
+    """Read that table, and sort it, code it and encode its age band by nothing but the levels that it carries."""
+    stored = factors.read_factors(spark, location).select("passenger_id", *STORED_FACTORS)
+    numbered = factors.number_by_levels(stored, STORED_FACTORS, tiebreak=["passenger_id"])
+    coded = factors.with_factor_codes(numbered.select("passenger_id", "row_no", *STORED_FACTORS))
+    return factors.one_hot_factors(coded, ["age_group"], drop_source=False)
+
+
 def prepare_from_training(holdout: DataFrame, training: DataFrame) -> DataFrame:
     """Fill, clamp and scale age and fare of `holdout` with statistics of `training` alone, so nothing leaks."""
     measures = ["age", "fare"]

@@ -43,6 +43,13 @@ def one_hot_discovered(spark: SparkSession, data_dir: str, output: str | None =
     return features.encode_sparse(categories, output or new_location(spark))
 
 
+def store_ordered_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the features with their categories' ordered levels, then sort, code and encode them by what was stored."""
+    output = output or new_location(spark)
+    features.store_with_levels(inputs.features(spark, data_dir, GROUPED), output)
+    return features.code_stored_categories(spark, output)
+
+
 def prepare_holdout_from_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill, clamp and scale hold-out ages and fares with statistics of the training list alone."""
     columns = ("pclass", "sex", "age", "fare")

@@ -132,3 +132,22 @@ TRANSFORM_EVENT_VALUES = f"""
            {_z_score("value_w", "clamped")} AS value_w_z
     FROM clamped
 """
+
+_OBSERVED_CODES = ", ".join(
+    f"{name}, if({name} IS NULL, NULL, dense_rank() OVER (ORDER BY {name}))::INT AS {name}_code"
+    for name in ("pclass", "sex", "embarked")
+)
+
+_BAND_INDICATORS = ", ".join(
+    f"(age_group = '{band}')::INT AS age_group_{band.lower()}" for band in INDICATED_LEVELS["age_group"]
+)
+
+STORE_ORDERED_CATEGORIES = f"""
+    SELECT passenger_id, row_number() OVER (ORDER BY age_group_code, pclass, sex, embarked, passenger_id) AS row_no,
+           * EXCLUDE (passenger_id),
+           {_BAND_INDICATORS}
+    FROM (SELECT passenger_id, age_group,
+                 list_position(['Child', 'Teen', 'YoungAdult', 'Adult', 'Senior'], age_group) AS age_group_code,
+                 {_OBSERVED_CODES}
+          FROM ({FEATURES_GROUPED}))
+"""
