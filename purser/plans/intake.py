@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.text import is_present
 from purser.operators.changes import ChangeLog
-from purser.operators.columns import cast_columns
+from purser.operators.columns import cast_columns, project_as
 from purser.operators.encoding import with_codes
 from purser.operators.joins import agreed_values, attach_columns
 from purser.operators.reshape import measure_columns
@@ -18,9 +18,11 @@ from purser.operators.rows import append_rows, check_same_columns, deduplicate,
 from purser.parallel import concurrently
 from purser.plans.cleaning import normalize
 from purser.sources import undeclared
+from purser.sources.csv_files import on_file
 from purser.sources.deliveries import DECIMAL_PATTERN, parse_lines
 from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import CSV_HEADERS, LABELS, PASSENGERS, UPDATES, conform
+from purser.sources.single_csv import read_single_csv, write_single_csv
 from purser.sources.store import StoredTable
 from purser.workspace import stage
 
@@ -147,6 +149,20 @@ def assemble(training: DataFrame, holdout: DataFrame, labels: DataFrame, output:
     return PassengerCsv(spark, f"{output}/combined").write(combined)
 
 
+def export_single_file(passengers: DataFrame, location: str) -> str:
+    """Write a list as one CSV file in the order of its ids, as a new version at `location`. Returns the file's path."""
+    named, name = project_as(conform(passengers, PASSENGERS, "the passenger list"), CSV_HEADERS), "passengers.csv"
+    table = StoredTable(passengers.sparkSession, location)
+    folder = table.add_version(lambda new: write_single_csv(named, f"{new}/{name}", [CSV_HEADERS["passenger_id"]]))
+    return f"{folder}/{name}"
+
+
+def load_single_file(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Replace the table at `output` by the typed records of one CSV file, each with its record and line number."""
+    records = read_single_csv(spark, path, on_file(PASSENGERS)).toDF("record_no", "line_no", *PASSENGERS.names)
+    return StoredTable(spark, output).write(records)
+
+
 def merge_updates(updates: DataFrame, location: str, initial: DataFrame | None = None) -> DataFrame:
     """Apply updates to the standing list at `location`, which starts as `initial`, and return the new list.
 

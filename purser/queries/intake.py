@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from purser.plans import intake
+from purser.plans import history, intake
 from purser.queries.inputs import records
 from purser.sources.deliveries import infer_schemas
 from purser.sources.exports import PassengerCsv
@@ -51,7 +51,25 @@ def export_passengers_csv(spark: SparkSession, data_dir: str, output: str | None
     return PassengerCsv(spark, output or new_location(spark)).write(records(spark, data_dir))
 
 
+def load_multiline_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the raw list as one CSV file with line breaks in its text, and load it in parallel, in numbered records."""
+    output = output or new_location(spark)
+    path = intake.export_single_file(records(spark, data_dir), f"{output}/file")
+    return intake.load_single_file(spark, path, f"{output}/records")
+
+
 def merge_passenger_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the list up to date: add new passengers and apply the latest correction of known ones."""
     updates = read_table(spark, data_dir, "passenger_updates")
     return intake.merge_updates(updates, output or new_location(spark), initial=records(spark, data_dir))
+
+
+def passenger_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep every version of each passenger with the period in which it was valid."""
+    updates = read_table(spark, data_dir, "passenger_updates")
+    return history.store_history(records(spark, data_dir), updates, output or new_location(spark))
+
+
+def daily_passenger_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show what each day's corrections did to a passenger's outcome and class, against the version valid on its eve."""
+    return history.daily_revisions(passenger_version_history(spark, data_dir, output))

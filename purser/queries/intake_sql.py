@@ -169,3 +169,45 @@ MERGE_PASSENGER_UPDATES = f"""
     UNION ALL
     SELECT DISTINCT {PASSENGER_COLUMNS}, NULL FROM passenger_records ANTI JOIN passenger_updates USING (passenger_id)
 """
+
+LOAD_MULTILINE_CSV = f"""
+    SELECT row_number() OVER in_file AS record_no, (2 + sum(n_lines) OVER in_file - n_lines)::BIGINT AS line_no,
+           {AFTER_CSV}
+    FROM (SELECT *, len(string_split(concat(full_name, sex, ticket, cabin, embarked), chr(10))) AS n_lines
+          FROM passenger_records)
+    WINDOW in_file AS (ORDER BY passenger_id ROWS UNBOUNDED PRECEDING)
+"""
+
+_RESTATED = PASSENGER_COLUMNS.split(", ")[1:]
+
+_DIFFERING = ", ".join(f"if({name} IS DISTINCT FROM lag({name}) OVER in_time, ['{name}'], [])" for name in _RESTATED)
+
+PASSENGER_VERSION_HISTORY = f"""
+    WITH versions AS (
+        SELECT update_id, recorded_at::TIMESTAMP AS valid_from, {PASSENGER_COLUMNS} FROM passenger_updates
+        QUALIFY row_number() OVER (PARTITION BY passenger_id, recorded_at ORDER BY update_id DESC) = 1
+        UNION ALL
+        SELECT DISTINCT NULL, NULL, {PASSENGER_COLUMNS} FROM passenger_records),
+    compared AS (
+        SELECT *, row_number() OVER in_time = 1 AS is_first, flatten([{_DIFFERING}]) AS differing FROM versions
+        WINDOW in_time AS (PARTITION BY passenger_id ORDER BY valid_from NULLS FIRST))
+    SELECT passenger_id, (row_number() OVER in_time)::INT AS version_no, update_id, valid_from,
+           lead(valid_from) OVER in_time AS valid_to, if(is_first, [], differing) AS changed_columns,
+           {", ".join(_RESTATED)}
+    FROM compared WHERE is_first OR len(differing) > 0
+    WINDOW in_time AS (PARTITION BY passenger_id ORDER BY valid_from NULLS FIRST)
+"""
+
+DAILY_PASSENGER_REVISIONS = f"""
+    WITH history AS MATERIALIZED ({PASSENGER_VERSION_HISTORY}),
+    days AS (
+        SELECT passenger_id, valid_from::DATE::TIMESTAMP AS day_start, count(*) AS changes,
+               min(version_no) - 1 AS opening, max(version_no) AS closing
+        FROM history WHERE valid_from IS NOT NULL GROUP BY ALL)
+    SELECT days.passenger_id, day_start, changes,
+           a.version_no AS after_version_no, a.survived AS after_survived, a.pclass AS after_pclass,
+           b.version_no AS before_version_no, b.survived AS before_survived, b.pclass AS before_pclass
+    FROM days
+    JOIN history a ON a.passenger_id = days.passenger_id AND a.version_no = closing
+    LEFT JOIN history b ON b.passenger_id = days.passenger_id AND b.version_no = opening
+"""

@@ -26,11 +26,11 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files, each with a header. Null and NaN are written NA, empty text `""`."""
+def write_csv(df: DataFrame, folder: str, header: bool = True) -> None:
+    """Write a new folder of CSV files, by default each with a header. Null and NaN are written NA, empty text `""`."""
     numbers = {f.name: F.expr(f"nanvl({quoted(f.name)}, NULL)") for f in df.schema if is_floating(f)}
     writer = df.withColumns(numbers).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(folder, nullValue=MISSING, lineSep="\n")
+    writer.csv(folder, header=header, nullValue=MISSING, lineSep="\n")
 
 
 def read_csv(
@@ -47,7 +47,8 @@ def read_csv(
     `line_end` it is detected per file, and line breaks inside fields are read as that file's line ends.
 
     With `multi_line`, fields may hold line breaks, and each file is therefore read by one task. Without, a file of
-    any size is split among tasks. It defaults to the session's `purser.csv.multiLine`, and that to true.
+    any size is split among tasks. It defaults to the session's `purser.csv.multiLine`, and that to true. For both at
+    once there is `purser.sources.single_csv`.
     """
     multi_line = spark.conf.get(MULTI_LINE_SETTING, "true") if multi_line is None else multi_line
     options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST", "lineSep": line_end}
@@ -55,16 +56,20 @@ def read_csv(
     texts = spark.read.csv(location, **options)
     if absent := [name for name in schema.names if name not in texts.columns]:
         raise SchemaError(f"{location}: the header lacks {', '.join(absent)}")
-    return texts.selectExpr(*map(_typed_sql, schema))
+    return texts.selectExpr(*map(typed_sql, schema))
 
 
 def read_list_csv(spark: SparkSession, location: str, schema: StructType, line_end: str | None = None) -> DataFrame:
     """`read_csv` for files in which passenger columns go by their `CSV_HEADERS`."""
-    on_file = StructType([StructField(CSV_HEADERS.get(field.name, field.name), field.dataType) for field in schema])
-    return read_csv(spark, location, on_file, line_end).toDF(*schema.names)
+    return read_csv(spark, location, on_file(schema), line_end).toDF(*schema.names)
 
 
-def _typed_sql(field: StructField) -> str:
+def on_file(schema: StructType) -> StructType:
+    """The schema with its passenger columns under their `CSV_HEADERS`."""
+    return StructType([StructField(CSV_HEADERS.get(field.name, field.name), field.dataType) for field in schema])
+
+
+def typed_sql(field: StructField) -> str:
     """Spark's reader has one null value for all columns, so fields are read as text and typed here."""
     name = quoted(field.name)
     if isinstance(field.dataType, StringType):

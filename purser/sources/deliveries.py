@@ -93,7 +93,7 @@ def _lines_sql(text: str) -> str:
     return rf"split(replace({text}, '\r\n', '\n'), '\n')"
 
 
-def _fields_sql(line: str) -> str:
+def fields_sql(line: str) -> str:
     """The fields of a line without their outer quotes; null if it has an unclosed or stray quote."""
     return f"if({line} RLIKE r'{_WELL_FORMED_LINE}', regexp_extract_all({line} || ',', r'{_FIELD_CONTENT}'), NULL)"
 
@@ -113,7 +113,7 @@ def split_lines(files: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
 
     `from_header` holds SQL over `first_line` and its fields `header`, evaluated once per block and not per line.
     """
-    header = f"transform(nvl({_fields_sql('first_line')}, array()), name -> {text_sql('name')})"
+    header = f"transform(nvl({fields_sql('first_line')}, array()), name -> {text_sql('name')})"
     per_file = ["file_id", *from_header]
     lines = (
         line_blocks(files)
@@ -123,7 +123,7 @@ def split_lines(files: DataFrame, from_header: Mapping[str, str]) -> DataFrame:
         .selectExpr(*per_file, "block", "lines_before + place + 1 AS line_no", "line_text")
         .where("line_no = 1 OR line_text != ''")
     )
-    return _once(lines, lines.columns, {"fields": _fields_sql("line_text")})
+    return _once(lines, lines.columns, {"fields": fields_sql("line_text")})
 
 
 def parse_lines(files: DataFrame, schema: StructType, headers: Mapping[str, str], key: str) -> DataFrame:
