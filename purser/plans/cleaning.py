@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from purser.functions.numeric import finite
 from purser.functions.text import normalize_case, null_outside_domain, replace_sentinels
 from purser.operators.columns import unknown_sql
+from purser.operators.donors import impute_from_donors
 from purser.operators.impute import GroupFill, column_medians, fill_constant, impute_mode, learn_together
 from purser.operators.joins import lookup
 from purser.operators.profile import blank_sql, mode, violation_sql
@@ -155,6 +156,16 @@ def fill_fares_by_ticket(passengers: DataFrame) -> DataFrame:
     return filled.withColumnRenamed("fill_value", "ticket_median").drop("booking")
 
 
+def fill_ages_from_donors(passengers: DataFrame) -> DataFrame:
+    """Give each unknown or impossible age that of the passenger of the same class and sex with the closest fare.
+
+    Fares are filled first, as in grouped cleaning. `donor_id` names the passenger whose age was taken.
+    """
+    basis, (fares, ages) = normalize(passengers), rules.GROUP_FILLS
+    priced = fares.apply(basis, fares.learn(basis))
+    return impute_from_donors(priced, "age", ages.donor, ages.keys, "fare", "passenger_id")
+
+
 def compare_strategies(passengers: DataFrame) -> DataFrame:
     """Centre and spread of age and fare under each way of filling, and how many values each one changes."""
     strategies = {"none": normalize, "simple": clean_simple, "grouped": clean_grouped}

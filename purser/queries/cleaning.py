@@ -57,6 +57,12 @@ def impute_fare_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("passenger_id", "ticket", "ticket_median", "fare", "was_filled")
 
 
+def impute_age_from_nearest_donor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill each missing or impossible age from the most similar passenger, so that filled ages keep their spread."""
+    listed = staged_passengers(spark, data_dir, "passenger_id", "pclass", "sex", "fare", "age")
+    return cleaning.fill_ages_from_donors(listed)
+
+
 def approx_winsorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clamp fares to fences from estimated quartiles, which take one pass where exact ones take several."""
     fares = cleaning.normalize(staged_passengers(spark, data_dir, "passenger_id", "fare"))

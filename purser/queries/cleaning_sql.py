@@ -78,3 +78,21 @@ IMPUTE_FARE_BY_TICKET = f"""
                  median(fare) FILTER (fare > 0 AND ticket <> '') OVER (PARTITION BY ticket) AS ticket_median
           FROM ({PASSENGERS}))
 """
+
+IMPUTE_AGE_FROM_NEAREST_DONOR = f"""
+    WITH p AS MATERIALIZED (
+        SELECT passenger_id, pclass, sex, fare, if(recorded_age > 0 AND recorded_age <= 100, recorded_age, NULL) AS age
+        FROM ({GROUP_FILLED})),
+    fares AS (SELECT DISTINCT pclass, sex, fare FROM p WHERE age IS NOT NULL AND fare IS NOT NULL),
+    seekers AS (
+        SELECT s.*, if(high.fare IS NULL OR s.fare - low.fare <= high.fare - s.fare, low.fare, high.fare) AS chosen
+        FROM (FROM p WHERE age IS NULL) s
+        ASOF LEFT JOIN fares low ON low.pclass = s.pclass AND low.sex = s.sex AND s.fare >= low.fare
+        ASOF LEFT JOIN fares high ON high.pclass = s.pclass AND high.sex = s.sex AND s.fare < high.fare)
+    SELECT *, NULL::BIGINT AS donor_id FROM p WHERE age IS NOT NULL
+    UNION ALL
+    SELECT s.passenger_id, s.pclass, s.sex, s.fare, d.age, d.passenger_id
+    FROM seekers s LEFT JOIN p d ON d.pclass = s.pclass AND d.sex = s.sex AND d.fare = chosen AND d.age IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY s.passenger_id ORDER BY abs(d.passenger_id::HUGEINT - s.passenger_id), d.passenger_id) = 1
+"""
