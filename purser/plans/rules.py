@@ -59,6 +59,9 @@ SCALED_FEATURES = ("age", "fare", "fare_w", "age_w", "family_size", "fare_per_pe
 # The features of the pair plot, in the order of its panels.
 KEY_FEATURES = ("survived", "age", "fare", "family_size", "fare_per_person", "sex_male", "embarked_q", "embarked_s")
 
+# Those of them that are measures, too skewed and too heavily tied for anything but ranks.
+RANKED_FEATURES = ("survived", "age", "fare", "family_size", "fare_per_person")
+
 # The predictors of the survival model. Those with a baseline are categories; class is one numeric slope.
 PREDICTORS = ("sex", "pclass", "age", "fare", "is_alone", "title")
 BASELINES = {"sex": "female", "title": "Master"}

@@ -1,12 +1,14 @@
 """Correlations, hypothesis tests and the survival model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from purser.operators import concordance
 from purser.operators.correlation import correlation
 from purser.operators.logistic import LogisticModel
 from purser.operators.odds import odds_ratios
-from purser.plans import inference, rules
-from purser.plans.cleaning import clean_simple, normalize
+from purser.plans import deployment, inference, rules, uncertainty
+from purser.plans.cleaning import clean_grouped, clean_simple, normalize
 from purser.plans.features import GROUPED, SIMPLE, Recipe
 from purser.queries.inputs import encoded, key_features, passengers, records, staged_passengers
 from purser.sources.tables import read_table
@@ -43,6 +45,19 @@ def grouped_pair_plot_correlations(spark: SparkSession, data_dir: str) -> DataFr
     return pair_plot_correlations(spark, data_dir, GROUPED)
 
 
+def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the skewed, heavily tied measures by rank. A count of row pairs that passes 64 bits is left null."""
+    cleaned = clean_grouped(staged_passengers(spark, data_dir, "pclass", "sex", *rules.RANKED_FEATURES))
+    found = concordance.rank_correlations(cleaned, rules.RANKED_FEATURES)
+    return found.withColumns({name: F.col(name).try_cast("long") for name in concordance.PAIR_COUNTS})
+
+
+def bootstrap_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show how certain the survival rates and the fill medians are, with 95% bootstrap intervals."""
+    listed = staged_passengers(spark, data_dir, "survived", "pclass", "sex", "age", "fare")
+    return uncertainty.bootstrap_intervals(listed, output or new_location(spark))
+
+
 def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the outcome is independent of sex, and of class."""
     return inference.independence_tests(normalize(passengers(spark, data_dir, "survived", "sex", "pclass")))
@@ -92,3 +107,17 @@ def score_holdout_passengers(spark: SparkSession, data_dir: str, output: str | N
 def evaluate_holdout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the model on the hold-out labels against the plain rule that only women survive."""
     return inference.evaluate(_scored_holdout(spark, data_dir), read_table(spark, data_dir, "holdout_labels"))
+
+
+def cross_validate_survival_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Validate the survival model in five folds, with out-of-fold predictions, ROC curves and calibration."""
+    listed = staged_passengers(spark, data_dir, "passenger_id", "survived", *rules.PREDICTORS)
+    return deployment.cross_validate(listed, output or new_location(spark))
+
+
+def deploy_survival_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train the survival model once and save it, then encode and score the feed from the saved fit alone."""
+    output, updates = output or new_location(spark), read_table(spark, data_dir, "passenger_updates")
+    training = staged_passengers(spark, data_dir, "survived", *rules.PREDICTORS, table="train_passengers")
+    deployment.train_and_save(training, f"{output}/fit")
+    return deployment.score_updates(updates, f"{output}/fit", f"{output}/scores")
