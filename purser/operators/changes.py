@@ -1,4 +1,4 @@
-"""The versions of keyed rows as they arrive in batches, stored so that a small batch writes little."""
+"""The versions of keyed rows as they arrive in batches, stored so that a small batch reads and writes little."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -6,43 +6,71 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from purser.operators.pruning import SMALL_PAGES, rows_near
 from purser.operators.rows import latest_versions
+from purser.sources.filesystem import create_empty_file, matching_paths
 from purser.sources.store import StoredTable
 from purser.workspace import local_table
 
 
-def segments_after(batches: int) -> set[int]:
-    """The segments that together hold the first so many batches: one for each binary digit 1 of that number."""
-    return {batches >> digit << digit for digit in range(batches.bit_length())}
-
-
 @dataclass(frozen=True)
 class ChangeLog:
     """Batches of versions in the numbered `segments` of a stored table, which must have its schema.
 
-    Segments merge like the digits of a binary counter: the 6th batch is stored together with the 5th, the 8th with
-    all seven before it. After n batches there are at most log2(n) + 1 segments to read, and no row has been written
-    more often than that. A batch depends only on earlier segments, so one that was stopped can be run again.
+    A batch is stored together with the newest segments as long as they have no more binary digits of rows than it.
+    So n rows lie in at most log2(n) + 1 segments, and a small batch never rewrites a large one. A batch depends only
+    on earlier segments, so one that was stopped can be run again. With `is_sorted`, segments are kept in key order.
     """
 
     segments: StoredTable
     key: str
     version: Sequence[str]
+    is_sorted: bool = False
 
     def append(self, batch: DataFrame, number: int) -> None:
         """Store the batch of that number, counting from 1."""
-        absorbed = self._read(segments_after(number - 1) - segments_after(number))
-        self.segments.write(latest_versions(absorbed.unionByName(batch), self.key, self.version), number)
+        size, older, absorbed = batch.count(), self.live(number - 1), []
+        while older and older[max(older)].bit_length() <= size.bit_length():
+            absorbed.append(max(older))
+            size += older.pop(absorbed[-1])
+        rows = latest_versions(self._read(absorbed).unionByName(batch), self.key, self.version)
+
+        def save(folder: str) -> None:
+            if self.is_sorted:
+                rows.orderBy(self.key).write.options(**SMALL_PAGES).parquet(folder)
+            else:
+                rows.write.parquet(folder)
+            create_empty_file(rows.sparkSession, f"{folder}/_AFTER-{max(older, default=0)}-ROWS-{size}")
+
+        self.segments.add_version(save, number)
+
+    def live(self, batches: int) -> dict[int, int]:
+        """The segments that together hold the first so many batches, with the rows that went into each."""
+        sizes, number = {}, batches
+        while number:
+            (marker,) = matching_paths(self.segments.spark, f"{self.segments.folder(number)}/_AFTER-*")
+            _, earlier, _, size = marker.rsplit("-", 3)
+            sizes[number], number = int(size), int(earlier)
+        return sizes
 
     def rows(self, batches: int) -> DataFrame:
         """What is left of the first so many batches: each key's latest version, and at most one per segment."""
-        return self._read(segments_after(batches))
+        return self._read(self.live(batches))
+
+    def latest_of(self, wanted: DataFrame, batches: int) -> DataFrame:
+        """The latest version, in the first so many batches, of each integer key of `wanted`.
+
+        Of sorted segments, only the pages around those keys are read; see `purser.operators.pruning`.
+        """
+        if not batches:
+            return self.rows(batches)
+        near = rows_near(self.rows(batches), wanted, self.key)
+        return latest_versions(near.join(wanted, self.key, "semi"), self.key, self.version)
 
     def superseded(self) -> list[str]:
         """The folders that a retention job may clear away. An old segment is not superseded just for its age."""
         folders = self.segments.versions()
-        last = max(folders, default=1)
-        needed = segments_after(last) | segments_after(last - 1)
+        needed = self.live(max(folders)) | self.live(max(folders) - 1) if folders else {}
         return [folder for number, folder in folders.items() if number not in needed]
 
     def _read(self, numbers: Iterable[int]) -> DataFrame:

@@ -49,11 +49,10 @@ class Snapshots(StoredTable):
 
     written: dict[int, str] = field(default_factory=dict, init=False)
 
-    def write(self, df: DataFrame, version: int) -> DataFrame:
+    def add_version(self, save: Callable[[str], None], version: int) -> str:
         """Write a version, and note its folder as one that may be retired."""
-        rows = super().write(df, version)
-        self.written[version] = self.folder(version)
-        return rows
+        self.written[version] = super().add_version(save, version)
+        return self.written[version]
 
     def retire_all_but(self, needed: Collection[int]) -> None:
         """Remove the other versions that were written here."""

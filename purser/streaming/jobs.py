@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from purser.operators.changes import ChangeLog, segments_after
+from purser.functions.sql import MICROSECONDS_PER_DAY, utc_midnight_sql
+from purser.operators.changes import ChangeLog
 from purser.operators.columns import unknown_sql
 from purser.operators.profile import blank_sql, violation_sql
 from purser.operators.rows import latest_versions
@@ -27,8 +28,6 @@ RECEIPTS = StructType(
 # The columns whose gaps the daily quality table counts.
 WATCHED_COLUMNS = ("age", "fare", "cabin", "embarked")
 
-MICROSECONDS_PER_DAY = 86_400_000_000
-
 
 def load_deliveries(files: DataFrame, output: str, every: str | None = None) -> RunningJob:
     """Append good lines to `output`/passengers, bad ones to /quarantine and a receipt per file to /receipts.
@@ -83,11 +82,10 @@ def monitor_quality(updates: DataFrame, output: str, every: str | None = None) -
         **{f"missing_{field.name}": f"{unknown_sql(field)} OR {blank_sql(field)}" for field in gaps},
         **{f"bad_{name}": violation_sql(name, rule) for name, rule in rules.IMPOSSIBLE_VALUES.items()},
     }
-    # Counting from the epoch keeps the session's time zone out of it.
-    midnight = f"unix_micros(recorded_at) - pmod(unix_micros(recorded_at), {MICROSECONDS_PER_DAY})"
+    midnight = utc_midnight_sql("recorded_at")
     flagged = updates.selectExpr(
         "update_id",
-        f"date_from_unix_date(int(({midnight}) div {MICROSECONDS_PER_DAY})) AS entry_day",
+        f"date_from_unix_date(int({midnight} div {MICROSECONDS_PER_DAY})) AS entry_day",
         *(f"{condition} AS {name}" for name, condition in faults.items()),
     )
     counts = (F.count_if(name).alias(name) for name in faults)
@@ -99,21 +97,21 @@ def track_survival_rates(updates: DataFrame, output: str, every: str | None = No
     """Keep a table of survival rates per class and age band over the latest version of each passenger.
 
     Each batch is reduced to one version per passenger and compared with the stored versions of those passengers. It
-    withdraws what it replaces from the totals of the batch before, and adds what is new. The stored versions, six
-    narrow columns, are scanned once per batch.
+    withdraws what it replaces from the totals of the batch before, and adds what is new. The versions are stored in the
+    order of their ids, and a batch reads only the pages around its own.
     """
     spark, key, order = updates.sparkSession, "passenger_id", intake.VERSION_ORDER
     narrow = updates.select(key, *order, "pclass", age_band().alias("age_group"), "survived")
     segments = Snapshots(spark, f"{output}/versions", narrow.schema)
     table = Snapshots(spark, f"{output}/table", _summed_rates(_counted(narrow, 1)).schema)
-    versions = ChangeLog(segments, key, order)
+    versions = ChangeLog(segments, key, order, is_sorted=True)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # Once it is cached, Spark knows the batch's size and can broadcast a small one's ids.
         arrived = latest_versions(batch, key, order).persist()
         try:
             versions.append(arrived, batch_id + 1)
-            held = latest_versions(versions.rows(batch_id).join(arrived, key, "semi"), key, order)
+            held = versions.latest_of(arrived, batch_id)
             counts = _counted(latest_versions(held.union(arrived), key, order), 1).union(_counted(held, -1))
             if batch_id > 0:
                 counts = counts.union(table.read(batch_id - 1).select(*counts.columns))
@@ -121,7 +119,7 @@ def track_survival_rates(updates: DataFrame, output: str, every: str | None = No
         finally:
             arrived.unpersist()
         table.retire_all_but({batch_id - 1, batch_id})
-        segments.retire_all_but(segments_after(batch_id) | segments_after(batch_id + 1))
+        segments.retire_all_but(versions.live(batch_id) | versions.live(batch_id + 1))
 
     query = start(narrow, narrow.writeStream.foreachBatch(add_batch), output, every)
     return RunningJob(query, lambda: table.read_or_empty().drop("survivors"))

@@ -1,21 +1,24 @@
 """The streaming jobs must end up with the same tables however their feeds are cut up, ordered and restarted."""
 
 import os
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from purser.operators import pruning
+from purser.operators.changes import ChangeLog
 from purser.parallel import concurrently
 from purser.queries import streams, streams_sql
 from purser.queries.intake_sql import LOAD_PASSENGER_FILES, REJECTED_CSV_LINES
 from purser.sources.schemas import UPDATES
-from purser.sources.store import AppendedTable
+from purser.sources.store import AppendedTable, StoredTable
 from purser.streaming import jobs
 from purser.streaming.feeds import STATE_SETTINGS, read_feed
 from purser.streaming.repeats import thin_out
 from tests.made_up import awkward_tables, update, write_rows, write_tables
-from tests.support import assert_rows, duck
+from tests.support import assert_rows, duck, table
 
 FEEDS = ("passenger_updates", "passenger_files", "holdout_passengers", "holdout_labels")
 QUERIES = [name for name in vars(streams) if name.startswith("stream_")]
@@ -95,6 +98,44 @@ def test_many_batches_leave_few_snapshots_and_the_last_can_be_replayed(spark, tm
     assert_rows(jobs.track_survival_rates(feed, f"{tmp_path}/rates").result(), expected)
 
 
+def rows_scanned(df) -> int:
+    """Run a query without adaptive execution, and count the rows that its Parquet scans produced."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize("history", [5_000, 500_000])
+def test_a_small_batch_reads_and_writes_as_little_whatever_the_history(spark, settings, tmp_path, history):
+    known = table(spark, UPDATES, [update(0, 0, 0)], 1).drop("passenger_id")
+    ids = f"explode(sequence(0L, {7 * history - 1}, 7)) AS passenger_id"
+    known.selectExpr("*", ids).write.parquet(f"{tmp_path}/feed")
+    feed = read_feed(spark, f"{tmp_path}/feed", UPDATES)
+    jobs.track_survival_rates(feed, f"{tmp_path}/out").result()
+    corrections = [update(k, 1, 7 * (history * k // 4), survived=1) for k in range(1, 5)]
+    write_rows(tmp_path / "feed" / "small.parquet", "passenger_updates", corrections)
+    rates = jobs.track_survival_rates(feed, f"{tmp_path}/out").result()
+    assert_rows(rates.select("n", "survival_rate"), [(history + 1, 4 / (history + 1))])
+
+    stored = StoredTable(spark, f"{tmp_path}/out/versions")
+    log = ChangeLog(replace(stored, schema=stored.read().schema), "passenger_id", ["recorded_at", "update_id"])
+    assert log.live(2) == {2: 4, 1: history}
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert 3 <= rows_scanned(log.latest_of(table(spark, UPDATES, corrections), 1)) <= 3 * pruning.PAGE_ROWS
+
+
+def test_keys_scattered_over_more_places_than_ranges_are_all_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "KEY_CELLS", 16)
+    monkeypatch.setattr(pruning, "KEY_RANGES", 3)
+    rows = [(key, 1) for key in (-(2**63), *(k**7 for k in range(-400, 400)), 2**63 - 1)]
+    versions = table(spark, "key long, version int", rows)
+    log = ChangeLog(StoredTable(spark, str(tmp_path), versions.schema), "key", ["version"], is_sorted=True)
+    log.append(versions, 1)
+    for wanted in (rows[::3], rows[::200], []):
+        assert_rows(log.latest_of(table(spark, versions.schema, wanted), 1), wanted)
+
+
 def test_state_is_kept_off_the_heap_without_changing_the_session(spark, small_data, tmp_path):
     job = jobs.deduplicate_updates(read_feed(spark, f"{small_data}/passenger_updates.parquet", UPDATES), str(tmp_path))
     job.result()
