@@ -6,6 +6,18 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Inclusive ranges of the scripts that put no spaces between words: Thai, Lao, Tibetan and Myanmar; Khmer; kana; Han;
+# Han compatibility forms; half-width kana; and the further Han planes.
+UNSPACED_RANGES = (
+    (0x0E00, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+)
+
 
 def text_or_empty(column: str = "text") -> Column:
     """The text as it is stored, with null counted as empty."""

@@ -2,23 +2,36 @@
 
 A seed is the hash of the tokens under the 1s of a mask (Ma, Tromp and Li, 2002), so it survives a substitution under
 any 0. Training and test seeds are joined, and the tokens around each hit are compared one by one.
+
+A seed in a stem that many items share would pair every hit with all of those items. Such a seed is extended, on both
+sides, by each choice of surrounding tokens that would verify it, so that its hits meet only the items they overlap.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 from operator import add
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purser.llm.corpus import one_row_per_id
+from purser.llm.corpus import UNSPACED_RANGES, one_row_per_id
 from purser.llm.shuffles import probable_matches
+from purser.operators.joins import lookup, matches
 from purser.operators.skew import salted_join
-from purser.workspace import stage
+from purser.workspace import settle, stage
+
+_LETTER = r"\p{L}\p{M}\p{N}"
+_UNSPACED = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in UNSPACED_RANGES)
+
+# Tokens are runs of letters, marks and digits in lower case, so that layout and punctuation hide no copy. In a script
+# without spaces each character is a token. The first branch is only a faster way to match a word of plain ASCII.
+TOKEN_PATTERN = rf"[a-z0-9]++(?![^\x00-\x7F])|[{_LETTER}&&[^{_UNSPACED}]]++|[{_LETTER}]"
 
-# Tokens are runs of letters, marks and digits in lower case, so that layout and punctuation hide no copy.
-TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+# A hit is compared with at most this many passages. A seed that stands in more is extended, which loses nothing.
+PASSAGES_PER_SEED = 32
 
 # The most rows of the broadcast filter of benchmark seeds: 64 MiB of values, enough for eight million benchmark words.
 SEED_FILTER_WORDS = 2**22
@@ -57,57 +70,108 @@ class SeedFamily:
         """How many tokens before a seed the window that holds it can begin."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def agreeing(self) -> int:
+        """How many tokens of a window must agree."""
+        return self.window - self.substitutions
+
+    def extensions(self, mask: str) -> list[int]:
+        """Every least set of places around a mask's hit whose agreement verifies it, as the bits of an integer."""
+        seed = {self.margin + offset for offset in _offsets(mask)}
+        windows = (set(range(first, first + self.window)) for first in range(self.margin + 1))
+        choices = (
+            window.difference(changed)
+            for window in windows
+            if window >= {self.margin, self.margin + len(mask) - 1}
+            for changed in combinations(window - seed, self.substitutions)
+        )
+        return sorted({sum(1 << place for place in places) for places in choices})
+
+
+class SharedPassages(NamedTuple):
+    """The links between documents and items in factored form, which stays small where many of both share a passage.
+
+    `held` has doc_id, passage, and the `start` and `end` of a verified seed among the document's tokens. `members`
+    has passage, item_id, and `item_start` of that seed among the item's tokens.
+    """
+
+    held: DataFrame
+    members: DataFrame
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+
+def shared_passages(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> SharedPassages:
     """The passages that `docs` (doc_id, text) share with `benchmark` (item_id, text).
 
-    One row per document, item and alignment: doc_id, item_id, item_start, and the `start` and `end` of the verified
-    seeds among the document's tokens. An item too short for a window less its substitutions must agree in every
-    token, and one shorter than the masks matches nothing. A passage that several items share goes to the smallest
-    item id.
+    An item with fewer tokens than must agree in a window is sought whole and without substitutions, down to a single
+    token, so leave items such as a bare "yes" out of the benchmark unless every text that holds them is to count.
+
+    Null and empty texts overlap nothing on either side, and texts of any length are searched whole. Repeated items
+    count once, and an item without an id counts like any other. Document ids follow `one_row_per_id`. Further columns
+    are ignored, and an empty table on either side gives no rows.
 
     The corpus is read once. Its seeds pass a filter of bounded size before anything is stored or shuffled, and the
     seeds of a passage that very many documents hold are split over tasks.
     """
-    return _overlaps(one_row_per_id(docs.select("doc_id", "text")), benchmark, family)
+    return _shared(one_row_per_id(docs.select("doc_id", "text")), benchmark, family)
+
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
+    """`shared_passages` spelled out per document, item and alignment: doc_id, item_id, item_start, start and end."""
+    held, members = map(stage, shared_passages(docs, benchmark, family))
+    alignments = matches(held, members, ["passage"]).groupBy("doc_id", "item_id", F.expr("start - item_start AS shift"))
+    edges = F.min("item_start").alias("item_start"), F.min("start").alias("start"), F.max("end").alias("end")
+    return alignments.agg(*edges).drop("shift")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
-    """`find_overlaps` summed up for every document: doc_id, contaminated, n_overlaps and longest_overlap in tokens.
+    """`shared_passages` summed up for every document, a clean one too.
 
-    Null and empty texts overlap nothing on either side, and texts of any length are searched whole. Repeated items
-    count once, and an item without an id counts like any other. Document ids follow `one_row_per_id`. An empty
-    benchmark leaves every document clean, and an empty corpus gives no rows.
+    Returns doc_id, contaminated, `n_overlaps`, the separate stretches that verified seeds cover, and `longest_overlap`
+    in tokens.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    totals = _overlaps(docs, benchmark, family).groupBy("doc_id").agg(
-        F.count("*").alias("n_overlaps"), F.max(F.col("end") - F.col("start")).cast("long").alias("longest_overlap")
+    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
+    opens = F.col("start") > F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = (
+        _shared(docs, benchmark, family)
+        .held.select("doc_id", "start", "end", opens.alias("opens"))
+        .withColumn("stretch", F.count_if("opens").over(in_text))
+        .groupBy("doc_id", "stretch")
+        .agg(F.expr("bigint(max(end) - min(start)) AS length"))
     )
+    totals = stretches.groupBy("doc_id").agg(F.count("*").alias("n_overlaps"), F.max("length").alias("longest_overlap"))
     flagged = docs.select("doc_id").join(totals, "doc_id", "left").fillna(0)
     return flagged.selectExpr("doc_id", "n_overlaps > 0 AS contaminated", "n_overlaps", "longest_overlap")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:
+def _shared(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> SharedPassages:
     around = F.array(*(F.get("tokens", F.col("place") + step) for step in range(-family.margin, family.window)))
-    needed = F.least(F.size("tokens"), F.lit(family.window - family.substitutions))
-    item_seeds = _seeds(benchmark.select("item_id", "text"), family).select(
-        "seed", around.alias("item_tokens"), needed.alias("needed"), F.struct("item_id", "place").alias("origin")
-    )
-    items = stage(item_seeds.groupBy("seed", "item_tokens", "needed").agg(F.min("origin").alias("origin")))
-    probable = probable_matches(_seeds(docs, family), items, "seed", SEED_FILTER_WORDS)
-    hits = stage(probable.select("doc_id", "place", "span", "seed", around.alias("doc_tokens")).dropna(subset="seed"))
-    compared = salted_join(hits, items, ["seed"], ["doc_id", "place"]).withColumn("agreement", _agreement(family))
-    verified = compared.where(_best_window(family) >= F.col("needed"))
-    alignments = verified.groupBy("doc_id", "origin.item_id", (F.col("place") - F.col("origin.place")).alias("shift"))
-    return alignments.agg(
-        F.min("origin.place").alias("item_start"),
-        F.min("place").alias("start"),
-        F.max(F.col("place") + F.col("span")).alias("end"),
-    ).drop("shift")
-
-
-def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
-    """A row per token and mask, with the mask's `span` and its `seed`, which is null where it overhangs the text.
+    described = "place", "mask", "span", "seed", around.alias("around")
+    masks = [*family.masks, *("1" * length for length in range(1, family.agreeing))]
+    is_spaced, is_long = F.col("mask") < len(family.masks), F.size("tokens") >= family.agreeing
+    of_items = _seeds(benchmark.select("item_id", "text"), masks, range(len(masks)))
+    fitting = of_items.where(F.when(is_spaced, is_long).otherwise(F.col("span") == F.size("tokens")))
+    items = stage(fitting.select("item_id", *described))
+
+    in_use = sorted(row.mask for row in items.select("mask").distinct().collect())
+    probable = probable_matches(_seeds(docs, masks, in_use or [0]), items, "seed", SEED_FILTER_WORDS)
+    hits = stage(probable.select("doc_id", *described))
+    crowds = items.groupBy("seed").agg(F.count_distinct("around").alias("crowd"))
+    crowded = settle(crowds.where(F.col("crowd") > PASSAGES_PER_SEED))
+    if not crowded.isEmpty():
+        items = stage(_extended(items, crowded, family))
+        hits = stage(probable_matches(_extended(hits, crowded, family), items, "seed", SEED_FILTER_WORDS))
+
+    named = items.withColumn("passage", F.xxhash64("seed", F.col("around").cast("string")))
+    passages = named.selectExpr("seed", "passage", "around AS item_tokens").distinct()
+    compared = salted_join(hits, passages, ["seed"], ["doc_id", "place"]).withColumn("agreement", _agreement(family))
+    verified = compared.where(_best_window(family) >= F.when(is_spaced, family.agreeing).otherwise(F.col("span")))
+    held = verified.selectExpr("doc_id", "passage", "place AS start", "place + span AS end")
+    return SharedPassages(held, named.selectExpr("passage", "item_id", "place AS item_start").distinct())
+
+
+def _seeds(texts: DataFrame, masks: Sequence[str], numbers: Sequence[int]) -> DataFrame:
+    """A row per token and numbered `mask` that fits the text from there, with the mask's `span` and its `seed`.
 
     The outer explode keeps Spark from tokenising a second time just to skip the texts without tokens.
     """
@@ -115,19 +179,30 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
     tokenised = texts.withColumn("tokens", F.transform(words, lambda word: F.xxhash64(word))).drop("text")
     places = tokenised.select("*", F.posexplode_outer("tokens").alias("place", "token"))
 
-    def seed(number: int, mask: str) -> Column:
-        under_mask = (F.get("tokens", F.col("place") + offset) for offset in _offsets(mask))
-        return F.when(F.col("place") + len(mask) <= F.size("tokens"), F.xxhash64(F.lit(number), *under_mask))
+    def seed(number: int) -> Column:
+        under_mask = (F.get("tokens", F.col("place") + offset) for offset in _offsets(masks[number]))
+        return F.when(F.col("place") + len(masks[number]) <= F.size("tokens"), F.xxhash64(F.lit(number), *under_mask))
 
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(family.masks)))
-    spans = F.array(*(F.lit(len(mask)) for mask in family.masks))
-    return places.select("*", F.posexplode(seeds).alias("mask", "seed")).withColumn("span", F.get(spans, "mask"))
+    seeded = places.select("*", F.posexplode(F.array(*map(seed, numbers))).alias("mask", "seed")).dropna(subset="seed")
+    of_mask = {"mask": list(numbers), "span": [len(masks[number]) for number in numbers]}
+    return seeded.withColumns({name: F.get(F.lit(values), "mask") for name, values in of_mask.items()})
 
 
-def _agreement(family: SeedFamily) -> Column:
+def _extended(seeds: DataFrame, crowded: DataFrame, family: SeedFamily) -> DataFrame:
+    """Replace each crowded seed by its extensions, which keep only their own tokens of those around it."""
+    choices = ", ".join(f"array({', '.join(f'{bits}L' for bits in family.extensions(mask))})" for mask in family.masks)
+    marked = lookup(seeds, crowded, ["seed"]).withColumn("present", _agreement(family, "around"))
+    chosen = marked.withColumn("bits", F.expr(f"explode_outer(nvl2(crowd, get(array({choices}), mask), NULL))"))
+    places = range(family.margin + family.window)
+    tokens = ", ".join(f"if(getbit(bits, {place}) = 0, NULL, around[{place}])" for place in places)
+    narrowed = chosen.where("bits IS NULL OR bits & present = bits").withColumn("around", F.expr(f"array({tokens})"))
+    return narrowed.withColumn("seed", F.expr("nvl2(bits, xxhash64(seed, bits, around), seed)")).select(*seeds.columns)
+
+
+def _agreement(family: SeedFamily, other: str = "item_tokens") -> Column:
     """A bit for each place around a hit, set where both sides have the same token."""
     bits = (
-        F.when(F.col("doc_tokens")[place] == F.col("item_tokens")[place], 1 << place).otherwise(0).cast("long")
+        F.when(F.col("around")[place] == F.col(other)[place], 1 << place).otherwise(0).cast("long")
         for place in range(family.margin + family.window)
     )
     return reduce(add, bits)
@@ -135,6 +210,9 @@ def _agreement(family: SeedFamily) -> Column:
 
 def _best_window(family: SeedFamily) -> Column:
     """The most tokens that agree in any window that holds the hit."""
-    window = (1 << family.window) - 1
-    counts = (F.bit_count(F.shiftright("agreement", shift).bitwiseAND(window)) for shift in range(family.margin + 1))
-    return F.array_max(F.array(*counts))
+
+    def agreeing(shift: int) -> Column:
+        in_window = F.shiftright("agreement", shift).bitwiseAND((1 << family.window) - 1)
+        return F.when(F.col("span") <= shift + family.window - family.margin, F.bit_count(in_window))
+
+    return F.array_max(F.array(*map(agreeing, range(family.margin + 1))))

@@ -1,8 +1,10 @@
 import random
 import re
+from itertools import product
 
 import pytest
 
+from purser.llm import decontamination
 from purser.llm.decontamination import SeedFamily, find_overlaps, flag_contaminated
 from tests.llm.corpora import documents, prose, substituted
 from tests.support import assert_rows
@@ -10,41 +12,91 @@ from tests.support import assert_rows
 ITEMS = "item_id long, text string"
 
 
-def brute_force(text, items, family):
-    """Slide every item along the text, and every window along the item."""
-    tokens = re.findall(r"[^\W_]+", (text or "").lower())
-    for item in (re.findall(r"[^\W_]+", (item or "").lower()) for item in items):
-        needed = min(len(item), family.window - family.substitutions)
-        if len(item) >= min(map(len, family.masks)) and len(set(item) & set(tokens)):
-            for shift in range(-len(item), len(tokens)):
-                agree = [0 <= shift + n < len(tokens) and tokens[shift + n] == word for n, word in enumerate(item)]
-                if any(sum(agree[start : start + family.window]) >= needed for start in range(len(item))):
-                    return True
+def tokens_of(text):
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
+
+
+def overlaps(tokens, item, family):
+    """Slide the item along the text, and every window along the item."""
+    needed = min(len(item), family.window - family.substitutions)
+    if set(item) & set(tokens):
+        for shift in range(-len(item), len(tokens)):
+            agree = [0 <= shift + n < len(tokens) and tokens[shift + n] == word for n, word in enumerate(item)]
+            if sum(agree) >= needed and any(sum(agree[n : n + family.window]) >= needed for n in range(len(item))):
+                return True
     return False
 
 
+def brute_force(texts, items, family=SeedFamily()):
+    pairs = product(enumerate(map(tokens_of, texts)), enumerate(map(tokens_of, items)))
+    return {(doc_id, item_id) for (doc_id, tokens), (item_id, item) in pairs if overlaps(tokens, item, family)}
+
+
+def flags(links, texts):
+    linked = {doc_id for doc_id, _ in links}
+    return [(doc_id, doc_id in linked) for doc_id in range(len(texts))]
+
+
 @pytest.mark.parametrize("family", [SeedFamily(), SeedFamily(("11010111", "11100010011"), 16, 3)])
-def test_flags_equal_brute_force(spark, family):
+def test_flags_equal_brute_force_and_do_not_change_when_seeds_are_extended(spark, monkeypatch, family):
     rng = random.Random(4)
-    items = [prose(rng, length) for length in (5, 8, 10, 13, 14, 20, 30, 30)] + [None, ""]
+    items = [prose(rng, length) for length in (5, 8, 10, 13, 14, 20, 30, 30, 1, 11, 12)] + [None, ""]
     texts = [None, "", "!?", prose(rng, 30_000) + " " + items[6]] + [items[5].upper().replace(" ", ",\n")] * 150
     for _ in range(400):
-        item = rng.choice(items[:8])
+        item = rng.choice(items[:-2])
         edited = substituted(rng, item, rng.sample(range(30), rng.randint(0, 12))).split()[rng.choice([0, 0, 4]) :]
         texts.append(" ".join([prose(rng, rng.choice([0, 9])), *edited, prose(rng, rng.choice([0, 9]))]))
-    expected = [(doc_id, brute_force(text, items, family)) for doc_id, text in enumerate(texts)]
+    expected = flags(brute_force(texts, items, family), texts)
     assert 250 < sum(flag for _, flag in expected) < 450
-    flagged = flag_contaminated(documents(spark, texts), documents(spark, items, ITEMS), family)
-    assert_rows(flagged.select("doc_id", "contaminated"), expected)
+    flagged = flag_contaminated(documents(spark, texts), documents(spark, items, ITEMS), family).collect()
+    assert_rows([row[:2] for row in flagged], expected)
+    monkeypatch.setattr(decontamination, "PASSAGES_PER_SEED", 0)
+    edited = documents(spark, list(enumerate(texts))[-150:])
+    assert_rows(flag_contaminated(edited, documents(spark, items, ITEMS), family), sorted(flagged)[-150:])
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # The questions and the pages are made up for the test.
+    items = ["What is the capital city of Australia?", "小明有五个苹果，吃了两个以后还剩几个？", "水の沸点は"]
+    texts = [
+        "Quiz: what is the capital city of Australia? Canberra. What is the capital city of Australia",
+        "What is the capital city of Austria?",
+        "例题1小明有五个苹果吃了两个以后还剩几个答三个",
+        "小红有五个苹果，吃了三个以后还剩几个？",
+        "小明有五个朋友，他们都喜欢吃苹果。",
+        "問題です水の沸点は何度",
+    ]
+    expected = [(0, True, 2, 7), (1, False, 0, 0), (2, True, 1, 17), (3, True, 1, 11), (4, False, 0, 0)]
+    expected.append((5, True, 1, 5))
+    assert_rows(flag_contaminated(documents(spark, texts), documents(spark, items, ITEMS)), expected)
+
+
+def test_a_stem_that_all_items_share_does_not_pair_them_with_all_documents(spark, monkeypatch):
+    joined, join = [], decontamination.salted_join
+
+    def counted(*arguments):
+        joined.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(decontamination, "salted_join", counted)
+    for size in (50, 100):
+        rng = random.Random(size)
+        stem = prose(rng, 8)
+        items = [f"{stem} {prose(rng, 9)}" for _ in range(size)]
+        texts = [f"{prose(rng, 2)} {stem} {prose(rng, 9)}" for _ in range(size)]
+        texts += [substituted(rng, item, [8, 10, 13, 14, 15, 16]) for item in items[::10]]
+        links = find_overlaps(documents(spark, texts), documents(spark, items, ITEMS)).select("doc_id", "item_id")
+        assert_rows(links, brute_force(texts, items))
+    assert 0 < joined[1] == 2 * joined[0] < 100
 
 
-def test_an_overlap_is_located_and_goes_to_the_first_of_equal_items(spark):
+def test_an_overlap_is_located_and_keeps_its_link_to_every_item_that_has_it(spark):
     rng = random.Random(0)
     item, unnamed = prose(rng, 20), prose(rng, 15)
     text = "one two three " + item.split(" ", 2)[2]
     docs = documents(spark, [(1, text), (1, text), (None, text), (2, unnamed)])
-    overlaps = find_overlaps(docs, documents(spark, [(7, item), (7, item), (9, item), (None, unnamed)], ITEMS))
-    assert_rows(overlaps, [(1, 7, 2, 3, 21), (2, None, 0, 0, 15)])
+    found = find_overlaps(docs, documents(spark, [(7, item), (7, item), (9, item), (None, unnamed)], ITEMS))
+    assert_rows(found, [(1, 7, 2, 3, 21), (1, 9, 2, 3, 21), (2, None, 0, 0, 15)])
 
 
 def test_masks_that_can_miss_an_overlap_are_refused():
