@@ -1,7 +1,9 @@
 """Working through Arrow batches inside a task, in pieces of bounded size."""
 
+import codecs
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,9 @@ from pyspark.sql.types import StructType
 # Array code needs tens of bytes per character, so it is given this much text at a time.
 SLICE_BYTES = 2**19
 
+# A part of a longer text sees this many characters beyond its own on either side.
+CONTEXT = 64
+
 # A batch that a task hands back is closed at either limit.
 OUTPUT_ROWS = 10_000
 OUTPUT_BYTES = 8 * 2**20
@@ -79,15 +84,47 @@ def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array
         yield texts[start:end]
 
 
-def spaced_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the texts end to end, and where each text starts.
+class Letters(NamedTuple):
+    """The code points of some texts end to end, where each starts, and the row of the first.
 
     A text is lower-cased and reduced to its runs of letters, with one space before, between and after them. A text
-    without letters becomes a single space.
+    without letters becomes a single space. Only the places in `own` count; the others are context.
     """
-    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    starts = starts_of(np.fromiter(map(len, padded), np.int64))
+
+    points: np.ndarray
+    starts: np.ndarray
+    first_row: int
+    own: slice
+
+
+def letter_pieces(texts: pa.Array) -> Iterator[Letters]:
+    """Non-null texts in pieces of bounded size. A long text comes in parts, each of its places being own to one."""
+    sizes = pc.binary_length(texts).to_numpy()
+    for start, end in spans(sizes + 1, SLICE_BYTES):
+        short_end = end - 1 if sizes[end - 1] > SLICE_BYTES else end
+        if padded := [f" {text} " for text in pc.utf8_lower(texts[start:short_end]).to_pylist()]:
+            points, starts = _spaced(_code_points("".join(padded)), starts_of(np.fromiter(map(len, padded), np.int64)))
+            yield Letters(points, starts, start, slice(0, len(points)))
+        if short_end < end:
+            yield from _parts_of_text(memoryview(texts[short_end].as_buffer()), short_end)
+
+
+def _parts_of_text(content: memoryview, row: int) -> Iterator[Letters]:
+    chunks = (bytes(content[start : start + SLICE_BYTES]) for start in range(0, len(content), SLICE_BYTES))
+    held, done, origin = _code_points(" "), 0, np.zeros(1, np.int64)
+    for text in chain(codecs.iterdecode(chunks, "utf-8"), " "):
+        points, _ = _spaced(np.concatenate([held, _code_points(pc.utf8_lower(text).as_py())]), origin)
+        end = max(len(points) - CONTEXT, done)
+        yield Letters(points, origin, row, slice(done, end))
+        held, done = points[max(end - CONTEXT, 0) :], min(end, CONTEXT)
+    yield Letters(held, origin, row, slice(done, len(held)))
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _spaced(points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     in_words = np.ones(0x110000, bool)
     for first, last in SEPARATOR_RANGES:
         in_words[first : last + 1] = False

@@ -14,14 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.llm.batches import HASH_MULTIPLIER, broadcast_by_value, spaced_letters, text_slices
+from purser.llm.batches import CONTEXT, HASH_MULTIPLIER, Letters, broadcast_by_value, letter_pieces
 from purser.llm.corpus import unicode_text
 
 UNDETERMINED = "und"
 
-# The matrix never has more cells than this. Very many languages share them out, down to the fewest buckets each.
-MAX_CELLS = 2**23
-MIN_BUCKET_BITS = 8
+# The largest matrix that is collected and broadcast: 512 MiB, or 512 languages at the default number of buckets.
+MAX_CELLS = 2**26
 
 
 @dataclass(frozen=True)
@@ -31,12 +30,13 @@ class NgramHasher:
     max_order: int
     bits: int
 
-    def sparse_rows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def sparse_rows(self, letters: Letters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order: the bucket of the n-gram that ends at each character, and where each text's row starts.
 
-        An n-gram that would reach back into the text before gets the spare bucket 2^bits, which counts for nothing.
+        An n-gram that would reach back into the text before, or ends in mere context, gets the spare bucket 2^bits,
+        which counts for nothing.
         """
-        points, starts = spaced_letters(texts)
+        points, starts, _, own = letters
         hashes = np.zeros(len(points), np.uint64)
         overhanging = np.zeros(0, np.int64)
         for reach in range(self.max_order):
@@ -44,7 +44,7 @@ class NgramHasher:
             hashes += points
             hashes *= HASH_MULTIPLIER
             buckets = (hashes >> np.uint64(64 - self.bits)).view(np.int64)
-            buckets[overhanging] = 2**self.bits
+            buckets[overhanging] = buckets[: own.start] = buckets[own.stop :] = 2**self.bits
             yield buckets, starts
             overhanging = np.concatenate([overhanging, starts[starts + reach < len(points)] + reach])
 
@@ -61,15 +61,17 @@ class LanguageModel:
     def posteriors(self, texts: pa.Array) -> np.ndarray:
         """The probability of each language (columns) for each text (rows)."""
         scores = np.tile(self.log_priors, (len(texts), 1))
-        for buckets, starts in self.hasher.sparse_rows(texts):
-            for language, row in enumerate(self.log_probabilities):
-                scores[:, language] += np.add.reduceat(row.take(buckets), starts)
+        for letters in letter_pieces(texts):
+            own_scores = scores[letters.first_row : letters.first_row + len(letters.starts)]
+            for buckets, starts in self.hasher.sparse_rows(letters):
+                for language, row in enumerate(self.log_probabilities):
+                    own_scores[:, language] += np.add.reduceat(row.take(buckets), starts)
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text as `lang_pred`, with its probability as `score`."""
-        posteriors = np.concatenate([self.posteriors(piece) for piece in text_slices(texts)])
+        posteriors = self.posteriors(texts)
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
         best = pa.array(self.languages).take(posteriors.argmax(axis=1))
         columns = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posteriors.max(axis=1), 0.0)]
@@ -83,13 +85,16 @@ def train_language_model(
 
     Null and empty texts count towards the priors only, and a repeated row counts each time. Without any such rows
     the model knows no language. Each task adds up its own counts, so a dominant language costs no more than another.
+    Every language gets 2^`bucket_bits` buckets; if that makes more than `MAX_CELLS`, the call is refused.
     """
+    if not 0 < max_order <= CONTEXT:
+        raise ValueError(f"n-grams have from 1 to {CONTEXT} characters, not {max_order}")
     labelled = docs.where(F.col("lang").isNotNull()).select(unicode_text().alias("text"), "lang")
-    most_languages = MAX_CELLS >> MIN_BUCKET_BITS
+    most_languages = MAX_CELLS >> bucket_bits
     documents = dict(sorted(labelled.groupBy("lang").count().take(most_languages + 1)))
     if len(documents) > most_languages:
-        raise ValueError(f"lang has over {most_languages} values, which is more than there are languages")
-    hasher = NgramHasher(max_order, min(bucket_bits, (MAX_CELLS // max(len(documents), 1)).bit_length() - 1))
+        raise ValueError(f"lang has over {most_languages} values, too many to broadcast with {bucket_bits} bucket bits")
+    hasher = NgramHasher(max_order, bucket_bits)
 
     partial = labelled.mapInArrow(lambda batches: _count_ngrams(batches, hasher), "lang string, bucket long, n long")
     cells = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
@@ -125,8 +130,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], hasher: NgramHasher) -> Ite
     counts = defaultdict(lambda: np.zeros(size, np.int64))
     for batch in batches:
         for language in batch["lang"].unique():
-            for texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], language))):
-                for buckets, _ in hasher.sparse_rows(texts):
+            for letters in letter_pieces(batch["text"].filter(pc.equal(batch["lang"], language))):
+                for buckets, _ in hasher.sparse_rows(letters):
                     counts[language.as_py()] += np.bincount(buckets, minlength=size)
     for language, row in counts.items():
         seen = np.flatnonzero(row[:-1])

@@ -8,8 +8,11 @@ Spark counts terms over all documents to find those that set the confirmed ones
 NumPy on a sample of bounded size.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,29 +22,36 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.llm.batches import SPACE, sorted_distinct, spaced_letters, text_slices
-from purser.llm.corpus import unicode_text
+from purser.llm.batches import HASH_MULTIPLIER, SPACE, Letters, letter_pieces, ranges, sorted_distinct, text_slices
+from purser.llm.corpus import UNSPACED_RANGES, unicode_text
 from purser.llm.shuffles import probable_matches
 from purser.workspace import stage
 
+log = logging.getLogger(__name__)
+
 # A term is a word, or its first letters at these lengths, which stand in for its stem in any language.
 STEM_LENGTHS = (4, 5, 6)
 
+# A longer run of letters, or one in a script without spaces, may hold many words. Its character n-grams are terms too.
+MAX_WORD_LETTERS = 24
+MAX_GRAM_LETTERS = 5
+
+# Terms are hashed to this many bits. None is ever dropped, and no list of them that is collected or broadcast can be
+# longer than this space.
+FEATURE_BITS = 26
+
 
 @dataclass(frozen=True)
 class Training:
     """The settings of a fit.
 
-    A term is a candidate if it stands before at least `min_contexts` different words in confirmed documents; the
-    `max_candidates` most varied are counted in the corpus. The model takes up to `max_terms` of those whose evidence,
-    a log-likelihood ratio, reaches `min_evidence`. Its weights are fitted on at most `max_examples` confirmed and as
-    many unlabelled documents. These bounds are all that is ever collected or broadcast.
+    A term is a candidate if it stands in at least `min_contexts` different contexts in confirmed documents. All
+    candidates are counted in the whole corpus, and the model takes all whose evidence, a log-likelihood ratio, reaches
+    `min_evidence`. Its weights are fitted on at most `max_examples` confirmed and as many unlabelled documents.
     """
 
     min_contexts: int = 3
-    max_candidates: int = 2**18
     min_evidence: float = 8.0
-    max_terms: int = 2048
     max_examples: int = 100_000
     steps: int = 400
     learning_rate: float = 0.1
@@ -63,8 +73,7 @@ class ToxicityModel:
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = pd.Index(self.terms)
             for texts in batches:
-                sums = [_presence(piece, vocabulary).times(self.weights) for piece in text_slices(texts)]
-                yield pa.array(_sigmoid(np.concatenate(sums) + self.bias))
+                yield pa.array(_sigmoid(_presence(texts, vocabulary).times(self.weights) + self.bias))
 
         return score_texts(unicode_text(column))
 
@@ -88,7 +97,8 @@ def train_toxicity_model(
 
     `prior` is the toxic share of all `docs`, and the confirmed ones should be a fair sample of that share. Null text
     counts as empty, a row without an id is unlabelled, a repeated document counts each time and a repeated
-    confirmation once. With nothing confirmed, or no telling term, the model scores every text at the prior.
+    confirmation once. With nothing confirmed, or no telling term, a warning is logged and the model scores every text
+    at the prior. Further columns are ignored.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior is a share from 0 to 1, not {prior}")
@@ -99,6 +109,7 @@ def train_toxicity_model(
     n_toxic, n_corpus = toxic.count(), corpus.count()
     terms = _telling_terms(toxic, corpus, n_toxic / max(n_corpus, 1), prior, training)
     if not len(terms):
+        log.warning("no model was fitted: no term sets the %d confirmed texts apart, so all score the prior", n_toxic)
         return ToxicityModel(terms, np.zeros(0), _logit(prior))
     positive = _sample(toxic, n_toxic, terms, training.max_examples)
     unlabelled = _sample(corpus, n_corpus, terms, training.max_examples)
@@ -108,8 +119,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to every row the `score` of its `text`, and `predicted`: 1 from a score of 0.5, else 0.
 
-    Texts of any length are read whole. Columns that already have the two names are replaced; all rows and other
-    columns stay.
+    Texts of any length are read whole, in parts of bounded size. Columns that already have the two names are replaced;
+    all rows and other columns stay.
     """
     return docs.withColumn("score", model.score()).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -155,72 +166,89 @@ def _logit(share: float) -> float:
     return float(np.log(share / (1 - share)))
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every occurrence of a term: the row of its text, its hash, and the hash of the next word, or 0.
+def _occurrences(letters: Letters) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For one kind of term at a time: where each that starts at an own place does, its feature, and what follows it.
 
     A word's hash is the sum of its letters, each times a random number for its place. The hashes of all words and
     stems are then differences of one cumulative sum.
     """
-    points, text_starts = spaced_letters(texts)
+
+    def own(places: np.ndarray, hashes: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, ...]:
+        inside = slice(*places.searchsorted([letters.own.start, letters.own.stop]))
+        features = hashes[inside].view(np.uint64) * HASH_MULTIPLIER >> 64 - FEATURE_BITS
+        return places[inside], features.view(np.int64), following[inside]
+
+    points = np.pad(letters.points, (1, 2), constant_values=SPACE)
     spaces = np.flatnonzero(points == SPACE)
     gaps = np.diff(spaces, append=len(points))
-    places = np.arange(len(points)) - np.repeat(spaces, gaps)
     multipliers = np.random.PCG64(0).random_raw(64).view(np.int64)
-    sums = np.cumsum(multipliers.take(places & 63) * points)
+    sums = np.cumsum(multipliers.take(np.arange(len(points)) - np.repeat(spaces, gaps) & 63) * points)
 
     before, lengths = spaces[gaps > 1], gaps[gaps > 1] - 1
-    rows = np.searchsorted(text_starts, before, "right") - 1
-    words = ~(sums[before + lengths] - sums[before])
-    following = np.where(np.diff(rows, append=-1) == 0, np.roll(words, -1), 0)
-    found = [(rows, words, following)]
+    words = ~(sums[before + lengths.clip(max=MAX_WORD_LETTERS)] - sums[before])
+    following = np.where(np.roll(before, -1) == before + lengths + 1, np.roll(words, -1), 0)
+    following *= lengths <= MAX_WORD_LETTERS
+    yield own(before, words, following)
     for length in STEM_LENGTHS:
         long = np.flatnonzero(lengths >= length)
-        found.append((rows[long], sums[before[long] + length] - sums[before[long]], following[long]))
-    return tuple(map(np.concatenate, zip(*found)))
+        yield own(before[long], sums[before[long] + length] - sums[before[long]], following[long])
 
+    foreign, is_joined = np.flatnonzero(points >= UNSPACED_RANGES[0][0]), lengths > MAX_WORD_LETTERS
+    unspaced = foreign[(np.array(UNSPACED_RANGES) + [0, 1]).ravel().searchsorted(points[foreign], "right") % 2 == 1]
+    is_joined[before.searchsorted(unspaced) - 1] = True
+    places = ranges(before[is_joined], lengths[is_joined])
+    grams = np.zeros(len(places), np.int64)
+    for length in range(1, MAX_GRAM_LETTERS + 1):
+        is_within = points[places + length] != SPACE
+        places = places[is_within]
+        grams = grams[is_within] + multipliers[-length] * points[places + length]
+        yield own(places, grams, points[places + length + 1].astype(np.int64) << 32 | points[places + length + 2])
 
-def _presence(texts: pa.Array, vocabulary: pd.Index) -> Presence:
-    rows, terms, _ = _occurrences(texts)
-    columns = vocabulary.get_indexer(terms)
-    known = columns >= 0
-    cells = sorted_distinct(rows[known] << 32 | columns[known])
-    return Presence(len(texts), cells >> 32, cells & 0xFFFFFFFF)
 
+def _rows(letters: Letters, places: np.ndarray) -> np.ndarray:
+    return letters.first_row + letters.starts.searchsorted(places, "right") - 1
 
-def _candidates(toxic: DataFrame, training: Training) -> pa.Table:
-    """Terms of the confirmed documents, with how many hold each and before how many different words it stands."""
 
-    def first_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch["text"]):
-                rows, terms, following = _occurrences(texts)
-                first = ~pd.DataFrame({"row": rows, "term": terms}).duplicated().to_numpy()
-                yield pa.record_batch({"term": terms[first], "following": following[first]})
-
-    occurrences = toxic.select("text").mapInArrow(first_occurrences, "term long, following long")
-    counts = occurrences.groupBy("term").agg(
-        F.count("*").alias("confirmed"), F.count_distinct("following").alias("contexts")
-    )
-    varied = counts.where(F.col("contexts") >= training.min_contexts)
-    return varied.orderBy(F.desc("contexts"), "term").limit(training.max_candidates).toArrow()
+def _presence(texts: pa.Array, vocabulary: pd.Index) -> Presence:
+    found = [np.zeros(0, np.int64)]
+    for letters in letter_pieces(texts):
+        for places, terms, _ in _occurrences(letters):
+            columns = vocabulary.get_indexer(terms)
+            found.append(sorted_distinct(_rows(letters, places[columns >= 0]) << 32 | columns[columns >= 0]))
+    cells = sorted_distinct(np.concatenate(found))
+    return Presence(len(texts), cells >> 32, cells & 0xFFFFFFFF)
 
 
-def _document_frequencies(corpus: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """How many documents of the whole corpus hold each term."""
+def _first_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct terms, with what follows each where it first stands."""
+    for batch in batches:
+        for _, parts in groupby(letter_pieces(batch["text"]), attrgetter("first_row")):
+            in_earlier_part = None
+            for letters in parts:
+                places, terms, following = map(np.concatenate, zip(*_occurrences(letters)))
+                is_first = ~pd.Index(_rows(letters, places) << 32 | terms).duplicated()
+                if in_earlier_part is None and letters.own.stop < len(letters.points):
+                    in_earlier_part = np.zeros(2**FEATURE_BITS, bool)
+                if in_earlier_part is not None:
+                    is_first &= ~in_earlier_part[terms]
+                    in_earlier_part[terms] = True
+                yield pa.record_batch({"term": terms[is_first].astype(np.int32), "following": following[is_first]})
+
+
+def _document_frequencies(corpus: DataFrame, terms: np.ndarray) -> DataFrame:
+    """How many documents of the whole corpus, its `holders`, have each `term`."""
     shared = corpus.sparkSession.sparkContext.broadcast(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pd.Index(shared.value)
+        vocabulary = pd.Index(shared.value, np.int64)
         counts = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                counts += np.bincount(_presence(texts, vocabulary).columns, minlength=len(counts))
+                np.add.at(counts, _presence(texts, vocabulary).columns, 1)
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"term": seen, "n": counts[seen]})
+        yield pa.record_batch({"term": shared.value[seen], "n": counts[seen]})
 
-    partial = corpus.select("text").mapInArrow(count, "term long, n long")
-    totals = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), len(terms))
+    return corpus.select("text").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("holders"))
 
 
 def _telling_terms(
@@ -231,17 +259,21 @@ def _telling_terms(
     Copies of one toxic document would make all its words look telling, so a term's evidence is scaled down by how
     often it merely repeats in the same context.
     """
-    candidates = _candidates(toxic, training)
-    if not candidates.num_rows or confirmed_share == 1:
+    if not 0 < confirmed_share < 1:
         return np.zeros(0, np.int64)
-    terms, confirmed, contexts = (column.to_numpy() for column in candidates.columns)
-    holders = _document_frequencies(corpus, terms)
+    occurrences = toxic.select("text").mapInArrow(_first_occurrences, "term int, following long")
+    counts = F.count("*").alias("confirmed"), F.count_distinct("following").alias("contexts")
+    candidates = stage(occurrences.groupBy("term").agg(*counts).where(F.col("contexts") >= training.min_contexts))
+    frequencies = _document_frequencies(corpus, candidates.select("term").toArrow()["term"].to_numpy())
+
+    confirmed, contexts, holders = map(F.col, ("confirmed", "contexts", "holders"))
     share = confirmed / holders
-    ratio = confirmed * np.log(share / confirmed_share)
-    ratio += (holders - confirmed) * np.log(np.maximum(1 - share, 1e-300) / (1 - confirmed_share))
-    evidence = ratio * contexts / confirmed
-    telling = np.flatnonzero((evidence >= training.min_evidence) & (prior * share / confirmed_share > (1 + prior) / 2))
-    return terms[telling[np.argsort(-evidence[telling], kind="stable")[: training.max_terms]]]
+    ratio = confirmed * F.log(share / confirmed_share)
+    ratio += (holders - confirmed) * F.log(F.greatest(1 - share, F.lit(1e-300)) / (1 - confirmed_share))
+    evidence, toxic_share = ratio * contexts / confirmed, prior * share / confirmed_share
+    is_telling = (evidence >= training.min_evidence) & (toxic_share > (1 + prior) / 2)
+    telling = candidates.join(frequencies, "term").where(is_telling)
+    return np.sort(telling.select(F.col("term").cast("long")).toArrow()["term"].to_numpy())
 
 
 def _sample(docs: DataFrame, n_docs: int, terms: np.ndarray, size: int) -> Presence:
@@ -251,10 +283,8 @@ def _sample(docs: DataFrame, n_docs: int, terms: np.ndarray, size: int) -> Prese
     def held_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = pd.Index(terms)
         for texts in batches:
-            lists = []
-            for n_rows, rows, columns in (_presence(piece, vocabulary) for piece in text_slices(texts)):
-                lists.append(pa.ListArray.from_arrays(rows.searchsorted(np.arange(n_rows + 1)), columns.astype("i4")))
-            yield pa.concat_arrays(lists)
+            n_rows, rows, columns = _presence(texts, vocabulary)
+            yield pa.ListArray.from_arrays(rows.searchsorted(np.arange(n_rows + 1)), columns.astype("i4"))
 
     lot = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     drawn = docs.withColumn("lot", lot).where(F.col("lot") <= (1.1 * size + 100) / n_docs)

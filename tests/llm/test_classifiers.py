@@ -2,16 +2,21 @@
 
 import math
 import random
+import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from purser.llm import language, toxicity
+from purser.llm import batches, language, toxicity
 from tests.llm.corpora import documents, prose, words
 from tests.support import assert_rows, table
 
+HAN = [chr(point) for point in range(0x4E00, 0x4F00)]
 LABELLED = "doc_id long, text string, lang string"
 INSULTS = ("zorqt", "zorqtish", "wuxvy", "quzzrü")
 
@@ -113,7 +118,95 @@ def test_the_risk_on_clean_text_is_held_at_zero():
 
 
 @pytest.mark.parametrize("texts", [[], ["some text"]])
-def test_with_nothing_confirmed_every_text_scores_the_prior(spark, texts):
+def test_with_nothing_confirmed_every_text_scores_the_prior(spark, texts, caplog):
     docs = documents(spark, texts)
     model = toxicity.train_toxicity_model(docs, table(spark, "doc_id long", []), 0.25)
     assert_rows(toxicity.score_toxicity(docs, model).select("score", "predicted"), [(0.25, 0)] * len(texts))
+    assert "no model was fitted" in caplog.text
+
+
+def test_scores_equal_a_fit_on_plain_sets_of_words(spark, forum):
+    texts, confirmed = [text for text, _ in forum[:600]], range(0, 600, 10)
+    prior, training = 0.2, toxicity.Training(steps=30)
+
+    def terms(text):
+        """Each word and stem, with the word after its first occurrence."""
+        found, split = {}, text.split()
+        for word, following in zip(split, [*split[1:], None]):
+            found = {term: following for term in (f"{word} ", *(word[:n] for n in (4, 5, 6) if len(word) >= n))} | found
+        return found
+
+    def is_telling(term):
+        contexts, holders = [held[n][term] for n in confirmed if term in held[n]], sum(term in found for found in held)
+        cells = (len(contexts), 0.1), (holders - len(contexts), 0.9)
+        ratio = sum(count * math.log(count / holders / chance) for count, chance in cells if count)
+        is_mostly_toxic = prior * len(contexts) / holders / 0.1 > (1 + prior) / 2
+        return len(set(contexts)) >= 3 and ratio * len(set(contexts)) / len(contexts) >= 8 and is_mostly_toxic
+
+    held = list(map(terms, texts))
+    telling = list(filter(is_telling, set().union(*(held[n] for n in confirmed))))
+    matrix = np.array([[*(term in found for term in telling), 1] for found in held], float)
+
+    def risks(at):
+        scores = 1 / (1 + np.exp(-matrix @ at))
+        clean = scores.mean() - prior * scores[confirmed].mean()
+        return np.array([prior * (1 - scores[confirmed]).mean() + clean + training.penalty * at @ at / 2, -clean])
+
+    at, mean, square = np.append(np.zeros(len(telling)), math.log(prior / (1 - prior))), 0, 0
+    for step in range(1, training.steps + 1):
+        # A tiny imaginary step gives the exact derivative without a formula for it.
+        gradient = np.array([risks(at + 1e-30j * unit).imag[int(risks(at)[1] > 0)] * 1e30 for unit in np.eye(len(at))])
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        at = at - 0.1 * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.999**step))
+        at[:-1] = at[:-1].clip(min=0)
+    docs = documents(spark, texts)
+    model = toxicity.train_toxicity_model(docs, table(spark, "doc_id long", zip(confirmed)), prior, training)
+    expected = enumerate((1 / (1 + np.exp(-matrix @ at))).tolist())
+    assert len(model.terms) == len(telling) > 5
+    assert_rows(toxicity.score_toxicity(docs, model).select("doc_id", "score"), expected, tolerance=1e-6)
+
+
+@pytest.mark.parametrize("letters, sizes", [(HAN, (2, 3)), (string.ascii_lowercase, (5, 7))])
+def test_insults_are_found_in_text_without_spaces(spark, letters, sizes):
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choices(letters, k=rng.randint(*sizes))) for _ in range(404)]
+    posts = [rng.choices(vocabulary[4:], k=30) + rng.choices(vocabulary[:4], k=2 * (n % 5 == 0)) for n in range(1500)]
+    docs = documents(spark, ["".join(rng.sample(post, len(post))) for post in posts])
+    confirmed = table(spark, "doc_id long", zip(range(0, 1000, 15)))
+    model = toxicity.train_toxicity_model(docs.where("doc_id < 1000"), confirmed, 0.2)
+    scored = toxicity.score_toxicity(docs.where("doc_id >= 1000"), model).select("doc_id", "predicted")
+    assert_rows(scored, [(n, int(n % 5 == 0)) for n in range(1000, 1500)])
+
+
+@pytest.mark.parametrize("slice_bytes", [3, 100])
+def test_a_text_gives_the_same_terms_and_ngrams_in_parts_as_whole(monkeypatch, slice_bytes):
+    rng, hasher = random.Random(slice_bytes), language.NgramHasher(4, 12)
+    parts = [" ", ", ", "?" * 150, "Wörter", "ab", "LONG" * 7, "x" * 200, "一二三", "😀", "𠀀"]
+    texts = pa.array(["", "!" * 300, "a", *("".join(rng.choices(parts, k=rng.randint(1, 20))) for _ in range(8))])
+
+    def features():
+        rows = (buckets for letters in batches.letter_pieces(texts) for buckets, _ in hasher.sparse_rows(letters))
+        firsts = pa.Table.from_batches(toxicity._first_occurrences([pa.record_batch({"text": texts})]))
+        return np.bincount(np.concatenate(list(rows)))[: 2**12].tolist(), sorted(zip(*firsts.to_pydict().values()))
+
+    whole = features()
+    monkeypatch.setattr(batches, "SLICE_BYTES", slice_bytes)
+    assert features() == whole
+
+
+def test_scoring_a_very_long_text_takes_no_more_memory_than_scoring_a_part():
+    texts, hasher = pa.array(["some words " * 1_500_000 + "一二三" * 500_000]), language.NgramHasher(4, 8)
+    tracemalloc.start()
+    try:
+        language.LanguageModel(hasher, ("x",), np.zeros(1), np.zeros((1, 257))).predict(texts)
+        toxicity._presence(texts, pd.Index([1]))
+        assert tracemalloc.get_traced_memory()[1] < 100 * batches.SLICE_BYTES
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_languages_get_the_buckets_that_were_asked_for_or_an_error(spark):
+    docs = documents(spark, [(n, chr(0x4E00 + n), f"l{n}") for n in range(176)], LABELLED)
+    assert language.train_language_model(docs).log_probabilities.shape == (176, 2**17 + 1)
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        language.train_language_model(docs, bucket_bits=20)
