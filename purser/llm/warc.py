@@ -41,7 +41,9 @@ def read_records(archives: DataFrame, strict: bool = True) -> DataFrame:
     A task streams one archive: it loads the dictionary from the leading skippable frame, then decodes one frame
     per record and checks its checksum, headers, length and digests. A fault fails the read, or without `strict`
     becomes a row that has only path, offset and fault. Null paths are skipped, a repeated path is read once, and an
-    empty file or list gives no rows.
+    empty file or list gives no rows. Further columns are ignored.
+
+    Skippable frames may have any size. A dictionary over 8 MiB or a record over 1 GiB is a fault.
     """
 
     def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -66,7 +68,8 @@ def write_pages(
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a response record
     and the others are revisit records that point to it. Null html is an empty payload, a null or empty URL becomes
     `urn:page:<id>`, and characters that a URI cannot hold are escaped. Ids follow `one_row_per_id`. An empty table
-    gives no archive. The manifest is also stored in the folder, where a rerun replaces it.
+    gives no archive, and further columns are ignored. A page whose record would pass the reader's 1 GiB fails the job.
+    The manifest is also stored in the folder, where a rerun replaces it.
     """
     spark = pages.sparkSession
     pages = one_row_per_id(pages.select("page_id", "url", "html"), "page_id")

@@ -19,7 +19,7 @@ FRAME_MAGIC = 0xFD2FB528
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_FRAME_MAGIC = 0x184D2A5D
 
-# What a reader accepts, so that a damaged length cannot exhaust a task's memory.
+# What a reader holds in memory at most, so that a damaged length cannot exhaust it. The writer keeps to the same.
 MAX_DICTIONARY_BYTES = 8 * 2**20
 MAX_RECORD_BYTES = 2**30
 
@@ -80,7 +80,9 @@ def write_archive(stream: BinaryIO, records: Iterable[bytes]) -> int:
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
     count = 0
     for count, record in enumerate(chain(samples, records), 1):
-        stream.write(compressor.compress(record))
+        frame = compressor.compress(record)
+        _require(max(len(record), len(frame)) <= MAX_RECORD_BYTES, f"a record is longer than {MAX_RECORD_BYTES} bytes")
+        stream.write(frame)
     return count
 
 
@@ -99,11 +101,15 @@ def read_archive(stream: BinaryIO) -> Iterator[tuple[int, Record | WarcError]]:
                 yield offset, _decode(decompressor, frame)
                 offset += len(frame)
             elif magic in SKIPPABLE_MAGICS:
-                content = _read_exactly(stream, int.from_bytes(_read_exactly(stream, 4), "little"))
+                size = int.from_bytes(_read_exactly(stream, 4), "little")
                 if magic == DICTIONARY_FRAME_MAGIC:
+                    content = _read_exactly(stream, size)
                     _require(offset == 0, "a dictionary frame is not at the start of the archive")
                     decompressor = _decompressor_for(content)
-                offset += 8 + len(content)
+                else:
+                    for left in range(size, 0, -MAX_DICTIONARY_BYTES):
+                        _read_exactly(stream, min(left, MAX_DICTIONARY_BYTES))
+                offset += 8 + size
             else:
                 raise WarcError("no Zstandard frame starts here")
     except (WarcError, zstandard.ZstdError) as fault:

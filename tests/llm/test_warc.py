@@ -67,6 +67,40 @@ def test_the_dictionary_may_be_uncompressed_but_not_absent(archive, blocks):
     assert all(isinstance(found, WarcError) for found in read(frames))
 
 
+def test_a_skippable_frame_may_be_larger_than_a_dictionary_but_not_cut_short():
+    padded = frame(RECORD) + struct.pack("<II", 0x184D2A51, 9 * 2**20) + bytes(9 * 2**20)
+    found = list(read_archive(io.BytesIO(padded + frame(RECORD))))
+    assert [(offset, record.payload) for offset, record in found] == [(0, b"hello"), (len(padded), b"hello")]
+    assert "ends inside a frame" in str(read(padded[:-1])[1])
+
+
+def test_the_writer_refuses_what_the_reader_would(monkeypatch):
+    record, stream = format_record(HEADERS, b"x" * 1000), io.BytesIO()
+    monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", len(record))
+    warc_format.write_archive(stream, [record])
+    assert read(stream.getvalue())[0].payload == b"x" * 1000
+    with pytest.raises(WarcError, match="longer than"):
+        warc_format.write_archive(stream, [format_record(HEADERS, b"x" * 1001)])
+
+
+def brute_force(pages: dict) -> list[tuple]:
+    """The index of pages given as id and html, by comparing every payload with every other."""
+    payloads, rows = {page_id: (html or "").encode() for page_id, html in pages.items()}, []
+    for page_id, payload in payloads.items():
+        holder = max(other for other in payloads if payloads[other] == payload) if len(payload) >= 1000 else page_id
+        kind = ("response", None) if holder == page_id else ("revisit", holder)
+        rows.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    return rows
+
+
+def test_the_index_of_archived_pages_equals_brute_force(spark, tmp_path):
+    rng = random.Random(1)
+    bodies = [None, "", "x" * 999, "x" * 1000, "é" * 500, "\r\n\r\n" * 300, *(prose(rng, 200) for _ in range(30))]
+    pages = {page_id: rng.choice([bodies[3], rng.choice(bodies)]) for page_id in rng.sample(range(-99, 999), 200)}
+    manifest = warc.write_pages(documents(spark, [(n, None, html) for n, html in pages.items()], PAGES), str(tmp_path))
+    assert_rows(warc.page_index(warc.read_records(manifest)).drop("url"), brute_force(pages))
+
+
 def test_other_skippable_frames_folded_headers_and_frames_without_a_size_are_read():
     folded = RECORD.replace(b"WARC-Type: resource", b"warc-type:\r\n\tresource")
     unsized = zstandard.ZstdCompressor(write_content_size=False).compress(folded)
@@ -101,7 +135,8 @@ def test_a_bad_record_is_named_and_reading_goes_on(damaged, fault):
         (frame(RECORD)[:-9], "ends inside a frame"),
         (b"junk" + frame(RECORD), "no Zstandard frame"),
         (struct.pack("<II", 0x184D2A5D, 0), "not at the start"),
-        (struct.pack("<II", 0x184D2A50, 2**31), "declares a part"),
+        (struct.pack("<II", 0x184D2A5D, 2**31), "declares a part"),
+        (struct.pack("<II", 0x184D2A50, 2**31), "ends inside a frame"),
     ],
 )
 def test_a_fault_in_the_frames_ends_the_archive(ending, fault):
