@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.operators.skew import HotKeys
-from purser.workspace import stage
+from purser.workspace import release, stage
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -21,13 +21,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         seen = hot.join(edges, lowest, ["target"])
         seen = HotKeys(("target",), hot.parts).join(seen, lowest.toDF("target", "onward"), ["node"], "left")
         keeps = F.col("target") == F.col("lowest")
-        edges = _edges(
+        earlier, edges = edges, _edges(
             seen.select(
                 F.when(keeps, F.col("node")).otherwise(F.col("lowest")).alias("a"),
                 F.coalesce("onward", "target").alias("b"),
                 (~keeps | F.col("onward").isNotNull()).alias("moved"),
             )
         )
+        release(earlier)
     return edges.select("node", F.col("target").alias("component"))
 
 

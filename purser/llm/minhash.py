@@ -133,6 +133,18 @@ def confirmed_links(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[t
                     yield int(label[left]), int(label[right])
 
 
+def overlaps_with_first(tiles: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """For each `RIGHT` row of whole, sorted tiles: the shingles `shared` with its tile's first row, out of `all`."""
+    shingles, sizes = _shingle_sets(tiles["text"], width)
+    tile, rows = tiles["tile"].to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    first = np.searchsorted(tile, tile)
+    cells = first[rows] << 32 | shingles
+    is_shared = pd.Index(cells[rows == first[rows]]).get_indexer(cells) >= 0
+    shared = np.bincount(rows[is_shared], minlength=len(sizes))
+    columns = [tiles["doc_id"].take(first), tiles["doc_id"], shared, sizes + sizes[first] - shared]
+    return pa.record_batch(columns, ["pivot", "doc_id", "shared", "all"]).filter(pc.equal(tiles["side"], RIGHT))
+
+
 def _prune(
     signatures: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: Similarity
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -5,14 +5,17 @@ Only connectivity is wanted, so most pairs inside a large group need never be lo
 1. Documents with the same words are represented by one of them.
 2. Each representative is compared with one leader, the most central document it shares a bucket with. That settles
    the bulk of any group in linear time.
-3. Pages made from one template fill buckets without being near duplicates. In such buckets, a document is set aside
+3. Where a bucket holds further large groups, all its documents are measured against a pivot. Those near it are
+   linked and leave the bucket. Jaccard distance obeys the triangle inequality, which tells the few others that they
+   must still meet.
+4. Pages made from one template fill buckets without being near duplicates. In such buckets, a document is set aside
    if its rarest shingles prove that it can reach the threshold with no other.
-4. In buckets that still mix several groups, everything outside the largest is compared with all the rest, in tiles
+5. In buckets that still mix several groups, everything outside the largest is compared with all the rest, in tiles
    of bounded size. No bucket is capped or sampled, so every candidate pair is either tested or connected already.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,16 @@ from pyspark.sql import functions as F
 from purser.llm.batches import batches_of, map_rows, whole_groups
 from purser.llm.components import smallest_reachable
 from purser.llm.corpus import one_row_per_id, text_or_empty
-from purser.llm.minhash import BOTH, LEFT, RIGHT, Similarity, confirmed_links, sketch, surviving_pairs
+from purser.llm.minhash import (
+    BOTH,
+    LEFT,
+    RIGHT,
+    Similarity,
+    confirmed_links,
+    overlaps_with_first,
+    sketch,
+    surviving_pairs,
+)
 from purser.llm.prefix_filter import may_link
 from purser.llm.shuffles import probable_matches
 from purser.operators.skew import HotKeys, salted_join
@@ -32,6 +44,12 @@ from purser.workspace import stage
 CHUNK_SHINGLES = 2**19
 CHUNK_DOCUMENTS = 2**10
 
+# A bucket gets another pivot as long as the last one took this share of the documents outside its largest group.
+PIVOT_YIELD = 1 / 16
+
+# The documents around a pivot are told apart by so many rings of distance.
+RINGS = 100
+
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Group `docs` (doc_id, text) by chains of near duplicates. Returns doc_id, n_shingles, component_id and kept.
@@ -41,7 +59,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     its smallest document id, and that document is kept.
 
     A text that is null or has no words has no shingles and stays alone. Texts of any length are compared whole. Ids
-    follow `one_row_per_id`. An empty table gives no rows.
+    follow `one_row_per_id`. Further columns are ignored, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     sketches = stage(
@@ -77,11 +95,21 @@ def _links(sketches: DataFrame, docs: DataFrame, similarity: Similarity) -> Data
     to_leaders = _compare(_leader_tiles(members, hot), candidates, similarity)
     labelled = members.join(to_leaders.toDF("label", "doc_id"), "doc_id", "left")
     labelled = stage(labelled.withColumn("label", F.coalesce("label", "doc_id")))
-    mixed = _mixed_buckets(labelled)
+    crowded = mixed = _mixed_buckets(labelled)
+    links, tiles = [to_leaders], []
+    while (measured := _around_pivots(labelled, crowded.where("outer > 1"), hot, candidates, similarity)) is not None:
+        links.append(measured.where("is_near").select("pivot", "doc_id"))
+        tiles.append(_ring_tiles(measured, hot, similarity))
+        peeled = measured.select("bucket", "pivot").distinct()
+        untouched = hot.join(labelled, peeled, ["doc_id"], "left").where("pivot IS NULL").drop("pivot")
+        labelled = stage(untouched.unionByName(measured.where("NOT is_near").select(*labelled.columns)))
+        mixed = _mixed_buckets(labelled)
+        crowded = mixed.join(peeled, "bucket", "semi")
     if not (crowded := mixed.where("outer > 1").select("bucket")).isEmpty():
         labelled = _without_loners(labelled, crowded, hot, candidates, similarity)
         mixed = _mixed_buckets(labelled)
-    return to_leaders.union(_compare(_remaining_tiles(labelled, mixed, hot), candidates, similarity))
+    remaining = reduce(DataFrame.unionByName, tiles, _remaining_tiles(labelled, mixed, hot))
+    return reduce(DataFrame.union, links, _compare(remaining, candidates, similarity))
 
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> tuple[DataFrame, HotKeys]:
@@ -111,15 +139,66 @@ def _leader_tiles(members: DataFrame, hot: HotKeys) -> DataFrame:
     The document that others were copied from is in the fullest buckets, so the sum of its buckets' loads is its
     centrality. That sum also bounds the load of its followers.
     """
+    led = hot.join(members, _most_central(members), ["doc_id"])
+    chosen = led.groupBy("doc_id").agg(F.max("leader").alias("leader")).where("leader.doc_id != doc_id")
+    return _behind_leaders(chosen).withColumns({"label": F.col("doc_id"), "band": F.lit(0)})
+
+
+def _most_central(members: DataFrame) -> DataFrame:
     central = members.withColumn("centrality", F.sum("bucket_load").over(Window.partitionBy("doc_id")))
-    leaders = central.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("leader"))
-    chosen = hot.join(members, leaders, ["doc_id"]).groupBy("doc_id").agg(F.max("leader").alias("leader"))
+    return central.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("leader"))
+
+
+def _behind_leaders(followers: DataFrame) -> DataFrame:
     tile = F.xxhash64("leader.doc_id", F.pmod(F.xxhash64("doc_id"), _chunks(F.col("leader.centrality"))))
     sides = F.array(
         F.struct(F.lit(LEFT).alias("side"), F.col("leader.doc_id")), F.struct(F.lit(RIGHT).alias("side"), "doc_id")
     )
-    rows = chosen.where("leader.doc_id != doc_id").select(tile.alias("tile"), F.inline(sides)).distinct()
-    return rows.withColumns({"label": F.col("doc_id"), "band": F.lit(0)})
+    return followers.select(tile.alias("tile"), F.inline(sides)).distinct()
+
+
+def _around_pivots(
+    labelled: DataFrame, crowded: DataFrame, hot: HotKeys, candidates: DataFrame, similarity: Similarity
+) -> DataFrame | None:
+    """The rows of crowded buckets with their `pivot`, the exact `distance` to it and whether that `is_near`.
+
+    The pivot is the most central outsider. Buckets in which it takes too few are left out; None if that is all of them.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (overlaps_with_first(batch, similarity.shingle_words) for batch in whole_groups(batches, "tile"))
+
+    if crowded.isEmpty():
+        return None
+    members = hot.join(labelled, crowded.select("bucket", "main"), ["doc_id"])
+    led = stage(hot.join(members, _most_central(members.where("label != main")), ["doc_id"]))
+    tiles = stage(_behind_leaders(led))
+    texts = _gathered(tiles, candidates.select("doc_id", "text"), HotKeys.of(tiles, ["doc_id"]))
+    distances = texts.mapInArrow(measure, "pivot long, doc_id long, shared long, all long").selectExpr(
+        "pivot", "doc_id", "1 - shared / all AS distance", f"100 * shared >= {similarity.percent} * all AS is_near"
+    )
+    measured = stage(led.selectExpr("* EXCEPT (leader)", "leader.doc_id AS pivot").join(distances, ["pivot", "doc_id"]))
+    taken = measured.where("label != main").groupBy("bucket").agg(F.expr("avg(int(is_near)) AS share"))
+    paying = stage(taken.where(F.col("share") >= PIVOT_YIELD))
+    return None if paying.isEmpty() else stage(hot.join(measured, paying.drop("share"), ["doc_id"]))
+
+
+def _ring_tiles(measured: DataFrame, hot: HotKeys, similarity: Similarity) -> DataFrame:
+    """Tiles that set each ring around a pivot against the other documents that are not provably too far from it."""
+    near = measured.where("is_near").withColumns({"ring": F.ceil(F.col("distance") * RINGS), "label": F.col("pivot")})
+    rings = near.groupBy("bucket", "ring").agg(F.max("distance").alias("radius"), _chunks(F.sum("load")).alias("inner"))
+    # The margin keeps a rounding error from losing a pair that lies exactly on the threshold.
+    reach = F.col("radius") + 1 - similarity.percent / 100 + 1e-9
+    close = hot.join(measured.where("NOT is_near"), rings, ["doc_id"]).where(F.col("distance") <= reach)
+    sizes = close.groupBy("bucket", F.col("ring").alias("met"), "inner").agg(_chunks(F.sum("load")).alias("outer"))
+    both = hot.join(near.unionByName(close.select(*near.columns)), sizes, ["doc_id"]).where("ring = met")
+    placed = both.selectExpr(
+        "*",
+        "pmod(xxhash64(doc_id, bucket), if(is_near, inner, outer)) AS chunk",
+        "explode(sequence(0L, if(is_near, outer, inner) - 1)) AS other",
+    )
+    tile = "xxhash64(bucket, pivot, ring, if(is_near, array(chunk, other), array(other, chunk)))"
+    return placed.selectExpr(f"{tile} AS tile", f"if(is_near, {LEFT}, {RIGHT}) AS side", "doc_id", "label", "band")
 
 
 def _mixed_buckets(labelled: DataFrame) -> DataFrame:
@@ -186,9 +265,12 @@ def _compare(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) ->
         for batch in whole_groups(batches, "tile"):
             yield from batches_of(confirmed_links(batch, similarity), links_schema)
 
-    def gathered(rows: DataFrame, details: DataFrame) -> DataFrame:
-        return rows.join(details, "doc_id").repartition("tile").sortWithinPartitions("tile", "side", "doc_id")
+    tiles, tile_columns = stage(tiles), tiles.columns
+    hot = HotKeys.of(tiles, ["doc_id"])
+    hopeful = _gathered(tiles, candidates.drop("text"), hot).mapInArrow(hopeful_rows, tiles.schema)
+    return stage(_gathered(hopeful, candidates, hot).mapInArrow(links, "left long, right long"))
+
 
-    tile_columns = tiles.columns
-    hopeful = gathered(tiles, candidates.drop("text")).mapInArrow(hopeful_rows, tiles.schema)
-    return stage(gathered(hopeful, candidates).mapInArrow(links, "left long, right long"))
+def _gathered(tiles: DataFrame, details: DataFrame, hot: HotKeys) -> DataFrame:
+    """Whole, sorted tiles with their documents' details. A leader in very many tiles is copied by many tasks."""
+    return hot.join(tiles, details, ["tile"]).repartition("tile").sortWithinPartitions("tile", "side", "doc_id")

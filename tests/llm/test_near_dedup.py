@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from purser.llm import minhash, near_dedup, prefix_filter
 from purser.llm.minhash import Similarity
@@ -51,7 +52,9 @@ def test_a_tie_with_the_threshold_is_a_link_and_repeated_rows_are_one_document(s
     assert_rows(near_dedup.near_duplicates(docs), expected)
 
 
-def test_pages_of_one_template_are_not_paired_yet_keep_their_links_down_to_a_tie(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """The tiles of every comparison, with small chunks."""
     monkeypatch.setattr(near_dedup, "CHUNK_DOCUMENTS", 16)
     compare, compared = near_dedup._compare, []
 
@@ -60,6 +63,24 @@ def test_pages_of_one_template_are_not_paired_yet_keep_their_links_down_to_a_tie
         return compare(tiles, *others)
 
     monkeypatch.setattr(near_dedup, "_compare", watched)
+    return compared
+
+
+def test_related_groups_are_not_paired_yet_a_single_link_between_them_is_found(spark, compared):
+    rng = random.Random(5)
+    common, tails = prose(rng, 170), [words(rng, 30) for _ in range(3)]
+    texts = [substituted(rng, " ".join([common, *tail]), [rng.randrange(200)]) for tail in tails for _ in range(200)]
+    # These two belong to the first and the second group, and are the only pair across that reaches 80%.
+    shared_ending = words(rng, 30)
+    texts += [" ".join([common, *tail[:22], *shared_ending]) for tail in tails[:2]]
+    expected = brute_force(dict(enumerate(texts)), 2)
+    assert [sum(row[3] for row in rows) for rows in (brute_force(dict(enumerate(texts[:-1])), 2), expected)] == [3, 2]
+    assert_rows(near_dedup.near_duplicates(documents(spark, texts), Similarity(shingle_words=2)), expected)
+    sides = compared[-1].groupBy("tile").agg(F.expr("count_if(side < 2) * count_if(side > 0) AS pairs"))
+    assert sides.agg(F.sum("pairs")).first()[0] < 40 * len(texts)
+
+
+def test_pages_of_one_template_are_not_paired_yet_keep_their_links_down_to_a_tie(spark, compared):
     rng = random.Random(3)
     template = prose(rng, 100)
     # The first two share 96 of 120 shingles, and the next two all but one. No other pair reaches 80%.
