@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from purser.llm.corpus import text_or_empty
 from purser.llm.shuffles import probable_matches
+from purser.operators.pruning import SMALL_PAGES, rows_near
 from purser.operators.skew import salted_join
 from purser.sources.filesystem import matching_paths
 from purser.workspace import local_table, stage
@@ -79,21 +80,28 @@ def scan_versions(
     itself, so after a scan that stopped halfway the next one simply does the rest.
 
     A null text counts as empty, and texts of any length are scanned whole. Null paths and repeated rows come back
-    as they are. An empty table gives no rows.
+    as they are. Further columns are ignored, and an empty table gives no rows.
+
+    The ledger's files are sorted by blob, so a small scan reads only the pages around its own blobs.
     """
-    spark = versions.sparkSession
     texts = versions.select(F.struct(*path_columns).alias("path"), text_or_empty().alias("text"))
     texts = texts.withColumn("holder", F.xxhash64("path"))
     address = F.sha2("text", 256)
     paths = stage(texts.select("path", "holder", address.alias("blob")))
-    pending = stage(_unseen_pairs(paths, read_ledger(spark, ledger), rules))
+    pending = stage(_unseen_pairs(paths, _entries_of(paths, ledger), rules))
     if not pending.isEmpty():
         held = probable_matches(texts, pending, "holder").withColumn("blob", address)
-        _scan(held.join(pending, ["holder", "blob"]), rules).write.mode("append").parquet(ledger)
-    joined = salted_join(paths, _current_findings(read_ledger(spark, ledger), rules), ["blob"], ["holder"], "left")
+        entries = _scan(held.join(pending, ["holder", "blob"]), rules).sortWithinPartitions("blob")
+        entries.write.options(**SMALL_PAGES).mode("append").parquet(ledger)
+    joined = salted_join(paths, _current_findings(_entries_of(paths, ledger), rules), ["blob"], ["holder"], "left")
     return joined.select("path.*", "blob", F.coalesce("findings", F.array()).alias("findings"))
 
 
+def _entries_of(paths: DataFrame, ledger: str) -> DataFrame:
+    near = rows_near(read_ledger(paths.sparkSession, ledger), paths, "blob", "conv(left(blob, 15), 16, 10)")
+    return near.join(paths.select("blob").distinct(), "blob", "semi")
+
+
 def _versions(rules: Sequence[Rule]) -> Column:
     return F.array(*(F.lit(rule.version) for rule in rules))
 
