@@ -9,19 +9,22 @@ Each stage takes the session, the documents that the stage before it kept, and t
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purser.llm import mixing
 from purser.llm.corpus import one_row_per_id
-from purser.llm.decontamination import find_overlaps
+from purser.llm.decontamination import shared_passages
 from purser.llm.near_dedup import near_duplicates
 from purser.llm.queries import export_tokens, fit_toxicity, mix_targets
 from purser.llm.shuffles import without_matches
 from purser.session import build_session
 from purser.sources.store import StoredTable
 from purser.sources.tables import read_table
-from purser.workspace import new_location, stage
+from purser.workspace import new_location, release, stage
+
+# Mixed documents have no column for their order. Under this key, the metadata of their id names the table that has it.
+SCHEDULE = "mix_schedule"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,27 +44,38 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no passage of the benchmark, null and empty ones among them."""
     docs = one_row_per_id(docs)
-    return _without(docs, find_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
+    leaks = shared_passages(docs, read_table(spark, sf_dir, "benchmark")).held
+    return _without(docs, leaks.select("doc_id").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, from never to three times, in the order of the schedule.
+    """Each document as often as the mix takes it, from never to three times.
 
-    Documents without words are never taken, and those without a source form a source of their own.
+    The places of its copies in the schedule are stored in the shared folder, and the result carries their location;
+    see `SCHEDULE`. Documents without words are never taken, and those without a source form a source of their own.
     """
     docs = one_row_per_id(docs)
     sizes = mixing.document_sizes(docs)
-    copies = stage(mixing.whole_copies(sizes, mixing.schedule(sizes, mix_targets(sizes))))
-    return _wrapped(docs).join(copies, "doc_id").orderBy("place").select("document.*")
+    copies = mixing.whole_copies(sizes, mixing.schedule(sizes, mix_targets(sizes)))
+    table = StoredTable(spark, new_location(spark))
+    places = F.count("*").alias("n"), F.sort_array(F.collect_list("place")).alias("places")
+    taken = table.write(copies.groupBy("doc_id").agg(*places))
+    repeated = _wrapped(docs).join(taken, "doc_id").selectExpr("document", "explode(sequence(1, n))")
+    return repeated.select("document.*").withMetadata("doc_id", {SCHEDULE: table.location})
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write every row to token files, in the order it is stored in, and return where each stands in them.
+    """Write every row to token files in the order of the mix, and return where each stands in them.
 
-    That order is the mix, so repeats of a document stay apart. A null or empty text is just the end id.
+    Rows that carry no schedule, or have no place in theirs, come first and go by id. A null or empty text is just the
+    end id.
     """
-    stored_order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
-    return export_tokens(docs, output or new_location(spark), stored_order)
+    rows, order = docs.select("doc_id", "text"), ["doc_id"]
+    if schedule := docs.schema["doc_id"].metadata.get(SCHEDULE):
+        copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+        scheduled = rows.join(StoredTable(spark, schedule).read(), "doc_id", "left")
+        rows, order = scheduled.withColumn("place", F.try_element_at("places", copy)), ["place", "doc_id"]
+    return export_tokens(rows, output or new_location(spark), order)
 
 
 STAGES = [
@@ -78,7 +92,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     *selecting, (_, write) = STAGES
     for _, select in selecting:
-        docs = stage(select(spark, docs, sf_dir))
+        earlier, docs = docs, stage(select(spark, docs, sf_dir))
+        release(earlier)
     return write(spark, docs, sf_dir, output)
 
 
