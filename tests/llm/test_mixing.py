@@ -1,8 +1,9 @@
 import random
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import batched, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from purser.llm import mixing
 from purser.llm.queries import mix_targets
@@ -81,3 +82,19 @@ def test_nothing_to_mix(spark, rows, expected):
     sizes = mixing.document_sizes(documents(spark, rows, SCHEMA))
     targets = mix_targets(sizes)
     assert_rows(mixing.words_taken(sizes, targets, mixing.schedule(sizes, targets)), expected)
+
+
+def test_the_schedule_equals_dealing_out_every_word_in_turn(sizes, targets, pieces):
+    lots = sizes.selectExpr("*", "transform(array(0L, 1L, 2L), epoch -> xxhash64(0, epoch, doc_id)) AS lots").collect()
+    owners, blocks = [], {}
+    for source, target in targets.orderBy(F.xxhash64(F.struct("source"))).select("source", "target").collect():
+        own = [row for row in lots if row.source == source]
+        epochs = (sorted((row.lots[n], row.doc_id, n, row.size) for row in own) for n in range(3))
+        stream = [(doc_id, n, word) for epoch in epochs for _, doc_id, n, size in epoch for word in range(size)]
+        blocks[source] = list(batched(stream[: int(target + 0.5)], BLOCK))
+        owners += [source] * len(blocks[source])
+    bits, expected = (len(owners) - 1).bit_length(), []
+    for slot in range(2**bits):
+        if (point := int(f"{slot:0{bits}b}"[::-1], 2)) < len(owners):
+            expected += [(slot, *word) for word in blocks[owners[point]].pop(0)]
+    assert [(p.slot, p.doc_id, p.epoch, word) for p in pieces for word in range(p.word_start, p.word_end)] == expected

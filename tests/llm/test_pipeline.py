@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from purser.llm import mixing
+from purser.llm.queries import mix_targets
 from purser.workspace import stage
 from tests.llm.corpora import documents, prose, substituted, words
 from tests.support import table
@@ -59,5 +61,20 @@ def test_each_stage_takes_effect_and_a_rerun_agrees(spark, corpus, tmp_path):
     assert list(tmp_path.glob("*.arrow"))
 
 
+def test_stages_chain_unstored_and_the_tokens_follow_the_schedule(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    for _, function in corpus_pipeline.STAGES[:3]:
+        docs = function(spark, docs, corpus)
+    tokens = corpus_pipeline.write_tokens(spark, corpus_pipeline.mix_sources(spark, docs, corpus), corpus)
+    sizes = mixing.document_sizes(docs)
+    scheduled = mixing.whole_copies(sizes, mixing.schedule(sizes, mix_targets(sizes)))
+    assert tokens.orderBy("start").select("doc_id").collect() == scheduled.orderBy("place").select("doc_id").collect()
+
+
+def test_documents_without_a_schedule_are_written_by_id(spark, corpus):
+    tokens = corpus_pipeline.write_tokens(spark, documents(spark, [(5, "b"), (None, None), (2, "a"), (5, "b")]), corpus)
+    assert [row.doc_id for row in tokens.orderBy("start").collect()] == [None, 2, 5, 5]
+
+
 def test_no_documents_pass_through_every_stage(spark, corpus):
     assert all(df.isEmpty() for df in results_by_stage(spark, documents(spark, [], SCHEMA), corpus).values())

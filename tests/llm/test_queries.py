@@ -4,10 +4,12 @@ import zlib
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from purser.llm import queries
+from purser.llm.corpus import is_held_out
 from purser.llm.encoding import Vocabulary
-from tests.llm import test_near_dedup, test_packing, test_secret_scan, test_token_files
+from tests.llm import test_near_dedup, test_packing, test_secret_scan, test_token_files, test_warc
 from tests.support import assert_rows, duck, statement_of
 
 
@@ -27,6 +29,11 @@ def test_near_copies_equal_brute_force(spark, typical_data, texts):
     assert_rows(queries.near_copies(spark, typical_data), test_near_dedup.brute_force(texts, 2))
 
 
+def test_the_archive_index_equals_brute_force(spark, small_data):
+    pages = dict(duck(small_data, "SELECT page_id, html FROM pages").fetchall())
+    assert_rows(queries.warc_round_trip(spark, small_data), test_warc.brute_force(pages))
+
+
 def test_secret_findings_equal_brute_force(spark, typical_data, texts):
     def expected(doc_id, found):
         counts = [sum(kind == wanted for kind, _, _ in found) for wanted in ("assign", "access", "hex")]
@@ -88,3 +95,12 @@ def test_held_out_accuracy(spark, typical_data, texts, query, column, truth, lea
     assert {row.doc_id: row.held_out for row in rows} == {n: zlib.crc32(str(n).encode()) % 5 == 0 for n in texts}
     right = [row[column] == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
     assert sum(right) >= least * len(right)
+
+
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.document_languages])
+def test_the_labels_of_the_held_out_fold_change_no_score(spark, typical_data, tmp_path, query):
+    for name, column, wrong in (("documents", "lang", "'made up'"), ("labels", "toxic", "1 - toxic")):
+        rows = spark.read.parquet(f"{typical_data}/{name}.parquet")
+        flipped = rows.withColumn(column, F.when(is_held_out(), F.expr(wrong)).otherwise(F.col(column)))
+        flipped.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_rows(query(spark, str(tmp_path)), query(spark, typical_data))
