@@ -7,6 +7,7 @@ again. The result is the library's own, id for id. Tokenizers of other kinds enc
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
 from purser.llm.batches import ranges, starts_of
 
@@ -43,18 +44,23 @@ WORD_SPLITTER = {
 }
 SEPARATING_DIGIT = "0"
 
+# A piece that is one word of Latin-1 letters needs none of that but lower case, and can go straight to the merges.
+PLAIN_WORD = r"^[ \n]*[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON definition and its number of ids, with what tells the ids of one piece from the next.
 
-    That is the bytes in each token if it is byte-level, and the id of the `SEPARATING_DIGIT` if it has word ends.
+    That is the bytes in each token if it is byte-level. If it has word ends, it is which tokens have one, and the id
+    of the `SEPARATING_DIGIT`.
     """
 
     definition: str
     size: int
     token_bytes: np.ndarray | None
     separator: int | None = None
+    ends_word: np.ndarray | None = None
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
@@ -71,7 +77,9 @@ class Vocabulary:
         parts = json.loads(definition)
         if _splits_words(parts):
             (separator,) = tokenizer.encode(SEPARATING_DIGIT, add_special_tokens=False).ids
-            return cls(definition, len(token_bytes), None, separator)
+            ends_word = np.zeros(len(token_bytes), bool)
+            ends_word[list(ids.values())] = [token.endswith(tokenizer.model.end_of_word_suffix) for token in ids]
+            return cls(definition, len(token_bytes), None, separator, ends_word)
         return cls(definition, len(token_bytes), token_bytes if _is_byte_level(parts) else None)
 
 
@@ -81,6 +89,8 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._token_bytes, self._separator = vocabulary.token_bytes, vocabulary.separator
+        self._ends_word = vocabulary.ends_word
+        self._merger = None if self._ends_word is None else _merges_only(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,18 +119,28 @@ class Encoder:
         if self._pieces.nbytes + self._ids.nbytes + self._bounds.nbytes > MAX_MEMO_BYTES:
             self._forget()
         places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().astype(np.int64)
-        is_new = places < 0
-        new = pieces.filter(is_new)
-        places[is_new] = len(self._pieces) + np.arange(len(new))
-        ids, ends = self._encode_pieces(new)
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), np.concatenate([self._ids, ids])
+        unknown = np.flatnonzero(places < 0)
+        ways = [(unknown, self._encode_pieces)]
+        if self._ends_word is not None:
+            is_plain = pc.match_substring_regex(pieces.take(unknown), PLAIN_WORD).to_numpy(zero_copy_only=False)
+            ways = [(unknown[is_plain], self._encode_words), (unknown[~is_plain], self._encode_pieces)]
+        for chosen, encode in ways:
+            new, places[chosen] = pieces.take(chosen), len(self._pieces) + np.arange(len(chosen))
+            ids, ends = encode(new)
+            self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), np.concatenate([self._ids, ids])
         return places
 
+    def _encode_words(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """`_encode_pieces` for those that are a `PLAIN_WORD`, in less than half the time."""
+        texts = (" ".join(group) for group in _in_groups(pc.utf8_lower(pc.ascii_ltrim(pieces, " \n"))))
+        encoded = (self._merger.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return ids, np.flatnonzero(self._ends_word[ids]) + 1
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces end to end, and where those of each end."""
-        texts = pieces.to_numpy(zero_copy_only=False).tolist()
-        groups = (texts[start : start + PIECES_PER_CALL] for start in range(0, len(texts), PIECES_PER_CALL))
+        groups = _in_groups(pieces)
         if self._separator is None:
             ids = np.fromiter(chain.from_iterable(map(self._call_library, groups)), np.int32)
             return ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(pc.binary_length(pieces)), "right")
@@ -132,6 +152,18 @@ class Encoder:
         return np.delete(ids, added), added - np.arange(len(added))
 
 
+def _in_groups(pieces: pa.Array) -> Iterator[list[str]]:
+    texts = pieces.to_numpy(zero_copy_only=False).tolist()
+    return (texts[start : start + PIECES_PER_CALL] for start in range(0, len(texts), PIECES_PER_CALL))
+
+
+def _merges_only(tokenizer: Tokenizer) -> Tokenizer:
+    """The same merges, for text that is prepared already and has a single space between words."""
+    merger = Tokenizer(tokenizer.model)
+    merger.pre_tokenizer = Sequence([CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)])
+    return merger
+
+
 def _boundaries(data: np.ndarray) -> np.ndarray:
     """Whether the byte-level pattern always splits before each byte of UTF-8 text.
 
@@ -179,6 +211,8 @@ def _splits_words(definition: dict) -> bool:
         and [step["type"] for step in later] == ["ByteLevel"]
         and not later[0]["add_prefix_space"]
         and _merges_bytes(definition)
+        and bool(suffix := definition["model"]["end_of_word_suffix"])
+        and all(byte + suffix in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
         and not any(SEPARATING_DIGIT in token["content"] for token in definition["added_tokens"])
     )
 

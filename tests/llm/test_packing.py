@@ -69,7 +69,7 @@ def test_only_undominated_fillings_within_the_waste_bound_are_tried():
 
 def test_words_are_encoded_once_with_the_library_s_own_result(vocabulary):
     encoder, library = Encoder(vocabulary), Tokenizer.from_str(vocabulary.definition)
-    parts = [*"0 1a.,'sΣİé\n\t́ \x1c中😀", "'ll", "<|endoftext|>", "</w>", " 0 "]
+    parts = [*"0 1a.,'sΣİé\n\t́ \x1c中😀", "'ll", "<|endoftext|>", "</w>", " 0 ", " Größe", "\nÞÿ", "×"]
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(parts)).map("".join) | st.text(), min_size=1))
