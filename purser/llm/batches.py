@@ -2,6 +2,7 @@
 
 import codecs
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -158,10 +159,25 @@ def batches_of(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.Recor
         yield batch(gathered)
 
 
+def frugal[T](task: Callable[[Iterator[T]], Iterable[T]]) -> Callable[[Iterator[T]], Iterator[T]]:
+    """Have a task hand the memory that it has freed back to the system when it ends.
+
+    Python workers are reused, and each would otherwise go on holding the most that any of its tasks ever needed.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[T]) -> Iterator[T]:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[Sequence]], schema: str) -> DataFrame:
     """Stream each partition's rows through a generator of rows, with Arrow carrying them both ways."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return df.mapInArrow(lambda batches: batches_of(function(rows_of(batches)), arrow_schema), schema)
+    return df.mapInArrow(frugal(lambda batches: batches_of(function(rows_of(batches)), arrow_schema)), schema)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purser.llm.batches import batches_of, map_rows, whole_groups
+from purser.llm.batches import batches_of, frugal, map_rows, whole_groups
 from purser.llm.components import smallest_reachable
 from purser.llm.corpus import one_row_per_id, text_or_empty
 from purser.llm.minhash import (
@@ -165,6 +165,7 @@ def _around_pivots(
     The pivot is the most central outsider. Buckets in which it takes too few are left out; None if that is all of them.
     """
 
+    @frugal
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (overlaps_with_first(batch, similarity.shingle_words) for batch in whole_groups(batches, "tile"))
 
@@ -254,6 +255,7 @@ def _compare(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) ->
     """The links in `tiles`, as pairs of labels. Texts are fetched only for rows with a pair that survives pruning."""
     links_schema = pa.schema([("left", pa.int64()), ("right", pa.int64())])
 
+    @frugal
     def hopeful_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             is_hopeful = np.zeros(batch.num_rows, bool)
@@ -261,6 +263,7 @@ def _compare(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) ->
                 is_hopeful[left] = is_hopeful[right] = True
             yield batch.select(tile_columns).filter(is_hopeful)
 
+    @frugal
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             yield from batches_of(confirmed_links(batch, similarity), links_schema)

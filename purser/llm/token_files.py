@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from purser.llm.batches import broadcast_by_value, map_rows, spans
+from purser.llm.batches import broadcast_by_value, frugal, map_rows, spans
 from purser.llm.corpus import unicode_text
 from purser.llm.encoding import Encoder, Vocabulary
 from purser.llm.shards import create_shard, one_task_per_file, open_seekable
@@ -87,7 +87,7 @@ def write_token_files(
     load_encoder = broadcast_by_value(spark, Encoder(vocabulary))
     write = partial(_write_partition, qualified(spark, folder), load_encoder, layout, id_type)
     schema = "shard long, path string, n_sequences long, n_tokens long"
-    files = stage(ordered.select("doc_id", "text").mapInArrow(write, schema))
+    files = stage(ordered.select("doc_id", "text").mapInArrow(frugal(write), schema))
     first_token = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     return StoredTable(spark, f"{folder}/manifest").write(files.withColumn("first_token", first_token))
 

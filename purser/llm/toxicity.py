@@ -22,7 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.llm.batches import HASH_MULTIPLIER, SPACE, Letters, letter_pieces, ranges, sorted_distinct, text_slices
+from purser.llm.batches import (
+    HASH_MULTIPLIER,
+    SPACE,
+    Letters,
+    frugal,
+    letter_pieces,
+    ranges,
+    sorted_distinct,
+    text_slices,
+)
 from purser.llm.corpus import UNSPACED_RANGES, unicode_text
 from purser.llm.shuffles import probable_matches
 from purser.workspace import stage
@@ -70,6 +79,7 @@ class ToxicityModel:
         """How likely the whole text is to be toxic, from 0 to 1. Null and empty texts get the lowest score."""
 
         @F.arrow_udf("double")
+        @frugal
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = pd.Index(self.terms)
             for texts in batches:
@@ -239,6 +249,7 @@ def _document_frequencies(corpus: DataFrame, terms: np.ndarray) -> DataFrame:
     """How many documents of the whole corpus, its `holders`, have each `term`."""
     shared = corpus.sparkSession.sparkContext.broadcast(terms)
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pd.Index(shared.value, np.int64)
         counts = np.zeros(len(vocabulary), np.int64)
@@ -261,7 +272,7 @@ def _telling_terms(
     """
     if not 0 < confirmed_share < 1:
         return np.zeros(0, np.int64)
-    occurrences = toxic.select("text").mapInArrow(_first_occurrences, "term int, following long")
+    occurrences = toxic.select("text").mapInArrow(frugal(_first_occurrences), "term int, following long")
     counts = F.count("*").alias("confirmed"), F.count_distinct("following").alias("contexts")
     candidates = stage(occurrences.groupBy("term").agg(*counts).where(F.col("contexts") >= training.min_contexts))
     frequencies = _document_frequencies(corpus, candidates.select("term").toArrow()["term"].to_numpy())
@@ -280,6 +291,7 @@ def _sample(docs: DataFrame, n_docs: int, terms: np.ndarray, size: int) -> Prese
     """Which terms a repeatable sample of at most `size` documents holds."""
 
     @F.arrow_udf("array<int>")
+    @frugal
     def held_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = pd.Index(terms)
         for texts in batches:
