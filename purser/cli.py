@@ -15,7 +15,7 @@ def build_parser(queries: Mapping[str, Callable] | None = None) -> argparse.Argu
     parser = argparse.ArgumentParser("purser", description="Profile, clean and analyse passenger lists with Spark.")
     commands = parser.add_subparsers(title="queries", metavar="QUERY", required=True)
     for name, query in (queries or all_queries()).items():
-        command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
+        command = commands.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
         command.set_defaults(query=query, output=None)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--show", type=int, default=20, metavar="N", help="how many result rows to print")

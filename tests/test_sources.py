@@ -350,3 +350,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_a_table_that_was_staged_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    staged = workspace.stage(given)
+    files = [Path(path.removeprefix("file:")) for path in staged.inputFiles()]
+    for df in (given, staged.where("id > 0")):
+        workspace.release(df)
+    assert given.count() == staged.count() == 3
+    workspace.release(staged)
+    assert files and not any(map(Path.exists, files))

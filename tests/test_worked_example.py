@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from purser.queries import charts, cleaning, features, inference, studies, survival
+from purser.queries import charts, cleaning, features, inference, intake, studies, survival
 from purser.sources.store import StoredTable
 from tests.made_up import passenger, write_tables
 from tests.support import assert_rows
@@ -225,3 +225,71 @@ def test_one_enormous_fare_leaves_deviations_and_correlations_defined(spark, tmp
     assert_rows(checked.select("source_sd", "z_min", "z_max", "z_sd"), [(5e159, -0.5, 1.5, 1.0)])
     matrix = inference.raw_correlation_matrix(spark, data_dir).where("column_x = 'fare' AND r IS NOT NULL")
     assert_rows(matrix.select("column_y", "r"), [("fare", 1.0), ("survived", 1.0), ("passenger_id", -math.sqrt(0.6))])
+
+
+def test_features(spark, data):
+    ages, fares = AGES["grouped"], FARES["grouped"]
+    columns = {
+        "passenger_id": range(1, 14),
+        "embarked": "CCSSSSCQCCCCC",
+        "title": [*"Mrs Miss Noblewoman Officer Miss Mr Nobleman Master Mr Mr Mr Mrs".split(), None],
+        "age_group": "Adult YoungAdult YoungAdult Senior Teen Adult Adult Child".split() + ["YoungAdult"] * 5,
+        "family_size": FAMILY_SIZES,
+        "fare_per_person": [None if fare is None else float(fare) for fare in FARES_PER_PERSON],
+        "fare_w": [float(min(fare, UPPER_FARE_FENCES["grouped"])) for fare in fares],
+        "age_w": [float(min(age, UPPER_AGE_FENCE)) for age in ages],
+        "fare_log": map(math.log1p, fares),
+        "age_scaled": z_scores(ages),
+    }
+    assert_rows(features.features_grouped(spark, data).select(*columns), zip(*columns.values()))
+
+
+def test_the_ways_of_filling_side_by_side(spark, data):
+    recorded = {"age": [40, 20, 70, 18, 36, 12, 22, 26, 999, 32], "fare": [80, 60, 0, 500, 20, 30, 8, 10, 6, 0, 12, 14]}
+    cases = [("none", name, values, 0) for name, values in recorded.items()]
+    cases += [("simple", "age", AGES["simple"], 3), ("simple", "fare", FARES["simple"], 1)]
+    cases += [("grouped", "age", AGES["grouped"], 4), ("grouped", "fare", FARES["grouped"], 3)]
+    measures = statistics.mean, statistics.median, statistics.stdev
+    expected = [(*key, len(values), changed, *(float(f(values)) for f in measures)) for *key, values, changed in cases]
+    assert_rows(cleaning.imputation_comparison(spark, data), expected)
+
+
+def test_fares_from_the_one_booking_that_all_share(spark, data):
+    fares = enumerate([80, 60, 17, 500, 20, 30, 17, 8, 10, 6, 17, 12, 14], 1)
+    assert_rows(cleaning.impute_fare_by_ticket(spark, data), [(n, "T1", 17.0, float(f), f == 17) for n, f in fares])
+
+
+def test_ages_from_donors(spark, data):
+    filled = cleaning.impute_age_from_nearest_donor(spark, data).select("passenger_id", "donor_id", "age")
+    assert_rows(filled.dropna(), [(3, 1, 40.0), (7, 6, 36.0), (11, 9, 22.0), (13, 12, 32.0)])
+
+
+@pytest.fixture(scope="module")
+def two_lists(tmp_path_factory):
+    """The same passengers as a training list, beside four made-up hold-out passengers and their labels."""
+    training = [passenger(number, **dict(zip(COLUMNS, row))) for number, row in enumerate(PASSENGERS, 1)]
+    holdout = [
+        passenger(13, age=None, fare=0.0),
+        passenger(20, pclass=1, age=80.0, fare=200.0),
+        passenger(21, pclass=None, age=None, fare=None),
+        *[passenger(22)] * 2,
+    ]
+    outcomes = [(13, 1), (13, 1), (20, 0), (20, 1), (21, None), (99, 1)]
+    labels = [{"passenger_id": number, "survived": outcome} for number, outcome in outcomes]
+    tables = {"train_passengers": training, "holdout_passengers": holdout, "holdout_labels": labels}
+    return write_tables(tmp_path_factory.mktemp("two-lists"), tables)
+
+
+def test_label_coverage(spark, two_lists):
+    once = dict.fromkeys(["labelled", "conflicting", "also_in_training", "label_without_passenger"], 1)
+    assert_rows(intake.label_coverage_audit(spark, two_lists), {**once, "unlabelled": 2, "label_repeated": 2}.items())
+
+
+def test_the_holdout_list_takes_every_statistic_from_the_training_list(spark, two_lists):
+    def prepared(number, age, fare, *clamped):
+        scaled = zip((age, fare), (AGES["grouped"], FARES["grouped"]))
+        return number, age, fare, *clamped, *((x - statistics.mean(of)) / statistics.stdev(of) for x, of in scaled)
+
+    rows = [(13, 22.0, 10.0, 22.0, 10.0), (20, 80.0, 200.0, 57.0, 135.0), (22, 30.0, 8.0, 30.0, 8.0)]
+    expected = [*(prepared(*row) for row in rows), (21, *[None] * 6)]
+    assert_rows(features.prepare_holdout_from_training(spark, two_lists), expected)
