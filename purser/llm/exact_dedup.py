@@ -44,7 +44,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     """Group `docs` (doc_id, text) by identical text. Returns doc_id, keep_id, group_size and kept for each.
 
     The document with the largest id stays. Null and empty texts are one group, texts of any length are compared
-    whole, and nothing is normalised. Ids follow `one_row_per_id`. An empty table gives no rows.
+    whole, and nothing is normalised. Ids follow `one_row_per_id`. Further columns are ignored, and an empty table
+    gives no rows.
     """
     identity = ["level", "name"]
     named = text_identities(docs, block_bytes)

@@ -34,7 +34,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 1, min_length: int = 1, k
     document is spread over many tasks. Each task streams its range in the order of hash, document and position.
 
     A null or empty text is one empty line, and texts of any length are read whole. A key that one document repeats
-    counts once towards `min_documents`. Ids follow `one_row_per_id`. An empty table gives no rows.
+    counts once towards `min_documents`. Ids follow `one_row_per_id`. Further columns are ignored, and an empty table
+    gives no rows.
     """
     spark = docs.sparkSession
     schema = "doc_id long, position int, hash binary, opens_document boolean"

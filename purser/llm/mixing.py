@@ -61,7 +61,8 @@ def schedule(sizes: DataFrame, targets: DataFrame, block_words: int = 2048, seed
     its target rounded to a whole word, which is why its last block is short. Each epoch has its own shuffle.
 
     Documents without words and sources without a target get no piece, and a long document runs over many blocks.
-    The result depends on the rows and the seed, but not on partitioning. Empty tables give no rows.
+    The result depends on the rows and the seed, but not on partitioning. Further columns are ignored, and empty tables
+    give no rows.
     """
     quota = F.round("target").cast("long")
     quotas = targets.select(_source_key(), "source_size", quota.alias("quota")).where("quota > 0")
