@@ -60,7 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     table = StoredTable(spark, new_location(spark))
     places = F.count("*").alias("n"), F.sort_array(F.collect_list("place")).alias("places")
     taken = table.write(copies.groupBy("doc_id").agg(*places))
-    repeated = _wrapped(docs).join(taken, "doc_id").selectExpr("document", "explode(sequence(1, n))")
+    # The schedule grows with the corpus, so it is never broadcast.
+    repeated = _wrapped(docs).join(taken.hint("merge"), "doc_id").selectExpr("document", "explode(sequence(1, n))")
     return repeated.select("document.*").withMetadata("doc_id", {SCHEDULE: table.location})
 
 
@@ -73,7 +74,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str
     rows, order = docs.select("doc_id", "text"), ["doc_id"]
     if schedule := docs.schema["doc_id"].metadata.get(SCHEDULE):
         copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-        scheduled = rows.join(StoredTable(spark, schedule).read(), "doc_id", "left")
+        scheduled = rows.join(StoredTable(spark, schedule).read().hint("merge"), "doc_id", "left")
         rows, order = scheduled.withColumn("place", F.try_element_at("places", copy)), ["place", "doc_id"]
     return export_tokens(rows, output or new_location(spark), order)
 
