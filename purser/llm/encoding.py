@@ -118,7 +118,9 @@ class Encoder:
         """The place of each of the distinct pieces in the memo, after encoding those that it lacks."""
         if self._pieces.nbytes + self._ids.nbytes + self._bounds.nbytes > MAX_MEMO_BYTES:
             self._forget()
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().astype(np.int64)
+        # The memo is the larger side, so it is looked up among the pieces and needs no hash table of its own.
+        among, places = pc.index_in(self._pieces, pieces), np.full(len(pieces), -1)
+        places[among.drop_null().to_numpy()] = np.flatnonzero(among.is_valid())
         unknown = np.flatnonzero(places < 0)
         ways = [(unknown, self._encode_pieces)]
         if self._ends_word is not None:

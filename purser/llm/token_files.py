@@ -32,7 +32,7 @@ from purser.sources.store import StoredTable
 from purser.workspace import stage
 
 # How much text is encoded at a time.
-ENCODE_BYTES = 4 * 2**20
+ENCODE_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,8 @@ def write_token_files(
     files before it. It is stored in the folder, and only the files that it lists belong to the data set.
 
     Every row is written, so a repeated row stands twice. Nulls sort first and ties go by the text. A null or empty
-    text is just the end id, and a long one runs over many sequences. An empty table gives no file.
+    text is just the end id, and a long one runs over many sequences. Further columns are ignored, and an empty table
+    gives no file.
     """
     spark = docs.sparkSession
     keys = [f"key_{place}" for place in range(len(order) + 1)]
