@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,8 @@ class PassengerCsv:
 
     A write fills a hidden folder, which takes that name once it is complete. The folder that had the name is kept
     as `_superseded-<id>`, which Spark and Hadoop readers pass over; nothing is deleted. A `current` folder that
-    this class did not write is never touched.
+    this class did not write is never touched. If a write stops between the two renames, whoever opens the table next
+    makes the second one.
     """
 
     spark: SparkSession
@@ -27,6 +29,7 @@ class PassengerCsv:
 
     def folder(self, version: int | None = None) -> str | None:
         """The current folder; None if there is none, or if it does not hold the given version."""
+        self._finish_replacing()
         markers = matching_paths(self.spark, f"{self._current}/_VERSION-{'*' if version is None else version}")
         return markers[0].rpartition("/")[0] if markers else None
 
@@ -38,14 +41,30 @@ class PassengerCsv:
 
     def write(self, df: DataFrame, version: int = 0) -> DataFrame:
         """Replace the current rows, and return them as read back."""
-        draft = f"{self.location}/_draft-{uuid4().hex}"
+        write_id = uuid4().hex
+        draft = f"{self.location}/_draft-{write_id}"
         write_csv(project_as(df, {name: CSV_HEADERS[name] for name in df.columns}), draft)
         create_empty_file(self.spark, f"{draft}/_VERSION-{version}")
         if self.folder():
-            rename_folder(self.spark, self._current, f"{self.location}/_superseded-{uuid4().hex}")
-        rename_folder(self.spark, draft, self._current)
+            rename_folder(self.spark, self._current, f"{self.location}/_superseded-{write_id}")
+        self._promote(draft)
         return PassengerCsv(self.spark, self.location, df.schema).read()
 
+    def _finish_replacing(self) -> None:
+        """A draft that shares its id with a superseded folder is complete, and was about to take that one's place."""
+        if not matching_paths(self.spark, self._current):
+            for draft in matching_paths(self.spark, f"{self.location}/_draft-*"):
+                if matching_paths(self.spark, f"{self.location}/_superseded-{draft.rpartition('-')[2]}"):
+                    self._promote(draft)
+
+    def _promote(self, draft: str) -> None:
+        """The writer and a reader may both try this, and it is enough that one succeeds."""
+        try:
+            rename_folder(self.spark, draft, self._current)
+        except (OSError, Py4JJavaError):
+            if matching_paths(self.spark, draft) or not matching_paths(self.spark, self._current):
+                raise
+
     @property
     def _current(self) -> str:
         return f"{self.location}/current"

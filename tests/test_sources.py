@@ -3,6 +3,7 @@
 import csv
 import itertools
 import math
+from contextlib import nullcontext
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +14,7 @@ import pytest
 from purser import workspace
 from purser.plans import intake
 from purser.queries.profiling import distinct_counts
-from purser.sources import deliveries, undeclared
+from purser.sources import deliveries, exports, undeclared
 from purser.sources.csv_files import read_csv, write_csv
 from purser.sources.exports import PassengerCsv
 from purser.sources.schemas import DELIVERIES, LABELS, PASSENGERS, SchemaError, conform
@@ -70,6 +71,27 @@ def test_a_rerun_replaces_the_csv_for_plain_readers_and_a_failed_one_does_not(sp
     assert sorted(row[0] for row in read_with_python(*tmp_path.glob("_superseded-*"))) == ["1", "2"]
 
 
+@pytest.mark.parametrize("writer_stops", [True, False])
+def test_a_reader_between_the_two_renames_finds_the_new_csv(spark, tmp_path, monkeypatch, writer_stops):
+    export, rename, seen = PassengerCsv(spark, str(tmp_path)), exports.rename_folder, []
+    export.write(table(spark, PASSENGERS, [passenger(1)]))
+    (tmp_path / "_draft-abandoned").mkdir()
+
+    def rename_and_pause(*arguments):
+        rename(*arguments)
+        monkeypatch.undo()
+        if writer_stops:
+            raise InterruptedError
+        seen.append(export.read().first().passenger_id)
+
+    monkeypatch.setattr(exports, "rename_folder", rename_and_pause)
+    with pytest.raises(InterruptedError) if writer_stops else nullcontext():
+        export.write(table(spark, PASSENGERS, [passenger(2)]), version=1)
+    assert seen == ([] if writer_stops else [2])
+    assert_rows(export.read(version=1).select("passenger_id"), [(2,)])
+    assert [row[0] for row in read_with_python(tmp_path / "current")] == ["2"]
+
+
 def test_a_folder_that_someone_else_made_is_not_replaced(spark, tmp_path):
     (tmp_path / "current").mkdir()
     with pytest.raises(FileExistsError):
