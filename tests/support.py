@@ -68,3 +68,11 @@ def final_plan(df: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that adaptive execution ended on."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """Run a query without adaptive execution, and count the rows that its Parquet scans produced."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -18,7 +18,7 @@ from purser.streaming import jobs
 from purser.streaming.feeds import STATE_SETTINGS, read_feed
 from purser.streaming.repeats import thin_out
 from tests.made_up import awkward_tables, update, write_rows, write_tables
-from tests.support import assert_rows, duck, table
+from tests.support import assert_rows, duck, rows_scanned, table
 
 FEEDS = ("passenger_updates", "passenger_files", "holdout_passengers", "holdout_labels")
 QUERIES = [name for name in vars(streams) if name.startswith("stream_")]
@@ -98,14 +98,6 @@ def test_many_batches_leave_few_snapshots_and_the_last_can_be_replayed(spark, tm
     assert_rows(jobs.track_survival_rates(feed, f"{tmp_path}/rates").result(), expected)
 
 
-def rows_scanned(df) -> int:
-    """Run a query without adaptive execution, and count the rows that its Parquet scans produced."""
-    df.collect()
-    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
-
-
 @pytest.mark.parametrize("history", [5_000, 500_000])
 def test_a_small_batch_reads_and_writes_as_little_whatever_the_history(spark, settings, tmp_path, history):
     known = table(spark, UPDATES, [update(0, 0, 0)], 1).drop("passenger_id")
