@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purser.llm.corpus import text_or_empty
-from purser.llm.shuffles import probable_matches
+from purser.llm.shuffles import flag_probable_matches, probable_matches
 from purser.operators.pruning import SMALL_PAGES, rows_near
 from purser.operators.skew import salted_join
 from purser.sources.filesystem import matching_paths
-from purser.workspace import local_table, stage
+from purser.workspace import local_table, release, stage
 
 LEDGER_SCHEMA = "blob string, rules array<string>, findings array<struct<rule:string,start:long,end:long>>"
 
@@ -82,17 +82,21 @@ def scan_versions(
     A null text counts as empty, and texts of any length are scanned whole. Null paths and repeated rows come back
     as they are. Further columns are ignored, and an empty table gives no rows.
 
-    The ledger's files are sorted by blob, so a small scan reads only the pages around its own blobs.
+    The ledger's files are sorted by blob, so a small scan reads only the pages around its own blobs. A text that is
+    known to be new is scanned where it is read, and only its matches are shuffled.
     """
     texts = versions.select(F.struct(*path_columns).alias("path"), text_or_empty().alias("text"))
     texts = texts.withColumn("holder", F.xxhash64("path"))
-    address = F.sha2("text", 256)
-    paths = stage(texts.select("path", "holder", address.alias("blob")))
+    # A join would hash every text a second time to rule out a null key.
+    texts = texts.withColumn("blob", F.coalesce(F.sha2("text", 256), F.lit("")))
+    paths = stage(texts.select("path", "holder", "blob"))
     pending = stage(_unseen_pairs(paths, _entries_of(paths, ledger), rules))
     if not pending.isEmpty():
-        held = probable_matches(texts, pending, "holder").withColumn("blob", address)
-        entries = _scan(held.join(pending, ["holder", "blob"]), rules).sortWithinPartitions("blob")
+        confirmed = _scanned_in_place(texts, paths, pending, rules).join(pending, ["holder", "blob"])
+        scanned = _with_steps(confirmed, rules, "late").withColumn("steps", F.concat("early", "late"))
+        entries = _entries(scanned).sortWithinPartitions("blob")
         entries.write.options(**SMALL_PAGES).mode("append").parquet(ledger)
+    release(pending)
     joined = salted_join(paths, _current_findings(_entries_of(paths, ledger), rules), ["blob"], ["holder"], "left")
     return joined.select("path.*", "blob", F.coalesce("findings", F.array()).alias("findings"))
 
@@ -114,12 +118,21 @@ def _unseen_pairs(paths: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -
     return blobs.join(seen, "blob", "left").select("blob", "holder", lacking.alias("rules")).where("size(rules) > 0")
 
 
-def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Ledger entries for `blobs` (blob, rules, text).
+def _scanned_in_place(texts: DataFrame, paths: DataFrame, pending: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that may be pending, each with its `early` matches or else with its text. An exact join must follow.
 
-    Spark returns matches without their positions. A match ends at the summed length of all matches and gaps up to
-    it, and a window takes those sums, so the work stays linear in a text with very many matches.
+    One key filter drops rows that are surely not pending. Another proves that a row is the chosen holder of a blob
+    that no rule has seen. Only a row that neither can decide keeps its text, so nothing is scanned on a guess.
     """
+    unknown = pending.where(F.size(F.array_except(_versions(rules), "rules")) == 0)
+    others = paths.join(unknown, ["holder", "blob"], "anti")
+    tested = flag_probable_matches(probable_matches(texts, pending, "holder"), others, "holder", "in_doubt")
+    scanned = _with_steps(tested.withColumn("rules", F.when(~F.col("in_doubt"), _versions(rules))), rules, "early")
+    return scanned.selectExpr("holder", "blob", "early", "if(in_doubt, text, NULL) AS text")
+
+
+def _with_steps(blobs: DataFrame, rules: Sequence[Rule], column: str) -> DataFrame:
+    """Add the `_steps` of each row's `rules` in its `text`; none if either is null."""
     found = {
         f"found_{number}": F.when(
             F.array_contains("rules", rule.version), F.regexp_extract_all("text", F.lit(rule.pattern), 0)
@@ -127,8 +140,17 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for number, rule in enumerate(rules)
     }
     steps = F.concat(*(_steps(rule, F.col(name)) for rule, name in zip(rules, found)))
-    scanned = blobs.withColumns(found).select("blob", "rules", steps.alias("steps")).distinct()
-    matches = scanned.repartition("blob").select("blob", "rules", F.inline_outer("steps"))
+    return blobs.withColumns(found).withColumn(column, steps).drop(*found)
+
+
+def _entries(scanned: DataFrame) -> DataFrame:
+    """Ledger entries for `scanned` (blob, rules, steps).
+
+    Spark returns matches without their positions. A match ends at the summed length of all matches and gaps up to
+    it, and a window takes those sums, so the work stays linear in a text with very many matches.
+    """
+    once = scanned.select("blob", "rules", "steps").distinct()
+    matches = once.repartition("blob").select("blob", "rules", F.inline_outer("steps"))
     so_far = Window.partitionBy("blob", "rule").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
     placed = matches.withColumn("end", F.sum("advance").over(so_far))
     finding = F.struct("rule", (F.col("end") - F.col("length")).alias("start"), "end")

@@ -35,6 +35,11 @@ def probable_matches(rows: DataFrame, wanted: DataFrame, key: str, words: int =
     return _tested(rows, wanted, key, words).where("_probable").drop("_probable")
 
 
+def flag_probable_matches(rows: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
+    """Add, as `name`, whether `probable_matches` would keep the row. False proves that its key is not in `wanted`."""
+    return _tested(rows, wanted, key, FILTER_WORDS).withColumnRenamed("_probable", name)
+
+
 def without_matches(rows: DataFrame, unwanted: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
     """The rows whose key is not in `unwanted`. Both tables are read twice, so that only doubtful rows are shuffled."""
     tested = _tested(rows, unwanted, key, words)

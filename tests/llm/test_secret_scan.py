@@ -3,9 +3,13 @@
 import random
 import re
 
+import pytest
+
+from purser.llm import secret_scan, shuffles
 from purser.llm.secret_scan import BASE_RULES, LEDGER_SCHEMA, Rule, read_ledger, scan_versions
+from purser.operators.pruning import PAGE_ROWS
 from tests.llm.corpora import documents
-from tests.support import table
+from tests.support import rows_scanned, table
 
 VERSIONS = "path string, commit int, text string"
 
@@ -73,6 +77,39 @@ def test_what_the_ledger_knows_is_not_scanned_again(spark, tmp_path):
     assert findings(scan_versions(docs, ["doc_id"], str(tmp_path / "ledger"), [rule])) == {(): []}
 
 
+@pytest.mark.parametrize("filter_words, texts_shuffled", [(shuffles.FILTER_WORDS, 0), (1, 200)])
+def test_only_texts_in_doubt_are_shuffled(spark, tmp_path, monkeypatch, filter_words, texts_shuffled):
+    in_place, carried = secret_scan._scanned_in_place, []
+
+    def watched(*arguments):
+        rows = in_place(*arguments)
+        carried.append(tuple(rows.selectExpr("count(text)", "count_if(size(early) > 0)").first()))
+        return rows
+
+    monkeypatch.setattr(secret_scan, "_scanned_in_place", watched)
+    monkeypatch.setattr(shuffles, "FILTER_WORDS", filter_words)
+    texts = [f"{'x' * (k % 200)} token=madeupvalue" for k in range(1000)]
+    scanned = scan_versions(documents(spark, texts), ["doc_id"], str(tmp_path / "ledger"), BASE_RULES)
+    assert findings(scanned, "doc_id") == {(doc_id,): brute_force(text) for doc_id, text in enumerate(texts)}
+    assert carried == [(texts_shuffled, 200 - texts_shuffled)]
+
+
+def test_a_small_scan_reads_a_small_part_of_a_large_ledger(spark, tmp_path, monkeypatch, settings):
+    ledger, rules = tmp_path / "ledger", [Rule("sevens", "7{5}")]
+    scan_versions(spark.range(200_000).selectExpr("id", "string(id) AS text"), ["id"], str(ledger), rules)
+    n_files, entries_of, rows_read = len(list(ledger.glob("*.parquet"))), secret_scan._entries_of, []
+
+    def watched(paths, location):
+        rows_read.append(rows_scanned(entries_of(paths, location)) - paths.count())
+        return entries_of(paths, location)
+
+    monkeypatch.setattr(secret_scan, "_entries_of", watched)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    scanned = scan_versions(documents(spark, ["77777", "new 77777"]), ["doc_id"], str(ledger), rules)
+    assert findings(scanned, "doc_id") == {(0,): [("sevens", 0, 5)], (1,): [("sevens", 4, 9)]}
+    assert 0 < max(rows_read) <= 2 * n_files * PAGE_ROWS + 1 < 20_000
+
+
 def test_null_paths_and_repeated_rows_come_back_as_they_are(spark, tmp_path):
     docs = documents(spark, [(None, "1"), (None, "x"), (4, "1"), (4, "1")])
     rows = scan_versions(docs, ["doc_id"], str(tmp_path), [Rule("digits", "[0-9]+")]).collect()
