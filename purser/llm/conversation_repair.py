@@ -9,7 +9,7 @@ import hashlib
 import io
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import groupby, product
 from operator import itemgetter
 
@@ -56,6 +56,13 @@ MISSING_AT_END = {OPENING: 0, SYSTEM: 2, USER: 1, ASSISTANT: 0}
 # The most turns, or summaries of segments, that are solved together.
 SEGMENT_STEPS = 1024
 
+# Conversations with the same speakers and faults have the same repair. A task remembers so many, of so many turns.
+REMEMBERED_REPAIRS = 2**14
+REMEMBERED_TURNS = 32
+
+# All that a repair depends on in a turn: its speaker and its fault.
+Kind = tuple[int | None, str | None]
+
 _LOG = "conv_id long, step long, edit string, cost long, turn long, fault string, was string, role string, text string"
 _SUMMARIES = "conv_id long, segment long, moves array<struct<entry:int,exit:int,cost:long,audit:string>>"
 _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
@@ -73,7 +80,7 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     text is empty, and the rows without an id are one conversation. Texts and conversations may have any length.
     Further columns are ignored, and an empty table gives no rows.
     """
-    return reduce(DataFrame.union, _edit_logs(turns))
+    return reduce(DataFrame.union, (map_rows(rows, _edits, _LOG) for rows in _ready_to_solve(turns)))
 
 
 def audit_conversations(turns: DataFrame, expected: DataFrame | None = None) -> DataFrame:
@@ -83,10 +90,12 @@ def audit_conversations(turns: DataFrame, expected: DataFrame | None = None) ->
     `cost`, the edits' initials as `audit`, and `repaired_sha256` of the repaired turns as lines of role:text. A
     digest cannot be taken in parts, so the edits of a long conversation stream through one task for it.
     """
-    ordinary, *long = _edit_logs(turns)
-    in_order = [ordinary, *(log.repartition("conv_id").sortWithinPartitions("conv_id", "step") for log in long)]
+    ordinary, *long = _ready_to_solve(turns)
     schema = ", ".join([*(f"{name} long" for name in ("conv_id", *_COUNTS)), "audit string, repaired_sha256 string"])
-    audits = reduce(DataFrame.union, (map_rows(log, _audits, schema) for log in in_order))
+    audits = map_rows(ordinary, lambda rows: _audits(_edits(rows)), schema)
+    for segments in long:
+        log = map_rows(segments, _edits, _LOG).repartition("conv_id").sortWithinPartitions("conv_id", "step")
+        audits = audits.union(map_rows(log, _audits, schema))
     if expected is None:
         return audits
     ids = expected.select(F.col("conv_id").cast("long").alias("expected_id")).distinct()
@@ -95,8 +104,8 @@ def audit_conversations(turns: DataFrame, expected: DataFrame | None = None) ->
     return listed.withColumn("conv_id", F.coalesce("conv_id", "expected_id")).drop("expected_id").fillna(nothing)
 
 
-def _edit_logs(turns: DataFrame) -> list[DataFrame]:
-    """The edits of the ordinary conversations, each together and in order, and those of the long ones if any."""
+def _ready_to_solve(turns: DataFrame) -> list[DataFrame]:
+    """The ordinary conversations, each together and in order, and likewise the segments of the long ones if any."""
     numbers = (F.col(name).cast("long") for name in ("conv_id", "turn"))
     rows = turns.select(*numbers, *(unicode_text(name).alias(name) for name in ("role", "text")))
     long_ids = settle(rows.groupBy("conv_id").count().where(F.col("count") > SEGMENT_STEPS))
@@ -106,7 +115,7 @@ def _edit_logs(turns: DataFrame) -> list[DataFrame]:
     if not long_ids.isEmpty():
         tables.append(_gathered(_segments(sized.where("count IS NOT NULL")), ["conv_id", "segment"], ["row_no"]))
     columns = "conv_id", "segment", "entry", "exit", "turn", "role", "text", "is_repeat"
-    return [map_rows(table.select(*columns), _edits, _LOG) for table in tables]
+    return [table.select(*columns) for table in tables]
 
 
 def _gathered(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -159,25 +168,35 @@ _TURN_STEPS = {kind: _turn_step(*kind) for kind in product([None, *SPEAKERS.valu
 _ENDING = step_of(Move(state, CLOSED, n * EDIT_COSTS[INSERT], n * INSERT) for state, n in MISSING_AT_END.items())
 
 
-def _diagnosed(rows: Iterable[tuple]) -> tuple[list[tuple], list[Step]]:
-    """For rows that end in (turn, role, text, is_repeat): each one's (turn, fault, role, text), and its step."""
-    turns, steps, seen = [], [], set()
+def _diagnosed(rows: Iterable[tuple]) -> tuple[list[tuple], tuple[Kind, ...]]:
+    """For rows that end in (turn, role, text, is_repeat): each one's (turn, fault, role, text), and its kind."""
+    turns, kinds, seen = [], [], set()
     for *_, turn, role, text, is_repeat in rows:
         last = text.rstrip(WHITE_SPACE)[-1:]
         found = (not last, is_repeat or (role, text) in seen, last not in SENTENCE_ENDS)
         fault = FAULTS[found.index(True)] if any(found) else None
         seen.add((role, text))
         turns.append((turn, fault, role, text))
-        steps.append(_TURN_STEPS[SPEAKERS.get(role[:1]), fault])
-    return turns, steps
+        kinds.append((SPEAKERS.get(role[:1]), fault))
+    return turns, tuple(kinds)
+
+
+def _steps(kinds: Iterable[Kind]) -> list[Step]:
+    return [_TURN_STEPS[kind] for kind in kinds]
+
+
+def _solved(kinds: tuple[Kind, ...], entry: int, exit: int) -> list[tuple[int, Move]]:
+    return list(lightest_moves([*_steps(kinds), _ENDING] if exit == CLOSED else _steps(kinds), entry, exit))
 
 
 def _edits(rows: Iterator[tuple]) -> Iterator[tuple]:
+    remembered = lru_cache(REMEMBERED_REPAIRS)(_solved)
     for (conv_id, segment, entry, exit), members in groupby(rows, itemgetter(0, 1, 2, 3)):
-        turns, steps = _diagnosed(members)
+        turns, kinds = _diagnosed(members)
+        solve = remembered if len(kinds) <= REMEMBERED_TURNS else _solved
         # No cheapest repair inserts more than two turns at one place.
         step, state = segment * 3 * (SEGMENT_STEPS + 1), entry
-        for place, move in lightest_moves([*steps, _ENDING] if exit == CLOSED else steps, entry, exit):
+        for place, move in solve(kinds, entry, exit):
             for edit in move.audit:
                 if edit == INSERT:
                     state = NEXT_SPEAKER[state]
@@ -195,7 +214,7 @@ def _stored_step(moves: list[dict]) -> Step:
 
 def _turn_summaries(rows: Iterator[tuple]) -> Iterator[tuple]:
     for segment, members in groupby(rows, itemgetter(0, 1)):
-        yield *segment, [move[:4] for move in summary(_diagnosed(members)[1], _ENDING)]
+        yield *segment, [move[:4] for move in summary(_steps(_diagnosed(members)[1]), _ENDING)]
 
 
 def _segment_summaries(rows: Iterator[tuple]) -> Iterator[tuple]:
