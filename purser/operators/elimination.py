@@ -3,6 +3,9 @@
 Levels share no row, so with the rest fixed each has its own best coefficient. Here the design is stored level by
 level, and the executors put every level that a trial does not hold at that best value. What comes back for a trial
 does not grow with the number of levels, so one pass serves trials for all of them.
+
+A trial hardly moves the rows of the levels that it does not hold. Their sums are read off a cubic expansion about the
+maximum wherever a bound on its remainder allows, so a row is not evaluated again for every trial.
 """
 
 from collections.abc import Iterator, Sequence
@@ -35,6 +38,9 @@ MAX_STEPS = 50
 # A level in several parts gets only that last step, from a first guess. Beyond this error that does not suffice.
 TOLERATED_ERROR = 1e-7
 
+# The expansions of all parts together may miss a trial's log likelihood by this much.
+EXPANSION_ERROR = 1e-7
+
 
 class Trial(NamedTuple):
     """The places of some levels, and the coefficients of those levels and then of all predictors."""
@@ -44,13 +50,18 @@ class Trial(NamedTuple):
 
 
 class _Trials(NamedTuple):
-    """Many trials as arrays, padded with level -1, and the line on which a level's best coefficient is first sought."""
+    """Many trials as arrays, padded with level -1, and the line on which a level's best coefficient is first sought.
+
+    The last two are the slopes at the maximum, and the summed variances of all rows there.
+    """
 
     levels: np.ndarray
     values: np.ndarray
     slopes: np.ndarray
     origins: np.ndarray
     responses: np.ndarray
+    best_slopes: np.ndarray
+    total_variance: float
 
     @property
     def sizes(self) -> list[int]:
@@ -112,7 +123,8 @@ class ByLevel:
         slopes = np.array([coefficients[len(held) :] for held, coefficients in trials])
         best_levels, best_slopes = np.split(self.coefficients, [len(information.diagonal)])
         responses = -information.border / information.diagonal[:, None]
-        return _Trials(levels, values, slopes, best_levels - responses @ best_slopes, responses)
+        origins = best_levels - responses @ best_slopes
+        return _Trials(levels, values, slopes, origins, responses, best_slopes, information.diagonal.sum())
 
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -155,9 +167,12 @@ def _part_sums(trials: _Trials, level: int, is_whole: bool, rows: np.ndarray) ->
     is_free = ~is_held.any(axis=1)
     guesses = trials.origins[level] + trials.slopes @ trials.responses[level]
     guesses[~is_free] = trials.values[is_held]
-    sums, at_once = [], max(CELLS_AT_ONCE // len(rows), 1)
-    for first in range(0, len(guesses), at_once):
-        some = slice(first, first + at_once)
+    best = np.append(trials.origins[level] + trials.best_slopes @ trials.responses[level], trials.best_slopes)
+    shifts = np.column_stack([guesses, trials.slopes]) - best
+    sums, is_close = _expanded(signs, weights, products, best, shifts, EXPANSION_ERROR / trials.total_variance)
+    distant, at_once = np.flatnonzero(~is_close), max(CELLS_AT_ONCE // len(rows), 1)
+    for first in range(0, len(distant), at_once):
+        some = distant[first : first + at_once]
         log_odds = guesses[some, None] + trials.slopes[some] @ predictors.T
         for _ in range(MAX_STEPS):
             values, residuals, variances = row_terms(signs, weights, log_odds)
@@ -166,8 +181,33 @@ def _part_sums(trials: _Trials, level: int, is_whole: bool, rows: np.ndarray) ->
                 break
             # Newton's step damped like this never overshoots (Bach, 2010).
             log_odds += (np.sign(steps) * np.log1p(np.abs(steps)))[:, None]
-        sums.append(np.column_stack([values.sum(axis=1), residuals @ columns, variances @ products]))
-    return np.concatenate(sums)
+        sums[some] = np.column_stack([values.sum(axis=1), residuals @ columns, variances @ products])
+    return sums
+
+
+def _expanded(
+    signs: np.ndarray, weights: np.ndarray, products: np.ndarray, best: np.ndarray, shifts: np.ndarray, allowed: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """`_part_sums` at `best` plus each shift by a cubic, and whether it errs by at most `allowed` times the variances.
+
+    The fourth derivative of a row's term is at most its variance, which less than triples while its log odds move by
+    less than 1. That bounds the remainder by the quadratic term and the farthest that any row can move.
+    """
+    columns = products[:, : len(best)]
+    skews = -np.tanh(columns @ best / 2)
+    values, residuals, variances = row_terms(signs, weights, columns @ best)
+    bends = shifts @ ((columns.T * (variances * skews)) @ products)
+    edge, corner = bends[:, : len(best)], bends[:, len(best) :].reshape(len(shifts), len(best) - 1, len(best) - 1)
+    of_slopes = edge[:, 1:] * shifts[:, :1] + np.einsum("tij,tj->ti", corner, shifts[:, 1:])
+    linear, quadratic = residuals @ columns, shifts @ ((columns.T * variances) @ columns)
+    cubic = np.column_stack([(edge * shifts).sum(axis=1), of_slopes])
+    value = values.sum() + ((linear - quadratic / 2 - cubic / 6) * shifts).sum(axis=1)
+    sums = np.column_stack([value, linear - quadratic - cubic / 2, variances @ products + bends])
+
+    low, high = columns.min(axis=0), columns.max(axis=0)
+    reach = ((np.abs(shifts @ (high + low)) + np.abs(shifts) @ (high - low)) / 2).clip(max=1)
+    remainder = (quadratic * shifts).sum(axis=1) * reach**2 / 8
+    return sums, (reach < 1) & (remainder < allowed * variances.sum())
 
 
 def _eliminated(trials: _Trials, level: int, sums: np.ndarray) -> np.ndarray:

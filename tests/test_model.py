@@ -208,6 +208,24 @@ def test_the_passes_for_profile_bounds_do_not_grow_with_the_levels(spark, monkey
     assert passes.count(300) <= passes.count(10) + 3 < 9
 
 
+@pytest.mark.parametrize("width", [0, 3])
+def test_rows_are_evaluated_only_for_trials_that_move_them_far(monkeypatch, width):
+    rng, row_terms, evaluated = np.random.default_rng(width), elimination.row_terms, []
+    rows = np.column_stack([rng.choice([-1, 1], 500), rng.integers(1, 4, 500), rng.lognormal(size=(500, width))])
+    shifts = rng.normal(size=(600, 1 + width)) * np.logspace(-8, 0, 600)[:, None]
+    best_slopes, held = rng.normal(size=width) / 4, np.zeros((600, 1), int)
+    variance = row_terms(rows[:, 0], rows[:, 1], 1 + rows[:, 2:] @ best_slopes)[2].sum()
+    moved = 1 + shifts[:, :1], best_slopes + shifts[:, 1:]
+    trials = elimination._Trials(held, *moved, np.ones(1), np.zeros((1, width)), best_slopes, variance)
+    monkeypatch.setattr(elimination, "row_terms", lambda *given: evaluated.append(given[2].size) or row_terms(*given))
+    quick, allowed = elimination._part_sums(trials, 0, True, rows), elimination.EXPANSION_ERROR
+    assert sum(evaluated) < len(rows) * len(shifts) / 2
+    monkeypatch.setattr(elimination, "EXPANSION_ERROR", 0)
+    exact = elimination._part_sums(trials, 0, True, rows)
+    assert np.abs(quick - exact)[:, 0].max() < allowed
+    assert quick == pytest.approx(exact, rel=1e-4, abs=1e-4)
+
+
 def predictors(data_dir: str, name: str, fares_from: str) -> pd.DataFrame:
     sql = f"""
         SELECT * REPLACE (coalesce(age, 29.5) AS age,
