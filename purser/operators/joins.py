@@ -17,6 +17,9 @@ INLINE_ROWS = 16
 # A key with more rows than this is hot: its rows are never brought together in one task.
 HOT_KEY_ROWS = 10_000
 
+# The keys of a stream cannot be counted beforehand, so every one of them is split into this many parts.
+STREAM_SALTS = 16
+
 
 def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each row the columns of the one row that `table` holds for its keys; null where it holds none.
@@ -24,8 +27,8 @@ def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     A null key matches a null key, as it does in `groupBy`, so group statistics find their way back to
     their rows. The table's size is checked first. A handful of rows becomes an expression and a small table
     is broadcast, so `df` is not shuffled and a hot key costs nothing. A larger table is joined by shuffle,
-    after the hot keys of `df` have been counted and salted. The check reads the table, so pass a costly one
-    through `purser.workspace.settle` first.
+    after the hot keys of `df` have been counted and salted; of a stream, all keys are. The check reads the
+    table, so pass a costly one through `purser.workspace.settle` first.
     """
     rows = rows_if_small(table)
     is_plain = all(isinstance(field.dataType, (NumericType, StringType)) for field in table.schema)
@@ -44,13 +47,17 @@ def _join(
 ) -> DataFrame:
     if rows is not None:
         return _join_nulls_too(df, F.broadcast(local_table(df.sparkSession, rows, table.schema)), keys, how, condition)
-    if df.isStreaming:
-        return _join_nulls_too(df, table, keys, how, condition)
-    hot = HotKeys.of(df, [quoted(key) for key in keys])
-    # Whole copies of a row get one salt within a task, but another in the next. Maps cannot be hashed.
+    # Maps cannot be hashed.
     spread = [quoted(field.name) for field in df.schema if "map<" not in field.dataType.simpleString()]
-    salted = hot.salted(df.withColumn("_task", F.spark_partition_id()), [*spread, "_task"])
-    return _join_nulls_too(salted, hot.replicated(table), [*keys, "_salt"], how, condition).drop("_salt", "_task")
+    if df.isStreaming:
+        salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(STREAM_SALTS)))
+        replicated = table.withColumn("_salt", F.expr(f"explode(sequence(0L, {STREAM_SALTS - 1}))"))
+    else:
+        hot = HotKeys.of(df, [quoted(key) for key in keys])
+        # Whole copies of a row get one salt within a task, but another in the next.
+        salted = hot.salted(df.withColumn("_task", F.spark_partition_id()), [*spread, "_task"])
+        replicated = hot.replicated(table)
+    return _join_nulls_too(salted, replicated, [*keys, "_salt"], how, condition).drop("_salt", "_task")
 
 
 def _join_nulls_too(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: str) -> DataFrame:

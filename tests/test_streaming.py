@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from purser.operators import pruning
+from purser.operators import joins, pruning
 from purser.operators.changes import ChangeLog
 from purser.parallel import concurrently
 from purser.queries import streams, streams_sql
@@ -15,8 +15,9 @@ from purser.queries.intake_sql import LOAD_PASSENGER_FILES, REJECTED_CSV_LINES
 from purser.sources.schemas import UPDATES
 from purser.sources.store import AppendedTable, StoredTable
 from purser.streaming import jobs
-from purser.streaming.feeds import STATE_SETTINGS, read_feed
+from purser.streaming.feeds import STATE_SETTINGS, append_to_table, read_feed
 from purser.streaming.repeats import thin_out
+from purser.workspace import SMALL_TABLE_ROWS
 from tests.made_up import awkward_tables, update, write_rows, write_tables
 from tests.support import assert_rows, duck, rows_scanned, table
 
@@ -128,6 +129,23 @@ def test_keys_scattered_over_more_places_than_ranges_are_all_found(spark, tmp_pa
         assert_rows(log.latest_of(table(spark, versions.schema, wanted), 1), wanted)
 
 
+@pytest.mark.parametrize("salts", [1, joins.STREAM_SALTS])
+def test_salts_split_the_hot_key_of_a_stream_in_a_large_lookup(spark, settings, tmp_path, monkeypatch, salts):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": "40"})
+    monkeypatch.setattr(joins, "STREAM_SALTS", salts)
+    size = 3 * SMALL_TABLE_ROWS
+    skewed = spark.range(size).selectExpr("if(id % 3 = 0, 0, id) AS k", "id AS payload")
+    skewed.write.parquet(f"{tmp_path}/feed")
+    doubles = spark.range(size - 1).selectExpr("id AS k", "id * 2 AS twice")
+    found = joins.lookup(read_feed(spark, f"{tmp_path}/feed", skewed.schema), doubles, ["k"])
+    written = append_to_table(found, f"{tmp_path}/out").result()
+    assert written.columns == ["k", "payload", "twice"]
+    assert_rows(written.selectExpr("count(*)", "count_if(twice = 2 * k)"), [(size, size - 1)])
+    largest = max(rows for _, rows in written.groupBy("_metadata.file_name").count().collect())
+    assert largest < size / 8 if salts > 1 else largest >= size / 3
+
+
 def test_state_is_kept_off_the_heap_without_changing_the_session(spark, small_data, tmp_path):
     job = jobs.deduplicate_updates(read_feed(spark, f"{small_data}/passenger_updates.parquet", UPDATES), str(tmp_path))
     job.result()
