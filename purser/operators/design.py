@@ -25,7 +25,7 @@ from purser.operators.reshape import stack_numbers
 from purser.operators.rows import drop_missing, filter_rows
 from purser.operators.scaling import column_moments, moments_sql
 from purser.parallel import concurrently
-from purser.workspace import freeze
+from purser.workspace import all_rows, freeze
 
 _OUTCOME, _WEIGHT, _FOLD, _MODEL = "_outcome", "_weight", "_fold", "_model"
 
@@ -156,7 +156,7 @@ class Design:
         blocks, counts, moments = concurrently(
             df.sparkSession,
             partial(freeze, rows.mapInArrow(_pack, "block binary")),
-            level_counts(rows, names, [_OUTCOME], _WEIGHT).collect,
+            partial(all_rows, level_counts(rows, names, [_OUTCOME], _WEIGHT), "the levels of the model"),
             partial(column_moments, rows, slopes),
         )
         return cls._described(blocks, names, counts, moments.values(), {}, None)
@@ -193,7 +193,7 @@ class Design:
         blocks, counts, moments = concurrently(
             df.sparkSession,
             partial(freeze, rows.mapInArrow(_pack, "block binary")),
-            level_counts(training, names, [_OUTCOME, _MODEL], _WEIGHT).collect,
+            partial(all_rows, level_counts(training, names, [_OUTCOME, _MODEL], _WEIGHT), "the levels of the folds"),
             measure if slopes else list,
         )
         return [

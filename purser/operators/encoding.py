@@ -17,7 +17,7 @@ from purser.operators.frequencies import level_counts
 from purser.operators.joins import lookup, matches
 from purser.operators.ordering import number_rows, sort_rows
 from purser.operators.reshape import stack_levels
-from purser.workspace import settle
+from purser.workspace import all_rows, settle
 
 Levels = Mapping[str, Sequence[str | None]]
 
@@ -73,7 +73,8 @@ def discover_levels(df: DataFrame, columns: Sequence[str], orders: Levels | None
     """
     levels = {column: [] for column in columns}
     if columns:
-        for row in sort_rows(settle(level_counts(df, columns)), _level_order(df, columns, orders)).collect():
+        ordered = sort_rows(settle(level_counts(df, columns)), _level_order(df, columns, orders))
+        for row in all_rows(ordered, f"the levels of {', '.join(columns)}"):
             levels[row.column_name].append(row.level)
     return levels
 

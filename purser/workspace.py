@@ -22,6 +22,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 10_000
 SMALL_TABLE_BYTES = 16 * 2**20
 
+# The most rows that are fetched of a table that is needed whole, such as the levels of a model, and the default.
+FETCHED_ROWS_SETTING = "purser.maxFetchedRows"
+FETCHED_ROWS = 2_000_000
+
 # Reading this much a second time takes no longer than storing a result and reading that back.
 CHEAP_INPUT_BYTES = 64 * 2**20
 
@@ -96,6 +100,14 @@ def rows_if_small(df: DataFrame) -> list[Row] | None:
     return df.take(SMALL_TABLE_ROWS) if None in rows else rows
 
 
+def all_rows(df: DataFrame, what: str) -> list[Row]:
+    """Every row, or an error that names `what` they are if there are too many for the Spark driver to hold."""
+    most = int(df.sparkSession.conf.get(FETCHED_ROWS_SETTING, str(FETCHED_ROWS)))
+    if len(rows := df.take(most + 1)) > most:
+        raise ValueError(f"{what} take over {most} rows; group rare values, or raise {FETCHED_ROWS_SETTING}")
+    return rows
+
+
 def _bytes_sql(field: StructField) -> str:
     """About how many bytes a value takes. A nested one is measured as text."""
     if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, (BinaryType, StringType)):

@@ -10,11 +10,12 @@ import pandas as pd
 import pytest
 
 from purser.operators import elimination, logistic, odds
+from purser.operators.encoding import discover_levels
 from purser.operators.logistic import logistic_regression
 from purser.operators.odds import odds_ratios
 from purser.queries import inference
 from purser.queries.inputs_sql import TITLE, normalized
-from purser.workspace import local_table
+from purser.workspace import FETCHED_ROWS_SETTING, local_table
 from tests.support import assert_rows, duck, table
 
 DEVIANCE_RISE = 3.841459
@@ -129,6 +130,17 @@ def test_thousands_of_levels_are_fitted_and_scored(spark):
     assert scored.first()[0] < 1e-7
 
 
+def test_more_levels_than_may_be_fetched_are_refused_and_never_cut(spark, settings):
+    df = table(spark, "g int, y int", [(k, k % 2) for k in range(6)])
+    settings({FETCHED_ROWS_SETTING: "6"})
+    assert discover_levels(df, ["g"]) == {"g": list("012345")}
+    settings({FETCHED_ROWS_SETTING: "5"})
+    with pytest.raises(ValueError, match="levels of g take over 5 rows"):
+        discover_levels(df, ["g"])
+    with pytest.raises(ValueError, match="levels of the model take over 5 rows"):
+        logistic_regression(df, "y", ["g"], {"g": None})
+
+
 def refit(matrix: np.ndarray, outcomes: np.ndarray, offset: np.ndarray | float = 0.0) -> tuple:
     """Coefficients, standard errors and deviance by damped Newton steps in memory."""
 
