@@ -71,7 +71,8 @@ def column_quantiles(
         inside = matches(candidates, kept.where("_low < _high"), names, "value BETWEEN _low AND _high")
         groups = settle(_keep_wanted(_split_cells(kept, inside, keys), keys, probabilities.values(), {}))
     results = (f"{_interpolated(p)} AS {quoted(name)}" for name, p in probabilities.items())
-    quantiles = groups.selectExpr(*keys, "_n AS n", *results)
+    # Left as an expression over a local table, the lambda's variable would be shared by all threads that read it.
+    quantiles = settle(groups.selectExpr(*keys, "_n AS n", *results))
     return lookup(quantiles, first.select(*keys, *MERGED_MOMENTS), names) if moments else quantiles
 
 

@@ -8,7 +8,11 @@ from pyspark.sql import SparkSession
 
 
 def concurrently(spark: SparkSession, *calls: Callable[[], object]) -> list:
-    """The results of the calls, in order. Their jobs keep the caller's job group, tags and scheduler pool."""
+    """The results of the calls, in order. Their jobs keep the caller's job group, tags and scheduler pool.
+
+    The calls must not share a local table with a SQL lambda over it: Spark evaluates that while planning, and keeps the
+    lambda's variable in one place for all threads. Pass such a table through `purser.workspace.settle` first.
+    """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in running]

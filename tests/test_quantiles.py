@@ -8,6 +8,7 @@ from purser import workspace
 from purser.operators import joins
 from purser.operators import quantiles as module
 from purser.operators.quantiles import QUARTILES, column_quantiles, group_median, with_group_median
+from purser.parallel import concurrently
 from tests.support import assert_rows, numbers, table
 
 PROBABILITIES = {"least": 0.0, "low": 0.013, "q1": 0.25, "median": 0.5, "high": 0.9, "most": 1.0}
@@ -82,3 +83,13 @@ def test_large_and_small_groups_get_their_medians_alike(spark, monkeypatch, hot_
     df = table(spark, "k string, x double", [(key, x) for key, (values, _) in groups.items() for x in values])
     expected = [(key, x, median) for key, (values, median) in groups.items() for x in values]
     assert_rows(with_group_median(df, "x", ["k"], F.col("x") > 0, "median"), expected)
+
+
+def test_threads_that_read_one_result_all_get_the_right_quantiles(spark):
+    df = spark.range(4000, numPartitions=2).selectExpr("id div 2 AS pair", "id AS x")
+    medians = column_quantiles(df, ["x"], {"median": 0.5}, ["pair"])
+
+    def wrong_rows():
+        return medians.where("NOT median <=> 2 * pair + 0.5").collect()
+
+    assert not any(concurrently(spark, *[wrong_rows] * 24))
