@@ -48,7 +48,7 @@ def read_csv(
 
     With `multi_line`, fields may hold line breaks, and each file is therefore read by one task. Without, a file of
     any size is split among tasks. It defaults to the session's `purser.csv.multiLine`, and that to true. For both at
-    once there is `purser.sources.single_csv`.
+    once there is `purser.sources.split_csv`.
     """
     multi_line = spark.conf.get(MULTI_LINE_SETTING, "true") if multi_line is None else multi_line
     options = {**_DIALECT, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST", "lineSep": line_end}

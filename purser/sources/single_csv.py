@@ -1,29 +1,17 @@
-"""One CSV file of any size, written and read by many tasks, although its quoted fields hold line breaks.
-
-Spark can cut a file only at line ends, and a task cannot see whether its first line starts inside quotes. But every
-quote switches between inside and outside, a doubled one twice. So each task numbers its lines and records for both
-cases, and a scan over one row of totals per split tells which case holds and how much came before (after Ge, Li,
-Eilebrecht, Chandramouli and Kossmann, 2019). Only the lines of records that span several are ever shuffled.
-"""
+"""One CSV file of any size, written and read by many tasks, although its quoted fields hold line breaks."""
 
 import csv
 import io
 import re
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from purser.functions.sql import quoted
-from purser.operators.joins import lookup
 from purser.operators.ordering import sort_rows
-from purser.sources.csv_files import typed_sql, write_csv
-from purser.sources.deliveries import fields_sql, text_sql
+from purser.sources.csv_files import write_csv
 from purser.sources.filesystem import (
     concatenate,
     create_file,
@@ -32,12 +20,7 @@ from purser.sources.filesystem import (
     make_temporary_folder,
     remove_own_folder,
 )
-from purser.sources.schemas import SchemaError
-from purser.workspace import local_table, stage
-
-# What a task counts from the start of its split: lines, quotes, and the records that have ended if the split starts
-# outside quotes or inside them.
-_TALLIES = ("lines", "quotes", "ended_if_outside", "ended_if_inside")
+from purser.sources.split_csv import read_split_csv
 
 _PART_NAME = re.compile(r".*/part-(\d+)-[^/]*-c(\d+)\.csv")
 
@@ -63,80 +46,8 @@ def write_single_csv(df: DataFrame, path: str, order: Sequence[str]) -> None:
         remove_own_folder(spark, draft)
 
 
-def read_single_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """`(record_no, line_no, *schema)` for each record of one file, wherever Spark divides it for reading.
-
-    Records count from 1 after the header. `line_no` is the line on which a record starts; every LF ends a line, in
-    quotes too. Records end in LF or CRLF, empty lines between them are skipped, and quoted text is kept exactly.
-    Columns are matched by name and typed as in `read_csv`. A stray quote or a wrong number of fields fails the read.
-
-    The file is read once, by this call, and its numbered lines are kept in the shared folder.
-    """
+def read_single_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """`read_split_csv` of just one file, so that `record_no` is a key: `(record_no, line_no, *columns)`."""
     if not is_file(spark, path):
         raise FileNotFoundError(f"{path} is not a single file")
-    split = spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_block_start", "binary(value)")
-    tallies = ", ".join(f"{name} long" for name in _TALLIES)
-    lines = stage(split.mapInArrow(_tally_lines, f"split long, line binary, own_quotes long, {tallies}"))
-    starts = _split_starts(lines, path)
-
-    last_of_header = max((start[0] for start in starts if start[-1] == 0), default=0)
-    first = _records(lines.where(F.col("split") <= last_of_header), starts).where("record_no = 0").first()
-    header = [name.replace('""', '"') for name in first.fields or ()] if first else []
-    if absent := [name for name in schema.names if name not in header]:
-        raise SchemaError(f"{path}: the header lacks {', '.join(absent)}")
-
-    message = f"%s: the record on line %d is not {len(header)} well-quoted fields"
-    fault = F.format_string(message, F.lit(path), "line_no")
-    checked = F.when(F.size("fields") == len(header), F.col("fields")).otherwise(F.raise_error(fault))
-    texts = (f"nullif({text_sql(f'fields[{header.index(name)}]')}, '') AS {quoted(name)}" for name in schema.names)
-    place = ["record_no", "line_no"]
-    records = _records(lines, starts).where("record_no > 0").withColumn("fields", checked)
-    return records.selectExpr(*place, *texts).selectExpr(*place, *map(typed_sql, schema))
-
-
-def _tally_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each line the `_TALLIES` of its split up to and including itself."""
-    current, totals = None, None
-    for batch in batches:
-        splits = batch.column(0).to_numpy()
-        for start, end in pairwise([*np.flatnonzero(np.diff(splits, prepend=-1)), len(splits)]):
-            if splits[start] != current:
-                current, totals = splits[start], np.zeros((len(_TALLIES), 1), np.int64)
-            lines = batch.column(1)[start:end]
-            quotes = pc.count_substring(lines, '"').to_numpy().astype(np.int64)
-            has_content = ~pc.is_in(lines, pa.array([b"", b"\r"], lines.type)).to_numpy(zero_copy_only=False)
-            is_switched = (totals[1] + np.cumsum(quotes)) % 2 == 1
-            steps = np.ones_like(quotes), quotes, has_content & ~is_switched, has_content & is_switched
-            running = totals + np.cumsum(steps, axis=1)
-            totals = running[:, -1:]
-            columns = {"split": splits[start:end], "line": lines, "own_quotes": quotes}
-            yield pa.record_batch(columns | dict(zip(_TALLIES, running)))
-
-
-def _split_starts(lines: DataFrame, path: str) -> list[tuple[int, int, int, int]]:
-    """Each split with the lines, quotes and records before it. One row is collected for each task that read."""
-    starts, n_lines, n_quotes, n_records = [], 0, 0, 0
-    for split, own_lines, own_quotes, *ended in sorted(lines.groupBy("split").max(*_TALLIES).collect()):
-        starts.append((split, n_lines, n_quotes, n_records))
-        n_lines, n_quotes, n_records = n_lines + own_lines, n_quotes + own_quotes, n_records + ended[n_quotes % 2]
-    if n_quotes % 2:
-        raise ValueError(f"{path} ends inside quotes: it is cut short, or has a stray quote")
-    return starts
-
-
-def _records(lines: DataFrame, starts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """`(record_no, line_no, fields)`, the header being record 0."""
-    before = local_table(lines.sparkSession, starts, "split long, n_lines long, n_quotes long, n_records long")
-    placed = lookup(lines, before, ["split"]).selectExpr(
-        "string(line) AS text",
-        "n_lines + lines AS line_no",
-        "(n_quotes + quotes) % 2 = 0 AS closes",
-        "closes AND own_quotes % 2 = 0 AS is_whole",
-        "n_records + if(n_quotes % 2 = 0, ended_if_outside, ended_if_inside) - int(closes) AS record_no",
-    )
-    whole = placed.where(r"is_whole AND text NOT IN ('', '\r')").select("record_no", "line_no", "text")
-    in_order = F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text")
-    joined = placed.where("NOT is_whole").groupBy("record_no").agg(F.min("line_no"), in_order)
-    without_return = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
-    records = whole.union(joined).withColumn("text", without_return)
-    return records.selectExpr("record_no", "line_no", f"explode_outer(array({fields_sql('text')})) AS fields")
+    return read_split_csv(spark, path, schema).drop("file")

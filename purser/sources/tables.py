@@ -6,10 +6,10 @@ from pyspark.sql.types import StructType
 from purser.sources import schemas
 from purser.sources.csv_files import MULTI_LINE_SETTING, on_file, read_csv, read_list_csv
 from purser.sources.deliveries import read_deliveries
-from purser.sources.filesystem import is_file, matching_paths
-from purser.sources.single_csv import read_single_csv
+from purser.sources.filesystem import matching_paths
+from purser.sources.split_csv import PLACE_COLUMNS, read_split_csv
 
-# Set to false, a table that is one CSV file is left to Spark's reader, which forgives stray quotes.
+# Set to false, each file of a CSV table is left to one task of Spark's reader, which forgives stray quotes.
 SPLIT_SETTING = "purser.csv.splitSingleFiles"
 
 TABLE_SCHEMAS = {
@@ -39,16 +39,19 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, location: str, schema: StructType | None) -> DataFrame:
     """A table in CSV if the location says so, else in Parquet, checked against the schema if there is one."""
     if location.rstrip("/").endswith(".csv"):
-        if schema is None:
-            return read_csv(spark, location)
-        is_wanted = all(spark.conf.get(setting, "true") == "true" for setting in (MULTI_LINE_SETTING, SPLIT_SETTING))
-        if is_wanted and is_file(spark, location):
-            return read_single_csv(spark, location, on_file(schema)).drop("record_no", "line_no").toDF(*schema.names)
-        return read_list_csv(spark, location, schema)
+        return _read_csv_table(spark, location, schema)
     df = spark.read.parquet(location)
     return df if schema is None else schemas.conform(df, schema, location)
 
 
+def _read_csv_table(spark: SparkSession, location: str, schema: StructType | None) -> DataFrame:
+    if any(spark.conf.get(setting, "true") != "true" for setting in (MULTI_LINE_SETTING, SPLIT_SETTING)):
+        return read_csv(spark, location) if schema is None else read_list_csv(spark, location, schema)
+    if schema is None:
+        return read_split_csv(spark, location).drop(*PLACE_COLUMNS)
+    return read_split_csv(spark, location, on_file(schema)).drop(*PLACE_COLUMNS).toDF(*schema.names)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder, with its declared schema if it has one.
 

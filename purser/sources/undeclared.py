@@ -19,7 +19,7 @@ _REASON = """
 """
 
 # Each repeat among the `names` gets the first ending .1, .2, ... that makes a name neither listed nor given yet.
-_UNIQUE_NAMES = """
+UNIQUE_NAMES = """
     aggregate(names, cast(array() AS array<string>), (given, name) -> array_append(given, if(
         array_contains(given, name),
         array_except(transform(sequence(1, size(names)), k -> name || '.' || k), names || given)[0],
@@ -81,5 +81,5 @@ def _columns_by_block(readable: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_list(struct(place, type))).type AS types"), F.max("last_block").alias("last_block")
     )
     headers = readable.where("line_no = 1").selectExpr("file_id", f"transform(fields, f -> {text_sql('f')}) AS names")
-    named = headers.selectExpr("file_id", f"{_UNIQUE_NAMES} AS names").join(types, "file_id")
+    named = headers.selectExpr("file_id", f"{UNIQUE_NAMES} AS names").join(types, "file_id")
     return named.selectExpr("file_id", "names", "types", "explode(sequence(0, last_block)) AS block")

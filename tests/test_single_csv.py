@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from purser.queries import intake
-from purser.sources import single_csv
+from purser.sources import split_csv
 from purser.sources.csv_files import read_list_csv
 from purser.sources.schemas import PASSENGERS, SchemaError
 from purser.sources.single_csv import read_single_csv, write_single_csv
@@ -30,13 +30,14 @@ def read(spark, tmp_path, content: str):
 @pytest.fixture
 def splits(monkeypatch):
     """The splits of the last read, each with the lines, quotes and records before it."""
-    seen, find = [], single_csv._split_starts
+    seen, find = [], split_csv._split_starts
 
     def noted(*arguments):
-        seen[:] = find(*arguments)
-        return seen
+        starts = find(*arguments)
+        seen[:] = starts.select("split", "n_lines", "n_quotes", "n_records").collect()
+        return starts
 
-    monkeypatch.setattr(single_csv, "_split_starts", noted)
+    monkeypatch.setattr(split_csv, "_split_starts", noted)
     return seen
 
 
