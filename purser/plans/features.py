@@ -51,17 +51,24 @@ GROUPED = Recipe(clean_grouped, (*CLEANED_COLUMNS, "title"))
 SIMPLE = Recipe(clean_simple, (*CLEANED_COLUMNS, "title", "cabin_available"))
 
 
-def _fences_and_moments(cleaned: DataFrame) -> tuple[DataFrame, dict[str, Row]]:
-    """What it takes to clamp and to scale fare and age, both from the same passes."""
-    fences = with_fences(column_quantiles(cleaned, ["fare", "age"], QUARTILES, moments=True))
-    return fences, {row.column_name: row for row in fences.collect()}
+def learn_fences(cleaned: DataFrame) -> DataFrame:
+    """What it takes to clamp and to scale fare and age: a row each with fences and moments, from the same passes."""
+    return with_fences(column_quantiles(cleaned, ["fare", "age"], QUARTILES, moments=True))
+
+
+def _moments(fences: DataFrame) -> dict[str, Row]:
+    return {row.column_name: row for row in fences.collect()}
+
+
+def with_features(cleaned: DataFrame, fences: DataFrame) -> DataFrame:
+    """Add clamped fare and age, the log fare, the scaled age and the age band, by the rows of `learn_fences`."""
+    scaled = standardize(winsorize(cleaned, ["fare", "age"], fences), ["age"], _moments(fences), suffix="_scaled")
+    return scaled.withColumns({"fare_log": F.log1p("fare"), "age_group": age_band()})
 
 
 def derive_features(cleaned: DataFrame) -> DataFrame:
-    """Add clamped fare and age, the log fare, the scaled age and the age band; traits follow the measures."""
-    fences, moments = _fences_and_moments(cleaned)
-    scaled = standardize(winsorize(cleaned, ["fare", "age"], fences), ["age"], moments, suffix="_scaled")
-    derived = scaled.withColumns({"fare_log": F.log1p("fare"), "age_group": age_band()})
+    """The feature table of a cleaned list, by its own fences; traits follow the measures."""
+    derived = with_features(cleaned, learn_fences(cleaned))
     traits = [name for name in TRAITS if name in cleaned.columns]
     return derived.selectExpr(*CLEANED_COLUMNS, "fare_w", "age_w", "fare_log", "age_scaled", *traits, "age_group")
 
@@ -111,8 +118,8 @@ def prepare_from_training(holdout: DataFrame, training: DataFrame) -> DataFrame:
     """Fill, clamp and scale age and fare of `holdout` with statistics of `training` alone, so nothing leaks."""
     measures = ["age", "fare"]
     cleaner = GroupedCleaner.learn(training)
-    fences, moments = _fences_and_moments(cleaner.apply(training))
-    return standardize(winsorize(cleaner.apply(holdout), measures, fences), measures, moments)
+    fences = learn_fences(cleaner.apply(training))
+    return standardize(winsorize(cleaner.apply(holdout), measures, fences), measures, _moments(fences))
 
 
 def check_scaling(encoded: DataFrame) -> DataFrame:

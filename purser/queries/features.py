@@ -8,7 +8,7 @@ from purser.operators.columns import select_columns
 from purser.operators.outliers import winsorize
 from purser.operators.profile import null_counts
 from purser.operators.scaling import standardize
-from purser.plans import features, profiling
+from purser.plans import features, preparation, profiling
 from purser.plans.features import GROUPED, SIMPLE
 from purser.plans.traits import age_band
 from purser.queries import inputs
@@ -58,6 +58,13 @@ def prepare_holdout_from_training(spark: SparkSession, data_dir: str) -> DataFra
     return features.prepare_from_training(holdout, training).drop("pclass", "sex")
 
 
+def vectorize_holdout_passengers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save all that preparing the training list learns, then make the hold-out list's feature vectors from that."""
+    output, holdout = output or new_location(spark), read_table(spark, data_dir, "holdout_passengers")
+    preparation.Preparation.learn(read_table(spark, data_dir, "train_passengers")).save(f"{output}/preparation")
+    return preparation.store_vectors(holdout, f"{output}/preparation", f"{output}/vectors")
+
+
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the feature table: its size, and the nulls and different values left in each column."""
     return profiling.feature_summary(inputs.features(spark, data_dir, GROUPED))

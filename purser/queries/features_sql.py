@@ -37,11 +37,11 @@ def _z_score(name: str, basis: str) -> str:
     return f"({name} - (SELECT avg(b.{name}) FROM {basis} b)) / {deviation}"
 
 
-def _features(filled: str, extra: str = "") -> str:
+def _features(filled: str, extra: str = "", basis: str = "filled") -> str:
     return f"""
         WITH filled AS MATERIALIZED (SELECT *, sibsp::BIGINT + parch + 1 AS party FROM ({filled}))
-        SELECT {CLEANED_COLUMNS}, {_clamped("fare", "filled")} AS fare_w, {_clamped("age", "filled")} AS age_w,
-               CASE WHEN fare > -1 THEN ln(1 + fare) END AS fare_log, {_z_score("age", "filled")} AS age_scaled,
+        SELECT {CLEANED_COLUMNS}, {_clamped("fare", basis)} AS fare_w, {_clamped("age", basis)} AS age_w,
+               CASE WHEN fare > -1 THEN ln(1 + fare) END AS fare_log, {_z_score("age", basis)} AS age_scaled,
                try_cast(party AS INT) AS family_size, (party = 1)::INT AS is_alone,
                recorded_fare / CASE WHEN party < 1 THEN 1 ELSE party END AS fare_per_person, {extra}
                {TITLE} AS title, {AGE_GROUP} AS age_group
@@ -95,6 +95,40 @@ PREPARE_HOLDOUT_FROM_TRAINING = f"""
     FROM ({filled_by_group(normalized("holdout_passengers"), TRAINING)})
 """
 
+_FILLED_HOLDOUT = f"SELECT *, NULL AS survived FROM ({filled_by_group(normalized('holdout_passengers'), TRAINING)})"
+_HOLDOUT_SCORES = ", ".join(f"{_z_score(name, 'training')} AS {name}_z" for name in SCALED)
+_VECTOR_MEASURES = "age_z fare_z fare_w_z age_w_z family_size_z fare_per_person_z fare_log sibsp parch is_alone"
+_VECTOR_CATEGORIES = ", ".join(INDICATED_LEVELS)
+
+VECTORIZE_HOLDOUT_PASSENGERS = f"""
+    WITH training AS MATERIALIZED ({_features(filled_by_group(TRAINING, TRAINING))}),
+    holdout AS MATERIALIZED (SELECT *, {_HOLDOUT_SCORES} FROM ({_features(_FILLED_HOLDOUT, basis="training")})),
+    levels AS (
+        SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY CASE column_name
+                      WHEN 'pclass' THEN value::INT
+                      WHEN 'age_group' THEN list_position(['Child', 'Teen', 'YoungAdult', 'Adult', 'Senior'], value)
+                  END, value) AS place
+        FROM (SELECT DISTINCT column_name, ordinal, value
+              FROM ({stacked("FROM training", _VECTOR_CATEGORIES, "TEXT")}) WHERE value IS NOT NULL)),
+    numbered AS MATERIALIZED (
+        SELECT *, CASE WHEN place > 1 THEN 9 + count_if(place > 1) OVER (ORDER BY ordinal, place) END AS number
+        FROM levels),
+    entries AS (
+        SELECT passenger_id, column_name, ordinal, CASE WHEN isfinite(value) THEN ordinal - 1 END AS number, value,
+               number IS NULL AS is_missing, false AS is_unseen
+        FROM ({stacked("FROM holdout", _VECTOR_MEASURES)})
+        UNION ALL
+        SELECT passenger_id, column_name, 10 + ordinal, number, 1, value IS NULL, value IS NOT NULL AND place IS NULL
+        FROM ({stacked("FROM holdout", _VECTOR_CATEGORIES, "TEXT")})
+        LEFT JOIN numbered USING (column_name, ordinal, value))
+    SELECT passenger_id, (SELECT 10 + count(number) FROM numbered)::INT AS feature_count,
+           coalesce(list(number::INT ORDER BY ordinal) FILTER (number IS NOT NULL), []) AS feature_indices,
+           coalesce(list(value ORDER BY ordinal) FILTER (number IS NOT NULL), []) AS feature_values,
+           coalesce(list(column_name ORDER BY ordinal) FILTER (is_missing), []) AS missing_columns,
+           coalesce(list(column_name ORDER BY ordinal) FILTER (is_unseen), []) AS unseen_columns
+    FROM entries GROUP BY passenger_id
+"""
+
 NULL_COUNTS = f"{KIND} AS kind, count(*) AS row_count, count(*) - count(value) AS null_count"
 
 PROFILE_FEATURES = per_column(

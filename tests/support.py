@@ -50,6 +50,8 @@ def _order(row: tuple) -> tuple:
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(_same(x, y, tolerance) for x, y in zip(a, b))
     return a == b
 
 
