@@ -23,7 +23,7 @@ PLAIN_RULES = (
 
 def brute_force(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -46,6 +46,20 @@ def test_spans_equal_brute_force(spark, tmp_path):
     assert findings(scanned, "doc_id") == {(doc_id,): brute_force(text) for doc_id, text in enumerate(texts)}
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    texts = ['😀 Token = "madeup00"', "password=madeup0", "secret:" + "f" * 32]
+    scanned = scan_versions(documents(spark, texts), ["doc_id"], str(tmp_path / "ledger"))
+    expected = {(0,): [("assign", 2, 19)], (1,): [], (2,): [("assign", 0, 39), ("hex", 7, 39)]}
+    assert findings(scanned, "doc_id") == expected
+
+
+def test_a_ledger_of_value_spans_does_not_answer_for_whole_matches(spark, tmp_path):
+    docs, ledger, assign = documents(spark, ["token=madeupvalue"]), str(tmp_path / "ledger"), BASE_RULES[0]
+    value_only = Rule(assign.kind, assign.pattern, assign.group, assign.min_length)
+    assert findings(scan_versions(docs, ["doc_id"], ledger, [value_only])) == {(): [("assign", 6, 17)]}
+    assert findings(scan_versions(docs, ["doc_id"], ledger, [assign])) == {(): [("assign", 0, 17)]}
+
+
 def test_further_rules_add_their_spans(spark, tmp_path):
     text = "ftp://me:madeup@host -----BEGIN RSA PRIVATE KEY----- ghp_" + "X" * 36
     (found,) = findings(scan_versions(documents(spark, [text]), ["doc_id"], str(tmp_path))).values()
