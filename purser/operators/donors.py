@@ -23,7 +23,7 @@ def impute_from_donors(
     The two choices are two nearest-value joins, so neither a huge group nor a very common number is ever paired up.
     """
     donors = drop_missing(df.where(valid), [*keys, similar_in]).withColumn("_match", F.col(quoted(similar_in)))
-    offered = donors.select(*map(quoted, keys), quoted(similar_in)).distinct()
+    offered = stage(donors.select(*map(quoted, keys), quoted(similar_in)).distinct())
     matched = stage(nearest_join(df.where(f"({valid}) IS NOT TRUE"), offered, keys, similar_in, {similar_in: "_match"}))
     filled = nearest_join(matched, donors, [*keys, "_match"], id_column, {column: column, id_column: "donor_id"})
     return df.where(valid).withColumn("donor_id", F.lit(None)).unionByName(filled.drop("_match"))

@@ -3,8 +3,12 @@
 A window sorts each group in one task. That is kept for ordinary groups. The rows of hot ones are cut into sorted
 ranges; every range is summed up in one row, a window over those rows tells what each range inherits from the others,
 and that is put in front of the range as one more row.
+
+The number of tasks follows from the number of rows. Left to itself, Spark fills a task by compressed bytes, and a sort
+takes many times those in memory.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -15,6 +19,12 @@ from pyspark.sql import functions as F
 from purser.operators.joins import split_hot_keys
 from purser.workspace import stage
 
+# A task is dealt about this many rows to sort at most, however large the table is.
+TASK_ROWS = 250_000
+
+# A smaller table is dealt to every core, and to at least this many tasks, since executors may still be starting.
+MIN_TASKS = 8
+
 
 class Running(NamedTuple):
     """What to make of a SQL expression's values on one side of a row. The row itself never takes part."""
@@ -43,34 +53,41 @@ def first_after(value: str) -> Running:
 class OrderedGroups:
     """A table in groups by `keys`, null being a key like any other, each rising in `order` with nulls first.
 
-    Rows that tie come in any order. Steps can be chained, and ordinary groups are shuffled once for all of them.
+    Rows that tie come in any order. Steps can be chained, and ordinary groups are shuffled once for all of them. Each
+    row's `_range` is the one of the `tasks` that sorts it.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    tasks: int
     ordinary: DataFrame
     ranged: DataFrame | None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Find the hot groups and store them in ranges. This reads `df` up to four times, so pass a cheap one."""
+        """Find the hot groups and store them in ranges. This reads `df` up to five times, so pass a cheap one."""
+        tasks = max(math.ceil(df.count() / TASK_ROWS), df.sparkSession.sparkContext.defaultParallelism, MIN_TASKS)
         split = split_hot_keys(df, keys)
         if split.hot_keys.isEmpty():
-            return cls(keys, order, df, None)
+            return cls(keys, order, tasks, _dealt_whole(df, keys, tasks), None)
         # The task that read a row breaks ties, so that even a run of equal rows is split.
-        dealt = split.hot_rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*keys, *order, "_range")
-        return cls(keys, order, split.ordinary_rows, stage(dealt.withColumn("_range", F.spark_partition_id())))
+        read = split.hot_rows.withColumn("_range", F.spark_partition_id())
+        ranged = read.repartitionByRange(tasks, *keys, *order, "_range").withColumn("_range", F.spark_partition_id())
+        return cls(keys, order, tasks, _dealt_whole(split.ordinary_rows, keys, tasks), stage(ranged))
 
     def with_running(self, **columns: Running) -> "OrderedGroups":
         """Add columns under names that are new."""
         values = {name: F.expr(running.value) for name, running in columns.items()}
-        ordinary = _scanned(self.ordinary.withColumns(values), self.keys, self.order, columns)
+        cell = [*self.keys, "_range"]
+        ordinary = _scanned(self.ordinary.withColumns(values), cell, self.order, columns)
         if self.ranged is None:
             return replace(self, ordinary=ordinary)
-        rows, cell = self.ranged.withColumns({**values, "_is_row": F.lit(True)}), [*self.keys, "_range"]
-        summaries = rows.groupBy(*cell).agg(*(self._summary(*column) for column in columns.items()))
+        rows = self.ranged.withColumns({**values, "_is_row": F.lit(True)})
+        # Summing up sorts as well, and one task of the scan would take many of the stored ranges at once.
+        summaries = self._by_range(rows).groupBy(*cell).agg(*(self._summary(*column) for column in columns.items()))
         inherited = _scanned(summaries, self.keys, ["_range"], columns).withColumn("_is_row", F.lit(False))
-        ranged = _scanned(rows.unionByName(inherited, allowMissingColumns=True), cell, self.order, columns, "_is_row")
+        headed = self._by_range(rows.unionByName(inherited, allowMissingColumns=True))
+        ranged = _scanned(headed, cell, self.order, columns, "_is_row")
         return replace(self, ordinary=ordinary, ranged=ranged.where("_is_row").drop("_is_row"))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
@@ -79,7 +96,10 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """The table again."""
-        return self.ordinary if self.ranged is None else self.ordinary.unionByName(self.ranged.drop("_range"))
+        return (self.ordinary if self.ranged is None else self.ordinary.unionByName(self.ranged)).drop("_range")
+
+    def _by_range(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.tasks, "_range")
 
     def _summary(self, name: str, running: Running) -> Column:
         if running.is_total:
@@ -93,6 +113,11 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], **col
     return OrderedGroups.of(df, keys, order).with_running(**columns).rows()
 
 
+def _dealt_whole(groups: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Deal out groups by a column of their own, since a window would shuffle again after a floating-point key."""
+    return groups.withColumn("_range", F.pmod(F.hash(F.struct(*keys)), F.lit(tasks))).repartitionById(tasks, "_range")
+
+
 def _scanned(
     rows: DataFrame, partition: Sequence[str], order: Sequence[str], columns: Mapping[str, Running], *first: str
 ) -> DataFrame:

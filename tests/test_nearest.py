@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -47,6 +48,25 @@ def test_a_group_of_equal_rows_is_split(spark):
     assert sorted(row.before for row in counted.where("k = -1").collect()) == list(range(3000))
 
 
+@pytest.mark.parametrize("key, group_rows", [("double(id div 20)", 20), ("id % 2", 10_000)])
+def test_a_task_sorts_a_bounded_number_of_rows_however_well_they_compress(
+    spark, monkeypatch, settings, key, group_rows
+):
+    monkeypatch.setattr("purser.operators.running.TASK_ROWS", 1000, raising=False)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    rows = spark.range(20_000).selectExpr(f"{key} AS k", "id AS at")
+    counted = with_running(rows, ["k"], ["at"], before=total_before("1"))
+    totals, tasks = zip(*counted.select("before", F.spark_partition_id()).collect())
+    assert Counter(totals) == dict.fromkeys(range(group_rows), 20_000 // group_rows)
+    assert max(Counter(tasks).values()) <= 2000
+
+
+def test_both_zeros_are_one_group_and_so_are_nans_and_nulls(spark):
+    rows = [(key, at) for at, key in enumerate([0.0, -0.0, math.nan, -math.nan, None, None])]
+    counted = with_running(table(spark, "k double, at int", rows), ["k"], ["at"], before=total_before("1"))
+    assert_rows(counted.drop("k"), [(at, at % 2) for _, at in rows])
+
+
 def test_as_of_join_takes_the_latest_row_that_had_begun(spark):
     rng = random.Random(1)
     offers = [(rng.choice(KEYS[1:-1]), rng.choice([None, *range(20, 60)]), rng.randint(0, 99)) for _ in range(90)]
