@@ -141,8 +141,9 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
     Each column is scanned and deduplicated on its own, which reads a columnar table once in all. Sharing one
     hash table, as `count_distinct` of several columns does, lets names and ids crowd out the categories.
+
+    Each is also counted before the union. Shuffles that meet in one stage share its tasks by their compressed
+    bytes, which leaves all the values of a narrow column, such as ids, to one or two tasks.
     """
-    per_column = (df.selectExpr(quoted(name)).distinct().select(F.lit(name)) for name in df.columns)
-    values = reduce(DataFrame.union, per_column).toDF("column_name")
-    counts = values.groupBy("column_name").agg(F.count("*").alias("distinct_count"))
-    return complete_columns(counts, df.columns, counts=["distinct_count"])
+    counts = (df.selectExpr(quoted(name)).distinct().select(F.lit(name), F.count("*")) for name in df.columns)
+    return reduce(DataFrame.union, counts).toDF("column_name", "distinct_count")

@@ -72,6 +72,18 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def merged_shuffle_tasks(df: DataFrame) -> dict[str, int]:
+    """Run a query, and give by its first column the number of tasks of each shuffle that adaptive execution merged."""
+    df.collect()
+    nodes, tasks = [df._jdf.queryExecution().executedPlan().executedPlan()], {}
+    for node in nodes:
+        if node.nodeName() == "AQEShuffleRead":
+            tasks[node.output().head().name()] = node.partitionSpecs().size()
+        is_stage, children = node.nodeName().endswith("QueryStage"), node.children()
+        nodes += [node.plan()] if is_stage else map(children.apply, range(children.size()))
+    return tasks
+
+
 def rows_scanned(df: DataFrame) -> int:
     """Run a query without adaptive execution, and count the rows that its Parquet scans produced."""
     df.collect()

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from purser.operators import profile
 from purser.plans.intake import merge_updates, standing_tables
 from purser.queries import cleaning, features, inference, intake, profiling, rows, survival
 from purser.sources.schemas import PASSENGERS, UPDATES
 from tests.made_up import passenger, update
-from tests.support import final_plan, table
+from tests.support import final_plan, merged_shuffle_tasks, table
 
 
 def executed(df) -> str:
@@ -74,6 +75,16 @@ def test_distinct_counts_read_every_column_exactly_once(spark, small_data):
     assert sorted(re.findall(r"(\w+):", ",".join(scans))) == sorted(PASSENGERS.names)
 
 
+def test_distinct_ids_are_spread_over_all_tasks_even_beside_long_texts(spark, settings):
+    merging = "spark.sql.adaptive.coalescePartitions"
+    settings({f"{merging}.minPartitionNum": "8", f"{merging}.minPartitionSize": "1k"})
+    settings({"spark.sql.shuffle.partitions": "64"})
+    df = spark.range(20_000, numPartitions=2).selectExpr("id + 1 AS id", "sha2(string(id), 512) AS text")
+    counts = profile.distinct_counts(df)
+    assert merged_shuffle_tasks(counts)["id"] >= 8
+    assert counts.collect() == [("id", 20_000), ("text", 20_000)]
+
+
 def test_a_delivered_line_is_split_into_fields_only_once(spark, small_data):
     assert executed(intake.rejected_csv_lines(spark, small_data)).count("regexp_extract_all(concat(line_text") == 1
 
